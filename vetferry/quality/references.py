@@ -1,0 +1,103 @@
+"""Unresolved references in the exports, by the IDs that a clinic would recognise.
+
+A reference resolves only within its own source and clinic. References and parents meet in one aggregate
+instead of a join, so a catch-all parent is reduced before the shuffle and costs no more than any other.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vetferry.functions.text import folded_id, is_missing
+from vetferry.model import BOOKS, CHILD_ENTITIES, PARENT_ENTITIES, Batch, union_all
+from vetferry.quality.identity import count_repeats
+
+UNRESOLVED_CODE = "'unresolved_' || foreign_key AS code"
+
+
+def references_of(batch: Batch) -> DataFrame:
+    """All pets, invoices and payments, with `entity`, `foreign_key` and that column's value as `parent_id`."""
+    return union_all(
+        batch.of(child).selectExpr(
+            "*",
+            f"'{child.name}' AS entity",
+            f"'{child.parent.key}' AS foreign_key",
+            f"{child.parent.key} AS parent_id",
+        )
+        for child in CHILD_ENTITIES
+    )
+
+
+def tally_unresolved(references: DataFrame, parents: DataFrame) -> DataFrame:
+    """`entity, child_rows, amount_cents` for each key that is referred to but is not among `parents`.
+
+    The key is made up of the columns of `parents`. A null `parent_id` never resolves.
+    """
+    tallies = [
+        f"""named_struct('entity', '{child.name}',
+                         'child_rows', count_if(entity = '{child.name}'),
+                         'amount_cents', sum(amount_cents) FILTER (WHERE entity = '{child.name}'))"""
+        for child in CHILD_ENTITIES
+    ]
+    return (
+        union_all([references, parents])
+        .groupBy(*parents.columns)
+        .agg(F.expr("bool_or(entity IS NULL) AS present"), F.expr(f"array({', '.join(tallies)}) AS tallies"))
+        .where("NOT present OR parent_id IS NULL")
+        .selectExpr(*parents.columns, "inline(tallies)")
+        .where("child_rows > 0")
+    )
+
+
+def _parents(records: Batch) -> DataFrame:
+    return union_all(
+        records.of(parent).selectExpr(f"'{parent.key}' AS foreign_key", *BOOKS, f"{parent.key} AS parent_id")
+        for parent in PARENT_ENTITIES
+    )
+
+
+def _unresolved(records: Batch) -> DataFrame:
+    return tally_unresolved(references_of(records), _parents(records))
+
+
+def absent_parents(records: Batch) -> DataFrame:
+    """Each parent that an entity refers to in vain, with the rows and the money that depend on it."""
+    return _unresolved(records).select("entity", *BOOKS, "parent_id", "child_rows", "amount_cents")
+
+
+def repair_candidates(records: Batch) -> DataFrame:
+    """For each absent parent, the parents that differ only in case or padding, or only in their clinic."""
+    parents = _parents(records).distinct()
+    spelling_key = ["foreign_key", *BOOKS, "folded"]
+    spellings = (
+        parents.withColumn("folded", folded_id("parent_id"))
+        .groupBy(*spelling_key)
+        .agg(F.expr("count(*) AS near_matches"), F.expr("min(parent_id) AS spelling"))
+    )
+    filing_key = ["foreign_key", "source", "parent_id"]
+    filings = parents.groupBy(*filing_key).agg(F.expr("count(*) AS other_clinics"))
+    return (
+        _unresolved(records)
+        .where(~is_missing("parent_id"))
+        .withColumn("folded", folded_id("parent_id"))
+        .join(spellings, spelling_key, "left")
+        .join(filings, filing_key, "left")
+        .selectExpr(
+            "entity",
+            *BOOKS,
+            "parent_id",
+            "nvl(near_matches, 0) AS near_matches",
+            "if(near_matches = 1, spelling, NULL) AS suggested_id",
+            "nvl(other_clinics, 0) AS other_clinics",
+        )
+    )
+
+
+def count_findings_per_source(records: Batch) -> DataFrame:
+    """The findings that the mapped tables will have, counted per source without computing a target ID."""
+    faults = [
+        count_repeats(records).selectExpr("source", "entity", "'duplicate_id' AS code", "row_count AS rows"),
+        _unresolved(records).selectExpr("source", "entity", UNRESOLVED_CODE, "child_rows AS rows"),
+    ]
+    return union_all(faults).groupBy("source", "entity", "code").agg(F.expr("sum(rows) AS affected_rows"))
