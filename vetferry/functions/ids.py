@@ -21,16 +21,23 @@ def _with_length(column: str) -> str:
 
 
 def _digest(kind: str, column: str) -> str:
+    """The MD5 in hex digits, as bytes, which Spark cuts three times as fast as text.
+
+    It is never null. Saying so keeps Spark from computing it once more for a null check ahead of a join.
+    """
     source, clinic, exported_id = map(_with_length, ("source", "clinic_id", column))
-    return f"md5(concat({source}, {clinic}, '{len(kind)}:{kind}', {exported_id}))"
+    return f"binary(nvl(md5(concat({source}, {clinic}, '{len(kind)}:{kind}', {exported_id})), ''))"
 
 
 def _as_uuid(digest: str) -> str:
     """Hex digit 13 becomes the version, and the two high bits of digit 17 the variant (RFC 4122)."""
-    variant = f"substr('89ab89ab89ab89ab', instr('0123456789abcdef', substr({digest}, 17, 1)), 1)"
-    return f"""concat_ws('',
-        substr({digest}, 1, 8), '-', substr({digest}, 9, 4), '-3', substr({digest}, 14, 3), '-',
-        {variant}, substr({digest}, 18, 3), '-', substr({digest}, 21, 12))"""
+    digit = f"instr('0123456789abcdef', string(substr({digest}, 17, 1)))"
+    return f"""string(concat(
+        substr({digest}, 1, 8), binary('-'),
+        substr({digest}, 9, 4), binary('-3'),
+        substr({digest}, 14, 3), binary('-'),
+        substr(binary('89ab89ab89ab89ab'), {digit}, 1), substr({digest}, 18, 3), binary('-'),
+        substr({digest}, 21, 12)))"""
 
 
 def with_stable_ids(rows: DataFrame, **ids: tuple[str, str]) -> DataFrame:

@@ -40,7 +40,8 @@ def _shuffled_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str)
 
 def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     """Hot keys are recognised by hash, and equal values of different types hash differently."""
-    differing = [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    differing = [key for key in keys if left_types[key] != right_types[key]]
     if differing:
         raise TypeError(f"Join keys differ in type: {', '.join(differing)}")
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetferry.model import Batch, union_all
-from vetferry.plans.mapping import require_mappable
-from vetferry.plans.migration import Migration
-from vetferry.quality.findings import count_findings
+from vetferry.plans.mapping import map_invoices, require_mappable
+from vetferry.plans.migration import Migration, Source
+from vetferry.quality.findings import Census, count_findings, inventory_of
 from vetferry.reports.figures import (
     clinic_figures,
     clinic_totals,
@@ -72,11 +72,13 @@ def run_migration(
     clinic: str | None = None,
     preview_rows: int = DEFAULT_PREVIEW_ROWS,
     validate: bool = False,
+    run_id: str | None = None,
 ) -> RunReport:
     """Migrate one source, log and return its report, and publish `clinic` if there is an `output_root`.
 
     Reports and validation cover all clinics of the source. Findings never block the write; a null key part
-    or amount does, before anything is written.
+    or amount does, before anything is written. With a `run_id` the tables are written in order, and a
+    restart under that ID skips those that are finished.
     """
     migration = migration.only(source)
     check_preview_rows(preview_rows)
@@ -90,27 +92,32 @@ def run_migration(
     exported = migration.exported()
     require_mappable(exported)
     with shared(batch.invoices):
-        report = _report(source, exported.invoices, batch, preview_rows, validate)
+        report = _report(migration.source(source), exported.invoices, batch, preview_rows, validate)
         log.info("Migration of %s\n\n%s", source, report)
-        if store:
+        if store and run_id is None:
             store.publish(batch, clinic)
-            log.info("Published clinic %s of %s to %s", clinic, source, store.root)
+            log.info("Published clinic %s to %s", clinic, store.root)
+        elif store:
+            for table in store.publish_in_order(batch, clinic, run_id):
+                log.info("Published the %s of clinic %s to %s", table, clinic, store.root)
     return report
 
 
-def _report(source: str, loaded: DataFrame, batch: Batch, preview_rows: int, validate: bool) -> RunReport:
-    spark = loaded.sparkSession
+def _report(source: Source, loaded: DataFrame, batch: Batch, preview_rows: int, validate: bool) -> RunReport:
+    def inventory_and_findings() -> tuple[DataFrame, DataFrame | None]:
+        if not validate:
+            return settle(inventory(batch.stack(), ["id"])), None
+        tally = settle(Census.of_targets(batch, ids_include_clinic=source.mapping is map_invoices).tally())
+        return inventory_of(tally), count_findings(tally)
+
     # The figures fill the invoice cache, so that the reports after them only read it.
     profile, figures = concurrently(
-        spark,
-        lambda: settle(source_profile(loaded, [source])),
+        loaded.sparkSession,
+        lambda: settle(source_profile(loaded, [source.name])),
         lambda: settle(clinic_figures(batch.invoices)),
     )
-    first_invoices, counts, findings = concurrently(
-        spark,
-        lambda: settle(preview(batch.invoices, preview_rows)),
-        lambda: settle(inventory(batch.stack(), ["id"])),
-        lambda: settle(count_findings(batch)) if validate else None,
+    first_invoices, (counts, findings) = concurrently(
+        loaded.sparkSession, lambda: settle(preview(batch.invoices, preview_rows)), inventory_and_findings
     )
     return RunReport(
         input_profile=profile,

@@ -20,7 +20,7 @@ from vetferry.operators.multisets import subtract_rows
 from vetferry.operators.versions import greatest_per_key
 from vetferry.plans.mapping import map_invoices, to_target
 from vetferry.publishing.updates import UNMAPPABLE_TABLE
-from vetferry.quality.findings import count_unresolved
+from vetferry.quality.findings import Census
 from vetferry.runtime.session import concurrently
 from vetferry.runtime.workspace import materialize
 from vetferry.sinks.store import TargetStore
@@ -104,7 +104,7 @@ def publish_without_orphans(store: TargetStore, records: Batch, exports: Exports
     quarantine, _ = concurrently(
         store.spark, lambda: store.write_side_table(ORPHANS_TABLE, orphans), lambda: store.publish(batch)
     )
-    unresolved = count_unresolved(store.read_batch()).take(5)
+    unresolved = Census.of_targets(store.read_batch()).absent_parents().take(5)
     if unresolved:
         raise PublishCheckError(f"Published references do not resolve: {unresolved}")
     return quarantine

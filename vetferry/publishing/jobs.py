@@ -98,9 +98,9 @@ def resume_interrupted_publish(
     store.publish(migration.only(SYSTEM_TWO).batch())
 
     run_id = uuid.uuid4().hex
-    with closing(store.publish_stepwise(takeover, clinic, run_id)) as first_attempt:
+    with closing(store.publish_in_order(takeover, clinic, run_id)) as first_attempt:
         list(islice(first_attempt, 2))
-    TargetStore(spark, store.root).publish(takeover, clinic, run_id)
+    list(TargetStore(spark, store.root).publish_in_order(takeover, clinic, run_id))
     return table_figures(store.read_batch())
 
 

@@ -11,9 +11,9 @@ from pyspark.sql.types import TimestampType
 from vetferry.functions.money import total
 from vetferry.model import BIGINT, TEXT, Batch, columns, union_all
 from vetferry.operators.versions import greatest_per_key
-from vetferry.plans.mapping import assign_all_keys, require_mappable
+from vetferry.plans.mapping import require_mappable
 from vetferry.plans.migration import Migration
-from vetferry.quality.findings import faulty_rows_per_clinic, list_findings
+from vetferry.quality.findings import Census
 from vetferry.runtime.workspace import settle
 from vetferry.sinks.store import TargetStore
 from vetferry.sinks.table import distinct_values
@@ -39,7 +39,7 @@ def roll_out(
     store: TargetStore,
     migration: Migration,
     max_fault_share: float = DEFAULT_FAULT_SHARE,
-    clinics_per_wave: int = 100,
+    clinics_per_wave: int = 200,
 ) -> None:
     """Publish, whole, each listed clinic in which at most `max_fault_share` of the rows have a finding.
 
@@ -54,7 +54,7 @@ def roll_out(
 
     records = migration.exported()
     require_mappable(records)
-    findings = store.write_side_table(FINDINGS_TABLE, list_findings(assign_all_keys(records)))
+    findings = store.write_side_table(FINDINGS_TABLE, Census.of_exports(records).findings())
     done = rollout_status(store).where("status = 'published'")
     remaining = migration.exports.table("clinics").join(done, "clinic_id", "left_anti")
     decisions = settle(_decide(remaining, records, findings, max_fault_share))
@@ -68,10 +68,13 @@ def roll_out(
 
 
 def _decide(clinics: DataFrame, records: Batch, findings: DataFrame, max_fault_share: float) -> DataFrame:
+    # Rows that share an ID are all duplicates, so an ID's most frequent code counts each of its rows once.
+    per_code = findings.groupBy(*findings.columns).count()
+    per_id = per_code.groupBy(*findings.drop("code").columns).agg(F.expr("max(count) AS faulty_rows"))
     facts = [
         clinics.selectExpr("clinic_id", "true AS listed"),
         records.stack().selectExpr("clinic_id", "1L AS input_rows"),
-        faulty_rows_per_clinic(findings),
+        per_id,
     ]
     # A decimal limit, so that a clinic exactly on it is not lost to floating-point error.
     status = f"""CASE WHEN input_rows = 0 THEN 'empty'

@@ -1,75 +1,140 @@
-"""Identity and reference checks on tables in the target model.
+"""Identity and reference checks.
 
-A finding is `entity, clinic_id, record_id, code`, where `record_id` is the offending row's own `id`:
+A finding names an offending row by its `entity`, its clinic and its own ID as `record_id`, and has a `code`:
 
-- `duplicate_id`: every row whose ID occurs again in its table, in whichever clinic. Nulls never repeat.
-- `missing_id`: the ID is null, empty or only spaces.
+- `duplicate_id`: every row whose ID occurs again in its table. Null IDs never count as repeats.
+- `missing_id`: the target ID is null, empty or only spaces.
 - `unresolved_client_id`, `unresolved_invoice_id`: no parent in the row's clinic has the ID referred to.
+
+All checks come from one aggregate that counts, for every ID, the rows that have it and the rows that refer to
+it. That takes one scan and no join, and a catch-all parent is reduced before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vetferry.functions.money import total
 from vetferry.functions.text import is_missing
-from vetferry.model import PARENT_ENTITIES, Batch, union_all
+from vetferry.model import BOOKS, CHILD_ENTITIES, Batch, Entity, union_all
 from vetferry.operators.joins import lookup
 from vetferry.operators.multisets import repeat_rows
-from vetferry.quality.references import UNRESOLVED_CODE, references_of, tally_unresolved
-
-FINDING = ("entity", "clinic_id", "record_id", "code")
-
-
-def _identity_faults(batch: Batch) -> DataFrame:
-    """Duplicate and missing IDs. Identical findings are one row, with their number in `affected_rows`."""
-    ids = batch.stack(lambda _, rows: rows.selectExpr("clinic_id", "id AS record_id"))
-    copies = ids.groupBy("entity", "clinic_id", "record_id").agg(F.expr("count(*) AS affected_rows"))
-    # The window sees one row per clinic, however often an ID repeats.
-    repeated = "record_id IS NOT NULL AND sum(affected_rows) OVER (PARTITION BY entity, record_id) > 1"
-    codes = "array_compact(array(if(repeated, 'duplicate_id', NULL), if(missing, 'missing_id', NULL)))"
-    return (
-        copies.withColumn("repeated", F.expr(repeated))
-        .withColumn("missing", is_missing("record_id"))
-        .where("repeated OR missing")
-        .selectExpr("entity", "clinic_id", "record_id", f"explode({codes}) AS code", "affected_rows")
-    )
+from vetferry.runtime.workspace import materialize
+from vetferry.sources.records import with_common_keys
 
+_IDENTITY_CODES = ("duplicate_id", "missing_id")
+_PARENT_TABLE = "CASE entity {} END".format(
+    " ".join(f"WHEN '{child.name}' THEN '{child.parent.name}'" for child in CHILD_ENTITIES)
+)
 
-def _parents(batch: Batch) -> DataFrame:
-    return union_all(
-        batch.of(parent).selectExpr(f"'{parent.key}' AS foreign_key", "clinic_id", "id AS parent_id")
-        for parent in PARENT_ENTITIES
-    )
 
+def _unresolved_code(child: Entity) -> str:
+    return f"unresolved_{child.parent.key}"
 
-def list_findings(batch: Batch) -> DataFrame:
-    """One row per offending row and code."""
-    parents = _parents(batch)
-    orphans = lookup(references_of(batch), parents.distinct(), parents.columns, "left_anti")
-    unresolved = orphans.selectExpr("entity", "clinic_id", "id AS record_id", UNRESOLVED_CODE)
-    return union_all([repeat_rows(_identity_faults(batch), "affected_rows"), unresolved])
 
+def _stack(rows: Sequence[str], names: str) -> str:
+    return f"stack({len(rows)}, {', '.join(rows)}) AS ({names})"
 
-def count_unresolved(batch: Batch) -> DataFrame:
-    """`entity, clinic_id, code, affected_rows` for each parent that is referred to in vain."""
-    absent = tally_unresolved(references_of(batch), _parents(batch))
-    return absent.selectExpr("entity", "clinic_id", UNRESOLVED_CODE, "child_rows AS affected_rows")
 
+@dataclass(frozen=True)
+class Census:
+    """The IDs of a batch.
 
-def count_findings(batch: Batch, by: Sequence[str] = ("entity", "code")) -> DataFrame:
-    """`affected_rows` per any of entity, clinic and code, without listing the rows. Empty if all is well."""
-    faults = union_all([_identity_faults(batch), count_unresolved(batch)])
-    return faults.groupBy(*by).agg(F.expr("sum(affected_rows) AS affected_rows"))
-
-
-def faulty_rows_per_clinic(findings: DataFrame) -> DataFrame:
-    """How many rows have at least one finding.
-
-    Rows that share an ID are all duplicates or all missing, so an ID's most frequent code counts each once.
+    `keys` has a row for each `key` that the table `owner` holds or should hold within a `scope`: its
+    `own_rows`, the rows and cents of each entity that refers to it, and flags for what is wrong with it.
     """
-    per_code = findings.groupBy(*FINDING).count()
-    per_id = per_code.groupBy("entity", "clinic_id", "record_id").agg(F.expr("max(count) AS faulty_rows"))
-    return per_id.groupBy("clinic_id").agg(F.expr("sum(faulty_rows) AS faulty_rows"))
+
+    records: DataFrame
+    scope: Sequence[str]
+    keys: DataFrame
+
+    @classmethod
+    def of_targets(cls, batch: Batch, ids_include_clinic: bool = False) -> Census:
+        """Check tables in the target model, where an ID must not recur even in another clinic.
+
+        Stable IDs rule that out by construction. Passing `ids_include_clinic` for them saves a shuffle.
+        """
+        # The window sees one row per clinic, however often an ID repeats.
+        copies = "own_rows" if ids_include_clinic else "sum(own_rows) OVER (PARTITION BY owner, key)"
+        return cls._take(batch, ["clinic_id"], "id", copies, is_missing("key"))
+
+    @classmethod
+    def of_exports(cls, records: Batch) -> Census:
+        """Predict the findings on the mapped tables from exported IDs, without computing a target ID.
+
+        A blank exported ID maps to an ordinary target ID, so it is not reported as missing.
+        """
+        return cls._take(records, BOOKS, "source_id", "own_rows", F.isnull("key"))
+
+    @classmethod
+    def _take(cls, batch: Batch, scope: Sequence[str], own_id: str, copies: str, missing: Column) -> Census:
+        records = batch.stack(with_common_keys).selectExpr(
+            "entity", *scope, f"{own_id} AS record_id", "parent_id", "amount_cents"
+        )
+        roles = ["entity, record_id, NULL", f"{_PARENT_TABLE}, parent_id, entity"]
+        mentions = records.selectExpr(*scope, "amount_cents", _stack(roles, "owner, key, referrer"))
+        figures = ["count_if(referrer IS NULL) AS own_rows"]
+        for child in CHILD_ENTITIES:
+            figures.append(f"count_if(referrer = '{child.name}') AS {child.name}_rows")
+            figures.append(f"sum(amount_cents) FILTER (WHERE referrer = '{child.name}') AS {child.name}_cents")
+        flags = {
+            "duplicate_id": F.expr(f"key IS NOT NULL AND own_rows > 0 AND {copies} > 1"),
+            "missing_id": missing,
+            "absent": F.expr("own_rows = 0 OR key IS NULL"),
+        }
+        keys = mentions.where("owner IS NOT NULL").groupBy("owner", *scope, "key").agg(*map(F.expr, figures))
+        return cls(records, scope, keys.withColumns(flags))
+
+    def tally(self) -> DataFrame:
+        """One row of counts per table and scope, from which `count_findings` and `inventory_of` read."""
+        return self.keys.groupBy("owner", *self.scope).agg(
+            F.expr("sum(own_rows) AS row_count"),
+            F.expr("count_if(NOT absent) AS unique_ids"),
+            *(total("own_rows", where=code).alias(code) for code in _IDENTITY_CODES),
+            *(total(f"{c.name}_rows", where="absent").alias(f"orphaned_{c.name}") for c in CHILD_ENTITIES),
+        )
+
+    def absent_parents(self) -> DataFrame:
+        """Each `parent_id` that an `entity` refers to in vain, with its `child_rows` and `amount_cents`."""
+        return self._absent_parents(self.keys)
+
+    def findings(self) -> DataFrame:
+        """One row per offending row and code."""
+        faulty = materialize(self.keys.where("duplicate_id OR missing_id OR absent"))
+        per_code = _stack([f"'{code}', if({code}, own_rows, 0)" for code in _IDENTITY_CODES], "code, copies")
+        identity = faulty.selectExpr("owner AS entity", *self.scope, "key AS record_id", per_code)
+        reference = ["entity", *self.scope, "parent_id"]
+        children = self.records.where(f"{_PARENT_TABLE} IS NOT NULL")
+        # As part of a struct, a null reference equals the null that was counted for it.
+        orphans = lookup(
+            children.withColumn("reference", F.struct(*reference)),
+            self._absent_parents(faulty).select(F.struct(*reference).alias("reference"), "code"),
+            ["reference"],
+            "inner",
+        )
+        listed = union_all([repeat_rows(identity, "copies"), orphans])
+        return listed.select("entity", *self.scope, "record_id", "code")
+
+    def _absent_parents(self, keys: DataFrame) -> DataFrame:
+        referrers = [f"'{c.name}', '{_unresolved_code(c)}', {c.name}_rows, {c.name}_cents" for c in CHILD_ENTITIES]
+        per_entity = _stack(referrers, "entity, code, child_rows, amount_cents")
+        wanted = keys.where("absent").selectExpr("owner", *self.scope, "key AS parent_id", per_entity)
+        return wanted.where("child_rows > 0")
+
+
+def count_findings(tally: DataFrame, by: Sequence[str] = ("entity", "code")) -> DataFrame:
+    """`affected_rows` per any of entity, code and the scope columns. Empty if all is well."""
+    counts = [f"owner, '{code}', {code}" for code in _IDENTITY_CODES]
+    counts += [f"'{c.name}', '{_unresolved_code(c)}', orphaned_{c.name}" for c in CHILD_ENTITIES]
+    found = tally.selectExpr("*", _stack(counts, "entity, code, affected_rows")).where("affected_rows > 0")
+    return found.groupBy(*by).agg(F.expr("sum(affected_rows) AS affected_rows"))
+
+
+def inventory_of(tally: DataFrame) -> DataFrame:
+    """Rows and distinct IDs per entity and scope, which a census yields at no further cost."""
+    scope = tally.columns[1 : tally.columns.index("row_count")]
+    return tally.where("row_count > 0").selectExpr("owner AS entity", *scope, "row_count", "unique_ids")

@@ -21,12 +21,6 @@ def records_without_id(table: str, entity: Entity, rows: DataFrame) -> DataFrame
     )
 
 
-def count_repeats(records: Batch) -> DataFrame:
-    """`row_count` of each exported ID that occurs more than once. Only the keys are read and shuffled."""
-    keys = records.stack(with_common_keys).groupBy(*RECORD_KEY)
-    return keys.agg(F.expr("count(*) AS row_count")).where("row_count > 1")
-
-
 def describe_repeats(records: Batch) -> DataFrame:
     """Each repeated ID with its rows, money and distinct `variants`. One variant means a harmless resend."""
     rows = records.stack(with_common_keys)

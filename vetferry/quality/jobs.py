@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vetferry.model import INVOICES, union_all
+from vetferry.model import BOOKS, INVOICES, union_all
 from vetferry.plans.mapping import assign_all_keys
-from vetferry.quality import feed_rules, findings, identity, references
+from vetferry.quality import feed_rules, identity, repairs
+from vetferry.quality.findings import Census, count_findings
 from vetferry.sinks.store import TargetStore
 from vetferry.sources.exports import Exports
 from vetferry.sources.feeds import ARCHIVE, CHARGES, CURRENT, FEED_TABLES, FEEDS, load_invoices
@@ -16,18 +17,20 @@ from vetferry.sources.reexports import REEXPORTS
 
 def batch_findings(spark: SparkSession, export_dir: str) -> DataFrame:
     """Run all identity and reference checks on the migrated tables and list every offending row."""
-    return findings.list_findings(assign_all_keys(load_records(Exports.in_folder(spark, export_dir))))
+    batch = assign_all_keys(load_records(Exports.in_folder(spark, export_dir)))
+    return Census.of_targets(batch, ids_include_clinic=True).findings()
 
 
 def findings_summary(spark: SparkSession, export_dir: str) -> DataFrame:
     """Count findings per source, entity and code, for a go or no-go decision."""
-    return references.count_findings_per_source(load_records(Exports.in_folder(spark, export_dir)))
+    census = Census.of_exports(load_records(Exports.in_folder(spark, export_dir)))
+    return count_findings(census.tally(), by=("source", "entity", "code"))
 
 
 def validate_store(spark: SparkSession, store_root: str) -> DataFrame:
     """Count findings per clinic in the files of a target store, which exposes a half-finished publish."""
-    stored = TargetStore(spark, store_root).read_batch()
-    return findings.count_findings(stored, by=("entity", "clinic_id", "code"))
+    census = Census.of_targets(TargetStore(spark, store_root).read_batch())
+    return count_findings(census.tally(), by=("entity", "clinic_id", "code"))
 
 
 def missing_ids(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -50,12 +53,13 @@ def source_id_reuse(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, export_dir: str) -> DataFrame:
     """List the missing clients and invoices that other records point to, so that they can be requested."""
-    return references.absent_parents(load_records(Exports.in_folder(spark, export_dir)))
+    census = Census.of_exports(load_records(Exports.in_folder(spark, export_dir)))
+    return census.absent_parents().select("entity", *BOOKS, "parent_id", "child_rows", "amount_cents")
 
 
 def orphan_repair_candidates(spark: SparkSession, export_dir: str) -> DataFrame:
     """Suggest the parent that an unresolved reference meant."""
-    return references.repair_candidates(load_records(Exports.in_folder(spark, export_dir)))
+    return repairs.suggest_parents(load_records(Exports.in_folder(spark, export_dir)))
 
 
 def feed_rule_violations(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from vetferry.model import ENTITIES, INVOICES, TEXT, Batch, Entity, columns
 from vetferry.runtime import files
+from vetferry.runtime.session import concurrently
 from vetferry.runtime.workspace import fresh_folder
 from vetferry.sinks.table import PartitionedTable, read_table
 from vetferry.sources.records import require_clinic
@@ -36,8 +38,8 @@ RECORD_COLUMNS = (
 class TargetStore:
     """Publishing replaces whole clinics, whichever source their rows came from.
 
-    The four tables are written one after another, not in a transaction. Without a `root` the store is a new
-    folder in the shared workspace, which suits a rehearsal.
+    There is no transaction across the four tables; a stopped publish is repaired by running it again. Without
+    a `root` the store is a new folder in the shared workspace, which suits a rehearsal.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -74,27 +76,24 @@ class TargetStore:
         else:
             self.table(entity).replace_partition(require_clinic(clinic), rows)
 
-    def publish(self, batch: Batch, clinic: str | None = None, run_id: str | None = None) -> list[str]:
-        """Publish the four tables, parents first, and return the names of those that were written.
+    def publish(self, batch: Batch, clinic: str | None = None) -> None:
+        """Publish the four tables side by side. Publishing again gives the same rows."""
+        concurrently(self.spark, *(partial(self.publish_table, *table, clinic) for table in batch.items()))
 
-        Publishing again gives the same rows, so a stopped run is repaired by repeating it. With a `run_id`,
-        the repeat skips the tables that were finished under that ID.
-        """
-        return list(self.publish_stepwise(batch, clinic, run_id))
+    def publish_in_order(self, batch: Batch, clinic: str | None, run_id: str) -> Iterator[str]:
+        """Publish one table at each step of the iteration, parents first, and yield its name.
 
-    def publish_stepwise(
-        self, batch: Batch, clinic: str | None = None, run_id: str | None = None
-    ) -> Iterator[str]:
-        """Like `publish`, but yield after each table and write the next only when asked for it."""
+        Finished tables are noted under `run_id`. After a stop, the same call writes just the remaining ones.
+        """
+        if not run_id:
+            raise ValueError("A resumable publish needs a run ID")
         scope = "all" if clinic is None else f"clinic-{quote(require_clinic(clinic), safe='')}"
-        journal = run_id and f"{self.root}/_runs/run-{quote(run_id, safe='')}/{scope}"
+        journal = f"{self.root}/_runs/run-{quote(run_id, safe='')}/{scope}"
         for entity, rows in batch.items():
-            if journal and files.exists(self.spark, f"{journal}/{entity.name}"):
-                continue
-            self.publish_table(entity, rows, clinic)
-            if journal:
+            if not files.exists(self.spark, f"{journal}/{entity.name}"):
+                self.publish_table(entity, rows, clinic)
                 files.write_text(self.spark, f"{journal}/{entity.name}", "")
-            yield entity.name
+                yield entity.name
 
     def withdraw(self, clinic: str) -> None:
         """Take a clinic out of all tables, children first. Withdrawing an absent clinic does nothing."""

@@ -56,4 +56,4 @@ def require_clinic(clinic: str) -> str:
 
 def for_clinics(rows: DataFrame, *clinics: str) -> DataFrame:
     """The rows of these clinics. IDs compare as text, so '0042' is not '42'."""
-    return rows.where(F.col("clinic_id").isin([require_clinic(clinic) for clinic in clinics]))
+    return rows.where(F.col("clinic_id").isin(*map(require_clinic, clinics)))
