@@ -31,7 +31,11 @@ def statements(invoices: DataFrame) -> DataFrame:
     A counter client can hold a large share of all invoices, so their statement is built in slices.
     """
     order = ["invoice_date", "invoice_id"]
-    lines = invoices.groupBy(*CLIENT_KEY, *order).agg(F.expr("sum(amount_cents) AS amount_cents"))
+
+    def lines(rows: DataFrame) -> DataFrame:
+        summed = rows.groupBy(*CLIENT_KEY, *order).agg(F.expr("sum(amount_cents) AS amount_cents"))
+        return summed.withColumn("line", F.lit(1))
+
     measures = {"line_no": running_sum("line"), "running_cents": running_sum("amount_cents")}
-    numbered = accumulate(lines.withColumn("line", F.lit(1)), CLIENT_KEY, order, measures, skew_like=invoices)
+    numbered = accumulate(invoices, CLIENT_KEY, order, measures, condense=lines)
     return numbered.select(*CLIENT_KEY, "line_no", *order, "amount_cents", "running_cents")

@@ -7,8 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vetferry.functions.dates import valid_day
 from vetferry.model import CLIENT_KEY, INVOICE_KEY
 from vetferry.operators.joins import lookup
+from vetferry.operators.versions import greatest_per_key
 from vetferry.runtime.workspace import materialize, settle
 
 
@@ -18,23 +20,21 @@ def suggest_vets(invoices: DataFrame, versions: DataFrame, holdout_from: date) -
     It learns from earlier invoices that name a listed vet. Later ones that do are the 'holdout', on which the
     suggestions can be scored, and all others are 'unlabelled'.
 
-    A client's visits update a prior, which is the vets' shares of the clinic's work and weighs less than one
-    visit. The most probable vet is then the client's most visited one, with ties and new clients going to
-    whoever is busier in the clinic.
+    The suggestion is the vet whom the client saw most often, and of those the one seen last. A client without
+    such visits gets the clinic's busiest vet.
     """
     listed = versions.select("vet_id").distinct().withColumn("labelled", F.lit(True))
     earlier = f"nvl(invoice_date < '{holdout_from.isoformat()}', false)"
 
     history = invoices.where(earlier)
-    seen = history.groupBy(*CLIENT_KEY, "vet_id").agg(F.expr("count(*) AS visits"))
-    visits = materialize(lookup(seen, listed, ["vet_id"], "inner", skew_like=history))
-    workload = visits.groupBy("clinic_id", "vet_id").agg(F.expr("sum(visits) AS workload"))
-    busiest = workload.groupBy("clinic_id").agg(F.expr("min(struct(-workload, vet_id)).vet_id AS clinic_vet"))
-    usual = (
-        lookup(visits, workload, ["clinic_id", "vet_id"], "inner")
-        .groupBy(*CLIENT_KEY)
-        .agg(F.expr("min(struct(-visits, -workload, vet_id)).vet_id AS client_vet"))
+    seen = history.groupBy(*CLIENT_KEY, "vet_id").agg(
+        F.expr("count(*) AS visits"), F.max(valid_day("invoice_date")).alias("last_visit")
     )
+    visits = materialize(lookup(seen, listed, ["vet_id"], "inner", skew_like=history))
+    usual = greatest_per_key(visits, CLIENT_KEY, ["visits", "last_visit", "vet_id"])
+    usual = usual.selectExpr(*CLIENT_KEY, "vet_id AS client_vet")
+    workload = visits.groupBy("clinic_id", "vet_id").agg(F.expr("sum(visits) AS visits"))
+    busiest = workload.groupBy("clinic_id").agg(F.expr("min(struct(-visits, vet_id)).vet_id AS clinic_vet"))
 
     unseen = lookup(invoices, listed, ["vet_id"]).where(f"labelled IS NULL OR NOT {earlier}")
     with_fallback = lookup(unseen, settle(busiest), ["clinic_id"], skew_like=invoices)

@@ -20,7 +20,7 @@ from vetferry.operators.joins import lookup
 from vetferry.operators.overlap import shared_items
 from vetferry.runtime.session import concurrently, local_frame
 from vetferry.runtime.workspace import materialize, settle
-from vetferry.vets.enrichment import PLACEHOLDER_VET
+from vetferry.vets.enrichment import NAMES_A_VET
 
 _PATTERN = ["name_match", *TRAITS, "namesakes"]
 
@@ -85,7 +85,7 @@ def _people(clients: DataFrame) -> DataFrame:
 def _traits(records: Batch, people: DataFrame) -> DataFrame:
     """Distinct `clinic_id, node, trait, value`, with the value as a hash."""
     pets = normalized_names(records.pets).where("name IS NOT NULL")
-    visits = records.invoices.where(f"upper(trim(vet_id)) NOT IN ('', '{PLACEHOLDER_VET}')")
+    visits = records.invoices.where(NAMES_A_VET)
     bills = records.invoices.where("invoice_date IS NOT NULL AND amount_cents <> 0")
     observed = [
         pets.selectExpr(*CLIENT_KEY, "'pets' AS trait", "xxhash64(name) AS value"),

@@ -46,21 +46,25 @@ def accumulate(
     group: Sequence[str],
     order: Sequence[str | Column],
     measures: Mapping[str, Running],
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     skew_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per measure. `order` must tell the rows of a group apart.
 
-    Hot groups are looked for in `rows`, or in `skew_like` if `rows` is costly to compute.
+    `condense` may first aggregate rows within their groups; it then shares the window's shuffle. Hot groups
+    are looked for in `rows`, or in `skew_like` if `rows` is costly to compute.
     """
     hot = find_hot_keys(rows if skew_like is None else skew_like, group)
     if hot is None:
-        return _scan(rows, group, order, measures)
+        return _scan(condense(rows.repartition(*group)), group, order, measures)
     hot_rows, ordinary_rows = hot.separate(rows)
-    in_slices = _scan_in_slices(hot_rows, group, order, measures, min(hot.total_slices, MAX_SLICES))
-    return _scan(ordinary_rows, group, order, measures).unionByName(in_slices)
+    in_slices = _scan_in_slices(condense(hot_rows), group, order, measures, min(hot.total_slices, MAX_SLICES))
+    return _scan(condense(ordinary_rows.repartition(*group)), group, order, measures).unionByName(in_slices)
 
 
-def _scan(rows: DataFrame, group: Sequence[str], order: Sequence, measures: Mapping[str, Running]):
+def _scan(
+    rows: DataFrame, group: Sequence[str], order: Sequence, measures: Mapping[str, Running]
+) -> DataFrame:
     window = Window.partitionBy(*group).orderBy(*order)
     return rows.withColumns(
         {

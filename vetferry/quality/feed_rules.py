@@ -9,6 +9,7 @@ from vetferry.functions.dates import valid_day
 from vetferry.functions.money import total
 from vetferry.model import BOOKS, INVOICE_KEY, union_all
 from vetferry.operators.ordered import accumulate, max_before
+from vetferry.runtime.workspace import materialize
 
 # Any run of this many digits fits a bigint.
 MAX_NUMBER_DIGITS = 18
@@ -66,16 +67,27 @@ def check_archive(current: DataFrame, archive: DataFrame) -> DataFrame:
 def number_gaps(invoices: DataFrame) -> DataFrame:
     """Runs of missing numbers in each clinic's invoice series.
 
-    An ID's number is its first run of digits, and its series the text before that.
+    An ID's number is its first run of digits, and its series the text before that. Numbers are packed into
+    64-bit words before the shuffle, and only the words next to or around a gap are unpacked again.
     """
     group = [*BOOKS, "series"]
-    digits = "regexp_extract(invoice_id, '[0-9]+', 0)"
-    numbered = (
-        invoices.selectExpr(*BOOKS, "regexp_extract(invoice_id, '^[^0-9]*', 0) AS series", f"{digits} AS digits")
-        .where(f"length(digits) BETWEEN 1 AND {MAX_NUMBER_DIGITS}")
-        .selectExpr(*group, "try_cast(digits AS BIGINT) AS number")
+    numbered = invoices.selectExpr(
+        *BOOKS,
+        "regexp_extract(invoice_id, '^[^0-9]*', 0) AS series",
+        "regexp_extract(invoice_id, '[0-9]+', 0) AS digits",
+    ).selectExpr(*group, f"if(length(digits) BETWEEN 1 AND {MAX_NUMBER_DIGITS}, bigint(digits), NULL) AS number")
+    words = (
+        numbered.groupBy(*group, F.expr("number & -64 AS base"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(number & 63))) AS bits"), F.expr("max(number) AS last"))
+        .where("bits IS NOT NULL")
+    )
+    chained = accumulate(materialize(words), group, ["base"], {"last_before": max_before("last")})
+    unpacked = chained.where("bits <> -1 OR last_before < base - 1").selectExpr(
+        *group, "last_before", "filter(sequence(base, last), n -> getbit(bits, int(n - base)) = 1) AS numbers"
+    )
+    neighbours = unpacked.selectExpr(
+        *group, "inline(arrays_zip(array_prepend(numbers, last_before), numbers)) AS (previous, number)"
     )
-    neighbours = accumulate(numbered.distinct(), group, ["number"], {"previous": max_before("number")}, numbered)
     return neighbours.where("number - previous > 1").selectExpr(
         *group,
         "previous + 1 AS first_missing",

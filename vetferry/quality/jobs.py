@@ -78,3 +78,8 @@ def archive_overlap_check(spark: SparkSession, export_dir: str) -> DataFrame:
 def invoice_number_gaps(spark: SparkSession, export_dir: str) -> DataFrame:
     """Find runs of missing invoice numbers, a sign that an export is incomplete."""
     return feed_rules.number_gaps(load_invoices(Exports.in_folder(spark, export_dir)))
+
+
+def invoice_date_repairs(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Suggest a proper date for the invoices whose date is written in some other way."""
+    return repairs.suggest_dates(load_invoices(Exports.in_folder(spark, export_dir)))

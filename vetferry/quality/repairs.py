@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vetferry.functions.dates import valid_day
 from vetferry.functions.text import folded_id, is_missing
-from vetferry.model import BOOKS, PARENT_ENTITIES, Batch, union_all
+from vetferry.model import BOOKS, INVOICE_KEY, PARENT_ENTITIES, Batch, union_all
 from vetferry.operators.joins import lookup
 from vetferry.quality.findings import Census
-from vetferry.runtime.workspace import materialize
+from vetferry.runtime.workspace import materialize, settle
+
+# Three numbers with separators, possibly padded or followed by a time of day.
+_THREE_NUMBERS = r"^ *([0-9]{1,4})[-/.]([0-9]{1,2})[-/.]([0-9]{1,4})([ T][0-9:.]*)?\s*$"
 
 
 def suggest_parents(records: Batch) -> DataFrame:
@@ -42,3 +46,40 @@ def suggest_parents(records: Batch) -> DataFrame:
             "nvl(elsewhere, 0) AS other_clinics",
         )
     )
+
+
+def suggest_dates(invoices: DataFrame) -> DataFrame:
+    """For each invoice with an invalid date, the day that it names, if that can be told, and the `basis`.
+
+    A date such as 03/04/2021 is read the way the same books write their unambiguous ones. If they have none,
+    or use both orders, it stays 'ambiguous'.
+    """
+
+    def day_of(year: str, month: str, day: str) -> Column:
+        return valid_day(f"format_string('%s-%02d-%02d', {year}, try_cast({month} AS INT), try_cast({day} AS INT))")
+
+    invalid = invoices.where(F.isnotnull("invoice_date") & F.isnull(valid_day("invoice_date")))
+    numbers = {f"n{i}": F.regexp_extract("invoice_date", _THREE_NUMBERS, i) for i in (1, 2, 3)}
+    readings = {
+        "year_first": day_of("n1", "n2", "n3"),
+        "day_first": day_of("n3", "n2", "n1"),
+        "month_first": day_of("n3", "n1", "n2"),
+    }
+    read = materialize(invalid.select(*INVOICE_KEY, "invoice_date").withColumns(numbers).withColumns(readings))
+    clear_cases = read.where("isnull(day_first) <> isnull(month_first)")
+    habits = (
+        clear_cases.selectExpr(*BOOKS, "nvl2(day_first, 'day_first', 'month_first') AS habit")
+        .groupBy(*BOOKS)
+        .agg(F.expr("if(min(habit) = max(habit), min(habit), NULL) AS habit"))
+    )
+    basis = """CASE WHEN year_first IS NOT NULL THEN 'year_first'
+                    WHEN day_first <> month_first THEN nvl(habit, 'ambiguous')
+                    WHEN day_first IS NOT NULL THEN 'day_first'
+                    WHEN month_first IS NOT NULL THEN 'month_first'
+                    ELSE 'unreadable' END AS basis"""
+    chosen = " ".join(f"WHEN '{reading}' THEN string({reading})" for reading in readings)
+    return (
+        lookup(read, settle(habits), BOOKS)
+        .selectExpr("*", basis)
+        .selectExpr(*INVOICE_KEY, "invoice_date", "basis", f"CASE basis {chosen} END AS suggested_date")
+    )

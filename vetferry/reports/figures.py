@@ -13,6 +13,7 @@ from vetferry.runtime.session import local_frame
 
 _VOLUME = ("count(*) AS invoice_count", "sum(amount_cents) AS amount_cents")
 _DATE_RANGE = ("min(invoice_date) AS earliest_date", "max(invoice_date) AS latest_date")
+_COMBINED_DATE_RANGE = ("min(earliest_date) AS earliest_date", "max(latest_date) AS latest_date")
 
 
 def input_figures(invoices: DataFrame) -> DataFrame:
@@ -34,8 +35,7 @@ def source_profile(invoices: DataFrame, sources: Sequence[str]) -> DataFrame:
             total("invoice_count").alias("row_count"),
             F.expr("count(clinic_id) AS clinic_count"),
             *(total(name).alias(name) for name in ("amount_cents", "missing_vet", "credit_notes")),
-            F.expr("min(earliest_date) AS earliest_date"),
-            F.expr("max(latest_date) AS latest_date"),
+            *map(F.expr, _COMBINED_DATE_RANGE),
         )
     )
 
@@ -51,6 +51,21 @@ def coverage(figures: DataFrame) -> DataFrame:
     return figures.drop("amount_cents")
 
 
+def predict_coverage(invoices: DataFrame, directory: DataFrame) -> DataFrame:
+    """The `coverage` that canonical invoices will have. They are counted per vet first, and only then joined."""
+    per_vet = invoices.groupBy(*BOOKS, "vet_id").agg(*map(F.expr, (*_VOLUME, *_DATE_RANGE)))
+    return (
+        per_vet.join(directory, "vet_id", "left")
+        .groupBy(*BOOKS)
+        .agg(
+            total("invoice_count").alias("invoice_count"),
+            total("invoice_count", where="vet_name IS NOT NULL").alias("with_vet"),
+            total("invoice_count", where="vet_name IS NULL").alias("without_vet"),
+            *map(F.expr, _COMBINED_DATE_RANGE),
+        )
+    )
+
+
 def clinic_totals(figures: DataFrame) -> DataFrame:
     """From `clinic_figures`: each clinic's invoice count and signed total over its sources."""
     return figures.groupBy("clinic_id").agg(*(total(n).alias(n) for n in ("invoice_count", "amount_cents")))

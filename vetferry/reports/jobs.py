@@ -19,7 +19,7 @@ from vetferry.sources.records import (
     staged_table,
     with_common_keys,
 )
-from vetferry.vets.enrichment import with_vet_names
+from vetferry.vets.directory import active_directory
 
 # Within an entity and clinic these determine the target ID, and they are much cheaper to shuffle.
 _EXPORTED_IDENTITY = ("source", "source_id")
@@ -44,8 +44,7 @@ def entity_inventory(spark: SparkSession, export_dir: str) -> DataFrame:
 def vet_coverage(spark: SparkSession, export_dir: str) -> DataFrame:
     """Show per source and clinic how many invoices get a vet name, and the dates that they span."""
     exports = Exports.in_folder(spark, export_dir).open(*FEED_TABLES, "vet_versions")
-    named = with_vet_names(load_invoices(exports), exports.table("vet_versions"))
-    return figures.coverage(figures.clinic_figures(named))
+    return figures.predict_coverage(load_invoices(exports), active_directory(exports.table("vet_versions")))
 
 
 def invoice_preview(
@@ -64,10 +63,9 @@ def ordered_summary(spark: SparkSession, export_dir: str, source: str = SYSTEM_F
     """Give a source's short summary: the first 20 inventory rows and the first 20 coverage rows."""
     exports = Exports.in_folder(spark, export_dir)
     records = Migration(exports).only(source).exported()
-    named = with_vet_names(records.invoices, exports.table("vet_versions"))
     return previews.run_summary(
         figures.inventory(records.stack(with_common_keys), _EXPORTED_IDENTITY),
-        figures.coverage(figures.clinic_figures(named)),
+        figures.predict_coverage(records.invoices, active_directory(exports.table("vet_versions"))),
     )
 
 

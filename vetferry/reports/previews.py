@@ -56,7 +56,9 @@ def sample_invoices(invoices: DataFrame, per_clinic: int) -> DataFrame:
     groups = invoices.groupBy(*INVOICE_KEY).agg(
         F.expr("count(*) AS row_count"), F.expr("sum(amount_cents) AS amount_cents")
     )
-    population = groups.groupBy(*BOOKS).agg(F.expr("count(*) AS population"))
+    # Naming both figures keeps them from being pruned here, so that the count and the draw share a shuffle.
+    every_group = "count_if(row_count > 0 OR amount_cents = 0)"
+    population = groups.groupBy(*BOOKS).agg(F.expr(f"{every_group} AS population"))
     keyed = with_stable_ids(groups, id=(INVOICES.kind, INVOICES.key))
     drawn = first_per_group(keyed, BOOKS, ["id"], per_clinic)
     return drawn.join(population, list(BOOKS)).selectExpr(

@@ -14,7 +14,7 @@ from vetferry.runtime import files
 from vetferry.runtime.session import concurrently
 from vetferry.runtime.workspace import fresh_folder
 from vetferry.sinks.table import PartitionedTable, read_table
-from vetferry.sources.records import require_clinic
+from vetferry.sources.records import for_clinics, require_clinic
 from vetferry.sources.schema_check import check_layout
 
 # Invoices from a later export or from the archive say so in these columns. Other files do not have them.
@@ -76,9 +76,21 @@ class TargetStore:
         else:
             self.table(entity).replace_partition(require_clinic(clinic), rows)
 
-    def publish(self, batch: Batch, clinic: str | None = None) -> None:
-        """Publish the four tables side by side. Publishing again gives the same rows."""
-        concurrently(self.spark, *(partial(self.publish_table, *table, clinic) for table in batch.items()))
+    def publish(self, batch: Batch, clinic: str | None = None, clear_empty: bool = False) -> None:
+        """Publish the four tables side by side. Publishing again gives the same rows.
+
+        A table in which `clinic` now has no rows keeps its old ones, unless `clear_empty` is set.
+        """
+        if clear_empty:
+            require_clinic(clinic)
+
+        def publish_or_clear(entity: Entity, rows: DataFrame) -> None:
+            if clear_empty and for_clinics(rows, clinic).isEmpty():
+                self.table(entity).clear_partition(clinic)
+            else:
+                self.publish_table(entity, rows, clinic)
+
+        concurrently(self.spark, *(partial(publish_or_clear, *table) for table in batch.items()))
 
     def publish_in_order(self, batch: Batch, clinic: str | None, run_id: str) -> Iterator[str]:
         """Publish one table at each step of the iteration, parents first, and yield its name.

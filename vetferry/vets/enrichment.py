@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vetferry.functions.dates import valid_day
 from vetferry.model import BOOKS
 from vetferry.operators.joins import lookup
 from vetferry.vets.directory import active_directory, latest_versions
 
 # What the billing systems record when nobody entered a vet. It is looked up like any other ID.
 PLACEHOLDER_VET = "UNKNOWN"
+NAMES_A_VET = f"upper(trim(vet_id)) NOT IN ('', '{PLACEHOLDER_VET}')"
 
 
 def with_vet_names(invoices: DataFrame, versions: DataFrame) -> DataFrame:
@@ -42,3 +44,16 @@ def explain_vet_gaps(invoices: DataFrame, versions: DataFrame) -> DataFrame:
                  ELSE 'named' END AS reason"""
     )
     return per_vet.join(listed, "vet_id", "left").groupBy(*BOOKS, reason).agg(*sums)
+
+
+def find_unlisted_vets(invoices: DataFrame, versions: DataFrame) -> DataFrame:
+    """The vet IDs that invoices name but the directory lacks, apart from blanks and placeholders."""
+    day = valid_day("invoice_date")
+    billed = invoices.groupBy("vet_id").agg(
+        F.expr("count(DISTINCT clinic_id) AS clinic_count"),
+        F.expr("count(*) AS invoice_count"),
+        F.expr("sum(amount_cents) AS amount_cents"),
+        F.min(day).cast("string").alias("first_date"),
+        F.max(day).cast("string").alias("last_date"),
+    )
+    return billed.where(NAMES_A_VET).join(versions.select("vet_id").distinct(), "vet_id", "left_anti")

@@ -20,11 +20,11 @@ def validity_periods(versions: DataFrame) -> DataFrame:
     `valid_to` is exclusive, and null for the stretch that still lasts.
     """
     daily = _versions_by_date(versions).withColumn("version", F.struct("updated_at", "name", "active"))
-    compared = accumulate(daily, ["vet_id"], ["updated_at"], {"previous": max_before("version")}, versions)
-    changes = compared.where("previous IS NULL OR NOT (name <=> previous.name AND active <=> previous.active)")
-    periods = accumulate(
-        changes, ["vet_id"], [F.desc("updated_at")], {"valid_to": min_before("updated_at")}, versions
-    )
+    looking_back, looking_ahead = {"previous": max_before("version")}, {"valid_to": min_before("updated_at")}
+    compared = accumulate(daily, ["vet_id"], ["updated_at"], looking_back, skew_like=versions)
+    unchanged = "previous IS NOT NULL AND name <=> previous.name AND active <=> previous.active"
+    changes = compared.where(f"NOT ({unchanged})")
+    periods = accumulate(changes, ["vet_id"], [F.desc("updated_at")], looking_ahead, skew_like=versions)
     return periods.selectExpr("vet_id", "updated_at AS valid_from", "valid_to", "name", "active")
 
 

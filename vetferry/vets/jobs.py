@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vetferry.sources.exports import Exports
 from vetferry.sources.feeds import FEED_TABLES, load_invoices
 from vetferry.vets.directory import active_directory, review_versions
-from vetferry.vets.enrichment import enrich, explain_vet_gaps
+from vetferry.vets.enrichment import enrich, explain_vet_gaps, find_unlisted_vets
 from vetferry.vets.history import validity_periods
 
 
@@ -36,3 +36,9 @@ def vet_gap_reasons(spark: SparkSession, export_dir: str) -> DataFrame:
     """Explain why invoices end up without a vet name, with the count and money behind each reason."""
     exports = Exports.in_folder(spark, export_dir).open(*FEED_TABLES, "vet_versions")
     return explain_vet_gaps(load_invoices(exports), exports.table("vet_versions"))
+
+
+def unlisted_vets(spark: SparkSession, export_dir: str) -> DataFrame:
+    """List the vets, such as locums, who billed but are not in the directory, so that they can be added."""
+    exports = Exports.in_folder(spark, export_dir).open(*FEED_TABLES, "vet_versions")
+    return find_unlisted_vets(load_invoices(exports), exports.table("vet_versions"))
