@@ -75,6 +75,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     vets = ["UNKNOWN"] * 4 + ["v1", "v1", "v1", "v2", "v3", "v4", "V1", "", None]
     dates = ["2018-12-31", "2021-03-04", "2021-03-04", "2024-02-29", "2024-10-03", "2024-11-02", "2024-12-02"]
     bad_dates = [None, "", "n/a", "2023-02-29", "0000-01-01", "2021-3-4", "2021-03-04\n", "2021-03-04 00:00"]
+    bad_dates += ["03/04/2021", "25/04/2021", "04/25/2021", "4.4.2021"]
     amounts = [0, 1999, 1999, 1999, -1999, 250, 5_000_000_000]
     names = [None, "", " ", "Ann Lee", " ann  LEE", "Anne Lee", "Ann Lea", "Bo Lee", "Émile Roy", "ÉMILE ROY"]
     names += ["Emile Roy", "𠮷 Roy", "x Roy", "Ann\tLee", "Kim Oak\nnote", "a", "b", "ab", "ba"]

@@ -7,11 +7,14 @@ import os
 import uuid
 from collections import Counter
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from vetferry.expected import with_common_tables
@@ -22,6 +25,7 @@ def start_session() -> SparkSession:
     spark = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -101,3 +105,32 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         raise AssertionError(f"unexpected: {list(found - wanted)[:3]}, missing: {list(wanted - found)[:3]}")
     for name in set(actual.column_names) - set(exact):
         np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-7)
+
+
+def groups_of(links) -> list[list]:
+    """The sorted groups that a collection of linked pairs falls into."""
+    group_of: dict = {}
+    for a, b in links:
+        merged = group_of.get(a, {a}) | group_of.get(b, {b})
+        group_of.update(dict.fromkeys(merged, merged))
+    return sorted(map(sorted, {frozenset(group) for group in group_of.values()}))
+
+
+class Stopped(Exception):
+    """Stands in for the death of a run."""
+
+
+@contextmanager
+def stopping(owner, method: str, call: int = 1, after: bool = False):
+    """Make one call of a method raise `Stopped`, instead of doing its work or just after it."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*arguments, **options):
+        if next(calls) != call:
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Stopped("stopped on purpose")
+
+    with patch.object(owner, method, interrupted), pytest.raises(Exception, match="stopped on purpose"):
+        yield
