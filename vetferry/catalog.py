@@ -15,6 +15,7 @@ PACKAGES = (
     "reports",
     "quality",
     "publishing",
+    "rehearsals",
     "accounts",
     "matching",
     "learning",

@@ -103,12 +103,18 @@ def _other_spellings(people: DataFrame) -> DataFrame:
 
 
 def _profiles(people: DataFrame, traits: DataFrame) -> DataFrame:
-    """People with the size of their clinic, how common their names are there, and which traits are known."""
-    profiles = people
-    for name, parts in {"clinic_size": [], "given_count": ["given"], "family_count": ["family"]}.items():
-        group = ["clinic_id", *parts]
-        counts = people.groupBy(*group).agg(F.expr(f"count(*) AS {name}"))
-        profiles = lookup(profiles, counts if parts else settle(counts), group, skew_like=people)
+    """People with the size of their clinic, how common their names are there, and which traits are known.
+
+    `mixing` is the chance that two of the clinic's records come from different systems.
+    """
+    per_source = people.groupBy("clinic_id", "source").count()
+    clinics = per_source.groupBy("clinic_id").agg(
+        F.expr("sum(count) AS clinic_size"), F.expr("1 - sum(pow(count, 2)) / pow(sum(count), 2) AS mixing")
+    )
+    profiles = lookup(people, settle(clinics), ["clinic_id"])
+    for part in ("given", "family"):
+        counts = people.groupBy("clinic_id", part).agg(F.expr(f"count(*) AS {part}_count"))
+        profiles = lookup(profiles, counts, ["clinic_id", part], skew_like=people)
     known = traits.groupBy("node").agg(*(F.expr(f"bool_or(trait = '{t}') AS has_{t}") for t in TRAITS))
     return materialize(lookup(profiles, known, ["node"], skew_like=people))
 
@@ -156,7 +162,7 @@ def _compare(pairs: DataFrame, profiles: DataFrame, traits: DataFrame) -> DataFr
     )
     # The strangers expected to agree on as much of the name, leaving out the pair itself, as a power of two.
     givens, families = (f"greatest(x.{n} - 2, y.{n} - 2, 0.5D)" for n in ("given_count", "family_count"))
-    namesakes = f"{families} * if(name_match = 'family_only', 1, {givens} / x.clinic_size)"
+    namesakes = f"x.mixing * {families} * if(name_match = 'family_only', 1, {givens} / x.clinic_size)"
     compared = sides.join(common, ["a", "b"], "left").selectExpr("a", "b", "x", "y", name_match, *verdicts)
     return materialize(compared.selectExpr("*", f"pow(2, rint(log2({namesakes}))) AS namesakes"))
 

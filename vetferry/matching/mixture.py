@@ -32,7 +32,7 @@ def match_probabilities(patterns: pd.DataFrame, chance: Mapping[str, float], peo
     """For each pattern, the probability that a pair which shows it is one person.
 
     A pattern has `name_match`, 'shared', 'none' or 'unknown' for each trait, the `namesakes` that a client can
-    expect among strangers, and its number of `pairs`. `chance` is how often strangers share each trait and the
+    expect in the other systems, and its number of `pairs`. `chance` is how often strangers share each trait and the
     'given' name. `people` is the number of client records.
     """
     pairs = patterns["pairs"].to_numpy(float)
@@ -46,17 +46,24 @@ def match_probabilities(patterns: pd.DataFrame, chance: Mapping[str, float], peo
     def likelihood(rates: np.ndarray) -> np.ndarray:
         return np.where(known, np.where(shared, rates, 1 - rates), 1).prod(axis=1)
 
-    strangers = people * patterns["namesakes"].to_numpy(float) / 2 * likelihood(by_chance)
+    namesakes = patterns["namesakes"].to_numpy(float)
+    misspelt = level == NAME_MATCHES.index("one_edit")
     is_same, is_relative = np.where(by_name, 0.9, 0.0), np.where(by_name, 0.0, 0.9)
     for _ in range(_MAX_STEPS):
         weights = pairs * is_same * by_name
         rates = np.maximum((weights @ shared + _INITIAL_RATES) / (weights @ known + 1), by_chance)
         exact, one_edit, _ = np.bincount(level, weights, len(NAME_MATCHES)) + 0.1
-        related = (pairs * is_relative * ~by_name).sum() / rates[TRAITS.index("pets")]
-
         same = np.array([exact, one_edit, exact * RENAMED_SHARE])[level] * likelihood(rates)
+
+        related = (pairs * is_relative)[~by_name].sum() / rates[TRAITS.index("pets")]
         relatives = related * np.where(by_name, chance["given"], 1)
         relatives = relatives * likelihood(np.where(_RUNS_IN_FAMILY, rates, by_chance))
+
+        # Name frequencies predict how many strangers have equal names. How many have similar ones is learned.
+        similar = (pairs * (1 - is_same - is_relative))[misspelt].sum() + 1
+        usual_namesakes = (weights @ namesakes + 1e-9) / (weights.sum() + 1e-9)
+        strangers = namesakes * np.where(misspelt, similar / usual_namesakes, people / 2) * likelihood(by_chance)
+
         everyone = same + relatives + strangers
         previous, is_same, is_relative = is_same, same / everyone, relatives / everyone
         if np.allclose(previous, is_same, rtol=0, atol=1e-9):

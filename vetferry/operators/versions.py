@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vetferry.model import union_all
 from vetferry.operators.joins import lookup
 from vetferry.operators.ordered import accumulate, max_before
+from vetferry.runtime.workspace import materialize
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
@@ -33,8 +34,7 @@ def as_of_lookup(rows: DataFrame, versions: DataFrame, key: str, at: str, since:
         key, F.col(since).alias(at), F.lit(False).alias("_asked"), F.struct(since, *values).alias("_version")
     )
     moments = rows.select(key, at).dropna().distinct().withColumn("_asked", F.lit(True))
-    timeline = accumulate(
-        union_all([changes, moments]), [key], [at, "_asked"], {"_current": max_before("_version")}
-    )
+    events = materialize(union_all([changes, moments]))
+    timeline = accumulate(events, [key], [at, "_asked"], {"_current": max_before("_version")})
     answers = timeline.where("_asked AND _current IS NOT NULL")
     return lookup(rows, answers.select(key, at, *(f"_current.{name}" for name in values)), [key, at])

@@ -64,7 +64,7 @@ def map_invoices_as_of_date(invoices: DataFrame, exports: Exports) -> DataFrame:
 def require_mappable(records: Batch) -> None:
     """Raise `UnmappableError` now rather than halfway through a publish.
 
-    Parquet keeps null counts, so on sound exports this reads little more than footers.
+    Parquet keeps null counts, so for most sound exports this reads only footers.
     """
 
     def null_columns(entity: Entity, rows: DataFrame) -> DataFrame:

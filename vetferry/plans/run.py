@@ -107,8 +107,10 @@ def _report(source: Source, loaded: DataFrame, batch: Batch, preview_rows: int,
     def inventory_and_findings() -> tuple[DataFrame, DataFrame | None]:
         if not validate:
             return settle(inventory(batch.stack(), ["id"])), None
-        tally = settle(Census.of_targets(batch, ids_include_clinic=source.mapping is map_invoices).tally())
-        return inventory_of(tally), count_findings(tally)
+        census = Census.of_targets(batch, ids_include_clinic=source.mapping is map_invoices)
+        tally = settle(census.tally("clinic_id"))
+        per_code = count_findings(tally).groupBy("entity", "code")
+        return inventory_of(tally), per_code.agg(F.expr("sum(affected_rows) AS affected_rows"))
 
     # The figures fill the invoice cache, so that the reports after them only read it.
     profile, figures = concurrently(

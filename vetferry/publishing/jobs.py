@@ -1,45 +1,26 @@
 """Publishing jobs.
 
-Each job takes a store from empty through one operation and returns what can then be read from it. Without an
-`output_root` that store is a new folder in the shared workspace, so the jobs double as rehearsals. To apply a
-single operation to a live store, call it from `updates`, `cleanup`, `rollout` or `TargetStore`.
+Jobs that fill a store take an `output_root`, and use a new folder in the shared workspace without one. Jobs
+that maintain a store take its `store_root`. Every job can be run again after a stop.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
-from contextlib import closing
-from itertools import islice
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vetferry.model import INVOICES, PAYMENTS, union_all
-from vetferry.plans.mapping import LOOKUP_TABLES, map_invoices, require_mappable
+from vetferry.plans.mapping import LOOKUP_TABLES, require_mappable
 from vetferry.plans.migration import Migration
 from vetferry.publishing import cleanup, impact, rollout, updates
-from vetferry.reports.figures import compare_totals, table_figures
+from vetferry.reports.figures import compare_totals, reconciliation, table_figures
 from vetferry.runtime.workspace import fresh_folder
 from vetferry.sinks.audit import DEFAULT_FILES, write_snapshot
 from vetferry.sinks.store import TargetStore
 from vetferry.sources.exports import Exports
-from vetferry.sources.feeds import ARCHIVE, CURRENT, FEED_TABLES, FEEDS, SYSTEM_FOUR, SYSTEM_ONE, SYSTEM_TWO
-from vetferry.sources.records import STAGED_TABLES, load_records, load_staged, require_clinic, staged_table
+from vetferry.sources.feeds import ARCHIVE, CURRENT, FEED_TABLES, FEEDS, SYSTEM_ONE, load_invoices
+from vetferry.sources.records import STAGED_TABLES, for_clinics, load_records, load_staged, staged_table
 from vetferry.sources.reexports import REEXPORTS, load_reexports
 
-# Clinic IDs that are awkward as folder names, two of which are then taken over by another source.
-_PARTITION_WRITES = (
-    (SYSTEM_ONE, ("central", "0042", "42", "east/2", "mobile unit", "er:night")),
-    (SYSTEM_TWO, ("0042", "42")),
-)
-
-
-def _store_with_current_invoices(exports: Exports, output_root: str | None) -> TargetStore:
-    store = TargetStore(exports.spark, output_root)
-    store.publish_table(INVOICES, map_invoices(CURRENT.load(exports), exports))
-    return store
-
 
 def publish_all_sources(spark: SparkSession, export_dir: str, output_root: str | None = None) -> DataFrame:
     """Consolidate all five sources in one store. They are written together, so none replaces another."""
@@ -74,87 +55,38 @@ def audit_snapshot(
     return write_snapshot(invoices, fresh_folder(spark, "audit").path if path is None else path, file_count)
 
 
-def overwrite_clinic_partitions(
-    spark: SparkSession,
-    export_dir: str,
-    output_root: str | None = None,
-    writes: Sequence[tuple[str, Sequence[str]]] = _PARTITION_WRITES,
-) -> DataFrame:
-    """Write payments source by source and clinic by clinic, each write replacing only its own clinic."""
-    migration, store = Migration(Exports.in_folder(spark, export_dir)), TargetStore(spark, output_root)
-    for source, clinics in writes:
-        payments = migration.only(source).table(PAYMENTS)
-        for clinic in clinics:
-            store.publish_table(PAYMENTS, payments, clinic)
-    return store.read(PAYMENTS)
+def republish_in_store(spark: SparkSession, export_dir: str, store_root: str, clinic: str) -> DataFrame:
+    """Replace a clinic's published invoices with its newest sound export, and return its new totals."""
+    store = TargetStore.existing(spark, store_root)
+    updates.republish_from_newest_export(store, Exports.in_folder(spark, export_dir), clinic)
+    return reconciliation(for_clinics(store.read(INVOICES), clinic))
 
 
-def resume_interrupted_publish(
-    spark: SparkSession, export_dir: str, output_root: str | None = None, clinic: str = "central"
-) -> DataFrame:
-    """A recovery drill: move a clinic from system two to system four, stop after two tables, and restart."""
-    migration, store = Migration(Exports.in_folder(spark, export_dir)), TargetStore(spark, output_root)
-    takeover = migration.only(SYSTEM_FOUR).for_clinics(clinic).batch()
-    store.publish(migration.only(SYSTEM_TWO).batch())
+def merge_into_store(spark: SparkSession, export_dir: str, store_root: str) -> DataFrame:
+    """Merge corrected and new invoices into the published table, and return its new totals."""
+    store = TargetStore.existing(spark, store_root)
+    updates.merge_reexports(store, Exports.in_folder(spark, export_dir))
+    return reconciliation(store.read(INVOICES))
 
-    run_id = uuid.uuid4().hex
-    with closing(store.publish_in_order(takeover, clinic, run_id)) as first_attempt:
-        list(islice(first_attempt, 2))
-    list(TargetStore(spark, store.root).publish_in_order(takeover, clinic, run_id))
-    return table_figures(store.read_batch())
 
+def backfill_store(spark: SparkSession, export_dir: str, store_root: str) -> DataFrame:
+    """Add system one's archived invoices to the published table, and return its new totals."""
+    store = TargetStore.existing(spark, store_root)
+    updates.add_archive(store, Exports.in_folder(spark, export_dir))
+    return reconciliation(store.read(INVOICES))
 
-def withdraw_clinic(
-    spark: SparkSession, export_dir: str, output_root: str | None = None, clinic: str = "east/2"
-) -> DataFrame:
-    """A rollback drill: publish system one, withdraw a clinic, repeat that, and count what is left."""
-    require_clinic(clinic)
-    store = TargetStore(spark, output_root)
-    store.publish(Migration(Exports.in_folder(spark, export_dir)).only(SYSTEM_ONE).batch())
-    store.withdraw(clinic)
+
+def withdraw_from_store(spark: SparkSession, store_root: str, clinic: str) -> DataFrame:
+    """Roll back one clinic's migration, and count what the tables still hold."""
+    store = TargetStore.existing(spark, store_root)
     store.withdraw(clinic)
     return table_figures(store.read_batch()).drop("min_id", "max_id")
 
 
-def republish_clinic(
-    spark: SparkSession, export_dir: str, output_root: str | None = None, clinic: str = "central"
-) -> DataFrame:
-    """Publish system one's current invoices, then rerun one clinic from its newest sound export."""
-    require_clinic(clinic)
-    exports = Exports.in_folder(spark, export_dir).open(CURRENT.table, REEXPORTS.table, *LOOKUP_TABLES)
-    store = _store_with_current_invoices(exports, output_root)
-    updates.republish_from_newest_export(store, exports, clinic)
-    return store.read(INVOICES)
-
-
-def backfill_archive(spark: SparkSession, export_dir: str, output_root: str | None = None) -> DataFrame:
-    """Publish system one's current invoices, then add its archive. The second backfill adds nothing."""
-    exports = Exports.in_folder(spark, export_dir).open(CURRENT.table, ARCHIVE.table, *LOOKUP_TABLES)
-    store = _store_with_current_invoices(exports, output_root)
-    updates.add_archive(store, exports)
-    updates.add_archive(store, exports)
-    return store.read(INVOICES)
-
-
-def upsert_reexported_invoices(
-    spark: SparkSession, export_dir: str, output_root: str | None = None
-) -> DataFrame:
-    """Publish system one's current invoices, then merge in corrected and new ones without deleting any."""
-    exports = Exports.in_folder(spark, export_dir).open(CURRENT.table, REEXPORTS.table, *LOOKUP_TABLES)
-    store = _store_with_current_invoices(exports, output_root)
-    updates.merge_reexports(store, exports)
-    return store.read_invoice_origins()
-
-
-def source_target_reconciliation(
-    spark: SparkSession, export_dir: str, output_root: str | None = None
-) -> DataFrame:
-    """Publish the sources one after another and compare totals, exposing rows that a later source replaced."""
-    exports = Exports.in_folder(spark, export_dir).open(*FEED_TABLES, *LOOKUP_TABLES)
-    migration, store = Migration(exports), TargetStore(spark, output_root)
-    for source in migration.source_names:
-        store.publish_table(INVOICES, migration.only(source).invoices())
-    return compare_totals(migration.exported_invoices(), store.read(INVOICES))
+def reconcile_store(spark: SparkSession, export_dir: str, store_root: str) -> DataFrame:
+    """Compare the exports' invoice counts and money with what the store really holds."""
+    published = TargetStore.existing(spark, store_root).read(INVOICES)
+    return compare_totals(load_invoices(Exports.in_folder(spark, export_dir)), published)
 
 
 def quarantine_unmappable_rows(

@@ -89,9 +89,9 @@ class Census:
         keys = mentions.where("owner IS NOT NULL").groupBy("owner", *scope, "key").agg(*map(F.expr, figures))
         return cls(records, scope, keys.withColumns(flags))
 
-    def tally(self) -> DataFrame:
-        """One row of counts per table and scope, from which `count_findings` and `inventory_of` read."""
-        return self.keys.groupBy("owner", *self.scope).agg(
+    def tally(self, *by: str) -> DataFrame:
+        """Counts per table and any of the scope columns, from which `count_findings` and `inventory_of` read."""
+        return self.keys.groupBy("owner", *by).agg(
             F.expr("sum(own_rows) AS row_count"),
             F.expr("count_if(NOT absent) AS unique_ids"),
             *(total("own_rows", where=code).alias(code) for code in _IDENTITY_CODES),
@@ -126,15 +126,19 @@ class Census:
         return wanted.where("child_rows > 0")
 
 
-def count_findings(tally: DataFrame, by: Sequence[str] = ("entity", "code")) -> DataFrame:
-    """`affected_rows` per any of entity, code and the scope columns. Empty if all is well."""
+def _tallied_by(tally: DataFrame) -> list[str]:
+    return tally.columns[1 : tally.columns.index("row_count")]
+
+
+def count_findings(tally: DataFrame) -> DataFrame:
+    """`affected_rows` per entity, code and whatever else was tallied by. Empty if all is well."""
     counts = [f"owner, '{code}', {code}" for code in _IDENTITY_CODES]
     counts += [f"'{c.name}', '{_unresolved_code(c)}', orphaned_{c.name}" for c in CHILD_ENTITIES]
-    found = tally.selectExpr("*", _stack(counts, "entity, code, affected_rows")).where("affected_rows > 0")
-    return found.groupBy(*by).agg(F.expr("sum(affected_rows) AS affected_rows"))
+    found = tally.selectExpr(*_tallied_by(tally), _stack(counts, "entity, code, affected_rows"))
+    return found.where("affected_rows > 0")
 
 
 def inventory_of(tally: DataFrame) -> DataFrame:
-    """Rows and distinct IDs per entity and scope, which a census yields at no further cost."""
-    scope = tally.columns[1 : tally.columns.index("row_count")]
-    return tally.where("row_count > 0").selectExpr("owner AS entity", *scope, "row_count", "unique_ids")
+    """Rows and distinct IDs per entity, which a census yields at no further cost."""
+    held = tally.where("row_count > 0")
+    return held.selectExpr("owner AS entity", *_tallied_by(tally), "row_count", "unique_ids")

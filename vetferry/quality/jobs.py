@@ -24,13 +24,13 @@ def batch_findings(spark: SparkSession, export_dir: str) -> DataFrame:
 def findings_summary(spark: SparkSession, export_dir: str) -> DataFrame:
     """Count findings per source, entity and code, for a go or no-go decision."""
     census = Census.of_exports(load_records(Exports.in_folder(spark, export_dir)))
-    return count_findings(census.tally(), by=("source", "entity", "code"))
+    return count_findings(census.tally("source"))
 
 
 def validate_store(spark: SparkSession, store_root: str) -> DataFrame:
     """Count findings per clinic in the files of a target store, which exposes a half-finished publish."""
-    census = Census.of_targets(TargetStore(spark, store_root).read_batch())
-    return count_findings(census.tally(), by=("entity", "clinic_id", "code"))
+    census = Census.of_targets(TargetStore.existing(spark, store_root).read_batch())
+    return count_findings(census.tally("clinic_id")).select("entity", "clinic_id", "code", "affected_rows")
 
 
 def missing_ids(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def profile_key_skew(invoices: DataFrame, keys: Sequence[str], top: int) -> DataFrame:
     """Per source and key column, the most frequent values and their share. Null counts as a value."""
     group = ["source", "key_name"]
-    values = invoices.unpivot(["source"], list(keys), "key_name", "key_value")
+    # With `unpivot` here, Spark would not recognise that the totals and the leaders can share a shuffle.
+    labelled = ", ".join(f"'{key}', {key}" for key in keys)
+    values = invoices.selectExpr("source", f"stack({len(keys)}, {labelled}) AS (key_name, key_value)")
     counts = values.groupBy(*group, "key_value").agg(F.expr("count(*) AS row_count"))
     totals = counts.groupBy(*group).agg(F.expr("sum(row_count) AS all_rows"), F.expr("count(*) AS value_count"))
     leaders = first_per_group(counts, group, [F.desc("row_count"), "key_value"], top)

@@ -48,6 +48,14 @@ class TargetStore:
         self.spark = spark
         self.root = root.rstrip("/") if root else fresh_folder(spark, "store").path
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> TargetStore:
+        """A store that is already there, so that a mistyped root does not pass for a faultless empty one."""
+        store = cls(spark, root)
+        if not files.exists(spark, store.root):
+            raise FileNotFoundError(f"There is no store at {root}")
+        return store
+
     def table(self, entity: Entity) -> PartitionedTable:
         schema = StructType([*entity.schema, *INVOICE_ORIGIN]) if entity is INVOICES else entity.schema
         return PartitionedTable(self.spark, f"{self.root}/{entity.name}", schema)

@@ -61,23 +61,27 @@ class PartitionedTable:
     def read(self) -> DataFrame:
         return read_table(self.spark, self.path, self.schema)
 
+    def is_streamed(self) -> bool:
+        """Whether the table belongs to a streaming file sink, which keeps a log of its files."""
+        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that have rows in `rows`, and leave the files of all others alone."""
-        self.recover()
+        self._prepare()
         self._write(cluster_for_writing(rows, self.partition), "overwrite")
 
-    def replace_partition(self, value: str, rows: DataFrame) -> None:
+    def replace_partition(self, value: str | int, rows: DataFrame) -> None:
         """Replace one partition with its share of `rows`, if it has any. Nothing is shuffled."""
-        self.recover()
+        self._prepare()
         self._write(rows.where(F.col(self.partition) == value), "overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        self.recover()
+        self._prepare()
         self._write(cluster_for_writing(rows, self.partition), "append")
 
     def clear_partition(self, value: str) -> None:
         """Replace one partition with no rows."""
-        self.recover()
+        self._prepare()
         self._write_nothing(value)
 
     def rewrite(self, values: Sequence, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -87,7 +91,7 @@ class PartitionedTable:
         announced in a note. Whoever writes next completes an announced rewrite from the staged copy. A
         restart thus gives the right rows as long as applying `change` twice equals applying it once.
         """
-        self.recover()
+        self._prepare()
         if not values:
             return
         rows = change(self.read().where(F.col(self.partition).isin(list(values))))
@@ -98,7 +102,7 @@ class PartitionedTable:
         self._stored_columns(rows).write.parquet(staged.path)
         note = {"folder": staged.path.rpartition("/")[2], "partitions": list(values)}
         files.write_text(self.spark, self._note_path, json.dumps(note) + "\n")
-        self.recover()
+        self._complete_rewrite()
         staged.discard()
 
     def merge(self, changes: DataFrame, keys: Sequence[str], keep: str = "true") -> None:
@@ -112,8 +116,13 @@ class PartitionedTable:
 
         self.rewrite(distinct_values(changes, self.partition), merged)
 
-    def recover(self) -> None:
-        """Complete the announced rewrite, if there is one."""
+    def _prepare(self) -> None:
+        if self.is_streamed():
+            raise ValueError(f"{self.path} belongs to a stream, whose readers would not see this change")
+        self._complete_rewrite()
+
+    def _complete_rewrite(self) -> None:
+        """Put the announced rows in place. A note that was cut short announces nothing."""
         text = files.read_text(self.spark, self._note_path)
         if not text.endswith("\n"):
             return

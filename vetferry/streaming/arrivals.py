@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from vetferry.runtime import files
 from vetferry.runtime.session import default_setting
 from vetferry.runtime.workspace import temporary_table
 from vetferry.sinks.store import TargetStore
@@ -35,6 +36,10 @@ class Arrivals:
     interval: str | None = None
     files_per_batch: int | None = None
 
+    def __post_init__(self) -> None:
+        if not files.exists(self.spark, self.folder):
+            raise FileNotFoundError(f"There is no landing folder at {self.folder}")
+
     def table(self, name: str) -> DataFrame:
         """The file or folder `<name>.parquet` as a stream with its declared schema."""
         reader = self.spark.readStream.schema(LAYOUTS[name])

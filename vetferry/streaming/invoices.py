@@ -40,12 +40,15 @@ def start_invoice_migration(
 
     Spark's file sink keeps a log of the table's files, so nothing else may write to that table.
     """
+    table = store.table(INVOICES)
+    if not table.is_streamed() and table.read().inputFiles():
+        raise ValueError(f"{table.path} already has files, which a stream's log would hide")
     directory = materialize(active_directory(load_vet_versions(exports)))
     landed = feed.normalize(arrivals.landed(feed.table))
     named = lookup(feed.normalize(arrivals.table(feed.table)), directory, ["vet_id"], skew_like=landed)
     invoices = cluster_for_writing(to_target(INVOICES, named), "clinic_id")
     writer = invoices.writeStream.format("parquet").partitionBy("clinic_id")
-    return arrivals.start(writer.option("path", store.table(INVOICES).path), store, INVOICES.name)
+    return arrivals.start(writer.option("path", table.path), store, INVOICES.name)
 
 
 def start_clinic_totals(arrivals: Arrivals, store: TargetStore, feeds: Sequence[Feed] = FEEDS) -> StreamingQuery:

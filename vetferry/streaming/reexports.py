@@ -7,6 +7,8 @@ partitioned by batch, so that a replayed batch overwrites its first attempt.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +16,7 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from vetferry.model import BIGINT, INVOICES, TEXT, columns
 from vetferry.plans.mapping import map_invoices
+from vetferry.runtime import files
 from vetferry.runtime.workspace import settle
 from vetferry.sinks.store import TargetStore
 from vetferry.sinks.table import PartitionedTable, distinct_values
@@ -25,7 +28,6 @@ from vetferry.sources.reexports import (
     REEXPORTS,
     newest_sound_exports,
     rows_of_exports,
-    separate_unmappable,
     tally_exports,
 )
 from vetferry.streaming.arrivals import Arrivals
@@ -56,43 +58,74 @@ def _in_force(ledger: DataFrame) -> DataFrame:
     return exports.join(newest_sound_exports(exports), list(EXPORT_KEY))
 
 
-def _changed_clinics(ledger: DataFrame, batch_id: int) -> DataFrame:
-    """The clinics whose export in force a batch has extended or exchanged. A null export means none is left."""
+def _changes(ledger: DataFrame, batch_id: int) -> DataFrame:
+    """The clinics whose export in force a batch has `extended` or exchanged. A null export means none is left."""
     before = _in_force(ledger.where(f"batch_id < {batch_id}")).alias("before")
+    extended = "now.exported_at <=> before.exported_at"
     return (
         _in_force(ledger)
         .alias("now")
         .join(before, "clinic_id", "full")
-        .where("NOT (now.exported_at <=> before.exported_at AND now.row_count <=> before.row_count)")
-        .select("clinic_id", "now.exported_at", "now.first_batch")
+        .where(f"NOT ({extended} AND now.row_count = before.row_count)")
+        .selectExpr("clinic_id", "now.exported_at", "now.first_batch", f"{extended} AS extended")
     )
 
 
-def start_republishing(arrivals: Arrivals, exports: Exports, store: TargetStore) -> StreamingQuery:
-    """Rewrite a clinic's invoices whenever, and only when, a batch changes its export in force."""
-    received = _by_batch(store, RECEIVED_TABLE, LAYOUTS[REEXPORTS.table])
-    ledger = _by_batch(store, LEDGER_TABLE, _TALLY)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
+class _Republisher:
+    """Handles the batches of one stream."""
+
+    def __init__(self, exports: Exports, store: TargetStore):
+        self.exports, self.store = exports, store
+        self.invoices = store.table(INVOICES)
+        self.received = _by_batch(store, RECEIVED_TABLE, LAYOUTS[REEXPORTS.table])
+        self.ledger = _by_batch(store, LEDGER_TABLE, _TALLY)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        replayed = self._note_attempt(batch_id)
+        ledger = self._record(batch, batch_id)
+        changes = settle(_changes(ledger, batch_id))
+
+        # An export that merely grows is appended to, so a huge one is not rewritten for each of its batches.
+        # Appending twice would double rows, so a replayed batch rewrites its clinics instead.
+        appendable = F.col("extended") & F.lit(not replayed)
+        self._publish(changes.where(appendable).withColumn("first_batch", F.lit(batch_id)), self.invoices.append)
+        self._publish(changes.where(~appendable & F.isnotnull("exported_at")), self.invoices.replace)
+        for clinic in distinct_values(changes.where("exported_at IS NULL"), "clinic_id"):
+            self.invoices.clear_partition(clinic)
+
+    def _note_attempt(self, batch_id: int) -> bool:
+        """Whether this batch has been started before."""
+        marker = f"{self.ledger.path}/_last_started"
+        replayed = files.read_text(self.store.spark, marker) == str(batch_id)
+        if not replayed:
+            files.write_text(self.store.spark, marker, str(batch_id))
+        return replayed
+
+    def _record(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Keep the batch, enter it in the ledger, list the broken exports, and return the ledger."""
         stamp = f"{batch_id}L AS batch_id"
-        received.replace_partition(batch_id, batch.selectExpr("*", stamp))
-        tally = tally_exports(received.read().where(f"batch_id = {batch_id}"))
-        ledger.replace_partition(batch_id, tally.selectExpr("*", stamp))
-        broken = _summed(ledger.read()).where("unmappable_rows > 0")
-        store.write_side_table(BROKEN_TABLE, broken.select(*_TALLY.names))
-
-        changed = settle(_changed_clinics(ledger.read(), batch_id))
-        for clinic in distinct_values(changed.where("exported_at IS NULL"), "clinic_id"):
-            store.table(INVOICES).clear_partition(clinic)
-        (first_batch,) = changed.selectExpr("min(first_batch)").first()
-        if first_batch is not None:
-            recent = received.read().where(f"batch_id >= {first_batch}")
-            recent = for_clinics(recent, *distinct_values(changed, "clinic_id"))
-            usable, _ = separate_unmappable(REEXPORTS.normalize(recent, "exported_at"))
-            chosen = rows_of_exports(usable, changed)
-            store.publish_table(INVOICES, map_invoices(chosen, exports, "exported_at"))
-
-    writer = arrivals.table(REEXPORTS.table).writeStream.foreachBatch(apply)
+        self.received.replace_partition(batch_id, batch.selectExpr("*", stamp))
+        tally = tally_exports(self.received.read().where(f"batch_id = {batch_id}"))
+        self.ledger.replace_partition(batch_id, tally.selectExpr("*", stamp))
+        ledger = self.ledger.read()
+        broken = _summed(ledger).where("unmappable_rows > 0")
+        self.store.write_side_table(BROKEN_TABLE, broken.select(*_TALLY.names))
+        return ledger
+
+    def _publish(self, chosen: DataFrame, write: Callable[[DataFrame], None]) -> None:
+        """Map and write the rows that the chosen exports have received since their `first_batch`."""
+        clinics = distinct_values(chosen, "clinic_id")
+        if not clinics:
+            return
+        (first_batch,) = chosen.selectExpr("min(first_batch)").first()
+        recent = for_clinics(self.received.read().where(f"batch_id >= {first_batch}"), *clinics)
+        rows = rows_of_exports(REEXPORTS.normalize(recent, "exported_at"), chosen)
+        write(map_invoices(rows, self.exports, "exported_at"))
+
+
+def start_republishing(arrivals: Arrivals, exports: Exports, store: TargetStore) -> StreamingQuery:
+    """Write a clinic's invoices whenever, and only when, a batch changes its export in force."""
+    writer = arrivals.table(REEXPORTS.table).writeStream.foreachBatch(_Republisher(exports, store))
     return arrivals.start(writer, store, RECEIVED_TABLE)
 
 
