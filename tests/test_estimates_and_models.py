@@ -53,6 +53,10 @@ def test_client_estimates_ignore_repeats_and_row_order(many_invoices):
     assert estimate == pytest.approx(200_000, rel=0.03)
 
 
+def test_no_invoices_still_give_the_overall_estimate(many_invoices):
+    assert bag(estimate_billed_clients(many_invoices.limit(0))) == bag([(None, None, 0, 0)])
+
+
 def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, folder):
     exact = """SELECT source, clinic_id, list(amount_cents ORDER BY amount_cents)
                FROM invoices GROUP BY GROUPING SETS ((source, clinic_id), (source))"""
@@ -82,7 +86,9 @@ def test_every_recent_positive_invoice_gets_a_finite_expectation(spark, folder):
 
 def test_expected_amounts_beat_each_clients_own_mean(spark):
     errors = """
-        WITH history AS (SELECT *, ln(amount_cents) AS y FROM dated_invoices WHERE amount_cents > 0 AND year(day) < 2024)
+        WITH history AS (
+            SELECT *, ln(amount_cents) AS y FROM dated_invoices WHERE amount_cents > 0 AND year(day) < 2024
+        )
         SELECT avg(abs(ln(amount_cents / expected_cents))),
                avg(abs(ln(amount_cents) - coalesce(own, (SELECT avg(y) FROM history))))
         FROM scored

@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 
 from tests.support import Stopped, settings
 from vetferry.runtime import workspace
-from vetferry.runtime.session import concurrently, default_setting
+from vetferry.runtime.session import concurrently, temporary_settings
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
@@ -48,13 +48,16 @@ def test_a_shared_frame_is_released_when_its_consumer_fails(spark):
     assert rows.storageLevel == StorageLevel.NONE
 
 
-def test_a_default_setting_is_undone_and_yields_to_the_session(spark):
+def test_temporary_settings_are_undone_and_yield_to_the_session(spark):
     key = "spark.sql.files.maxRecordsPerFile"
-    with default_setting(spark, key, "5"):
+    with temporary_settings(spark, {key: "5"}):
         assert spark.conf.get(key) == "5"
     assert spark.conf.get(key, None) is None
-    with settings(spark, {key: "9"}), default_setting(spark, key, "5"):
-        assert spark.conf.get(key) == "9"
+    for override, inside in [(False, "9"), (True, "5")]:
+        with settings(spark, {key: "9"}):
+            with temporary_settings(spark, {key: "5"}, override):
+                assert spark.conf.get(key) == inside
+            assert spark.conf.get(key) == "9"
 
 
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):

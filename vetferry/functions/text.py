@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -13,6 +14,12 @@ def is_missing(column: str) -> Column:
     return F.expr(f"{column} IS NULL OR trim({column}) = ''")
 
 
+def is_one_of(column: str, values: Iterable[str]) -> Column:
+    """`Column.isin` in one call to the JVM instead of several per value. As hex, no value needs escaping."""
+    literals = ", ".join(f"string(X'{value.encode().hex()}')" for value in values)
+    return F.expr(f"{column} IN ({literals})" if literals else "false")
+
+
 def folded_id(column: str) -> Column:
     """An ID without outer spaces and with its ASCII letters in upper case."""
     return F.expr(

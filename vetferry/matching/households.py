@@ -18,8 +18,7 @@ from vetferry.operators.overlap import shared_items
 from vetferry.runtime.session import concurrently
 from vetferry.runtime.workspace import materialize
 
-# An ID with more names than this is a catch-all. It gets the same links, but by another route, because
-# combining each of its family names with each of its pets would be quadratic.
+# An ID with very many names is a catch-all, and it takes at least this many.
 CATCH_ALL_NAMES = 16
 
 
@@ -28,22 +27,22 @@ def households(clients: DataFrame, pets: DataFrame) -> DataFrame:
     client_names = normalized_names(clients.where(~is_missing("client_id"))).distinct()
     nodes = materialize(
         client_names.groupBy(*CLIENT_KEY)
-        .agg(F.expr(f"count(name) > {CATCH_ALL_NAMES} AS catch_all"))
+        .agg(F.expr("count(name) AS name_count"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    names, pet_names, any_catch_all = concurrently(
+    names, pet_names, (limit, catch_alls) = concurrently(
         clients.sparkSession,
-        lambda: _of_nodes(client_names, nodes),
-        lambda: _of_nodes(normalized_names(pets).distinct(), nodes),
-        lambda: not nodes.where("catch_all").isEmpty(),
+        lambda: _names_of_nodes(clients, nodes),
+        lambda: _names_of_nodes(pets, nodes),
+        lambda: _catch_all_limit(nodes),
     )
     owned = pet_names.selectExpr("node", "name AS pet")
-    families = names.select("clinic_id", "node", "catch_all", family_name("name").alias("family")).distinct()
+    families = names.select("clinic_id", "node", "name_count", family_name("name").alias("family")).distinct()
 
-    homes = lookup(owned, families.where("NOT catch_all"), ["node"], "inner")
+    homes = materialize(lookup(owned, families.where(f"name_count <= {limit}"), ["node"], "inner"))
     edges = [star_edges(names, ["clinic_id", "name"]), star_edges(homes, ["clinic_id", "family", "pet"])]
-    if any_catch_all:
-        edges += _catch_all_edges(families.where("catch_all"), homes, owned)
+    if catch_alls:
+        edges += _catch_all_edges(families.where(f"name_count > {limit}"), homes, owned)
     members = with_component_heads(nodes, connected_components(union_all(edges)), ["source", "client_id"])
     return members.selectExpr(
         *CLIENT_KEY,
@@ -53,9 +52,23 @@ def households(clients: DataFrame, pets: DataFrame) -> DataFrame:
     )
 
 
-def _of_nodes(names: DataFrame, nodes: DataFrame) -> DataFrame:
-    named = lookup(names.where("name IS NOT NULL"), nodes, CLIENT_KEY, "inner")
-    return materialize(named.select("clinic_id", "node", "catch_all", "name"))
+def _names_of_nodes(records: DataFrame, nodes: DataFrame) -> DataFrame:
+    named = lookup(normalized_names(records.where(~is_missing("name"))), nodes, CLIENT_KEY, "inner")
+    return materialize(named.select("clinic_id", "node", "name_count", "name").distinct())
+
+
+def _catch_all_limit(nodes: DataFrame) -> tuple[int, int]:
+    """The most names that an ordinary client may have, and the number of clients that have more.
+
+    Combining each family name of a catch-all with each of its pets would be quadratic, so catch-alls get the
+    same links by another route, whose cost grows with their number. The limit doubles until it is no less than
+    that number, so that neither route multiplies a row by more than the limit.
+    """
+    histogram = nodes.where("name_count > 0").groupBy(F.expr("ceil(log2(name_count))")).count().take(64)
+    limit = CATCH_ALL_NAMES
+    while (above := sum(clients for power, clients in histogram if 2**power > limit)) > limit:
+        limit *= 2
+    return limit, above
 
 
 def _catch_all_edges(families: DataFrame, homes: DataFrame, owned: DataFrame) -> list[DataFrame]:

@@ -49,6 +49,7 @@ class Migration:
     exports: Exports
     sources: tuple[Source, ...] = BILLING_SYSTEMS
     clinics: tuple[str, ...] | None = None
+    all_sources: bool = True
 
     @property
     def source_names(self) -> list[str]:
@@ -71,7 +72,7 @@ class Migration:
 
     def only(self, name: str, *more: str) -> Migration:
         """Narrow to some of the registered sources."""
-        return replace(self, sources=tuple(map(self.source, dict.fromkeys((name, *more)))))
+        return replace(self, sources=tuple(map(self.source, dict.fromkeys((name, *more)))), all_sources=False)
 
     def for_clinics(self, *clinics: str) -> Migration:
         """Narrow to some clinics. The filter is applied to the exports, ahead of all joins."""
@@ -111,7 +112,9 @@ class Migration:
         return rows if self.clinics is None else for_clinics(rows, *self.clinics)
 
     def _staged(self, entity: Entity) -> DataFrame:
-        return self._narrowed(load_staged(self.exports, entity, self.source_names))
+        # Without a filter, a row that names no source fails the mapping instead of vanishing.
+        sources = None if self.all_sources else self.source_names
+        return self._narrowed(load_staged(self.exports, entity, sources))
 
     def _load(self, sources: Iterable[Source]) -> DataFrame:
         typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in INVOICE_FIELDS]

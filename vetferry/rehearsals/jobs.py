@@ -52,7 +52,7 @@ def resume_interrupted_publish(spark: SparkSession, export_dir: str, clinic: str
     """Move a clinic from system two to system four, stop after two tables, and restart."""
     migration, store = Migration(Exports.in_folder(spark, export_dir)), TargetStore(spark)
     takeover = migration.only(SYSTEM_FOUR).for_clinics(clinic).batch()
-    store.publish(migration.only(SYSTEM_TWO).batch())
+    list(store.publish_in_order(migration.only(SYSTEM_TWO).batch(), None, "first load"))
 
     with closing(store.publish_in_order(takeover, clinic, "takeover")) as first_attempt:
         list(islice(first_attempt, 2))

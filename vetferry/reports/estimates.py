@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetferry.functions.dates import valid_day
+from vetferry.functions.money import total
 from vetferry.model import BOOKS, CLIENT_KEY, Entity
 from vetferry.operators.frequent import frequent_keys
+from vetferry.operators.subtotals import rollup_with_total
 
 # 2^14 registers give a standard error of 0.8%, and small sets are counted all but exactly.
 HLL_PRECISION = 14
@@ -23,11 +25,8 @@ def estimate_billed_clients(invoices: DataFrame) -> DataFrame:
         F.expr("count(year) AS invoice_count"),
         F.hll_sketch_agg(F.xxhash64(*CLIENT_KEY), HLL_PRECISION).alias("sketch"),
     )
-    levels = (
-        yearly.where("invoice_count > 0")
-        .rollup("clinic_id", "year")
-        .agg(F.expr("sum(invoice_count) AS invoice_count"), F.expr("hll_union_agg(sketch) AS sketch"))
-    )
+    merged = (total("invoice_count").alias("invoice_count"), F.expr("hll_union_agg(sketch) AS sketch"))
+    levels = rollup_with_total(yearly.where("invoice_count > 0"), ["clinic_id", "year"], *merged)
     # A sketch that was never merged estimates from its insertion history, which depends on row order.
     clients = "hll_sketch_estimate(hll_union(sketch, sketch)) AS clients"
     return levels.selectExpr("clinic_id", "year", "invoice_count", clients)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vetferry.functions.money import total
 from vetferry.model import BOOKS, Batch, union_all
+from vetferry.operators.subtotals import rollup_with_total
 from vetferry.runtime.session import local_frame
 
 _VOLUME = ("count(*) AS invoice_count", "sum(amount_cents) AS amount_cents")
@@ -79,15 +80,7 @@ def grand_total(rows: DataFrame) -> DataFrame:
 def reconciliation(invoices: DataFrame) -> DataFrame:
     """Count and total per source and clinic, per source, and overall. The overall row is always there."""
     per_clinic = invoices.groupBy(*BOOKS).agg(*map(F.expr, _VOLUME))
-    # A rollup of no rows is empty. A row of zeros keeps the overall line, and its own subtotals are dropped.
-    zeros = local_frame(invoices.sparkSession, [(0, 0)], "invoice_count BIGINT, amount_cents BIGINT")
-    return (
-        union_all([per_clinic, zeros])
-        .rollup(*BOOKS)
-        .agg(*(total(n).alias(n) for n in ("invoice_count", "amount_cents")), F.grouping("source").alias("top"))
-        .where("invoice_count > 0 OR top = 1")
-        .drop("top")
-    )
+    return rollup_with_total(per_clinic, BOOKS, *(total(n).alias(n) for n in ("invoice_count", "amount_cents")))
 
 
 def compare_totals(exported: DataFrame, published: DataFrame) -> DataFrame:

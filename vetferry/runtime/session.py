@@ -30,17 +30,21 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a setting for the length of a block, unless the session has chosen its own value."""
+def temporary_settings(spark: SparkSession, values: Mapping[str, str], override: bool = False) -> Iterator[None]:
+    """Apply settings for the length of a block. Unless `override`, values that the session has chosen stay."""
     with _SETTINGS_LOCK:
-        unset = spark.conf.get(key, None) is None
-        if unset:
-            spark.conf.set(key, value)
+        before = {key: spark.conf.get(key, None) for key in values}
+        changed = [key for key in values if override or before[key] is None]
         try:
+            for key in changed:
+                spark.conf.set(key, values[key])
             yield
         finally:
-            if unset:
-                spark.conf.unset(key)
+            for key in changed:
+                if before[key] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before[key])
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql.types import StructType
 from vetferry.model import union_all
 from vetferry.operators.joins import lookup
 from vetferry.runtime import files
-from vetferry.runtime.session import default_setting, is_small, local_frame
+from vetferry.runtime.session import is_small, local_frame, temporary_settings
 
 MAX_PARTITIONS = 10_000
 
 # There are at most 200 clinics, and listing their folders takes less time than scheduling a job for it.
-_DIRECT_LISTING = ("spark.sql.sources.parallelPartitionDiscovery.threshold", "256")
+_DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """
     if not files.exists(spark, path):
         return local_frame(spark, [], schema)
-    with default_setting(spark, *_DIRECT_LISTING):
+    with temporary_settings(spark, _DIRECT_LISTING):
         return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
@@ -150,7 +150,7 @@ class PartitionedTable:
         if self.read().where(F.col(self.partition) == value).isEmpty():
             return
         nulls = ", ".join("NULL" for name in self.schema.names if name != self.partition)
-        with default_setting(self.spark, *_DIRECT_LISTING):
+        with temporary_settings(self.spark, _DIRECT_LISTING):
             self.spark.sql(
                 f"INSERT OVERWRITE {{table}} PARTITION ({self.partition} = :value) SELECT {nulls} WHERE false",
                 args={"value": value},

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from vetferry.functions.text import is_one_of
 from vetferry.model import CLIENTS, ENTITIES, INVOICES, PAYMENTS, PETS, Batch, Entity
 from vetferry.sources.exports import Exports
 from vetferry.sources.feeds import FEED_TABLES, load_invoices
@@ -26,7 +26,7 @@ STAGED_TABLES = tuple(map(staged_table, STAGED))
 def normalize_staged(entity: Entity, rows: DataFrame, sources: Sequence[str] | None = None) -> DataFrame:
     """A staged table or stream with the `source` column that invoices have, optionally of some sources."""
     if sources is not None:
-        rows = rows.where(F.col("source_system").isin(*sources))
+        rows = rows.where(is_one_of("source_system", sources))
     fields = (field for field in LAYOUTS[staged_table(entity)] if field.name != "source_system")
     typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
     return rows.selectExpr("source_system AS source", *typed)
@@ -56,4 +56,4 @@ def require_clinic(clinic: str) -> str:
 
 def for_clinics(rows: DataFrame, *clinics: str) -> DataFrame:
     """The rows of these clinics. IDs compare as text, so '0042' is not '42'."""
-    return rows.where(F.col("clinic_id").isin(*map(require_clinic, clinics)))
+    return rows.where(is_one_of("clinic_id", map(require_clinic, clinics)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vetferry.runtime import files
-from vetferry.runtime.session import default_setting
+from vetferry.runtime.session import temporary_settings
 from vetferry.runtime.workspace import temporary_table
 from vetferry.sinks.store import TargetStore
 from vetferry.sinks.table import read_table
@@ -17,10 +17,14 @@ from vetferry.sources.layouts import LAYOUTS
 
 BYTES_PER_BATCH = 256 * 2**30
 
-_STATE_ON_DISK = (
-    "spark.sql.streaming.stateStore.providerClass",
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-)
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Each shuffle partition gets a state store that commits with every batch, whether or not it holds anything.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
 
 
 @dataclass(frozen=True)
@@ -56,11 +60,14 @@ class Arrivals:
         """What has landed so far, as a static table."""
         return read_table(self.spark, f"{self.folder}/{name}.parquet", LAYOUTS[name])
 
-    def start(self, writer: DataStreamWriter, store: TargetStore, name: str) -> StreamingQuery:
-        """Start or resume a stream. State that grows with the data is kept off the heap."""
+    def start(
+        self, writer: DataStreamWriter, store: TargetStore, name: str, state_per_clinic: bool = False
+    ) -> StreamingQuery:
+        """Start or resume a stream. Its state is kept off the heap, unless that is only a few rows per clinic."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}").trigger(**trigger)
-        with default_setting(self.spark, *_STATE_ON_DISK):
+        state_settings = _FEW_STATE_STORES if state_per_clinic else _STATE_ON_DISK
+        with temporary_settings(self.spark, state_settings, override=state_per_clinic):
             return writer.start()
 
 

@@ -59,7 +59,7 @@ def start_clinic_totals(arrivals: Arrivals, store: TargetStore, feeds: Sequence[
 
     invoices = union_all(feed.normalize(arrivals.table(feed.table)) for feed in feeds)
     writer = input_figures(invoices).writeStream.outputMode("complete").foreachBatch(store_totals)
-    return arrivals.start(writer, store, TOTALS_TABLE)
+    return arrivals.start(writer, store, TOTALS_TABLE, state_per_clinic=True)
 
 
 def read_clinic_totals(store: TargetStore) -> DataFrame:
