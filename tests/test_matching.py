@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations_with_replacement
 from string import ascii_lowercase
 
 import pytest

@@ -9,7 +9,9 @@ from tests.examples import FEBRUARY, JANUARY, MARCH, tidy_tables, write_exports
 from tests.support import bag, data_files, stable_id, stopping
 from vetferry import Exports, TargetStore
 from vetferry.model import INVOICES, PAYMENTS
+from vetferry.plans.mapping import UnmappableError, map_invoices, map_invoices_as_of_date
 from vetferry.publishing import cleanup, jobs, rollout, updates
+from vetferry.publishing.loading import publish_migration
 from vetferry.quality.jobs import validate_store
 from vetferry.sources.feeds import SYSTEM_FOUR, SYSTEM_ONE, SYSTEM_TWO
 from vetferry.sources.schema_check import LayoutError
@@ -38,6 +40,26 @@ def south_files(store: TargetStore) -> dict:
     return data_files(f"{store.root}/invoices/clinic_id=south")
 
 
+def test_publishing_all_sources_again_gives_the_same_rows(spark, store, tmp_path):
+    folder = write_exports(tmp_path / "exports", tidy_tables())
+    first, second = (bag(jobs.publish_all_sources(spark, folder, store.root)) for _ in range(2))
+    assert first == second and first.total() == 41
+
+
+def test_a_record_without_a_source_stops_the_consolidation_before_it_writes(spark, store, tmp_path):
+    folder = write_exports(tmp_path / "exports", tidy_tables(staged_pets=[("north", "p1", "c1", "Fig", None)]))
+    with pytest.raises(UnmappableError, match="null source"):
+        jobs.publish_all_sources(spark, folder, store.root)
+    assert not data_files(store.root)
+
+
+@pytest.mark.parametrize("mapping", [map_invoices, map_invoices_as_of_date])
+def test_publishing_a_migration_stores_what_its_mapping_gives(tidy, store, mapping):
+    migration = tidy().with_mapping(SYSTEM_ONE, mapping)
+    publish_migration(store, migration)
+    assert bag(store.read(INVOICES)) == bag(migration.invoices())
+
+
 def test_republishing_takes_the_newest_sound_export_and_keeps_ids(tidy, published):
     untouched, exports = south_files(published), tidy(sys1_reexports=LATER).exports
     for _ in range(2):
@@ -131,7 +153,7 @@ def statuses(store: TargetStore) -> dict[str, str]:
 
 
 def test_a_stopped_rollout_finishes_only_the_remaining_clinics(graded, store):
-    with stopping(TargetStore, "publish", call=2, after=True):
+    with stopping(rollout, "publish_migration", call=2, after=True):
         rollout.roll_out(store, graded, clinics_per_wave=1)
     assert statuses(store) == {"edge": "published", "poor": "held", "unused": "empty"}
     finished = data_files(f"{store.root}/clients/clinic_id=edge")

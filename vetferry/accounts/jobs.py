@@ -1,4 +1,4 @@
-"""Jobs for signing off the books. None of them writes anything."""
+"""Jobs for signing off the books. None of them changes a store."""
 
 from __future__ import annotations
 

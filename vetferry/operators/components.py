@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while not graph.isEmpty():
         passes.append(materialize(_moves(graph, len(passes))))
-        graph = materialize(_contract(graph, passes[-1]))
+        graph = materialize(_shrink(graph, passes[-1]))
     if not passes:
         return graph.toDF("node", "component")
 
@@ -65,7 +65,7 @@ def _moves(graph: DataFrame, pass_number: int) -> DataFrame:
     return sight.groupBy("node").agg(F.expr(f"min_by(seen, {rank}) AS component"))
 
 
-def _contract(graph: DataFrame, moves: DataFrame) -> DataFrame:
+def _shrink(graph: DataFrame, moves: DataFrame) -> DataFrame:
     moved = lookup(graph, moves.toDF("a", "new_a"), ["a"], "inner")
     moved = lookup(moved, moves.toDF("b", "new_b"), ["b"], "inner", skew_like=graph)
     remaining = moved.where("new_a <> new_b")

@@ -47,13 +47,17 @@ def load_vet_versions(exports: Exports) -> DataFrame:
 
     The target model stores no clinic name, so mappings check that list without joining it.
     """
-    exports.open(*LOOKUP_TABLES).table("clinics")
-    return exports.table("vet_versions")
+    return exports.check(*LOOKUP_TABLES).table("vet_versions")
+
+
+def name_vets(invoices: DataFrame, exports: Exports) -> DataFrame:
+    """The part of the standard invoice mapping that needs other tables. `to_target` does the rest row by row."""
+    return with_vet_names(invoices, load_vet_versions(exports))
 
 
 def map_invoices(invoices: DataFrame, exports: Exports, *keep: str) -> DataFrame:
     """The standard mapping of canonical invoices, which names vets as they are called today."""
-    return to_target(INVOICES, with_vet_names(invoices, load_vet_versions(exports)), *keep)
+    return to_target(INVOICES, name_vets(invoices, exports), *keep)
 
 
 def map_invoices_as_of_date(invoices: DataFrame, exports: Exports) -> DataFrame:

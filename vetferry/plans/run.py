@@ -12,14 +12,7 @@ from vetferry.model import Batch, union_all
 from vetferry.plans.mapping import map_invoices, require_mappable
 from vetferry.plans.migration import Migration, Source
 from vetferry.quality.findings import Census, count_findings, inventory_of
-from vetferry.reports.figures import (
-    clinic_figures,
-    clinic_totals,
-    coverage,
-    grand_total,
-    inventory,
-    source_profile,
-)
+from vetferry.reports.figures import clinic_figures, clinic_totals, coverage, grand_total, inventory, source_profile
 from vetferry.reports.previews import DEFAULT_PREVIEW_ROWS, check_preview_rows, preview, render
 from vetferry.runtime.session import concurrently
 from vetferry.runtime.workspace import settle, shared

@@ -6,19 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetferry.functions.text import is_missing
-from vetferry.model import (
-    BOOKS,
-    CANONICAL_INVOICE,
-    CLIENT_KEY,
-    INVOICE_KEY,
-    INVOICES,
-    Batch,
-    union_all,
-)
+from vetferry.model import BOOKS, CANONICAL_INVOICE, CLIENT_KEY, INVOICE_KEY, INVOICES, Batch, union_all
 from vetferry.operators.joins import lookup
 from vetferry.operators.multisets import subtract_rows
 from vetferry.operators.versions import greatest_per_key
-from vetferry.plans.mapping import map_invoices, to_target
+from vetferry.publishing.loading import publish_exported, publish_records
 from vetferry.publishing.updates import UNMAPPABLE_TABLE
 from vetferry.quality.findings import Census
 from vetferry.runtime.session import concurrently
@@ -49,7 +41,7 @@ def map_or_quarantine_reexports(store: TargetStore, exports: Exports) -> DataFra
         lambda: store.write_side_table(UNMAPPABLE_TABLE, unmappable),
         lambda: distinct_values(usable, "clinic_id"),
         later.count,
-        lambda: store.publish_table(INVOICES, map_invoices(usable, exports, "exported_at")),
+        lambda: publish_exported(store, INVOICES, usable, exports, "exported_at"),
     )
     stored = union_all([for_clinics(store.read(INVOICES), *clinics), quarantine]).count()
     if stored != received:
@@ -99,10 +91,11 @@ def publish_without_orphans(store: TargetStore, records: Batch, exports: Exports
     labelled = _with_orphan_reasons(records)
     orphans = labelled.stack(with_common_keys).where("reason IS NOT NULL")
     orphans = orphans.select("entity", *BOOKS, "source_id", "parent_id", "amount_cents", "reason")
-    sound = ((entity, rows.where("reason IS NULL")) for entity, rows in labelled.items())
-    batch = Batch(*(map_invoices(rows, exports) if e is INVOICES else to_target(e, rows) for e, rows in sound))
+    sound = Batch(*(rows.where("reason IS NULL") for rows in labelled))
     quarantine, _ = concurrently(
-        store.spark, lambda: store.write_side_table(ORPHANS_TABLE, orphans), lambda: store.publish(batch)
+        store.spark,
+        lambda: store.write_side_table(ORPHANS_TABLE, orphans),
+        lambda: publish_records(store, sound, exports),
     )
     unresolved = Census.of_targets(store.read_batch()).absent_parents().take(5)
     if unresolved:

@@ -6,12 +6,15 @@ that maintain a store take its `store_root`. Every job can be run again after a
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vetferry.model import INVOICES, PAYMENTS, union_all
-from vetferry.plans.mapping import LOOKUP_TABLES, require_mappable
+from vetferry.plans.mapping import LOOKUP_TABLES, name_vets, require_mappable, to_target
 from vetferry.plans.migration import Migration
 from vetferry.publishing import cleanup, impact, rollout, updates
+from vetferry.publishing.loading import publish_records
 from vetferry.reports.figures import compare_totals, reconciliation, table_figures
 from vetferry.runtime.workspace import fresh_folder
 from vetferry.sinks.audit import DEFAULT_FILES, write_snapshot
@@ -24,10 +27,10 @@ from vetferry.sources.reexports import REEXPORTS, load_reexports
 
 def publish_all_sources(spark: SparkSession, export_dir: str, output_root: str | None = None) -> DataFrame:
     """Consolidate all five sources in one store. They are written together, so none replaces another."""
-    migration, store = Migration(Exports.in_folder(spark, export_dir)), TargetStore(spark, output_root)
-    batch = migration.batch()
-    require_mappable(migration.exported())
-    store.publish(batch)
+    exports = Exports.in_folder(spark, export_dir).check(*FEED_TABLES, *STAGED_TABLES, *LOOKUP_TABLES)
+    records, store = load_records(exports), TargetStore(spark, output_root)
+    require_mappable(records)
+    publish_records(store, records, exports)
     return store.read_records()
 
 
@@ -51,8 +54,10 @@ def audit_snapshot(
     spark: SparkSession, export_dir: str, path: str | None = None, file_count: int = DEFAULT_FILES
 ) -> DataFrame:
     """Write all migrated invoices to a new folder of evenly sized files that is never overwritten."""
-    invoices = Migration(Exports.in_folder(spark, export_dir)).invoices()
-    return write_snapshot(invoices, fresh_folder(spark, "audit").path if path is None else path, file_count)
+    exports = Exports.in_folder(spark, export_dir).open(*FEED_TABLES, *LOOKUP_TABLES)
+    folder = fresh_folder(spark, "audit").path if path is None else path
+    invoices = name_vets(load_invoices(exports), exports)
+    return write_snapshot(invoices, folder, file_count, finish=partial(to_target, INVOICES))
 
 
 def republish_in_store(spark: SparkSession, export_dir: str, store_root: str, clinic: str) -> DataFrame:
@@ -93,13 +98,13 @@ def quarantine_unmappable_rows(
     spark: SparkSession, export_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Set aside and return the re-exported rows whose nulls would stop a run, and publish the rest."""
-    exports = Exports.in_folder(spark, export_dir).open(REEXPORTS.table, *LOOKUP_TABLES)
+    exports = Exports.in_folder(spark, export_dir).check(REEXPORTS.table, *LOOKUP_TABLES)
     return cleanup.map_or_quarantine_reexports(TargetStore(spark, output_root), exports).drop("source")
 
 
 def quarantine_orphans(spark: SparkSession, export_dir: str, output_root: str | None = None) -> DataFrame:
     """Publish tables whose references all resolve, and return the rows that had to be set aside for it."""
-    exports = Exports.in_folder(spark, export_dir).open(*FEED_TABLES, *STAGED_TABLES, *LOOKUP_TABLES)
+    exports = Exports.in_folder(spark, export_dir).check(*FEED_TABLES, *STAGED_TABLES, *LOOKUP_TABLES)
     return cleanup.publish_without_orphans(TargetStore(spark, output_root), load_records(exports), exports)
 
 

@@ -11,8 +11,9 @@ from pyspark.sql.types import TimestampType
 from vetferry.functions.money import total
 from vetferry.model import BIGINT, TEXT, Batch, columns, union_all
 from vetferry.operators.versions import greatest_per_key
-from vetferry.plans.mapping import require_mappable
+from vetferry.plans.mapping import LOOKUP_TABLES, require_mappable
 from vetferry.plans.migration import Migration
+from vetferry.publishing.loading import publish_migration
 from vetferry.quality.findings import Census
 from vetferry.runtime.workspace import settle
 from vetferry.sinks.store import TargetStore
@@ -52,18 +53,19 @@ def roll_out(
     if clinics_per_wave < 1:
         raise ValueError(f"A wave has at least one clinic, not {clinics_per_wave}")
 
+    clinics = migration.exports.check(*LOOKUP_TABLES).table("clinics")
     records = migration.exported()
     require_mappable(records)
     findings = store.write_side_table(FINDINGS_TABLE, Census.of_exports(records).findings())
     done = rollout_status(store).where("status = 'published'")
-    remaining = migration.exports.table("clinics").join(done, "clinic_id", "left_anti")
+    remaining = clinics.join(done, "clinic_id", "left_anti")
     decisions = settle(_decide(remaining, records, findings, max_fault_share))
 
     _log(store, decisions.where("status <> 'published'"))
     passed = distinct_values(decisions.where("status = 'published'"), "clinic_id")
     for start in range(0, len(passed), clinics_per_wave):
         wave = passed[start : start + clinics_per_wave]
-        store.publish(migration.for_clinics(*wave).batch())
+        publish_migration(store, migration.for_clinics(*wave))
         _log(store, for_clinics(decisions, *wave))
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetferry.model import BOOKS, INVOICE_KEY, INVOICES
@@ -17,12 +16,7 @@ from vetferry.sources.exports import Exports
 from vetferry.sources.feeds import ARCHIVE
 from vetferry.sources.layouts import LAYOUTS
 from vetferry.sources.records import for_clinics
-from vetferry.sources.reexports import (
-    load_reexports,
-    newest_sound_exports,
-    separate_unmappable,
-    tally_exports,
-)
+from vetferry.sources.reexports import load_reexports, newest_sound_exports, separate_unmappable, tally_exports
 
 UNMAPPABLE_TABLE = "unmappable_invoices"
 

@@ -1,4 +1,4 @@
-"""Checking jobs. None of them writes anything."""
+"""Checking jobs. None of them changes a store."""
 
 from __future__ import annotations
 

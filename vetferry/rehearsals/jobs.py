@@ -13,13 +13,24 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 from vetferry.model import INVOICES, PAYMENTS
-from vetferry.plans.mapping import LOOKUP_TABLES, map_invoices
+from vetferry.plans.mapping import LOOKUP_TABLES
 from vetferry.plans.migration import Migration
 from vetferry.publishing import updates
+from vetferry.publishing.loading import publish_exported, publish_migration
 from vetferry.reports.figures import compare_totals, table_figures
 from vetferry.sinks.store import TargetStore
 from vetferry.sources.exports import Exports
-from vetferry.sources.feeds import ARCHIVE, CURRENT, FEED_TABLES, SYSTEM_FOUR, SYSTEM_ONE, SYSTEM_TWO
+from vetferry.sources.feeds import (
+    ARCHIVE,
+    CURRENT,
+    FEED_TABLES,
+    SYSTEM_FOUR,
+    SYSTEM_ONE,
+    SYSTEM_TWO,
+    SYSTEMS,
+    feeds_of,
+    load_invoices,
+)
 from vetferry.sources.records import require_clinic
 from vetferry.sources.reexports import REEXPORTS
 
@@ -32,7 +43,7 @@ _PARTITION_WRITES = (
 
 def _store_with_current_invoices(exports: Exports) -> TargetStore:
     store = TargetStore(exports.spark)
-    store.publish_table(INVOICES, map_invoices(CURRENT.load(exports), exports))
+    publish_exported(store, INVOICES, CURRENT.load(exports), exports)
     return store
 
 
@@ -64,7 +75,7 @@ def withdraw_clinic(spark: SparkSession, export_dir: str, clinic: str = "east/2"
     """Publish system one, withdraw a clinic, do so again as a retry would, and count what is left."""
     require_clinic(clinic)
     store = TargetStore(spark)
-    store.publish(Migration(Exports.in_folder(spark, export_dir)).only(SYSTEM_ONE).batch())
+    publish_migration(store, Migration(Exports.in_folder(spark, export_dir)).only(SYSTEM_ONE))
     store.withdraw(clinic)
     store.withdraw(clinic)
     return table_figures(store.read_batch()).drop("min_id", "max_id")
@@ -99,7 +110,7 @@ def upsert_reexported_invoices(spark: SparkSession, export_dir: str) -> DataFram
 def source_target_reconciliation(spark: SparkSession, export_dir: str) -> DataFrame:
     """Publish the sources one after another and compare totals, exposing rows that a later one replaced."""
     exports = Exports.in_folder(spark, export_dir).open(*FEED_TABLES, *LOOKUP_TABLES)
-    migration, store = Migration(exports), TargetStore(spark)
-    for source in migration.source_names:
-        store.publish_table(INVOICES, migration.only(source).invoices())
-    return compare_totals(migration.exported_invoices(), store.read(INVOICES))
+    store = TargetStore(spark)
+    for source in SYSTEMS:
+        publish_exported(store, INVOICES, load_invoices(exports, feeds_of(source)), exports)
+    return compare_totals(load_invoices(exports), store.read(INVOICES))

@@ -1,4 +1,4 @@
-"""Reporting jobs. None of them writes anything."""
+"""Reporting jobs. None of them changes a store."""
 
 from __future__ import annotations
 
@@ -11,14 +11,7 @@ from vetferry.reports import estimates, figures, previews, profiling
 from vetferry.runtime.session import concurrently
 from vetferry.sources.exports import Exports
 from vetferry.sources.feeds import FEED_TABLES, FEEDS, SYSTEM_FIVE, SYSTEM_ONE, SYSTEMS, load_invoices
-from vetferry.sources.records import (
-    STAGED,
-    STAGED_TABLES,
-    load_records,
-    load_staged,
-    staged_table,
-    with_common_keys,
-)
+from vetferry.sources.records import STAGED, STAGED_TABLES, load_records, load_staged, staged_table, with_common_keys
 from vetferry.vets.directory import active_directory
 
 # Within an entity and clinic these determine the target ID, and they are much cheaper to shuffle.

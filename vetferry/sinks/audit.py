@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 # Gives files of about 128 MB for an export of 30 GB. Raise it in proportion for larger ones.
 DEFAULT_FILES = 240
 
 
-def write_snapshot(rows: DataFrame, path: str, file_count: int = DEFAULT_FILES) -> DataFrame:
+def write_snapshot(
+    rows: DataFrame,
+    path: str,
+    file_count: int = DEFAULT_FILES,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Deal rows evenly into files in a new folder, whatever their clinic, and read them back.
 
-    An existing path is refused and left as it is.
+    An existing path is refused and left as it is. `finish` runs after the shuffle, which is the cheap place to
+    add wide columns.
     """
     if file_count < 1:
         raise ValueError(f"A snapshot needs at least one file, not {file_count}")
-    rows.repartition(file_count).write.mode("errorifexists").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    snapshot = finish(rows.repartition(file_count))
+    snapshot.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(snapshot.schema).parquet(path)

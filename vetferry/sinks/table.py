@@ -53,6 +53,8 @@ def cluster_for_writing(rows: DataFrame, partition: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class PartitionedTable:
+    """Rows may leave out columns of `schema`; those read back as null."""
+
     spark: SparkSession
     path: str
     schema: StructType
@@ -65,10 +67,13 @@ class PartitionedTable:
         """Whether the table belongs to a streaming file sink, which keeps a log of its files."""
         return files.exists(self.spark, f"{self.path}/_spark_metadata")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that have rows in `rows`, and leave the files of all others alone."""
+    def replace(self, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Replace the partitions that have rows in `rows`, and leave the files of all others alone.
+
+        `finish` runs after the shuffle, which is the cheap place to add wide columns.
+        """
         self._prepare()
-        self._write(cluster_for_writing(rows, self.partition), "overwrite")
+        self._write(finish(cluster_for_writing(rows, self.partition)), "overwrite")
 
     def replace_partition(self, value: str | int, rows: DataFrame) -> None:
         """Replace one partition with its share of `rows`, if it has any. Nothing is shuffled."""

@@ -61,6 +61,13 @@ class Exports:
         self._opened.update(found)
         return self
 
+    def check(self, *names: str) -> Exports:
+        """Open several tables and test their layouts, so that a job fails before it writes anything."""
+        self.open(*names)
+        for name in names:
+            self.table(name)
+        return self
+
     def unchecked(self, name: str) -> DataFrame:
         """The table with whatever columns it has."""
         return self.open(name)._opened[name]

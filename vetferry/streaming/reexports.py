@@ -23,13 +23,7 @@ from vetferry.sinks.table import PartitionedTable, distinct_values
 from vetferry.sources.exports import Exports
 from vetferry.sources.layouts import LAYOUTS
 from vetferry.sources.records import for_clinics
-from vetferry.sources.reexports import (
-    EXPORT_KEY,
-    REEXPORTS,
-    newest_sound_exports,
-    rows_of_exports,
-    tally_exports,
-)
+from vetferry.sources.reexports import EXPORT_KEY, REEXPORTS, newest_sound_exports, rows_of_exports, tally_exports
 from vetferry.streaming.arrivals import Arrivals
 
 RECEIVED_TABLE = "received_exports"
@@ -88,8 +82,9 @@ class _Republisher:
         # An export that merely grows is appended to, so a huge one is not rewritten for each of its batches.
         # Appending twice would double rows, so a replayed batch rewrites its clinics instead.
         appendable = F.col("extended") & F.lit(not replayed)
-        self._publish(changes.where(appendable).withColumn("first_batch", F.lit(batch_id)), self.invoices.append)
-        self._publish(changes.where(~appendable & F.isnotnull("exported_at")), self.invoices.replace)
+        grown = changes.where(appendable).withColumn("first_batch", F.lit(batch_id))
+        self._publish(grown, batch_id, self.invoices.append)
+        self._publish(changes.where(~appendable & F.isnotnull("exported_at")), batch_id, self.invoices.replace)
         for clinic in distinct_values(changes.where("exported_at IS NULL"), "clinic_id"):
             self.invoices.clear_partition(clinic)
 
@@ -105,20 +100,22 @@ class _Republisher:
         """Keep the batch, enter it in the ledger, list the broken exports, and return the ledger."""
         stamp = f"{batch_id}L AS batch_id"
         self.received.replace_partition(batch_id, batch.selectExpr("*", stamp))
-        tally = tally_exports(self.received.read().where(f"batch_id = {batch_id}"))
-        self.ledger.replace_partition(batch_id, tally.selectExpr("*", stamp))
+        self.ledger.replace_partition(batch_id, tally_exports(batch).selectExpr("*", stamp))
         ledger = self.ledger.read()
         broken = _summed(ledger).where("unmappable_rows > 0")
         self.store.write_side_table(BROKEN_TABLE, broken.select(*_TALLY.names))
         return ledger
 
-    def _publish(self, chosen: DataFrame, write: Callable[[DataFrame], None]) -> None:
+    def _publish(self, chosen: DataFrame, last_batch: int, write: Callable[[DataFrame], None]) -> None:
         """Map and write the rows that the chosen exports have received since their `first_batch`."""
         clinics = distinct_values(chosen, "clinic_id")
         if not clinics:
             return
         (first_batch,) = chosen.selectExpr("min(first_batch)").first()
-        recent = for_clinics(self.received.read().where(f"batch_id >= {first_batch}"), *clinics)
+        # Only the folders of those batches are listed, not the whole history.
+        batches = ",".join(map(str, range(first_batch, last_batch + 1)))
+        reader = self.store.spark.read.schema(LAYOUTS[REEXPORTS.table])
+        recent = for_clinics(reader.parquet(f"{self.received.path}/batch_id={{{batches}}}"), *clinics)
         rows = rows_of_exports(REEXPORTS.normalize(recent, "exported_at"), chosen)
         write(map_invoices(rows, self.exports, "exported_at"))
 
