@@ -23,7 +23,7 @@ from vetferry.operators.skew import ROWS_PER_SLICE_SETTING
 
 def start_session() -> SparkSession:
     spark = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[8]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.memory", "6g")

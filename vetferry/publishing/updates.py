@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vetferry.model import BOOKS, INVOICE_KEY, INVOICES
 from vetferry.operators.multisets import subtract_rows
 from vetferry.operators.versions import greatest_per_key
-from vetferry.plans.mapping import map_invoices
+from vetferry.plans.mapping import map_invoices, name_vets, to_target
 from vetferry.runtime.workspace import materialize, temporary_table
 from vetferry.sinks.store import TargetStore
 from vetferry.sources.exports import Exports
@@ -21,7 +21,7 @@ from vetferry.sources.reexports import load_reexports, newest_sound_exports, sep
 UNMAPPABLE_TABLE = "unmappable_invoices"
 
 # The newest export wins. The other columns settle ties, so that a merge is repeatable.
-_CORRECTION_ORDER = ("exported_at", "amount_cents", "invoice_date", "client_id", "vet_id")
+_CORRECTION_ORDER = ("exported_at", "amount_cents", "invoice_date", "client_id", "vet_name")
 
 
 def republish_from_newest_export(store: TargetStore, exports: Exports, clinic: str) -> datetime | None:
@@ -42,8 +42,8 @@ def merge_reexports(store: TargetStore, exports: Exports) -> None:
     """Insert or replace each re-exported invoice by stable ID. Rows that cannot be mapped are quarantined."""
     usable, unmappable = separate_unmappable(load_reexports(exports))
     store.write_side_table(UNMAPPABLE_TABLE, unmappable)
-    corrections = greatest_per_key(usable, INVOICE_KEY, _CORRECTION_ORDER)
-    with temporary_table(store.spark, map_invoices(corrections, exports, "exported_at")) as changes:
+    corrections = greatest_per_key(name_vets(usable, exports), INVOICE_KEY, _CORRECTION_ORDER)
+    with temporary_table(store.spark, to_target(INVOICES, corrections, "exported_at")) as changes:
         store.table(INVOICES).merge(changes, ["clinic_id", "id"])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,9 +14,11 @@ from pyspark.sql.types import StructType
 from vetferry.model import union_all
 from vetferry.operators.joins import lookup
 from vetferry.runtime import files
-from vetferry.runtime.session import is_small, local_frame, temporary_settings
+from vetferry.runtime.session import estimated_bytes, is_small, local_frame, temporary_settings
 
 MAX_PARTITIONS = 10_000
+BYTES_PER_WRITE_TASK = 32 * 2**20
+_BUSY_TASKS_PER_CORE = 4
 
 # There are at most 200 clinics, and listing their folders takes less time than scheduling a job for it.
 _DIRECT_LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
@@ -40,15 +43,23 @@ def distinct_values(rows: DataFrame, partition: str) -> list:
     return sorted(value for (value,) in values)
 
 
-def cluster_for_writing(rows: DataFrame, partition: str) -> DataFrame:
+def cluster_for_writing(rows: DataFrame, partition: str, no_larger_than: DataFrame | None = None) -> DataFrame:
     """Bring each partition's rows together, so that tasks do not each write a file for every partition.
 
-    Rebalancing splits a large partition among many tasks. It would also merge a small input into a single
-    task, which would then create all files one after another.
+    Rebalancing does that and splits a large partition, but it sizes tasks by bytes alone. An input too short to
+    keep all cores busy that way is cut into equal ranges instead, at the price of a sampling pass. For a small
+    input the only work worth sharing out is creating the files. A stream counts as large, unless it is known to
+    be `no_larger_than` some table.
     """
-    if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, partition)
-    return rows.hint("rebalance", partition)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    bound = rows if no_larger_than is None else no_larger_than
+    if is_small(bound):
+        return rows.repartition(cores, partition)
+    tasks = math.inf if bound.isStreaming else estimated_bytes(bound) // BYTES_PER_WRITE_TASK
+    if tasks > _BUSY_TASKS_PER_CORE * cores:
+        return rows.hint("rebalance", partition)
+    spread = rows.withColumn("_spread", F.xxhash64(*rows.columns, F.spark_partition_id()))
+    return spread.repartitionByRange(max(tasks, cores), partition, "_spread").drop("_spread")
 
 
 @dataclass(frozen=True)

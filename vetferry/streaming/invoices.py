@@ -46,8 +46,8 @@ def start_invoice_migration(
     directory = materialize(active_directory(load_vet_versions(exports)))
     landed = feed.normalize(arrivals.landed(feed.table))
     named = lookup(feed.normalize(arrivals.table(feed.table)), directory, ["vet_id"], skew_like=landed)
-    invoices = to_target(INVOICES, cluster_for_writing(named, "clinic_id"))
-    writer = invoices.writeStream.format("parquet").partitionBy("clinic_id")
+    clustered = cluster_for_writing(named, "clinic_id", no_larger_than=None if arrivals.interval else landed)
+    writer = to_target(INVOICES, clustered).writeStream.format("parquet").partitionBy("clinic_id")
     return arrivals.start(writer.option("path", table.path), store, INVOICES.name)
 
 
