@@ -88,6 +88,7 @@ def test_a_run_reports_on_all_clinics_and_publishes_one(tidy, store, caplog, val
     assert bag(report.grand_total) == bag([(7200,)])
     assert report.findings.isEmpty() if validate else report.findings is None
     assert "7200" in caplog.text and "Dr New" in caplog.text
+    assert Path(store.root, "_reports", "vet_system_one-south.txt").read_text("utf-8") == str(report)
     published = store.read_records().select("entity", "clinic_id")
     assert bag(published) == bag([("clients", "south"), ("invoices", "south")])
 

@@ -71,12 +71,14 @@ def run_migration(
 
     Reports and validation cover all clinics of the source. Findings never block the write; a null key part
     or amount does, before anything is written. With a `run_id` the tables are written in order, and a
-    restart under that ID skips those that are finished.
+    restart under that ID skips those that are finished. The report is also filed in the store.
     """
     migration = migration.only(source)
     check_preview_rows(preview_rows)
     if not isinstance(validate, bool):
         raise ValueError(f"validate is True or False, not {validate!r}")
+    if run_id is not None and not run_id:
+        raise ValueError("A run ID must not be empty")
     if output_root is not None or clinic is not None:
         require_clinic(clinic)
     store = None if output_root is None else TargetStore(migration.exports.spark, output_root)
@@ -87,15 +89,24 @@ def run_migration(
     with shared(batch.invoices):
         report = _report(migration.source(source), exported.invoices, batch, preview_rows, validate)
         log.info("Migration of %s\n\n%s", source, report)
-        if store and run_id is None:
-            store.publish(batch, clinic)
-            log.info("Published clinic %s to %s", clinic, store.root)
-        elif store:
-            for table in store.publish_in_order(batch, clinic, run_id):
-                log.info("Published the %s of clinic %s to %s", table, clinic, store.root)
+        if store:
+            concurrently(
+                store.spark,
+                lambda: _publish(store, batch, clinic, run_id),
+                lambda: store.file_report(f"{source}-{clinic}", str(report)),
+            )
     return report
 
 
+def _publish(store: TargetStore, batch: Batch, clinic: str, run_id: str | None) -> None:
+    if run_id is None:
+        store.publish(batch, clinic)
+    else:
+        for table in store.publish_in_order(batch, clinic, run_id):
+            log.info("Run %s has written %s", run_id, table)
+    log.info("Published clinic %s to %s", clinic, store.root)
+
+
 def _report(source: Source, loaded: DataFrame, batch: Batch, preview_rows: int, validate: bool) -> RunReport:
     def inventory_and_findings() -> tuple[DataFrame, DataFrame | None]:
         if not validate:

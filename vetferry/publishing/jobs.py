@@ -1,7 +1,7 @@
 """Publishing jobs.
 
 Jobs that fill a store take an `output_root`, and use a new folder in the shared workspace without one. Jobs
-that maintain a store take its `store_root`. Every job can be run again after a stop.
+that maintain a store take its `store_root`. Both kinds can be run again after a stop.
 """
 
 from __future__ import annotations
@@ -61,7 +61,10 @@ def audit_snapshot(
 
 
 def republish_in_store(spark: SparkSession, export_dir: str, store_root: str, clinic: str) -> DataFrame:
-    """Replace a clinic's published invoices with its newest sound export, and return its new totals."""
+    """Replace a clinic's published invoices with its newest sound export, and return its new totals.
+
+    An export holds only current invoices. Run `backfill_store` afterwards to restore the archived ones.
+    """
     store = TargetStore.existing(spark, store_root)
     updates.republish_from_newest_export(store, Exports.in_folder(spark, export_dir), clinic)
     return reconciliation(for_clinics(store.read(INVOICES), clinic))

@@ -121,6 +121,10 @@ class TargetStore:
         for entity in reversed(ENTITIES):
             self.table(entity).clear_partition(clinic)
 
+    def file_report(self, title: str, text: str) -> None:
+        """Keep a report next to the data, in place of the last one with that title."""
+        files.write_text(self.spark, f"{self.root}/_reports/{quote(title, safe='')}.txt", text)
+
     def write_side_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a job's by-product, such as a quarantine, in place of its last one, and read it back."""
         rows.write.mode("overwrite").parquet(self._side_path(name))
