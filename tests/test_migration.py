@@ -65,6 +65,16 @@ def test_loaders_and_mappings_are_held_to_their_schemas(tidy):
         tidy().with_mapping(SYSTEM_TWO, lambda invoices, _: invoices).invoices()
 
 
+def test_narrowing_twice_keeps_only_the_clinics_of_both(tidy):
+    narrowed = tidy().for_clinics("north").for_clinics("north", "south")
+    assert {row.clinic_id for row in narrowed.exported().stack().collect()} == {"north"}
+
+
+def test_a_record_without_a_source_fails_the_mapping(tidy):
+    with pytest.raises(PySparkException, match="source is null"):
+        tidy(staged_payments=[("north", "r1", "i1", 1, None)]).only(SYSTEM_TWO).table(PAYMENTS).collect()
+
+
 def test_a_null_amount_fails_the_mapping(tidy):
     with pytest.raises(PySparkException, match="amount_cents is null"):
         tidy(staged_payments=[("north", "r1", "i1", None, SYSTEM_TWO)]).table(PAYMENTS).collect()

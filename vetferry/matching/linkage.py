@@ -84,16 +84,14 @@ def _people(clients: DataFrame) -> DataFrame:
 
 def _traits(records: Batch, people: DataFrame) -> DataFrame:
     """Distinct `clinic_id, node, trait, value`, with the value as a hash."""
-    pets = normalized_names(records.pets).where("name IS NOT NULL")
-    visits = records.invoices.where(NAMES_A_VET)
-    bills = records.invoices.where("invoice_date IS NOT NULL AND amount_cents <> 0")
-    observed = [
-        pets.selectExpr(*CLIENT_KEY, "'pets' AS trait", "xxhash64(name) AS value"),
-        visits.selectExpr(*CLIENT_KEY, "'vets' AS trait", "xxhash64(vet_id) AS value"),
-        bills.selectExpr(*CLIENT_KEY, "'bills' AS trait", "xxhash64(invoice_date, amount_cents) AS value"),
-    ]
-    owned = lookup(union_all(observed), people.select(*CLIENT_KEY, "node"), CLIENT_KEY, "inner")
-    return materialize(owned.select("clinic_id", "node", "trait", "value").distinct())
+    pets = normalized_names(records.pets).selectExpr(*CLIENT_KEY, "nvl2(name, xxhash64(name), NULL) AS pets")
+    visits = records.invoices.selectExpr(
+        *CLIENT_KEY,
+        f"if({NAMES_A_VET}, xxhash64(vet_id), NULL) AS vets",
+        "if(invoice_date IS NOT NULL AND amount_cents <> 0, xxhash64(invoice_date, amount_cents), NULL) AS bills",
+    )
+    owned = lookup(union_all([pets, visits]), people.select(*CLIENT_KEY, "node"), CLIENT_KEY, "inner")
+    return materialize(owned.unpivot(["clinic_id", "node"], list(TRAITS), "trait", "value").dropna().distinct())
 
 
 def _other_spellings(people: DataFrame) -> DataFrame:

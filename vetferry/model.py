@@ -19,6 +19,11 @@ def columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def typed(field: StructField, value: str | None = None) -> str:
+    """SQL that gives a column, or the SQL `value` in its place, the name and type of a field."""
+    return f"CAST({value or field.name} AS {field.dataType.simpleString()}) AS {field.name}"
+
+
 @dataclass(frozen=True)
 class Entity:
     """A target table, the word for one of its records, and the table that its records point to."""

@@ -1,4 +1,4 @@
-"""Which sources there are, and the lazy plan that takes their exports to the four target tables."""
+"""Which sources there are, and the plan that takes their exports to the four target tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetferry.model import ENTITIES, INVOICE_FIELDS, INVOICES, Batch, Entity, union_all
+from vetferry.functions.text import is_one_of
+from vetferry.model import ENTITIES, INVOICE_FIELDS, INVOICES, Batch, Entity, typed, union_all
 from vetferry.plans.mapping import LOOKUP_TABLES, map_invoices, to_target
 from vetferry.sources.exports import Exports
 from vetferry.sources.feeds import SYSTEMS, Feed, feeds_of, load_invoices
@@ -49,7 +50,6 @@ class Migration:
     exports: Exports
     sources: tuple[Source, ...] = BILLING_SYSTEMS
     clinics: tuple[str, ...] | None = None
-    all_sources: bool = True
 
     @property
     def source_names(self) -> list[str]:
@@ -72,11 +72,16 @@ class Migration:
 
     def only(self, name: str, *more: str) -> Migration:
         """Narrow to some of the registered sources."""
-        return replace(self, sources=tuple(map(self.source, dict.fromkeys((name, *more)))), all_sources=False)
+        return replace(self, sources=tuple(map(self.source, dict.fromkeys((name, *more)))))
 
     def for_clinics(self, *clinics: str) -> Migration:
         """Narrow to some clinics. The filter is applied to the exports, ahead of all joins."""
-        return replace(self, clinics=tuple(map(require_clinic, clinics)))
+        kept = (c for c in map(require_clinic, clinics) if self.clinics is None or c in self.clinics)
+        return replace(self, clinics=tuple(kept))
+
+    def clinic_list(self) -> DataFrame:
+        """The listed clinics that this migration covers."""
+        return self._narrowed(self.exports.check(*LOOKUP_TABLES).table("clinics"))
 
     def exported_invoices(self) -> DataFrame:
         """Canonical invoices, straight from the loaders."""
@@ -112,17 +117,15 @@ class Migration:
         return rows if self.clinics is None else for_clinics(rows, *self.clinics)
 
     def _staged(self, entity: Entity) -> DataFrame:
-        # Without a filter, a row that names no source fails the mapping instead of vanishing.
-        sources = None if self.all_sources else self.source_names
-        return self._narrowed(load_staged(self.exports, entity, sources))
+        # A row that names no source is kept, so that it fails the mapping instead of vanishing.
+        wanted = is_one_of("source", self.source_names) | F.isnull("source")
+        return self._narrowed(load_staged(self.exports, entity).where(wanted))
 
     def _load(self, sources: Iterable[Source]) -> DataFrame:
-        typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in INVOICE_FIELDS]
-
         def canonical(source: Source) -> DataFrame:
             label = f"The loader of {source.name}"
             loaded = check_layout(source.loader(self.exports), INVOICE_FIELDS, label, exact=False)
-            return loaded.withColumn("source", F.lit(source.name)).selectExpr("source", *typed)
+            return loaded.withColumn("source", F.lit(source.name)).selectExpr("source", *map(typed, INVOICE_FIELDS))
 
         return self._narrowed(union_all(map(canonical, sources)))
 

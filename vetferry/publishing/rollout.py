@@ -11,7 +11,7 @@ from pyspark.sql.types import TimestampType
 from vetferry.functions.money import total
 from vetferry.model import BIGINT, TEXT, Batch, columns, union_all
 from vetferry.operators.versions import greatest_per_key
-from vetferry.plans.mapping import LOOKUP_TABLES, require_mappable
+from vetferry.plans.mapping import require_mappable
 from vetferry.plans.migration import Migration
 from vetferry.publishing.loading import publish_migration
 from vetferry.quality.findings import Census
@@ -53,7 +53,7 @@ def roll_out(
     if clinics_per_wave < 1:
         raise ValueError(f"A wave has at least one clinic, not {clinics_per_wave}")
 
-    clinics = migration.exports.check(*LOOKUP_TABLES).table("clinics")
+    clinics = migration.clinic_list()
     records = migration.exported()
     require_mappable(records)
     findings = store.write_side_table(FINDINGS_TABLE, Census.of_exports(records).findings())

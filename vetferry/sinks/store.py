@@ -13,7 +13,7 @@ from vetferry.model import ENTITIES, INVOICES, TEXT, Batch, Entity, columns
 from vetferry.runtime import files
 from vetferry.runtime.session import concurrently
 from vetferry.runtime.workspace import fresh_folder
-from vetferry.sinks.table import PartitionedTable, read_table
+from vetferry.sinks.table import PartitionedTable, read_table, safe_writer
 from vetferry.sources.records import for_clinics, require_clinic
 from vetferry.sources.schema_check import check_layout
 
@@ -131,7 +131,7 @@ class TargetStore:
         return self.read_side_table(name, rows.schema)
 
     def append_to_side_table(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self._side_path(name))
+        safe_writer(rows, "append").parquet(self._side_path(name))
 
     def read_side_table(self, name: str, schema: StructType) -> DataFrame:
         return read_table(self.spark, self._side_path(name), schema)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import math
+import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def safe_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
+    """A writer that neither the session's settings nor the remains of a killed application can mislead."""
+    return (
+        rows.write.mode(mode)
+        # Under Spark's default, an overwrite erases all other partitions too.
+        .option("partitionOverwriteMode", "dynamic")
+        # Writes would share one folder of finished tasks, and an append would commit a killed job's files.
+        .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    )
+
+
 def distinct_values(rows: DataFrame, partition: str) -> list:
     """The values of a partition column, in order. Too many of them for a folder each is an error."""
     values = rows.select(partition).distinct().take(MAX_PARTITIONS + 1)
@@ -157,9 +169,7 @@ class PartitionedTable:
         return rows.selectExpr(*(name for name in self.schema.names if name in rows.columns))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        # Set on each write: under the session's default, an overwrite erases all other partitions.
-        writer = self._stored_columns(rows).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).parquet(self.path)
+        safe_writer(self._stored_columns(rows), mode).partitionBy(self.partition).parquet(self.path)
 
     def _write_nothing(self, value: str | int) -> None:
         """A dynamic overwrite skips partitions without rows, so this one names its partition."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from vetferry.functions.money import cents_sql
-from vetferry.model import INVOICE_FIELDS, union_all
+from vetferry.model import INVOICE_FIELDS, typed, union_all
 from vetferry.sources.exports import Exports
 
 SYSTEM_ONE = "vet_system_one"
@@ -32,10 +32,7 @@ class Feed:
 
         Text, dates included, is never trimmed, parsed or reformatted.
         """
-        canonical = (
-            f"CAST({self.fields.get(f.name, f.name)} AS {f.dataType.simpleString()}) AS {f.name}"
-            for f in INVOICE_FIELDS
-        )
+        canonical = (typed(column, self.fields.get(column.name)) for column in INVOICE_FIELDS)
         return rows.selectExpr(f"'{self.source}' AS source", *canonical, *extra)
 
     def load(self, exports: Exports, *extra: str) -> DataFrame:

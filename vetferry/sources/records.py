@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from vetferry.functions.text import is_one_of
-from vetferry.model import CLIENTS, ENTITIES, INVOICES, PAYMENTS, PETS, Batch, Entity
+from vetferry.model import CLIENTS, ENTITIES, INVOICES, PAYMENTS, PETS, Batch, Entity, typed
 from vetferry.sources.exports import Exports
 from vetferry.sources.feeds import FEED_TABLES, load_invoices
 from vetferry.sources.layouts import LAYOUTS
@@ -28,8 +28,7 @@ def normalize_staged(entity: Entity, rows: DataFrame, sources: Sequence[str] | N
     if sources is not None:
         rows = rows.where(is_one_of("source_system", sources))
     fields = (field for field in LAYOUTS[staged_table(entity)] if field.name != "source_system")
-    typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
-    return rows.selectExpr("source_system AS source", *typed)
+    return rows.selectExpr("source_system AS source", *map(typed, fields))
 
 
 def load_staged(exports: Exports, entity: Entity, sources: Sequence[str] | None = None) -> DataFrame:
