@@ -22,17 +22,18 @@ def _signatures(texts: DataFrame, scope: Sequence[str], text: str) -> DataFrame:
     """`_id, _position, _signature` for each deletion. Position 0 stands for the text left as it is."""
     blocks = texts.selectExpr("*", f"explode(sequence(0, length({text}), {BLOCK})) AS _start").selectExpr(
         "_id",
+        "_start",
         f"xxhash64({', '.join([*scope, f'left({text}, _start)'])}) AS _before",
         f"substr({text}, _start + 1, {BLOCK}) AS _block",
         f"xxhash64(substr({text}, _start + {BLOCK + 1})) AS _after",
         f"xxhash64(substr({text}, _start + {BLOCK})) AS _after_short_block",
     )
-    return blocks.selectExpr("*", "explode(sequence(0, length(_block))) AS _position").selectExpr(
+    return blocks.selectExpr("*", "explode(sequence(0, length(_block))) AS _offset").selectExpr(
         "_id",
-        "_position",
-        f"""if(_position = 0,
+        "if(_offset = 0, 0, _start + _offset) AS _position",
+        f"""if(_offset = 0,
                xxhash64(_before, left(_block, {BLOCK - 1}), _after_short_block),
-               xxhash64(_before, overlay(_block, '', _position, 1), _after)) AS _signature""",
+               xxhash64(_before, overlay(_block, '', _offset, 1), _after)) AS _signature""",
     )
 
 
@@ -49,14 +50,20 @@ def one_edit_pairs(rows: DataFrame, scope: Sequence[str], text: str) -> DataFram
         signatures.alias("x")
         .join(signatures.alias("y"), "_signature")
         .where("x._id < y._id AND (x._position = y._position OR x._position = 0 OR y._position = 0)")
-        .selectExpr("x._id AS _x_id", "y._id AS _y_id")
-        .distinct()
+        .groupBy(F.expr("x._id AS _x_id"), F.expr("y._id AS _y_id"))
+        .agg(F.expr("min(greatest(x._position, y._position)) AS _edit"))
     )
+
+    # Hashes can collide, so each edit is confirmed on the texts. `levenshtein` would take quadratic time.
+    def without_edit(own: str, other: str) -> str:
+        return f"if(length({own}) < length({other}), {own}, overlay({own}, '', _edit, 1))"
+
+    x, y = f"x.{text}", f"y.{text}"
+    confirmed = [f"{without_edit(x, y)} = {without_edit(y, x)}", *(f"x.{key} <=> y.{key}" for key in scope)]
     whole_rows = texts.select("_id", F.struct(*rows.columns))
-    confirmed = [f"levenshtein(x.{text}, y.{text}, 1) = 1", *(f"x.{key} <=> y.{key}" for key in scope)]
     return (
         candidates.join(whole_rows.toDF("_x_id", "x"), "_x_id")
         .join(whole_rows.toDF("_y_id", "y"), "_y_id")
         .where(" AND ".join(confirmed))
-        .selectExpr(f"if(x.{text} < y.{text}, x, y) AS a", f"if(x.{text} < y.{text}, y, x) AS b")
+        .selectExpr(f"if({x} < {y}, x, y) AS a", f"if({x} < {y}, y, x) AS b")
     )
