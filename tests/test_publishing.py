@@ -12,7 +12,7 @@ from vetferry.model import INVOICES, PAYMENTS
 from vetferry.plans.mapping import UnmappableError, map_invoices, map_invoices_as_of_date
 from vetferry.publishing import cleanup, jobs, rollout, updates
 from vetferry.publishing.loading import publish_migration
-from vetferry.quality.jobs import validate_store
+from vetferry.quality.jobs import validate_store, verify_store
 from vetferry.sources.feeds import SYSTEM_FOUR, SYSTEM_ONE, SYSTEM_TWO
 from vetferry.sources.schema_check import LayoutError
 
@@ -139,6 +139,22 @@ def test_validating_the_store_exposes_a_half_finished_publish(spark, tidy, store
     assert validate_store(spark, store.root).isEmpty()
 
 
+def test_verifying_the_store_notices_changes_that_leave_totals_equal(spark, tidy, store, tmp_path):
+    store.publish(tidy().batch())
+    renamed_vet = [("v1", "Dr Married", True, "2022-01-01", 1)]
+    moved_pet = [("south", "p1", "c1", "Fig", SYSTEM_ONE)]
+    folder = write_exports(tmp_path / "exports", tidy_tables(vet_versions=renamed_vet, staged_pets=moved_pet))
+    assert {(row.entity, row.clinic_id): row.status for row in verify_store(spark, folder, store.root).collect()} == {
+        ("clients", "north"): "current",
+        ("clients", "south"): "current",
+        ("pets", "north"): "surplus",
+        ("pets", "south"): "unpublished",
+        ("invoices", "north"): "different",
+        ("invoices", "south"): "different",
+        ("payments", "north"): "current",
+    }
+
+
 @pytest.fixture
 def graded(tidy):
     """Besides the tidy clinics: 'edge' with 2 faulty rows in 100, 'poor' with 2 in 99, and an unused one."""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vetferry.model import BOOKS, INVOICES, union_all
 from vetferry.plans.mapping import assign_all_keys
+from vetferry.plans.migration import Migration
 from vetferry.quality import feed_rules, identity, repairs
+from vetferry.quality.checksums import checksums, compare_checksums
 from vetferry.quality.findings import Census, count_findings
 from vetferry.sinks.store import TargetStore
 from vetferry.sources.exports import Exports
@@ -33,6 +35,17 @@ def validate_store(spark: SparkSession, store_root: str) -> DataFrame:
     return count_findings(census.tally("clinic_id")).select("entity", "clinic_id", "code", "affected_rows")
 
 
+def target_checksums(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Give a checksum per target table and clinic, with which the receiving system can verify its import."""
+    return checksums(Migration(Exports.in_folder(spark, export_dir)).batch())
+
+
+def verify_store(spark: SparkSession, export_dir: str, store_root: str) -> DataFrame:
+    """Compare the content of a store with what the exports map to today, to see which clinics to republish."""
+    stored = checksums(TargetStore.existing(spark, store_root).read_batch())
+    return compare_checksums(target_checksums(spark, export_dir), stored)
+
+
 def missing_ids(spark: SparkSession, export_dir: str) -> DataFrame:
     """Find the exported records that have no usable ID."""
     exports = Exports.in_folder(spark, export_dir).open(*FEED_TABLES, REEXPORTS.table, *STAGED_TABLES)
