@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetferry.operators.joins import lookup
-from vetferry.runtime.workspace import materialize
+from vetferry.runtime.workspace import materialize, scratch_tables
 
 
 def star_edges(members: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -28,13 +28,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes, which need not be the least.
     """
-    graph = materialize(edges.where("a <> b").select("a", "b"))
     passes: list[DataFrame] = []
-    while not graph.isEmpty():
-        passes.append(materialize(_moves(graph, len(passes))))
-        graph = materialize(_shrink(graph, passes[-1]))
+    with scratch_tables(edges.sparkSession) as scratch:
+        graph = scratch(edges.where("a <> b").select("a", "b"))
+        while not graph.isEmpty():
+            passes.append(materialize(_moves(graph, len(passes))))
+            graph = scratch(_shrink(graph, passes[-1]))
     if not passes:
-        return graph.toDF("node", "component")
+        return edges.selectExpr("a AS node", "b AS component").limit(0)
 
     labels = passes.pop()
     for moves in reversed(passes):

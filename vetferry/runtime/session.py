@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -47,6 +47,18 @@ def temporary_settings(spark: SparkSession, values: Mapping[str, str], override:
                     spark.conf.set(key, before[key])
 
 
+def session_with(spark: SparkSession, values: Mapping[str, object]) -> SparkSession:
+    """A session of its own that has the caller's settings and then `values`. The caller's session is not changed."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if initial.get(key) != value:
+            session.conf.set(key, value)
+    for key, value in values.items():
+        session.conf.set(key, value)
+    return session
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few Python rows as a frame whose size Spark knows and whose scan needs no Python worker."""
     if isinstance(schema, str):

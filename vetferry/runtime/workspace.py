@@ -7,8 +7,8 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +56,13 @@ def temporary_table(spark: SparkSession, frame: DataFrame) -> Iterator[DataFrame
         folder.discard()
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a block a function that works like `materialize`, and free all its tables when the block ends."""
+    with ExitStack() as tables:
+        yield lambda frame: tables.enter_context(temporary_table(spark, frame))
+
+
 def settle(frame: DataFrame) -> DataFrame:
     """Compute a short result, such as one row per clinic, now and detach it from its inputs.
 
