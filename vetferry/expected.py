@@ -15,7 +15,7 @@ def _statement(job: Callable):
 
 
 def has_expected_sql(job: Callable) -> bool:
-    return _statement(job).is_file()
+    return "." in job.__module__ and _statement(job).is_file()
 
 
 def with_common_tables(statement: str) -> str:
