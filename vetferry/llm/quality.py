@@ -30,7 +30,8 @@ _SHARD_DOCUMENTS = 2000
 _SLICE_BYTES = 2**21
 
 
-def vote(good: np.ndarray | bool = False, bad: np.ndarray | bool = False) -> np.ndarray:
+def vote(bad: np.ndarray, good: np.ndarray | bool = True) -> np.ndarray:
+    """-1 where `bad` holds, else +1 where `good` does, else an abstention."""
     return np.where(bad, -1, np.where(good, 1, 0))
 
 
@@ -51,9 +52,9 @@ LABELLERS: Mapping[str, Labeller] = {
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The estimated accuracy of each labeller, the estimated share of good documents, and the scorer's weights."""
+    """Each labeller's estimated accuracy on good and on bad documents, the share of good ones, and the scorer."""
 
-    accuracies: dict[str, float]
+    accuracies: dict[str, tuple[float, float]]
     good_share: float
     weights: np.ndarray
 
@@ -124,7 +125,7 @@ def learn_quality(
     fitted = sample.groupBy("shard").applyInArrow(fit_shard, "bucket BIGINT, weight DOUBLE")
     sums = fitted.groupBy("bucket").agg(F.sum("weight")).toArrow()
     weighted = np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), 2**hash_bits + 1)
-    accuracies = dict(zip(labellers, labels.accuracies.tolist()))
+    accuracies = dict(zip(labellers, zip(*labels.accuracies.tolist())))
     return QualityModel(accuracies, float(labels.prior), weighted[:-1] / max(weighted[-1], 1))
 
 

@@ -1,8 +1,9 @@
-"""Estimate how far to trust noisy labellers without any true labels (Dawid and Skene, 1979; Ratner et al., 2016).
+"""Estimate how far to trust noisy labellers without any true labels (Dawid and Skene, Applied Statistics 1979).
 
-A labeller votes +1 or -1, or abstains with 0. When it votes it is right with its own accuracy, independently of the
-others. Expectation-maximisation finds the accuracies from where labellers overlap and how often they then agree. It
-needs only the number of rows with each pattern of votes, of which k labellers have at most 3^k.
+A labeller votes +1 or -1, or abstains with 0. It has one accuracy on positive rows and another on negative ones, since
+a heuristic that knows one kind of junk passes all other kinds. Expectation-maximisation finds both from where
+labellers overlap and how often they then agree. It needs only the number of rows with each pattern of votes, of which
+k labellers have at most 3^k.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# What is assumed before any data: a labeller has been right in 8 of 10 votes.
-_ASSUMED_RIGHT, _ASSUMED_VOTES = 8, 10
+# What is assumed before any data, with the weight of two votes: right on most positive rows and half the negative.
+_ASSUMED_ACCURACIES, _ASSUMED_VOTES = np.array([[0.95], [0.5]]), 2
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -21,24 +22,25 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of positive rows, and the accuracy of each labeller."""
+    """The share of positive rows, and two rows of accuracies: each labeller's on positive rows, and on negative."""
 
     prior: float
     accuracies: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability that its true label is positive."""
-        trust = np.log(self.accuracies / (1 - self.accuracies))
-        return sigmoid(np.log(self.prior / (1 - self.prior)) + votes @ trust)
+        for_it, against_it = np.log(self.accuracies / (1 - self.accuracies[::-1]))
+        return sigmoid(np.log(self.prior / (1 - self.prior)) + (votes > 0) @ for_it - (votes < 0) @ against_it)
 
     @classmethod
-    def fit(cls, patterns: np.ndarray, counts: np.ndarray, max_steps: int = 500) -> LabelModel:
-        model = cls(0.5, np.full(patterns.shape[1], _ASSUMED_RIGHT / _ASSUMED_VOTES))
+    def fit(cls, patterns: np.ndarray, counts: np.ndarray, max_steps: int = 1000) -> LabelModel:
+        model = cls(0.5, np.tile(_ASSUMED_ACCURACIES, patterns.shape[1]))
         for _ in range(max_steps):
             positive = counts * model.posterior(patterns)
-            right = positive @ (patterns > 0) + (counts - positive) @ (patterns < 0)
-            accuracies = (right + _ASSUMED_RIGHT) / (counts @ (patterns != 0) + _ASSUMED_VOTES)
-            before, model = model, cls((positive.sum() + 1) / (counts.sum() + 2), accuracies)
-            if np.allclose([model.prior, *accuracies], [before.prior, *before.accuracies], rtol=0, atol=1e-8):
+            negative = counts - positive
+            right = [positive @ (patterns > 0), negative @ (patterns < 0)] + _ASSUMED_VOTES * _ASSUMED_ACCURACIES
+            cast = np.array([positive, negative]) @ (patterns != 0) + _ASSUMED_VOTES
+            before, model = model, cls((positive.sum() + 1) / (counts.sum() + 2), right / cast)
+            if abs(model.prior - before.prior) + np.abs(model.accuracies - before.accuracies).max() < 1e-8:
                 break
         return model
