@@ -188,5 +188,5 @@ def sanitise(documents: DataFrame, policy: Policy = Policy(), terms: DataFrame |
     rows = documents.drop("spans").select(key, F.struct("*").alias("document"))
     rows = rows.join(affected.hint("shuffle_hash"), "key", "left")
     spans = let(text_of("document.text"), lambda text: _all_spans(text, F.col("terms"), policy))
-    marked = rows.select("document.*", spans.alias("spans"))
+    marked = rows.withColumn("spans", spans).select("document.*", "spans")
     return marked.withColumn("text", replace_spans(F.make_valid_utf8("text"), F.col("spans")))
