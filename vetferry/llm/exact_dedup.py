@@ -55,7 +55,8 @@ class DuplicateLedger:
 
     def start(self, files_per_batch: int | None = None, interval: str | None = None) -> StreamingQuery:
         """Take the files that are new since the last run and end, or with an `interval` keep looking for more."""
-        reader = session_with(self.spark, _STATE_ON_DISK).readStream.schema(_DOCUMENTS)
+        # Copied files may keep an old modification time, and Spark would skip those a week behind the newest.
+        reader = session_with(self.spark, _STATE_ON_DISK).readStream.schema(_DOCUMENTS).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file source takes a single file only if its path is a pattern.
