@@ -25,13 +25,16 @@ WINDOWS_PER_STEP = 250
 
 @dataclass(frozen=True)
 class Architecture:
-    """A window scores `stride` tokens, and repeats the last `overlap` of the window before as context only."""
+    """A window scores `stride` tokens, and repeats the last `overlap` of the window before as context only.
 
-    width: int = 16
-    hidden: int = 32
-    classes: int = 32
+    The defaults let one core train on about a million tokens a second, so that a whole corpus can be learned from.
+    """
+
+    width: int = 8
+    hidden: int = 16
+    classes: int = 48
     embeddings: int = 2048
-    stride: int = 16
+    stride: int = 20
     overlap: int = 8
 
 
