@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, permutations
 from string import ascii_lowercase
 
 import pytest
@@ -14,6 +14,7 @@ from tests.support import as_if_large, bag, groups_of, stable_id
 from vetferry import Migration
 from vetferry.matching.households import CATCH_ALL_NAMES, households
 from vetferry.matching.linkage import merge_map, score_client_pairs
+from vetferry.matching.mixture import NAME_MATCHES, TRAITS
 from vetferry.sources.feeds import SYSTEM_ONE, SYSTEM_THREE
 
 NAMED = "source STRING, clinic_id STRING, client_id STRING, name STRING"
@@ -94,6 +95,76 @@ def test_a_very_common_name_gives_few_pairs_but_leaves_nobody_out(spark):
     assert all(pair.match_probability < 0.5 for pair in pairs)
 
 
+def on_file(people: dict[tuple[str, str], dict[str, set]]) -> dict[str, list]:
+    """The exports of people, by source and client ID, who have `names`, `pets`, `vets` and `bills`."""
+    tables = {name: [] for name in SCHEMAS}
+    for (source, client), person in people.items():
+        tables["staged_clients"] += [("town", client, name, source) for name in person.get("names") or [None]]
+        tables["staged_pets"] += [("town", "p", client, pet, source) for pet in person.get("pets", ())]
+        feed = tables["sys1_invoices" if source == SYSTEM_ONE else "sys3_ledger"]
+        feed += [("town", "i", client, vet, 0, None) for vet in person.get("vets", ())]
+        feed += [("town", "i", client, None, cents, "2021-01-01") for cents in person.get("bills", ())]
+    return tables
+
+
+def test_the_only_namesakes_with_evidence_rank_first(spark):
+    jo = {"names": {"Jo Doe"}}
+    billed = jo | {"vets": {"v1"}, "bills": {1, 2, 3, 4, 5}}
+    people = {(source, client): person for source in (SYSTEM_ONE, SYSTEM_THREE) for client, person in [("c1", jo), ("c2", billed)]}
+    best, *others = sorted(score_client_pairs(records_of(spark, on_file(people))).collect(), key=lambda pair: -pair[-1])
+    assert (best.client_id_a, best.client_id_b, best.vets, best.bills) == ("c2", "c2", "shared", "shared")
+    assert best.match_probability > others[0].match_probability
+
+
+def test_clients_match_through_a_second_name_or_without_any(spark):
+    tables, truth = town(seed=4)
+    # The model can only trust a shared bill if the town has some people who were billed in both systems.
+    for cents, (person, _) in enumerate(sorted(truth)[:40], start=20_000):
+        for feed in ("sys1_invoices", "sys3_ledger"):
+            tables[feed].append(("town", "i", person, None, cents, "2021-01-01"))
+    history = {"pets": {"quince"}, "vets": {"v1"}, "bills": {123_456}}
+    people = {
+        (SYSTEM_ONE, "married"): {"names": {"Ada Birch", "Ada Yew"}, "pets": {"medlar"}},
+        (SYSTEM_THREE, "married"): {"names": {"ada yew"}, "pets": {"medlar"}},
+        (SYSTEM_ONE, "nameless"): history,
+        (SYSTEM_THREE, "nameless"): history | {"names": {"Bo Elm"}},
+    }
+    extra = on_file(people)
+    pairs = score_client_pairs(records_of(spark, {name: rows + extra[name] for name, rows in tables.items()}))
+    likely = pairs.where("client_id_a IN ('married', 'nameless') AND match_probability > 0.9")
+    assert bag(likely.select("client_id_b", "name_match")) == bag([("married", "exact"), ("nameless", "unnamed")])
+
+
+def test_no_candidate_has_better_evidence_than_some_listed_partner(spark):
+    draw = random.Random(7)
+    pools = {"names": ["jo doe", "jo dee", "al doe", "kim oak"], "pets": "abcdef", "vets": "uvwxyz", "bills": range(1, 12)}
+    people = {
+        (source, f"c{number}"): {kind: set(draw.sample(pool, draw.randrange(3))) for kind, pool in pools.items()}
+        for source in (SYSTEM_ONE, SYSTEM_THREE)
+        for number in range(120)
+    }
+
+    def evidence(x: tuple, y: tuple) -> tuple[int, set]:
+        names = {(a, b) for a in people[x]["names"] for b in people[y]["names"]}
+        slip = any({a, b} == {"jo doe", "jo dee"} for a, b in names)
+        levels = [any(a == b for a, b in names), slip, any(a[-3:] == b[-3:] for a, b in names), True]
+        return levels.index(True), {trait for trait in TRAITS if people[x][trait] & people[y][trait]}
+
+    listed, pairs = defaultdict(list), score_client_pairs(records_of(spark, on_file(people))).collect()
+    for pair in pairs:
+        x, y = (pair.source_a, pair.client_id_a), (pair.source_b, pair.client_id_b)
+        assert evidence(x, y) == (NAME_MATCHES.index(pair.name_match), {t for t in TRAITS if pair[t] == "shared"})
+        listed[x].append(evidence(x, y))
+        listed[y].append(evidence(x, y))
+    candidates = 0
+    for x, y in permutations(people, 2):
+        level, shared = evidence(x, y)
+        if x[0] != y[0] and (level < 2 or level == 2 and "pets" in shared or not people[x]["names"] and shared - {"vets"}):
+            candidates += 1
+            assert any(other_level <= level and other_shared >= shared for other_level, other_shared in listed[x])
+    assert len(pairs) < candidates / 4
+
+
 def test_scores_do_not_depend_on_how_the_work_is_split(spark):
     records = records_of(spark, awkward_tables(seed=5))
     small = sorted(score_client_pairs(records).collect())

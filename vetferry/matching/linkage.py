@@ -2,6 +2,13 @@
 
 Records are compared by name and by three traits: their pets' names, the vets they saw, and the dates and
 amounts of their bills. The pairs are then scored by the model in `mixture`.
+
+A record's *candidates* in another system are those who have one of its names, or one a single edit away, or who share
+both a family name and a pet's name. For a record without any name, they are all who share a pet's name or a bill.
+A common name has too many of them to list, and most tell the same story. The output therefore guarantees this: for
+each record and each of its candidates, the record is paired with someone of the candidate's system who shares at least
+the same kinds of trait and agrees at least as well by name. No better evidence is ever passed over; among candidates
+that the evidence cannot tell apart, the least client ID stands for all.
 """
 
 from __future__ import annotations
@@ -11,18 +18,20 @@ from pyspark.sql import functions as F
 
 from vetferry.functions.ids import with_stable_ids
 from vetferry.functions.text import family_name, given_name, is_missing
-from vetferry.matching.mixture import TRAITS, match_probabilities
-from vetferry.matching.names import normalized_names, one_name_per_client
+from vetferry.matching.mixture import NAME_MATCHES, TRAITS, match_probabilities
+from vetferry.matching.names import COUNTER_CLIENT, normalized_names
 from vetferry.model import CLIENT_KEY, CLIENTS, Batch, union_all
 from vetferry.operators.components import connected_components, with_component_heads
 from vetferry.operators.edits import one_edit_pairs
-from vetferry.operators.joins import lookup
+from vetferry.operators.joins import balanced_join, lookup
 from vetferry.operators.overlap import shared_items
 from vetferry.runtime.session import concurrently, local_frame
 from vetferry.runtime.workspace import materialize, settle
 from vetferry.vets.enrichment import NAMES_A_VET
 
 _PATTERN = ["name_match", *TRAITS, "namesakes"]
+_PERSON = (*CLIENT_KEY, "node")
+_BLOCK = ("clinic_id", "block")
 
 
 def score_client_pairs(records: Batch) -> DataFrame:
@@ -58,12 +67,12 @@ def _link(records: Batch) -> tuple[DataFrame, DataFrame]:
     """The people, and their scored pairs: nodes `a, b` with profiles `x, y`."""
     spark = records.clients.sparkSession
     people = _people(records.clients)
-    traits, spellings = concurrently(spark, lambda: _traits(records, people), lambda: _other_spellings(people))
-    profiles, pairs = concurrently(
-        spark, lambda: _profiles(people, traits), lambda: _candidate_pairs(people, traits, spellings)
-    )
+    traits, names = concurrently(spark, lambda: _traits(records, people), lambda: _names(records.clients, people))
+    profiles, name_keys = concurrently(spark, lambda: _profiles(people, traits), lambda: _name_keys(names))
     compared, (chance, headcount) = concurrently(
-        spark, lambda: _compare(pairs, profiles, traits), lambda: _chance_agreement(profiles, traits)
+        spark,
+        lambda: _compare(_candidate_pairs(name_keys, traits), profiles, name_keys, traits),
+        lambda: _chance_agreement(profiles, names, traits),
     )
     patterns = compared.groupBy(*_PATTERN).agg(F.expr("count(*) AS pairs")).toArrow().to_pandas()
     patterns = patterns.sort_values(_PATTERN)
@@ -74,34 +83,59 @@ def _link(records: Batch) -> tuple[DataFrame, DataFrame]:
 
 
 def _people(clients: DataFrame) -> DataFrame:
-    """The named clients of the clinics that use several systems, each with a `node` number."""
+    """The clients of the clinics that use several systems, each with a `node` number and whether they are `named`.
+
+    The counter account and blank IDs stand for many people, and so for no one.
+    """
     systems = clients.groupBy("clinic_id").agg(F.expr("count(DISTINCT source) AS systems"))
     eligible = lookup(clients, settle(systems.where("systems > 1")), ["clinic_id"], "left_semi")
-    named = one_name_per_client(eligible.where(~is_missing("client_id")))
-    parts = {"given": given_name("name"), "family": family_name("name"), "node": F.monotonically_increasing_id()}
-    return materialize(named.withColumns(parts))
+    persons = eligible.where(~is_missing("client_id") & (F.col("client_id") != COUNTER_CLIENT)).groupBy(*CLIENT_KEY)
+    persons = persons.agg(F.bool_or(~is_missing("name")).alias("named"))
+    return materialize(persons.withColumn("node", F.monotonically_increasing_id()))
+
+
+def _names(clients: DataFrame, people: DataFrame) -> DataFrame:
+    """Every distinct `name` of every person, with its `given` and `family` part."""
+    names = lookup(normalized_names(clients.where(~is_missing("name"))), people, CLIENT_KEY, "inner").distinct()
+    return materialize(names.withColumns({"given": given_name("name"), "family": family_name("name")}))
 
 
 def _traits(records: Batch, people: DataFrame) -> DataFrame:
-    """Distinct `clinic_id, node, trait, value`, with the value as a hash."""
+    """Every distinct `trait, value` of every person, with the value as a hash."""
     pets = normalized_names(records.pets).selectExpr(*CLIENT_KEY, "nvl2(name, xxhash64(name), NULL) AS pets")
     visits = records.invoices.selectExpr(
         *CLIENT_KEY,
         f"if({NAMES_A_VET}, xxhash64(vet_id), NULL) AS vets",
         "if(invoice_date IS NOT NULL AND amount_cents <> 0, xxhash64(invoice_date, amount_cents), NULL) AS bills",
     )
-    owned = lookup(union_all([pets, visits]), people.select(*CLIENT_KEY, "node"), CLIENT_KEY, "inner")
-    return materialize(owned.unpivot(["clinic_id", "node"], list(TRAITS), "trait", "value").dropna().distinct())
+    owned = lookup(union_all([pets, visits]), people, CLIENT_KEY, "inner")
+    return materialize(owned.unpivot(people.columns, list(TRAITS), "trait", "value").dropna().distinct())
+
 
+def _name_keys(names: DataFrame) -> DataFrame:
+    """What people share if their names match: a `trait` from `NAME_MATCHES`, a `value`, and how `common` it is.
 
-def _other_spellings(people: DataFrame) -> DataFrame:
-    """`clinic_id, name, spelling` for names one edit apart, in both directions."""
-    slips = one_edit_pairs(people.select("clinic_id", "name").distinct(), ["clinic_id"], "name")
-    return materialize(slips.selectExpr("a.clinic_id", "stack(2, a.name, b.name, b.name, a.name) AS (name, spelling)"))
+    That is the number of other people with the family name, times that with the given name if it has to match too.
+    """
+    spellings = names.select("clinic_id", "name", "given", "family").distinct()
+    for part in ("given", "family"):
+        others = names.groupBy("clinic_id", part).agg(F.expr(f"greatest(count(DISTINCT node) - 2, 0.5D) AS by_{part}"))
+        spellings = lookup(spellings, others, ["clinic_id", part], skew_like=names)
+    spellings = materialize(spellings)
+    alike = "2, 'exact', xxhash64(name), by_given * by_family, 'family_only', xxhash64(family), by_family"
+    slips = one_edit_pairs(spellings, ["clinic_id"], "name").selectExpr(
+        "a.clinic_id",
+        "explode(array(a.name, b.name)) AS name",
+        "'one_edit' AS trait",
+        "xxhash64(a.name, b.name) AS value",
+        "greatest(a.by_given, b.by_given) * greatest(a.by_family, b.by_family) AS common",
+    )
+    keys = union_all([spellings.selectExpr("clinic_id", "name", f"stack({alike}) AS (trait, value, common)"), slips])
+    return materialize(lookup(names.select(*_PERSON, "name"), materialize(keys), ["clinic_id", "name"], "inner"))
 
 
 def _profiles(people: DataFrame, traits: DataFrame) -> DataFrame:
-    """People with the size of their clinic, how common their names are there, and which traits are known.
+    """People with the size of their clinic, and which of their traits are known.
 
     `mixing` is the chance that two of the clinic's records come from different systems.
     """
@@ -109,68 +143,78 @@ def _profiles(people: DataFrame, traits: DataFrame) -> DataFrame:
     clinics = per_source.groupBy("clinic_id").agg(
         F.expr("sum(count) AS clinic_size"), F.expr("1 - sum(pow(count, 2)) / pow(sum(count), 2) AS mixing")
     )
-    profiles = lookup(people, settle(clinics), ["clinic_id"])
-    for part in ("given", "family"):
-        counts = people.groupBy("clinic_id", part).agg(F.expr(f"count(*) AS {part}_count"))
-        profiles = lookup(profiles, counts, ["clinic_id", part], skew_like=people)
     known = traits.groupBy("node").agg(*(F.expr(f"bool_or(trait = '{t}') AS has_{t}") for t in TRAITS))
-    return materialize(lookup(profiles, known, ["node"], skew_like=people))
+    return materialize(lookup(lookup(people, settle(clinics), ["clinic_id"]), known, ["node"], skew_like=people))
+
+
+def _split(members: DataFrame, traits: DataFrame, trait: str) -> DataFrame:
+    """Divide blocks by their members' values of one trait."""
+    values = traits.where(F.col("trait") == trait).select("node", "value")
+    return balanced_join(members, values, ["node"]).selectExpr(*_PERSON, "xxhash64(block, value) AS block", "seeks")
+
 
+def _first_blocks(name_keys: DataFrame, traits: DataFrame) -> DataFrame:
+    """People by the `block`s in which candidates meet. One who `seeks` has all others there as candidates."""
+    by_name = name_keys.selectExpr(*_PERSON, "trait", "xxhash64(trait, value) AS block", "true AS seeks")
+    is_family = F.col("trait") == "family_only"
+    holders = traits.where("trait <> 'vets'").selectExpr(*_PERSON, "xxhash64(trait, value) AS block", "NOT named AS seeks")
+    sought = lookup(holders, holders.where("seeks").select(*_BLOCK).distinct(), _BLOCK, "left_semi")
+    return union_all([by_name.where(~is_family).drop("trait"), _split(by_name.where(is_family), traits, "pets"), sought])
 
-def _candidate_pairs(people: DataFrame, traits: DataFrame, spellings: DataFrame) -> DataFrame:
+
+def _candidate_pairs(name_keys: DataFrame, traits: DataFrame) -> DataFrame:
     """Distinct node pairs `a, b`, where `a` has the lesser source.
 
-    Records fall into blocks by name, by name and pet, and by family name and pet. Each is paired with one
-    anchor per other source in each of its blocks, and in the blocks of the names one edit from its own. Every
-    record is thus compared however large its block, the pairs stay linear in number, and two records that are
-    not anchors are connected through one.
+    Within a block, everyone who seeks is paired with the least member from each other source. That settles a block
+    unless a source has several members in it. Such a crowded block is split by each trait in turn, and so are those
+    of its parts that are still crowded, until every combination of evidence has a block of its own.
     """
-    owners = lookup(traits.where("trait = 'pets'").select("node", "value"), people, ["node"], "inner")
-    member = ("clinic_id", "source", "client_id", "node")
-    members = union_all(
-        [
-            people.selectExpr(*member, "xxhash64(name) AS block"),
-            owners.selectExpr(*member, "explode(array(xxhash64(name, value), xxhash64(family, value))) AS block"),
-        ]
-    )
-    visitors = lookup(people, spellings, ["clinic_id", "name"], "inner")
-    visitors = visitors.selectExpr(*member, "xxhash64(spelling) AS block")
-    anchors = members.groupBy("clinic_id", "block", F.expr("source AS anchor_source"))
-    anchors = anchors.agg(F.expr("min_by(node, client_id) AS anchor"))
-    met = lookup(union_all([members, visitors]), anchors, ["clinic_id", "block"], "inner")
-    pairs = met.where("source <> anchor_source").selectExpr(
-        "if(source < anchor_source, node, anchor) AS a", "if(source < anchor_source, anchor, node) AS b"
+    levels = [materialize(_first_blocks(name_keys, traits))]
+    # The most telling trait comes first, which leaves the fewest crowded parts to split again.
+    for trait in ("bills", "pets", "vets"):
+        members = union_all(levels)
+        sides = members.groupBy(*_BLOCK, "source").agg(F.expr("count(*) AS size"), F.expr("bool_or(seeks) AS seeks"))
+        blocks = sides.groupBy(*_BLOCK).agg(F.expr("count(*) > 1 AND max(size) > 1 AND bool_or(seeks) AS crowded"))
+        unsettled = lookup(members, blocks.where("crowded").select(*_BLOCK), _BLOCK, "left_semi")
+        levels.append(materialize(_split(unsettled, traits, trait)))
+
+    members = union_all(levels)
+    anchors = members.groupBy(*_BLOCK, F.expr("source AS anchor_source")).agg(F.expr("min_by(node, client_id) AS anchor"))
+    pairs = lookup(members.where("seeks"), anchors, _BLOCK, "inner").where("source <> anchor_source")
+    ordered = ("if(source < anchor_source, node, anchor) AS a", "if(source < anchor_source, anchor, node) AS b")
+    return materialize(pairs.selectExpr(*ordered).distinct())
+
+
+def _compare(pairs: DataFrame, profiles: DataFrame, name_keys: DataFrame, traits: DataFrame) -> DataFrame:
+    """Each pair with the columns of `_PATTERN`. Of several names, the closest and then the rarest match counts."""
+    items = union_all([name_keys, traits]).selectExpr("node", "trait", "value", "nvl(common, 0) AS common")
+    closeness = f"array_position(array{NAME_MATCHES}, trait)"
+    common = shared_items(pairs, items).groupBy("a", "b")
+    common = common.agg(
+        F.expr(f"min(struct({closeness}, trait, common)) FILTER (WHERE {closeness} > 0) AS best"),
+        *(F.expr(f"bool_or(trait = '{t}') AS shares_{t}") for t in TRAITS),
     )
-    return materialize(pairs.distinct())
-
-
-def _compare(pairs: DataFrame, profiles: DataFrame, traits: DataFrame) -> DataFrame:
-    """Each pair with the columns of `_PATTERN`."""
-    common = shared_items(pairs, traits.drop("clinic_id")).groupBy("a", "b")
-    common = common.agg(*(F.expr(f"bool_or(trait = '{t}') AS shares_{t}") for t in TRAITS))
     sides = lookup(pairs, profiles.selectExpr("node AS a", "struct(*) AS x"), ["a"], "inner")
     sides = lookup(sides, profiles.selectExpr("node AS b", "struct(*) AS y"), ["b"], "inner", skew_like=pairs)
 
-    name_match = """CASE WHEN x.name = y.name THEN 'exact'
-                         WHEN levenshtein(x.name, y.name, 1) = 1 THEN 'one_edit'
-                         ELSE 'family_only' END AS name_match"""
     verdicts = (
         f"CASE WHEN shares_{t} THEN 'shared' WHEN x.has_{t} AND y.has_{t} THEN 'none' ELSE 'unknown' END AS {t}"
         for t in TRAITS
     )
-    # The strangers expected to agree on as much of the name, leaving out the pair itself, as a power of two.
-    givens, families = (f"greatest(x.{n} - 2, y.{n} - 2, 0.5D)" for n in ("given_count", "family_count"))
-    namesakes = f"x.mixing * {families} * if(name_match = 'family_only', 1, {givens} / x.clinic_size)"
-    compared = sides.join(common, ["a", "b"], "left").selectExpr("a", "b", "x", "y", name_match, *verdicts)
-    return materialize(compared.selectExpr("*", f"pow(2, rint(log2({namesakes}))) AS namesakes"))
+    # The strangers expected to agree on as much of the name, as a power of two.
+    namesakes = """pow(2, rint(log2(x.mixing * CASE WHEN best IS NULL THEN x.clinic_size
+                                                    WHEN best.trait = 'family_only' THEN best.common
+                                                    ELSE best.common / x.clinic_size END))) AS namesakes"""
+    pattern = ("nvl(best.trait, 'unnamed') AS name_match", *verdicts, namesakes)
+    return materialize(sides.join(common, ["a", "b"], "left").selectExpr("a", "b", "x", "y", *pattern))
 
 
-def _chance_agreement(profiles: DataFrame, traits: DataFrame) -> tuple[dict[str, float], int]:
+def _chance_agreement(profiles: DataFrame, names: DataFrame, traits: DataFrame) -> tuple[dict[str, float], int]:
     """How often any two people of a clinic share each trait and the given name, and how many people there are."""
     holders = [F.expr(f"count_if(has_{trait}) AS {trait}") for trait in TRAITS]
     per_clinic = profiles.groupBy("clinic_id").agg(F.expr("count(*) AS given"), *holders)
     eligible = per_clinic.unpivot([], ["given", *TRAITS], "trait", "holders")
-    given_names = profiles.selectExpr("clinic_id", "'given' AS trait", "xxhash64(given) AS value")
+    given_names = names.selectExpr("clinic_id", "node", "'given' AS trait", "xxhash64(given) AS value").distinct()
     alike = union_all([traits, given_names]).groupBy("clinic_id", "trait", "value").count()
     # A pair can agree on several values, so the mean number of agreements is turned into a probability.
     agreements = "(nvl(sum(count * (count - 1D)), 0) + 1) / (nvl(sum(holders * (holders - 1D)), 0) + 2)"

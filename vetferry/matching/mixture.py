@@ -17,12 +17,15 @@ from collections.abc import Mapping
 import numpy as np
 import pandas as pd
 
-NAME_MATCHES = ("exact", "one_edit", "family_only")
+NAME_MATCHES = ("exact", "one_edit", "family_only", "unnamed")
 TRAITS = ("pets", "vets", "bills")
 
 # How often one person is on file under two given names. Unlabelled data cannot tell that from a relative.
 RENAMED_SHARE = 0.01
 
+# Sharing a trait always speaks for one person, if only a little, however few records there are to learn that from.
+_LEAST_CARRIED_OVER = 0.001
+
 _INITIAL_RATES = np.array([0.7, 0.3, 0.1])
 _RUNS_IN_FAMILY = np.array([True, False, False])
 _MAX_STEPS = 500
@@ -40,8 +43,9 @@ def match_probabilities(patterns: pd.DataFrame, chance: Mapping[str, float], peo
     shared = (patterns[list(TRAITS)] == "shared").to_numpy(bool)
     known = (patterns[list(TRAITS)] != "unknown").to_numpy(bool)
     by_chance = np.clip([chance[trait] for trait in TRAITS], 1e-12, 0.999)
-    # Pairs of different given names are proposed only if they share a pet, so they would bias the rates.
-    by_name = level != NAME_MATCHES.index("family_only")
+    # Pairs whose names do not match are proposed only if they share a trait, so they would bias the rates.
+    by_name, by_family = level < NAME_MATCHES.index("family_only"), level == NAME_MATCHES.index("family_only")
+    least_rates = by_chance + (1 - by_chance) * _LEAST_CARRIED_OVER
 
     def likelihood(rates: np.ndarray) -> np.ndarray:
         return np.where(known, np.where(shared, rates, 1 - rates), 1).prod(axis=1)
@@ -51,11 +55,11 @@ def match_probabilities(patterns: pd.DataFrame, chance: Mapping[str, float], peo
     is_same, is_relative = np.where(by_name, 0.9, 0.0), np.where(by_name, 0.0, 0.9)
     for _ in range(_MAX_STEPS):
         weights = pairs * is_same * by_name
-        rates = np.maximum((weights @ shared + _INITIAL_RATES) / (weights @ known + 1), by_chance)
-        exact, one_edit, _ = np.bincount(level, weights, len(NAME_MATCHES)) + 0.1
-        same = np.array([exact, one_edit, exact * RENAMED_SHARE])[level] * likelihood(rates)
+        rates = np.maximum((weights @ shared + _INITIAL_RATES) / (weights @ known + 1), least_rates)
+        exact, one_edit, *_ = np.bincount(level, weights, len(NAME_MATCHES)) + 0.1
+        same = np.array([exact, one_edit, exact * RENAMED_SHARE, exact + one_edit])[level] * likelihood(rates)
 
-        related = (pairs * is_relative)[~by_name].sum() / rates[TRAITS.index("pets")]
+        related = (pairs * is_relative)[by_family].sum() / rates[TRAITS.index("pets")]
         relatives = related * np.where(by_name, chance["given"], 1)
         relatives = relatives * likelihood(np.where(_RUNS_IN_FAMILY, rates, by_chance))
 
