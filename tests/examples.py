@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Sequence
 from datetime import datetime
@@ -117,7 +118,10 @@ def land(folder: Path, name: str, rows: Sequence[tuple]) -> None:
         table = table.select([1, 0, 2, 3, 4, 5])
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, target / f"{len(list(target.iterdir())):03}.parquet")
+    number = len(list(target.iterdir()))
+    pq.write_table(table, path := target / f"{number:03}.parquet")
+    # Streams take files in order of their times, which would otherwise often tie.
+    os.utime(path, (MARCH.timestamp() + number,) * 2)
 
 
 def write_exports(folder: Path, tables: dict[str, list], files: int = 1) -> str:

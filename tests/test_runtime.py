@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 
 from tests.support import Stopped, settings
 from vetferry.runtime import workspace
-from vetferry.runtime.session import concurrently, temporary_settings
+from vetferry.runtime.session import concurrently, session_with, temporary_settings
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
@@ -53,11 +53,17 @@ def test_temporary_settings_are_undone_and_yield_to_the_session(spark):
     with temporary_settings(spark, {key: "5"}):
         assert spark.conf.get(key) == "5"
     assert spark.conf.get(key, None) is None
-    for override, inside in [(False, "9"), (True, "5")]:
-        with settings(spark, {key: "9"}):
-            with temporary_settings(spark, {key: "5"}, override):
-                assert spark.conf.get(key) == inside
+    with settings(spark, {key: "9"}):
+        with temporary_settings(spark, {key: "5"}):
             assert spark.conf.get(key) == "9"
+        assert spark.conf.get(key) == "9"
+
+
+def test_a_session_of_its_own_inherits_settings_and_changes_none(spark):
+    inherited, own = "spark.sql.files.maxRecordsPerFile", "spark.sql.shuffle.partitions"
+    with settings(spark, {inherited: "9"}):
+        session = session_with(spark, {own: 3})
+    assert (session.conf.get(inherited), session.conf.get(own), spark.conf.get(own)) == ("9", "3", "8")
 
 
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):

@@ -52,17 +52,19 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     skew_like: DataFrame | None = None,
+    known_hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` that has one row or very few per key.
 
-    Hot keys are looked for in `rows`, or in `skew_like` if `rows` is a stream or costly to compute.
+    Hot keys are looked for in `rows`, or in `skew_like` if `rows` is a stream or costly to compute. The few keys
+    in `known_hot` are split in any case.
     """
     if how not in LOOKUP_TYPES:
         raise ValueError(f"A lookup is one of {LOOKUP_TYPES}, not {how!r}")
     if is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     _require_same_key_types(rows, table, keys)
-    hot = find_hot_keys(rows if skew_like is None else skew_like, keys)
+    hot = find_hot_keys(rows if skew_like is None else skew_like, keys, known_hot)
     if hot is None:
         return _shuffled_join(rows, table, list(keys), how)
     rows, table = _salted(rows, table, hot, "_salt")

@@ -46,14 +46,25 @@ class HotKeys:
         return self._join(rows, "left_semi"), self._join(rows, "left_anti")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Estimate key frequencies with one scan of the key columns. Small inputs and streams are not scanned."""
-    if rows.isStreaming or is_small(rows):
-        return None
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], known: DataFrame | None = None) -> HotKeys | None:
+    """Estimate key frequencies with one scan of the key columns. Small inputs and streams are not scanned.
+
+    Keys that are `known` to be hot, or to become so, get a slice for each shuffle partition.
+    """
     spark = rows.sparkSession
-    slice_rows = rows_per_slice(spark)
+    slices = {} if rows.isStreaming or is_small(rows) else _sampled_slices(rows, keys)
+    if known is not None:
+        width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slices |= {key_hash: width for (key_hash,) in known.select(F.xxhash64(*keys)).take(MAX_HOT_KEYS)}
+    if not slices:
+        return None
+    return HotKeys(keys, local_frame(spark, slices.items(), "_key_hash BIGINT, _slices BIGINT"), sum(slices.values()))
+
+
+def _sampled_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    slice_rows = rows_per_slice(rows.sparkSession)
     sampled_per_slice = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
-    hottest = (
+    return dict(
         rows.sample(sampled_per_slice / slice_rows, seed=0)
         .groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .agg(F.expr(f"ceil(count(*) / {sampled_per_slice}) AS _slices"))
@@ -61,7 +72,3 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         .orderBy(F.desc("_slices"))
         .take(MAX_HOT_KEYS)
     )
-    if not hottest:
-        return None
-    table = local_frame(spark, hottest, "_key_hash BIGINT, _slices BIGINT")
-    return HotKeys(keys, table, sum(slices for _, slices in hottest))

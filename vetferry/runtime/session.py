@@ -30,21 +30,17 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
 
 @contextmanager
-def temporary_settings(spark: SparkSession, values: Mapping[str, str], override: bool = False) -> Iterator[None]:
-    """Apply settings for the length of a block. Unless `override`, values that the session has chosen stay."""
+def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block. Values that the session has chosen stay."""
     with _SETTINGS_LOCK:
-        before = {key: spark.conf.get(key, None) for key in values}
-        changed = [key for key in values if override or before[key] is None]
+        unset = [key for key in values if spark.conf.get(key, None) is None]
         try:
-            for key in changed:
+            for key in unset:
                 spark.conf.set(key, values[key])
             yield
         finally:
-            for key in changed:
-                if before[key] is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, before[key])
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def session_with(spark: SparkSession, values: Mapping[str, object]) -> SparkSession:

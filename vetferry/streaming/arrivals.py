@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vetferry.runtime import files
-from vetferry.runtime.session import temporary_settings
+from vetferry.runtime.session import session_with
 from vetferry.runtime.workspace import temporary_table
 from vetferry.sinks.store import TargetStore
 from vetferry.sinks.table import read_table
@@ -44,6 +44,15 @@ class Arrivals:
         if not files.exists(self.spark, self.folder):
             raise FileNotFoundError(f"There is no landing folder at {self.folder}")
 
+    def with_state_on_disk(self) -> Arrivals:
+        """These arrivals in a session of their own that keeps state off the heap, unless the caller chose otherwise."""
+        unset = {key: value for key, value in _STATE_ON_DISK.items() if self.spark.conf.get(key, None) is None}
+        return replace(self, spark=session_with(self.spark, unset))
+
+    def with_little_state(self) -> Arrivals:
+        """These arrivals in a session of their own that suits a state of only a few rows per clinic."""
+        return replace(self, spark=session_with(self.spark, _FEW_STATE_STORES))
+
     def table(self, name: str) -> DataFrame:
         """The file or folder `<name>.parquet` as a stream with its declared schema."""
         reader = self.spark.readStream.schema(LAYOUTS[name])
@@ -60,15 +69,10 @@ class Arrivals:
         """What has landed so far, as a static table."""
         return read_table(self.spark, f"{self.folder}/{name}.parquet", LAYOUTS[name])
 
-    def start(
-        self, writer: DataStreamWriter, store: TargetStore, name: str, state_per_clinic: bool = False
-    ) -> StreamingQuery:
-        """Start or resume a stream. Its state is kept off the heap, unless that is only a few rows per clinic."""
+    def start(self, writer: DataStreamWriter, store: TargetStore, name: str) -> StreamingQuery:
+        """Start a stream, or resume it from its checkpoint in the store."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}").trigger(**trigger)
-        state_settings = _FEW_STATE_STORES if state_per_clinic else _STATE_ON_DISK
-        with temporary_settings(self.spark, state_settings, override=state_per_clinic):
-            return writer.start()
+        return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{name}").trigger(**trigger).start()
 
 
 def computed_once(

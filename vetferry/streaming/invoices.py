@@ -11,6 +11,7 @@ from vetferry.model import BIGINT, INVOICES, TEXT, columns, union_all
 from vetferry.operators.joins import lookup
 from vetferry.plans.mapping import load_vet_versions, to_target
 from vetferry.reports.figures import input_figures
+from vetferry.runtime.session import local_frame
 from vetferry.runtime.workspace import materialize
 from vetferry.sinks.store import TargetStore
 from vetferry.sinks.table import cluster_for_writing
@@ -18,6 +19,7 @@ from vetferry.sources.exports import Exports
 from vetferry.sources.feeds import CURRENT, FEEDS, Feed
 from vetferry.streaming.arrivals import Arrivals
 from vetferry.vets.directory import active_directory
+from vetferry.vets.enrichment import PLACEHOLDER_VET
 
 TOTALS_TABLE = "clinic_totals"
 
@@ -45,7 +47,9 @@ def start_invoice_migration(
         raise ValueError(f"{table.path} already has files, which a stream's log would hide")
     directory = materialize(active_directory(load_vet_versions(exports)))
     landed = feed.normalize(arrivals.landed(feed.table))
-    named = lookup(feed.normalize(arrivals.table(feed.table)), directory, ["vet_id"], skew_like=landed)
+    # Nothing may have landed yet, so the IDs that stand for no vet are split whether or not they have been seen.
+    nobody = local_frame(store.spark, [(PLACEHOLDER_VET,), ("",), (None,)], "vet_id STRING")
+    named = lookup(feed.normalize(arrivals.table(feed.table)), directory, ["vet_id"], skew_like=landed, known_hot=nobody)
     clustered = cluster_for_writing(named, "clinic_id", no_larger_than=None if arrivals.interval else landed)
     writer = to_target(INVOICES, clustered).writeStream.format("parquet").partitionBy("clinic_id")
     return arrivals.start(writer.option("path", table.path), store, INVOICES.name)
@@ -57,9 +61,10 @@ def start_clinic_totals(arrivals: Arrivals, store: TargetStore, feeds: Sequence[
     def store_totals(totals: DataFrame, _batch_id: int) -> None:
         store.write_side_table(TOTALS_TABLE, totals)
 
+    arrivals = arrivals.with_little_state()
     invoices = union_all(feed.normalize(arrivals.table(feed.table)) for feed in feeds)
     writer = input_figures(invoices).writeStream.outputMode("complete").foreachBatch(store_totals)
-    return arrivals.start(writer, store, TOTALS_TABLE, state_per_clinic=True)
+    return arrivals.start(writer, store, TOTALS_TABLE)
 
 
 def read_clinic_totals(store: TargetStore) -> DataFrame:

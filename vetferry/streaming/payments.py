@@ -9,8 +9,8 @@ from pyspark.sql.types import BooleanType
 
 from vetferry.model import BIGINT, BOOKS, PAYMENTS, TEXT, columns, union_all
 from vetferry.operators.joins import lookup
+from vetferry.sinks.changes import ChangingTable
 from vetferry.sinks.store import TargetStore
-from vetferry.sinks.table import PartitionedTable, distinct_values
 from vetferry.sources.feeds import SALES, Feed
 from vetferry.sources.records import normalize_staged, staged_table
 from vetferry.streaming.arrivals import Arrivals, computed_once
@@ -22,7 +22,7 @@ _PAYMENT_KEY = (*BOOKS, "payment_id")
 _INVOICE = ("clinic_id", "invoice_id")
 
 
-def _duplicates(store: TargetStore) -> PartitionedTable:
+def _duplicates(store: TargetStore) -> ChangingTable:
     schema = columns(
         source=TEXT,
         clinic_id=TEXT,
@@ -31,18 +31,14 @@ def _duplicates(store: TargetStore) -> PartitionedTable:
         amount_cents=BIGINT,
         conflicting=BooleanType(),
     )
-    return PartitionedTable(store.spark, f"{store.root}/{DUPLICATES_TABLE}", schema)
+    return ChangingTable(store.spark, f"{store.root}/{DUPLICATES_TABLE}", schema, _PAYMENT_KEY)
 
 
 def start_duplicate_payments(arrivals: Arrivals, store: TargetStore) -> StreamingQuery:
     """Keep a table of the payment IDs that have arrived more than once, however far apart."""
-
-    def apply(changes: DataFrame, _batch_id: int) -> None:
-        _duplicates(store).merge(changes, _PAYMENT_KEY)
-
     differing = "min(invoice_id) <> max(invoice_id) OR min(amount_cents) <> max(amount_cents)"
     repeated = (
-        normalize_staged(PAYMENTS, arrivals.table(staged_table(PAYMENTS)))
+        normalize_staged(PAYMENTS, arrivals.with_state_on_disk().table(staged_table(PAYMENTS)))
         .groupBy(*_PAYMENT_KEY)
         .agg(
             F.expr("count(*) AS row_count"),
@@ -51,7 +47,7 @@ def start_duplicate_payments(arrivals: Arrivals, store: TargetStore) -> Streamin
         )
         .where("row_count > 1")
     )
-    writer = repeated.writeStream.outputMode("update").foreachBatch(computed_once(store.spark, apply))
+    writer = repeated.writeStream.outputMode("update").foreachBatch(computed_once(store.spark, _duplicates(store).apply))
     return arrivals.start(writer, store, DUPLICATES_TABLE)
 
 
@@ -59,38 +55,34 @@ def read_duplicate_payments(store: TargetStore) -> DataFrame:
     return _duplicates(store).read()
 
 
-def _waiting(store: TargetStore) -> PartitionedTable:
-    schema = columns(clinic_id=TEXT, payment_id=TEXT, invoice_id=TEXT, amount_cents=BIGINT, batch_id=BIGINT)
-    return PartitionedTable(store.spark, f"{store.root}/{WAITING_TABLE}", schema)
+def _waiting(store: TargetStore) -> ChangingTable:
+    schema = columns(clinic_id=TEXT, payment_id=TEXT, invoice_id=TEXT, amount_cents=BIGINT)
+    return ChangingTable(store.spark, f"{store.root}/{WAITING_TABLE}", schema, _INVOICE)
 
 
 def start_waiting_payments(arrivals: Arrivals, store: TargetStore, feed: Feed = SALES) -> StreamingQuery:
     """Keep a table of the payments whose invoice has not arrived in `feed` yet.
 
-    State records for each invoice ID whether it has been seen. A batch consists of its new payments and of
-    that flag for every ID that it mentions, so earlier invoices are never read again.
+    State records for each invoice ID whether it has been seen, and whether a payment for it has. A batch consists of
+    its new payments and of those flags for every ID that it mentions, so nothing earlier is ever read again.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where("invoiced IS NULL").selectExpr("*", f"{batch_id}L AS batch_id")
-        invoiced = batch.where("invoiced").select(*_INVOICE)
-
-        def still_waiting(stored: DataFrame) -> DataFrame:
-            # A replayed batch takes the place of whatever its first attempt left behind.
-            candidates = union_all([stored.where(f"batch_id <> {batch_id}"), arrived])
-            return lookup(candidates, invoiced, _INVOICE, "left_anti")
-
-        _waiting(store).rewrite(distinct_values(batch, "clinic_id"), still_waiting)
+        settled = batch.where("invoiced AND paid")
+        waiting = lookup(batch.where("invoiced IS NULL"), settled.select(*_INVOICE), _INVOICE, "left_anti")
+        _waiting(store).apply(union_all([waiting, settled]), batch_id, adds="invoiced IS NULL", removes="invoiced")
 
+    arrivals = arrivals.with_state_on_disk()
     payments = normalize_staged(PAYMENTS, arrivals.table(staged_table(PAYMENTS)), [feed.source])
     mentions = [
         feed.normalize(arrivals.table(feed.table)).selectExpr(*_INVOICE, "true AS is_invoice"),
         payments.selectExpr(*_INVOICE, "false AS is_invoice"),
     ]
-    flags = union_all(mentions).groupBy(*_INVOICE).agg(F.expr("bool_or(is_invoice) AS invoiced"))
+    seen = (F.expr("bool_or(is_invoice) AS invoiced"), F.expr("bool_or(NOT is_invoice) AS paid"))
+    flags = union_all(mentions).groupBy(*_INVOICE).agg(*seen)
     writer = union_all([flags, payments]).writeStream.outputMode("update")
     return arrivals.start(writer.foreachBatch(computed_once(store.spark, apply)), store, WAITING_TABLE)
 
 
 def read_waiting_payments(store: TargetStore) -> DataFrame:
-    return _waiting(store).read().drop("batch_id")
+    return _waiting(store).read()

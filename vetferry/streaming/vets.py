@@ -2,38 +2,33 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vetferry.model import BIGINT, TEXT, columns
+from vetferry.sinks.changes import ChangingTable
 from vetferry.sinks.store import TargetStore
-from vetferry.sinks.table import PartitionedTable
 from vetferry.streaming.arrivals import Arrivals, computed_once
 from vetferry.vets.directory import latest_versions
 
 DIRECTORY_TABLE = "vet_directory"
 
-# Vets belong to no clinic, so a batch rewrites the hash buckets that it touches. A bucket may have many files.
-_BUCKETS = 16
-_SCHEMA = columns(vet_id=TEXT, vet_name=TEXT, updated_at=TEXT, revision=BIGINT, bucket=BIGINT)
+_SCHEMA = columns(vet_id=TEXT, vet_name=TEXT, updated_at=TEXT, revision=BIGINT)
 
 
-def _directory(store: TargetStore) -> PartitionedTable:
-    return PartitionedTable(store.spark, f"{store.root}/{DIRECTORY_TABLE}", _SCHEMA, "bucket")
+def _directory(store: TargetStore) -> ChangingTable:
+    return ChangingTable(store.spark, f"{store.root}/{DIRECTORY_TABLE}", _SCHEMA, ["vet_id"])
 
 
 def start_vet_directory(arrivals: Arrivals, store: TargetStore) -> StreamingQuery:
     """Insert, update and remove vets. State remembers who left, so a late old version cannot revive them."""
-
-    def apply(changes: DataFrame, _batch_id: int) -> None:
-        _directory(store).merge(changes, ["vet_id"], keep="active")
-
-    latest = latest_versions(arrivals.table("vet_versions")).selectExpr(
-        "*", "name AS vet_name", f"pmod(xxhash64(vet_id), {_BUCKETS}) AS bucket"
-    )
-    writer = latest.writeStream.outputMode("update").foreachBatch(computed_once(store.spark, apply))
-    return arrivals.start(writer, store, DIRECTORY_TABLE)
+    versions = arrivals.with_state_on_disk().table("vet_versions")
+    writer = latest_versions(versions).withColumnRenamed("name", "vet_name").writeStream.outputMode("update")
+    apply = partial(_directory(store).apply, adds="active")
+    return arrivals.start(writer.foreachBatch(computed_once(store.spark, apply)), store, DIRECTORY_TABLE)
 
 
 def read_vet_directory(store: TargetStore) -> DataFrame:
-    return _directory(store).read().drop("bucket")
+    return _directory(store).read()
