@@ -130,6 +130,26 @@ def test_most_held_out_vets_are_guessed_right(spark):
     assert holdout.selectExpr("avg(int(vet_id <=> suggested_vet_id))").first()[0] > 0.6
 
 
+def test_suggestions_are_nearly_as_good_as_the_most_frequent_vet(spark):
+    folder = data_folder("sf0.01")
+    [(baseline,)] = query(
+        folder,
+        """WITH labelled AS (SELECT * FROM invoices SEMI JOIN vet_versions USING (vet_id)),
+           training AS (SELECT * FROM labelled WHERE invoice_date < '2024-01-01'),
+           of_client AS (
+               SELECT source, clinic_id, client_id, vet_id AS usual FROM training GROUP BY 1, 2, 3, 4
+               QUALIFY row_number() OVER (PARTITION BY source, clinic_id, client_id ORDER BY -count(*), vet_id) = 1),
+           of_clinic AS (
+               SELECT clinic_id, vet_id AS busiest FROM training GROUP BY 1, 2
+               QUALIFY row_number() OVER (PARTITION BY clinic_id ORDER BY -count(*), vet_id) = 1)
+           SELECT count(*) FROM labelled
+           LEFT JOIN of_client USING (source, clinic_id, client_id) LEFT JOIN of_clinic USING (clinic_id)
+           WHERE coalesce(invoice_date >= '2024-01-01', true) AND vet_id = coalesce(usual, busiest)""",
+    )
+    hits = suggest_missing_vets(spark, folder).where("role = 'holdout' AND vet_id = suggested_vet_id").count()
+    assert hits >= 0.9 * baseline > 0
+
+
 def test_suggestions_follow_habit_then_recency_then_the_clinic(tidy):
     history = [("loyal", "v2", 1), ("loyal", "v2", 2), ("loyal", "v1", 3), ("moved", "v2", 1), ("moved", "v1", 2)]
     ledger = [("north", "old", client, vet, 1, f"2023-0{month}-01") for client, vet, month in history]
