@@ -1,7 +1,8 @@
 """Content checksums of target tables, which catch what counts and totals miss: a wrong ID, name or date.
 
-A row's hash is the first 15 hex digits of the MD5 of its columns, joined by `|` with `<null>` for a null. A
-checksum is the sum of those. It does not depend on row order, and any database can compute it.
+A row's hash is the first 15 hex digits of the MD5 of its columns, each written `<length in code points>:<value>`, or
+`-` for a null, so that different rows never read alike. A checksum is the sum of those hashes. It does not depend on
+row order, and any database can compute it.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ def checksums(batch: Batch) -> DataFrame:
     """`row_count` and `checksum`, as decimal text, per entity and clinic."""
 
     def hashed(entity: Entity, rows: DataFrame) -> DataFrame:
-        cells = ", ".join(f"nvl(string({name}), '<null>')" for name in entity.schema.names)
-        digits = f"conv(left(md5(concat_ws('|', {cells})), 15), 16, 10)"
+        cells = ", ".join(f"nvl(length(string({n})) || ':' || string({n}), '-')" for n in entity.schema.names)
+        digits = f"conv(left(md5(concat({cells})), 15), 16, 10)"
         return rows.selectExpr("clinic_id", f"CAST({digits} AS DECIMAL(28, 0)) AS row_hash")
 
     figures = (F.expr("count(*) AS row_count"), F.expr("string(sum(row_hash)) AS checksum"))

@@ -9,7 +9,7 @@ WITH cells AS (
     FROM targets
 )
 SELECT entity, clinic_id, count(*) AS row_count,
-       sum(('0x' || md5(array_to_string([coalesce(cell, '<null>') FOR cell IN cells], '|'))[1:15])::BIGINT)::VARCHAR
-           AS checksum
+       sum(('0x' || md5(array_to_string([coalesce(length(cell) || ':' || cell, '-') FOR cell IN cells], ''))[1:15])
+           ::BIGINT)::VARCHAR AS checksum
 FROM cells
 GROUP BY ALL
