@@ -67,9 +67,11 @@ class DuplicateLedger:
 
         # Both branches below read this one shuffle, so each text is hashed once.
         digest = self.digest(self.normalise(text_of())).alias("digest")
-        arrivals = documents.select(digest, "doc_id", "file", "row").repartition("file", "row")
-        timed = arrivals.withColumn("arrived", F.current_timestamp()).groupBy("digest")
-        witnesses = timed.agg(F.expr("min(struct(arrived, doc_id, file, row)) AS first")).select("digest", "first.*")
+        hashed = documents.select(digest, F.struct("doc_id", "file", "row").alias("place")).repartition("place")
+        arrivals = hashed.select("digest", "place.*")
+        timed = hashed.withColumn("arrived", F.current_timestamp()).groupBy("digest")
+        witnesses = timed.agg(F.expr("min(struct(arrived, place)) AS first"))
+        witnesses = witnesses.select("digest", "first.arrived", "first.place.*")
 
         writer = arrivals.unionByName(witnesses, allowMissingColumns=True).writeStream.outputMode("update")
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
