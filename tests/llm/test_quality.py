@@ -63,7 +63,7 @@ def test_the_sample_corpus_is_judged_as_its_unseen_labels_say(spark):
 
 
 def test_a_useless_labeller_is_found_out_and_new_documents_are_judged_right(frame):
-    labellers = {**LABELLERS, "coin": lambda m: vote(good=m.words % 2 == 0, bad=m.words % 2 == 1)}
+    labellers = {**LABELLERS, "coin": lambda m: vote(bad=np.random.default_rng(0).random(len(m.words)) < 0.5)}
     model = learn_quality(frame(mixed_corpus(0, 2600), DOCUMENTS), labellers, sample_documents=2200)
     assert model.accuracies["coin"] == pytest.approx((0.5, 0.5), abs=0.15)
     assert model.accuracies["symbols"] == pytest.approx((1, 0.5), abs=0.05)

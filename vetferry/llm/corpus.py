@@ -35,10 +35,11 @@ def distinct_sample(rows: DataFrame, size: int, per: str | None = None) -> DataF
     sizes = keyed.groupBy("_stratum").agg(F.approx_count_distinct("_draw")).take(MAX_STRATA + 1)
     if len(sizes) > MAX_STRATA:
         raise ValueError(f"{per} has more than {MAX_STRATA} different values")
-    limits = [(key, 2.0**63 * (2 * size + 20) / max(count, 1)) for key, count in sizes]
-    limits = local_frame(rows.sparkSession, limits, "_stratum BIGINT, _limit DOUBLE")
-    drawn = keyed.join(F.broadcast(limits), "_stratum").where("_draw <= _limit").distinct()
-    rank = F.row_number().over(Window.partitionBy("_stratum", "_limit").orderBy("_draw"))
+    limits = ", ".join(f"{key}L, {2**63 * (2 * size + 20) / max(count, 1)}D" for key, count in sizes or [(0, 1)])
+    drawn = keyed.where(f"_draw <= map({limits})[_stratum]").distinct()
+    if not per:
+        return drawn.orderBy("_draw").limit(size).select(*rows.columns)
+    rank = F.row_number().over(Window.partitionBy("_stratum").orderBy("_draw"))
     return drawn.withColumn("_rank", rank).where(F.col("_rank") <= size).select(*rows.columns)
 
 
