@@ -7,12 +7,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.examples import tidy_tables
+from tests.examples import tidy_tables, write_exports
 from tests.support import bag, data_files, plan_of, stable_id, stopping
 from vetferry import Source, TargetStore, run_migration
-from vetferry.model import INVOICE_FIELDS, INVOICES, PAYMENTS
+from vetferry.model import CLIENTS, INVOICE_FIELDS, INVOICES, PAYMENTS, Batch
 from vetferry.plans import run
+from vetferry.plans.jobs import migrate_source
 from vetferry.plans.mapping import UnmappableError, map_invoices
+from vetferry.quality.acceptance import AcceptanceError, check_sources, require_passed
+from vetferry.quality.checksums import checksums
 from vetferry.reports.previews import preview
 from vetferry.sources.feeds import SYSTEM_ONE, SYSTEM_THREE, SYSTEM_TWO, SYSTEMS
 from vetferry.sources.schema_check import LayoutError
@@ -98,11 +101,62 @@ def test_a_run_reports_on_all_clinics_and_publishes_one(tidy, store, caplog, val
     assert bag(report.grand_total) == bag([(7200,)])
     assert report.findings.isEmpty() if validate else report.findings is None
     assert "7200" in caplog.text and "Dr New" in caplog.text
-    assert Path(store.root, "_reports", "vet_system_one-south.txt").read_text("utf-8") == str(report)
+    filed = store.read_reports(SYSTEM_ONE)
+    assert filed.keys() == report.tables().keys() and all(bag(filed[n]) == bag(t) for n, t in report.tables().items())
+    assert report.preview.columns == preview(tidy().invoices()).columns
     published = store.read_records().select("entity", "clinic_id")
     assert bag(published) == bag([("clients", "south"), ("invoices", "south")])
 
 
+def test_filed_reports_cover_every_clinic_and_entity(spark, store, tmp_path):
+    clinics = [f"clinic {number}" for number in range(30)]
+    tables = tidy_tables(clinics=[(clinic, None) for clinic in clinics])
+    for name in ("sys3_ledger", "staged_clients", "staged_pets", "staged_payments"):
+        tables[name] = [(clinic, *row[1:]) for clinic in clinics for row in tables[name] if row[0] == "north"]
+    migrate_source(spark, write_exports(tmp_path / "exports", tables), SYSTEM_THREE, store.root, clinics[0], run_id="a")
+
+    filed = store.read_reports(SYSTEM_THREE)
+    rows = {"clients": 1, "pets": 1, "invoices": 3, "payments": 1}
+    assert bag(filed["inventory"]) == bag((entity, clinic, n, n) for entity, n in rows.items() for clinic in clinics)
+    assert bag(filed["clinic_totals"]) == bag((clinic, 3, 2500) for clinic in clinics)
+    assert filed["vet_coverage"].count() == 30
+
+
+@pytest.mark.parametrize("failing", range(4))
+def test_a_failed_write_leaves_no_later_table_written(tidy, store, failing):
+    with stopping(TargetStore, "publish_table", call=failing + 1):
+        run_migration(tidy(), SYSTEM_TWO, store, "north")
+    assert [not rows.isEmpty() for rows in store.read_batch()] == [number < failing for number in range(4)]
+
+
+def test_a_null_in_an_invoice_is_named_before_anything_is_written(tidy, store):
+    migration = tidy(sys3_ledger=[("south", None, "c1", None, None, None)])
+    with pytest.raises(UnmappableError, match="1 invoices of vet_system_three have a null invoice_id and amount_cents"):
+        run_migration(migration, SYSTEM_THREE, store.root, "north")
+    assert not Path(store.root).exists()
+
+
+def test_acceptance_checks_catch_a_mapping_that_drops_doubles_or_redates(tidy):
+    def careless(invoices, exports):
+        mapped = map_invoices(invoices, exports).where("amount_cents <> 1000")
+        redated = mapped.withColumn("invoice_date", F.expr("if(amount_cents = 4000, NULL, invoice_date)"))
+        return redated.union(mapped.where("amount_cents = -500").withColumn("client_id", F.lit("nobody")))
+
+    results = check_sources(tidy().only(SYSTEM_ONE, SYSTEM_TWO).with_mapping(SYSTEM_TWO, careless))
+    deviations = [("invoices_kept", 4, 2), ("dates_kept", 4, 4), ("signed_total", 6500, -1500), ("distinct_ids", 4, 1)]
+    deviations += [("client_references", 4, 1), ("payment_references", 1, 1)]
+    assert bag(results.where("NOT passed")) == bag((SYSTEM_TWO, *row, False) for row in deviations)
+    with pytest.raises(AcceptanceError, match="client_references by 1; .*signed_total by -1500"):
+        require_passed(results)
+
+
+def test_checksums_tell_apart_rows_that_read_alike(tidy, frame):
+    cells = [("a", None), ("a", "<null>"), ("a", "-"), ("a", ""), ("a|x", "b"), ("a", "x|b"), ("a1:x", None)]
+    batch = Batch(*(rows.limit(0) for rows in tidy().batch()))
+    found = {checksums(batch._replace(clients=frame([(i, "x", n)], CLIENTS.schema))).first().checksum for i, n in cells}
+    assert len(found) == len(cells)
+
+
 def test_findings_do_not_block_the_write(tidy, store):
     migration = tidy(staged_payments=[("north", "r1", "nowhere", 1, SYSTEM_TWO)] * 2)
     report = run_migration(migration, SYSTEM_TWO, store.root, "north", validate=True)
@@ -158,7 +212,7 @@ def test_reports_share_the_invoices_and_release_them_on_failure(spark, tidy, mon
 def test_a_run_with_an_id_resumes_where_it_stopped(tidy, store):
     with stopping(TargetStore, "publish_table", call=3):
         run_migration(tidy(), SYSTEM_TWO, store.root, "north", run_id="night 1")
-    finished = data_files(store.root)
+    finished = {path: time for path, time in data_files(store.root).items() if not path.startswith("_reports")}
     assert {path.split("/")[0] for path in finished} == {"clients", "pets"}
 
     run_migration(tidy(), SYSTEM_TWO, store.root, "north", run_id="night 1")

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from tests.examples import FEBRUARY, JANUARY, MARCH, tidy_tables, write_exports
 from tests.support import bag, data_files, stable_id, stopping
-from vetferry import Exports, TargetStore
-from vetferry.model import INVOICES, PAYMENTS
-from vetferry.plans.mapping import UnmappableError, map_invoices, map_invoices_as_of_date
-from vetferry.publishing import cleanup, jobs, rollout, updates
-from vetferry.publishing.loading import publish_migration
+from vetferry import Exports, TargetStore, run_migration
+from vetferry.model import CLIENTS, INVOICES, PAYMENTS, PETS
+from vetferry.plans.mapping import LOOKUP_TABLES, UnmappableError, map_invoices, map_invoices_as_of_date
+from vetferry.publishing import cleanup, jobs, merging, rollout, updates, vet_names
+from vetferry.publishing.loading import publish_migration, publish_standalone
 from vetferry.quality.jobs import validate_store, verify_store
-from vetferry.sources.feeds import SYSTEM_FOUR, SYSTEM_ONE, SYSTEM_TWO
+from vetferry.sinks.table import PartitionedTable
+from vetferry.sources.exports import MissingExportError
+from vetferry.sources.feeds import SYSTEM_FOUR, SYSTEM_ONE, SYSTEM_THREE, SYSTEM_TWO, SYSTEMS, feeds_of
+from vetferry.sources.records import STAGED_TABLES
 from vetferry.sources.schema_check import LayoutError
+from vetferry.sources.standalone import STANDALONE_NAMES
 
 LATER = [
     ("north", "i1", "c1", "v1", 1, None, JANUARY),
@@ -63,16 +67,106 @@ def test_publishing_a_migration_stores_what_its_mapping_gives(tidy, store, mappi
 def test_republishing_takes_the_newest_sound_export_and_keeps_ids(tidy, published):
     untouched, exports = south_files(published), tidy(sys1_reexports=LATER).exports
     for _ in range(2):
-        assert updates.republish_from_newest_export(published, exports, "north") == FEBRUARY
+        assert updates.republish_from_newest_exports(published, exports, "north") == {"north": FEBRUARY}
         assert amounts(published) == [40, 1100, 4000]
     corrected = published.read(INVOICES).where("amount_cents = 1100").first()
     assert corrected.id == stable_id(SYSTEM_ONE, "north", "invoice", "i1")
     assert south_files(published) == untouched
 
 
+@pytest.mark.parametrize("mapping", [map_invoices, map_invoices_as_of_date])
+def test_refreshing_a_consolidated_store_keeps_the_archive_and_other_systems(spark, tidy, store, tmp_path, mapping):
+    archive = [("north", "h1", "c1", None, 7, None), ("north", "i3", "c1", None, 8, None)]
+    paid = tidy_tables()["staged_payments"] + [("north", "r2", "h1", 7, SYSTEM_ONE)]
+    publish_migration(store, tidy(sys1_archive=archive, staged_payments=paid).with_mapping(SYSTEM_ONE, mapping))
+    others, untouched = bag(store.read(INVOICES).where(F.col("source") != SYSTEM_ONE)), south_files(store)
+    later = {"sys1_reexports": LATER} | {name: tidy_tables()[name] for name in LOOKUP_TABLES}
+    folder = write_exports(tmp_path / "later", later)
+
+    with stopping(PartitionedTable, "_write", after=True):
+        jobs.refresh_store(spark, folder, store.root)
+    jobs.refresh_store(spark, folder, store.root)
+    assert sorted(row[6] for row in (bag(store.read(INVOICES)) - others).elements()) == [7, 8, 40, 1100, 4000]
+    assert others <= bag(store.read(INVOICES)) and south_files(store) == untouched
+    assert validate_store(spark, store.root).isEmpty()
+    assert all("/clinic_id=" in path for path in data_files(store.root))
+
+
+def test_the_archive_of_a_whole_run_is_kept_by_a_republish_and_not_doubled_by_a_backfill(tidy, store):
+    migration = tidy(sys1_reexports=LATER)
+    run_migration(migration, SYSTEM_ONE, store, "north")
+    updates.republish_from_newest_exports(store, migration.exports)
+    assert amounts(store) == [40, 700, 1100]
+    updates.add_archive(store, migration.exports)
+    assert amounts(store) == [40, 700, 1100]
+
+
+@pytest.mark.parametrize("stop_after_rewrite", [False, True])
+def test_vet_names_follow_the_directory_and_each_change_is_logged_once(tidy, store, stop_after_rewrite):
+    ledger = [("north", "i1", "c1", vet, 1, None) for vet in ("v1", "v1", "v2", None)] + [("south", "i1", "c1", None, 1, None)]
+    migration = tidy(sys3_ledger=ledger, sys1_invoices=ledger[:1], sys1_archive=[]).only(SYSTEM_ONE, SYSTEM_THREE)
+    publish_migration(store, migration.with_mapping(SYSTEM_ONE, map_invoices_as_of_date))
+    untouched = south_files(store)
+    versions = tidy(vet_versions=[("v2", "Dr Back", True, None, 1)]).exports.table("vet_versions")
+
+    with stopping(PartitionedTable, "rewrite", after=stop_after_rewrite):
+        vet_names.refresh_vet_names(store, versions)
+    vet_names.refresh_vet_names(store, versions)
+    assert bag(store.read(INVOICES).select("vet_name")) == bag([("Dr Back",)] + [(None,)] * 5)
+    vet_names.refresh_vet_names(store, migration.exports.table("vet_versions"))
+
+    changes = [("Dr New", None)] * 2 + [(None, "Dr Back")]
+    logged = vet_names.read_name_changes(store).select("old_vet_name", "new_vet_name", "refresh")
+    assert bag(logged) == bag([(old, new, 1) for old, new in changes] + [(new, old, 2) for old, new in changes])
+    assert south_files(store) == untouched
+
+
+def test_merged_clients_hand_their_pets_and_invoices_to_the_least_stable_id(spark, tidy, store, either_size):
+    names = {"a": ["Ida Roe"], "b": [" IDA  roe", "Ida Kay"], "c": ["ida kay"], "d": ["Ida Roe"], " ": ["Ida Roe"]}
+    animals = {"a": ["Fig"], "b": ["fig ", "Rex"], "c": ["Rex"], "d": ["Tom"], " ": ["Fig"]}
+    migration = tidy(
+        staged_clients=[("north", client, name, SYSTEM_THREE) for client in names for name in names[client]],
+        staged_pets=[("north", client + pet, client, pet, SYSTEM_THREE) for client in names for pet in animals[client]],
+        sys3_ledger=[("north", client, client, None, 1, None) for client in names],
+    ).only(SYSTEM_THREE)
+    merging.publish_merged(store, migration.exported(), migration.exports)
+
+    ids = {client: stable_id(SYSTEM_THREE, "north", "client", client) for client in names}
+    owner = ids | dict.fromkeys("abc", min(ids[client] for client in "abc"))
+    assert {row.id for row in store.read(CLIENTS).collect()} == set(owner.values())
+    assert dict(store.read(INVOICES).select("source_id", "client_id").collect()) == owner
+    assert bag(store.read(PETS).select("client_id")) == bag((owner[client],) for client in names for _ in animals[client])
+    merges = spark.read.parquet(f"{store.root}/{merging.MERGES_TABLE}").select("id", "surviving_id")
+    assert bag(merges) == bag((ids[client], owner[client]) for client in names if ids[client] != owner[client])
+
+
+def standalone_delivery(exports: Exports, source: str) -> dict:
+    tables = {name: exports.table(name) for name in (*LOOKUP_TABLES, *(feed.table for feed in feeds_of(source)))}
+    tables |= {name: exports.table(name).where(F.col("source_system") == source) for name in STAGED_TABLES}
+    return {
+        STANDALONE_NAMES.get(name, name): rows.select(*reversed(rows.columns)).drop("source_system")
+        for name, rows in tables.items()
+    }
+
+
+@pytest.mark.parametrize("source", SYSTEMS)
+def test_a_system_can_be_migrated_from_its_own_exports_alone(spark, tidy, store, source):
+    publish_standalone(store, Exports.of_frames(spark, standalone_delivery(tidy().exports, source)), source)
+    assert bag(store.read_batch().stack()) == bag(tidy().only(source).batch().stack())
+
+
+def test_faults_in_a_standalone_delivery_go_by_its_own_names(spark, tidy, store, tmp_path):
+    delivery = standalone_delivery(tidy().exports, SYSTEM_TWO)
+    with pytest.raises(LayoutError, match="^pets does not fit its layout: name is missing"):
+        publish_standalone(store, Exports.of_frames(spark, delivery | {"pets": delivery["pets"].drop("name")}), SYSTEM_TWO)
+    with pytest.raises(MissingExportError, match="called sales$"):
+        jobs.migrate_standalone(spark, str(tmp_path), SYSTEM_TWO, store.root)
+    assert not data_files(store.root)
+
+
 def test_a_broken_export_is_refused_whole(tidy, published):
     before = data_files(published.root)
-    assert updates.republish_from_newest_export(published, tidy(sys1_reexports=LATER[3:]).exports, "north") is None
+    assert updates.republish_from_newest_exports(published, tidy(sys1_reexports=LATER[3:]).exports, "north") == {}
     assert data_files(published.root) == before
 
 
@@ -123,7 +217,7 @@ def test_maintenance_jobs_work_on_a_live_store(spark, published, tmp_path):
     assert total(jobs.backfill_store(spark, folder, root)) == 7200
     assert {row.source for row in jobs.reconcile_store(spark, folder, root).where("matches").collect()} == {SYSTEM_ONE}
     assert total(jobs.merge_into_store(spark, folder, root)) == 7390
-    assert total(jobs.republish_in_store(spark, folder, root, "north")) == 1140
+    assert total(jobs.republish_in_store(spark, folder, root, "north")) == 1840
     assert bag(jobs.withdraw_from_store(spark, root, "north")) == bag([("invoices", "south", 1, 4000)])
 
 

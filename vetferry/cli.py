@@ -18,10 +18,13 @@ def _add_job(commands, name: str, job: Callable) -> None:
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-        if parameter.kind is parameter.VAR_KEYWORD or isinstance(default, tuple):
+        if parameter.kind is parameter.VAR_KEYWORD:
             continue
         if default is parameter.empty:
             command.add_argument(parameter.name)
+        elif isinstance(default, tuple):
+            if all(isinstance(value, str) for value in default):
+                command.add_argument(flag, default=default, nargs="+", help="default: %(default)s")
         elif isinstance(default, bool):
             command.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
         else:

@@ -20,13 +20,13 @@ def _with_length(column: str) -> str:
         END, ':', {column}"""
 
 
-def _digest(kind: str, column: str) -> str:
+def _digest(kind_sql: str, column: str) -> str:
     """The MD5 in hex digits, as bytes, which Spark cuts three times as fast as text.
 
     It is never null. Saying so keeps Spark from computing it once more for a null check ahead of a join.
     """
     source, clinic, exported_id = map(_with_length, ("source", "clinic_id", column))
-    return f"binary(nvl(md5(concat({source}, {clinic}, '{len(kind)}:{kind}', {exported_id})), ''))"
+    return f"binary(nvl(md5(concat({source}, {clinic}, {kind_sql}, {exported_id})), ''))"
 
 
 def _as_uuid(digest: str) -> str:
@@ -49,5 +49,11 @@ def with_stable_ids(rows: DataFrame, **ids: tuple[str, str]) -> DataFrame:
         if not (kind.isascii() and kind.isidentifier()):
             raise ValueError(f"A kind is a plain word such as 'invoice', not {kind!r}")
     # Two projections, so that each digest is computed once although the UUID cuts it six times.
-    digests = rows.withColumns({name: F.expr(_digest(*parts)) for name, parts in ids.items()})
-    return digests.withColumns({name: F.expr(_as_uuid(name)) for name in ids})
+    digests = {name: F.expr(_digest(f"'{len(kind)}:{kind}'", column)) for name, (kind, column) in ids.items()}
+    return rows.withColumns(digests).withColumns({name: F.expr(_as_uuid(name)) for name in ids})
+
+
+def with_stable_id_by_kind(rows: DataFrame, column: str) -> DataFrame:
+    """Replace the exported IDs in a column with stable ones, where each row names its own `kind`."""
+    digests = rows.withColumn(column, F.expr(_digest(_with_length("kind"), column)))
+    return digests.withColumn(column, F.expr(_as_uuid(column)))

@@ -1,17 +1,17 @@
-"""Group a clinic's client records into households.
+"""Group a clinic's client records into households, and into the records of one client, by exact rules.
 
-Two clients are linked if they share a name, or both a family name and a pet's name. A household is whatever
-such links connect. Clients who share something are tied to one of their number, never to each other.
+A group is whatever links connect. Clients who share something are tied to one of their number, never to each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vetferry.functions.ids import with_stable_ids
 from vetferry.functions.text import family_name, is_missing
 from vetferry.matching.names import normalized_names
-from vetferry.model import CLIENT_KEY, union_all
+from vetferry.model import CLIENT_KEY, CLIENTS, union_all
 from vetferry.operators.components import connected_components, star_edges, with_component_heads
 from vetferry.operators.joins import balanced_join, lookup
 from vetferry.operators.overlap import shared_items
@@ -23,11 +23,37 @@ CATCH_ALL_NAMES = 16
 
 
 def households(clients: DataFrame, pets: DataFrame) -> DataFrame:
-    """Each client with a usable ID, with the least member and the size of their household."""
-    client_names = normalized_names(clients.where(~is_missing("client_id"))).distinct()
+    """Each client with a usable ID, with the least member and the size of their household.
+
+    Two clients are linked if they share a name, or both a family name and a pet's name.
+    """
+    nodes, names, edges = _link_through_pets(clients, pets, family_name("name"))
+    homes = connected_components(union_all([edges, star_edges(names, ["clinic_id", "name"])]))
+    return with_component_heads(nodes, homes, ["source", "client_id"]).selectExpr(
+        *CLIENT_KEY,
+        "head.source AS household_source",
+        "head.client_id AS household_client_id",
+        "size AS household_size",
+    )
+
+
+def duplicate_clients(clients: DataFrame, pets: DataFrame) -> DataFrame:
+    """The key and stable `id` of each client who should give way to another, and that one's `surviving_id`.
+
+    Two clients are linked if they share both a name and a pet's name. In each group the least stable ID survives.
+    """
+    nodes, _, edges = _link_through_pets(clients, pets, F.col("name"))
+    keyed = with_stable_ids(nodes, id=(CLIENTS.kind, CLIENTS.key))
+    members = with_component_heads(keyed, connected_components(edges), ["id"])
+    return members.where("id <> head.id").selectExpr(*CLIENT_KEY, "id", "head.id AS surviving_id")
+
+
+def _link_through_pets(clients: DataFrame, pets: DataFrame, family: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The clients as nodes, their names, and edges between those who share a pet's name and the `family` of a name."""
     nodes = materialize(
-        client_names.groupBy(*CLIENT_KEY)
-        .agg(F.expr("count(name) AS name_count"))
+        clients.where(~is_missing("client_id"))
+        .groupBy(*CLIENT_KEY)
+        .agg(F.expr("count(DISTINCT name) AS name_count"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     names, pet_names, (limit, catch_alls) = concurrently(
@@ -37,19 +63,13 @@ def households(clients: DataFrame, pets: DataFrame) -> DataFrame:
         lambda: _catch_all_limit(nodes),
     )
     owned = pet_names.selectExpr("node", "name AS pet")
-    families = names.select("clinic_id", "node", "name_count", family_name("name").alias("family")).distinct()
+    families = names.select("clinic_id", "node", "name_count", family.alias("family")).distinct()
 
     homes = materialize(lookup(owned, families.where(f"name_count <= {limit}"), ["node"], "inner"))
-    edges = [star_edges(names, ["clinic_id", "name"]), star_edges(homes, ["clinic_id", "family", "pet"])]
+    edges = [star_edges(homes, ["clinic_id", "family", "pet"])]
     if catch_alls:
         edges += _catch_all_edges(families.where(f"name_count > {limit}"), homes, owned)
-    members = with_component_heads(nodes, connected_components(union_all(edges)), ["source", "client_id"])
-    return members.selectExpr(
-        *CLIENT_KEY,
-        "head.source AS household_source",
-        "head.client_id AS household_client_id",
-        "size AS household_size",
-    )
+    return nodes, names, union_all(edges)
 
 
 def _names_of_nodes(records: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 TEXT = StringType()
 BIGINT = LongType()
@@ -76,6 +76,12 @@ INVOICE_FIELDS = columns(
 )
 CANONICAL_INVOICE = ("source", *INVOICE_FIELDS.names)
 
+# Beyond the target model, a stored invoice notes what a later update has to know: the later export that it came from,
+# its exported references if it is archived, and the vet whose current name it bears. Each is null if there is none.
+INVOICE_ORIGIN = columns(
+    exported_at=TimestampNTZType(), archived_as=columns(client_id=TEXT, vet_id=TEXT), named_after=columns(vet_id=TEXT)
+)
+
 
 class Batch(NamedTuple):
     """One lazy table per entity: records as exported, or records in the target model."""

@@ -26,11 +26,15 @@ def migrate_source(
     clinic: str = "central",
     preview_rows: int = DEFAULT_PREVIEW_ROWS,
     validate: bool = True,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Do a whole run for one source, publish one clinic, and return the four target tables read back."""
+    """Do a whole run for one source, publish one clinic, and return the four target tables read back.
+
+    The reports on all clinics are filed in the store. A stopped run resumes if it is given the same `run_id`.
+    """
     store = TargetStore(spark, output_root)
     migration = Migration(Exports.in_folder(spark, export_dir))
-    run_migration(migration, source, store.root, clinic, preview_rows, validate)
+    run_migration(migration, source, store.root, clinic, preview_rows, validate, run_id)
     return store.read_records()
 
 

@@ -7,10 +7,11 @@ blank IDs and orphans pass through; finding them is the task of `vetferry.qualit
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vetferry.functions.ids import with_stable_ids
 from vetferry.functions.money import required_amount
-from vetferry.model import BOOKS, INVOICES, Batch, Entity
+from vetferry.model import BOOKS, INVOICE_ORIGIN, INVOICES, Batch, Entity
 from vetferry.sources.exports import Exports
 from vetferry.vets.enrichment import with_vet_names
 from vetferry.vets.history import with_vet_names_as_of_invoice
@@ -30,13 +31,13 @@ def assign_keys(entity: Entity, rows: DataFrame) -> DataFrame:
     return with_stable_ids(rows, **ids).withColumnRenamed(entity.key, "source_id")
 
 
-def assign_all_keys(records: Batch) -> Batch:
-    """Target keys for all four entities. That is all that validation needs, and it takes no join."""
-    return Batch(*(assign_keys(entity, rows) for entity, rows in records.items()))
+def origin_columns(rows: DataFrame) -> list[str]:
+    return [name for name in INVOICE_ORIGIN.names if name in rows.columns]
 
 
 def to_target(entity: Entity, rows: DataFrame, *keep: str) -> DataFrame:
-    """Records in their target table's columns, plus those in `keep`. Invoices must already have `vet_name`."""
+    """Records in their target table's columns, plus their origin and `keep`. Invoices must already have `vet_name`."""
+    keep = (*origin_columns(rows), *keep) if entity is INVOICES else keep
     if "amount_cents" in entity.schema.names:
         rows = rows.withColumn("amount_cents", required_amount("amount_cents"))
     return assign_keys(entity, rows).selectExpr(*entity.schema.names, *keep)
@@ -55,9 +56,18 @@ def name_vets(invoices: DataFrame, exports: Exports) -> DataFrame:
     return with_vet_names(invoices, load_vet_versions(exports))
 
 
-def map_invoices(invoices: DataFrame, exports: Exports, *keep: str) -> DataFrame:
+def name_vets_for_store(invoices: DataFrame, exports: Exports) -> DataFrame:
+    """The same, noting whom each invoice is named after, so that a store can follow later changes of the directory."""
+    return name_vets(invoices, exports).withColumn("named_after", F.struct("vet_id"))
+
+
+def map_invoices(invoices: DataFrame, exports: Exports) -> DataFrame:
     """The standard mapping of canonical invoices, which names vets as they are called today."""
-    return to_target(INVOICES, name_vets(invoices, exports), *keep)
+    return to_target(INVOICES, name_vets(invoices, exports))
+
+
+def map_invoices_for_store(invoices: DataFrame, exports: Exports) -> DataFrame:
+    return to_target(INVOICES, name_vets_for_store(invoices, exports))
 
 
 def map_invoices_as_of_date(invoices: DataFrame, exports: Exports) -> DataFrame:
@@ -65,6 +75,12 @@ def map_invoices_as_of_date(invoices: DataFrame, exports: Exports) -> DataFrame:
     return to_target(INVOICES, with_vet_names_as_of_invoice(invoices, load_vet_versions(exports)))
 
 
+def required_columns(entity: Entity) -> list[str]:
+    """The columns of an exported record that must not be null."""
+    reference = [entity.parent.key] if entity.parent else []
+    return [*BOOKS, entity.key, *reference, *{"amount_cents"} & set(entity.schema.names)]
+
+
 def require_mappable(records: Batch) -> None:
     """Raise `UnmappableError` now rather than halfway through a publish.
 
@@ -72,8 +88,7 @@ def require_mappable(records: Batch) -> None:
     """
 
     def null_columns(entity: Entity, rows: DataFrame) -> DataFrame:
-        wanted = (*BOOKS, entity.key, entity.parent and entity.parent.key, "amount_cents")
-        needed = [column for column in wanted if column in rows.columns]
+        needed = required_columns(entity)
         names = ", ".join(f"if({column} IS NULL, '{column}', NULL)" for column in needed)
         faulty = rows.where(" OR ".join(f"{column} IS NULL" for column in needed))
         return faulty.selectExpr("source", f"concat_ws(' and ', {names}) AS nulls")

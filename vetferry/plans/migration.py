@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from vetferry.functions.text import is_one_of
 from vetferry.model import ENTITIES, INVOICE_FIELDS, INVOICES, Batch, Entity, typed, union_all
-from vetferry.plans.mapping import LOOKUP_TABLES, map_invoices, to_target
+from vetferry.plans.mapping import LOOKUP_TABLES, map_invoices, map_invoices_for_store, origin_columns, to_target
 from vetferry.sources.exports import Exports
-from vetferry.sources.feeds import SYSTEMS, Feed, feeds_of, load_invoices
+from vetferry.sources.feeds import SYSTEMS, Feed, feeds_of, load_marked_invoices
 from vetferry.sources.records import STAGED_TABLES, for_clinics, load_staged, require_clinic
 from vetferry.sources.schema_check import check_layout
 
@@ -37,7 +37,7 @@ class Source:
 
     @classmethod
     def of_feeds(cls, *feeds: Feed) -> Source:
-        return cls(feeds[0].source, partial(load_invoices, feeds=feeds), tables=tuple(f.table for f in feeds))
+        return cls(feeds[0].source, partial(load_marked_invoices, feeds=feeds), tables=tuple(f.table for f in feeds))
 
 
 BILLING_SYSTEMS = tuple(Source.of_feeds(*feeds_of(name)) for name in SYSTEMS)
@@ -50,6 +50,7 @@ class Migration:
     exports: Exports
     sources: tuple[Source, ...] = BILLING_SYSTEMS
     clinics: tuple[str, ...] | None = None
+    origins: bool = False
 
     @property
     def source_names(self) -> list[str]:
@@ -79,6 +80,10 @@ class Migration:
         kept = (c for c in map(require_clinic, clinics) if self.clinics is None or c in self.clinics)
         return replace(self, clinics=tuple(kept))
 
+    def for_store(self) -> Migration:
+        """Let invoices carry the columns of `INVOICE_ORIGIN` too, which a store needs for later updates."""
+        return replace(self, origins=True)
+
     def clinic_list(self) -> DataFrame:
         """The listed clinics that this migration covers."""
         return self._narrowed(self.exports.check(*LOOKUP_TABLES).table("clinics"))
@@ -125,11 +130,14 @@ class Migration:
         def canonical(source: Source) -> DataFrame:
             label = f"The loader of {source.name}"
             loaded = check_layout(source.loader(self.exports), INVOICE_FIELDS, label, exact=False)
-            return loaded.withColumn("source", F.lit(source.name)).selectExpr("source", *map(typed, INVOICE_FIELDS))
+            kept = [*map(typed, INVOICE_FIELDS), *(origin_columns(loaded) if self.origins else [])]
+            return loaded.withColumn("source", F.lit(source.name)).selectExpr("source", *kept)
 
         return self._narrowed(union_all(map(canonical, sources)))
 
     def _map(self, mapping: InvoiceMapping, sources: list[Source]) -> DataFrame:
         label = f"The invoice mapping of {', '.join(source.name for source in sources)}"
+        if self.origins and mapping is map_invoices:
+            mapping = map_invoices_for_store
         mapped = check_layout(mapping(self._load(sources), self.exports), INVOICES.schema, label)
-        return mapped.selectExpr(*INVOICES.schema.names)
+        return mapped.selectExpr(*INVOICES.schema.names, *(origin_columns(mapped) if self.origins else []))

@@ -8,8 +8,8 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetferry.model import Batch, union_all
-from vetferry.plans.mapping import map_invoices, require_mappable
+from vetferry.model import INVOICES, Batch, union_all
+from vetferry.plans.mapping import map_invoices, require_mappable, required_columns
 from vetferry.plans.migration import Migration, Source
 from vetferry.quality.findings import Census, count_findings, inventory_of
 from vetferry.reports.figures import clinic_figures, clinic_totals, coverage, grand_total, inventory, source_profile
@@ -34,9 +34,13 @@ class RunReport:
     grand_total: DataFrame
     findings: DataFrame | None
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The reports that were made, by name."""
+        return {part.name: rows for part in fields(self) if (rows := getattr(self, part.name)) is not None}
+
     def __str__(self) -> str:
-        parts = ((part.name, getattr(self, part.name)) for part in fields(self))
-        return "\n\n".join(f"{name}\n{render(rows)}" for name, rows in parts if rows is not None)
+        """The first rows of each report, for a log."""
+        return "\n\n".join(f"{name}\n{render(rows)}" for name, rows in self.tables().items())
 
     def metrics(self) -> DataFrame:
         """The figures as `report, clinic_id, metric, value`, a shape that is easy to store and compare."""
@@ -61,7 +65,7 @@ class RunReport:
 def run_migration(
     migration: Migration,
     source: str,
-    output_root: str | None = None,
+    output_root: str | TargetStore | None = None,
     clinic: str | None = None,
     preview_rows: int = DEFAULT_PREVIEW_ROWS,
     validate: bool = False,
@@ -70,8 +74,8 @@ def run_migration(
     """Migrate one source, log and return its report, and publish `clinic` if there is an `output_root`.
 
     Reports and validation cover all clinics of the source. Findings never block the write; a null key part
-    or amount does, before anything is written. With a `run_id` the tables are written in order, and a
-    restart under that ID skips those that are finished. The report is also filed in the store.
+    or amount does, before anything is written. Parents are written before their children. With a `run_id`, a restart
+    under that ID skips the tables that are finished. The whole report is also filed in the store, as tables.
     """
     migration = migration.only(source)
     check_preview_rows(preview_rows)
@@ -81,19 +85,20 @@ def run_migration(
         raise ValueError("A run ID must not be empty")
     if output_root is not None or clinic is not None:
         require_clinic(clinic)
-    store = None if output_root is None else TargetStore(migration.exports.spark, output_root)
+    store = output_root
+    if not (store is None or isinstance(store, TargetStore)):
+        store = TargetStore(migration.exports.spark, output_root)
 
-    batch = migration.batch()
-    exported = migration.exported()
-    require_mappable(exported)
+    batch = (migration.for_store() if store else migration).batch()
     with shared(batch.invoices):
-        report = _report(migration.source(source), exported.invoices, batch, preview_rows, validate)
+        targets = batch._replace(invoices=batch.invoices.selectExpr(*INVOICES.schema.names))
+        report = _report(migration.source(source), migration.exported(), targets, preview_rows, validate)
         log.info("Migration of %s\n\n%s", source, report)
         if store:
             concurrently(
                 store.spark,
                 lambda: _publish(store, batch, clinic, run_id),
-                lambda: store.file_report(f"{source}-{clinic}", str(report)),
+                lambda: store.file_reports(source, report.tables()),
             )
     return report
 
@@ -107,7 +112,15 @@ def _publish(store: TargetStore, batch: Batch, clinic: str, run_id: str | None)
     log.info("Published clinic %s to %s", clinic, store.root)
 
 
-def _report(source: Source, loaded: DataFrame, batch: Batch, preview_rows: int, validate: bool) -> RunReport:
+def _checked_profile(source: Source, exported: Batch) -> DataFrame:
+    """The input profile. Its scan also counts nulls, so the feeds are searched for those only if they have some."""
+    has_null = " OR ".join(f"{column} IS NULL" for column in required_columns(INVOICES))
+    profile = settle(source_profile(exported.invoices, [source.name], unmappable=has_null))
+    require_mappable(exported if profile.first().unmappable else exported._replace(invoices=exported.invoices.limit(0)))
+    return profile.drop("unmappable")
+
+
+def _report(source: Source, exported: Batch, batch: Batch, preview_rows: int, validate: bool) -> RunReport:
     def inventory_and_findings() -> tuple[DataFrame, DataFrame | None]:
         if not validate:
             return settle(inventory(batch.stack(), ["id"])), None
@@ -117,13 +130,12 @@ def _report(source: Source, loaded: DataFrame, batch: Batch, preview_rows: int,
         return inventory_of(tally), per_code.agg(F.expr("sum(affected_rows) AS affected_rows"))
 
     # The figures fill the invoice cache, so that the reports after them only read it.
+    spark = batch.invoices.sparkSession
     profile, figures = concurrently(
-        loaded.sparkSession,
-        lambda: settle(source_profile(loaded, [source.name])),
-        lambda: settle(clinic_figures(batch.invoices)),
+        spark, lambda: _checked_profile(source, exported), lambda: settle(clinic_figures(batch.invoices))
     )
     first_invoices, (counts, findings) = concurrently(
-        loaded.sparkSession, lambda: settle(preview(batch.invoices, preview_rows)), inventory_and_findings
+        spark, lambda: settle(preview(batch.invoices, preview_rows)), inventory_and_findings
     )
     return RunReport(
         input_profile=profile,

@@ -41,7 +41,7 @@ def map_or_quarantine_reexports(store: TargetStore, exports: Exports) -> DataFra
         lambda: store.write_side_table(UNMAPPABLE_TABLE, unmappable),
         lambda: distinct_values(usable, "clinic_id"),
         later.count,
-        lambda: publish_exported(store, INVOICES, usable, exports, "exported_at"),
+        lambda: publish_exported(store, INVOICES, usable, exports),
     )
     stored = union_all([for_clinics(store.read(INVOICES), *clinics), quarantine]).count()
     if stored != received:

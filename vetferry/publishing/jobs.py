@@ -10,39 +10,61 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vetferry.model import INVOICES, PAYMENTS, union_all
+from vetferry.model import INVOICES, PAYMENTS, Batch, union_all
 from vetferry.plans.mapping import LOOKUP_TABLES, name_vets, require_mappable, to_target
 from vetferry.plans.migration import Migration
-from vetferry.publishing import cleanup, impact, rollout, updates
-from vetferry.publishing.loading import publish_records
+from vetferry.publishing import cleanup, impact, merging, rollout, updates, vet_names
+from vetferry.publishing.loading import publish_records, publish_standalone
 from vetferry.reports.figures import compare_totals, reconciliation, table_figures
 from vetferry.runtime.workspace import fresh_folder
 from vetferry.sinks.audit import DEFAULT_FILES, write_snapshot
 from vetferry.sinks.store import TargetStore
 from vetferry.sources.exports import Exports
-from vetferry.sources.feeds import ARCHIVE, CURRENT, FEED_TABLES, FEEDS, SYSTEM_ONE, load_invoices
-from vetferry.sources.records import STAGED_TABLES, for_clinics, load_records, load_staged, staged_table
+from vetferry.sources.feeds import ARCHIVE, CURRENT, FEED_TABLES, FEEDS, SYSTEM_ONE, load_invoices, load_marked_invoices
+from vetferry.sources.records import STAGED_TABLES, for_clinics, load_records, load_staged, require_clinic, staged_table
 from vetferry.sources.reexports import REEXPORTS, load_reexports
 
 
+def _whole_delivery(spark: SparkSession, export_dir: str) -> tuple[Batch, Exports]:
+    """The records of all sources as a store needs them, and their exports, whose layouts have been checked."""
+    exports = Exports.in_folder(spark, export_dir).check(*FEED_TABLES, *STAGED_TABLES, *LOOKUP_TABLES)
+    return load_records(exports, load_marked_invoices), exports
+
+
 def publish_all_sources(spark: SparkSession, export_dir: str, output_root: str | None = None) -> DataFrame:
     """Consolidate all five sources in one store. They are written together, so none replaces another."""
-    exports = Exports.in_folder(spark, export_dir).check(*FEED_TABLES, *STAGED_TABLES, *LOOKUP_TABLES)
-    records, store = load_records(exports), TargetStore(spark, output_root)
+    store, (records, exports) = TargetStore(spark, output_root), _whole_delivery(spark, export_dir)
     require_mappable(records)
     publish_records(store, records, exports)
     return store.read_records()
 
 
+def publish_merged_clients(spark: SparkSession, export_dir: str, output_root: str | None = None) -> DataFrame:
+    """Consolidate all sources, merging a clinic's client records that share both a name and a pet's name."""
+    store, (records, exports) = TargetStore(spark, output_root), _whole_delivery(spark, export_dir)
+    require_mappable(records)
+    merging.publish_merged(store, records, exports)
+    parent = "coalesce(client_id, invoice_id) AS parent_id"
+    return store.read_records().selectExpr("entity", "id", "clinic_id", parent, "amount_cents")
+
+
+def migrate_standalone(spark: SparkSession, export_dir: str, source: str, output_root: str | None = None) -> DataFrame:
+    """Publish all clinics of one system from a folder of its own exports, which have no source column."""
+    store = TargetStore(spark, output_root)
+    publish_standalone(store, Exports.in_folder(spark, export_dir), source)
+    return store.read_records()
+
+
 def gated_rollout(
     spark: SparkSession,
     export_dir: str,
     output_root: str | None = None,
     max_fault_share: float = rollout.DEFAULT_FAULT_SHARE,
+    clinics_per_wave: int = rollout.DEFAULT_WAVE,
 ) -> DataFrame:
     """Publish only clinics whose findings stay within a limit, and show each decision and its effect."""
     store = TargetStore(spark, output_root)
-    rollout.roll_out(store, Migration(Exports.in_folder(spark, export_dir)), max_fault_share)
+    rollout.roll_out(store, Migration(Exports.in_folder(spark, export_dir)), max_fault_share, clinics_per_wave)
     status = rollout.rollout_status(store)
     published = store.read_batch().stack().groupBy("clinic_id").count()
     return status.join(published, "clinic_id", "left").selectExpr(
@@ -61,15 +83,26 @@ def audit_snapshot(
 
 
 def republish_in_store(spark: SparkSession, export_dir: str, store_root: str, clinic: str) -> DataFrame:
-    """Replace a clinic's published invoices with its newest sound export, and return its new totals.
-
-    An export holds only current invoices. Run `backfill_store` afterwards to restore the archived ones.
-    """
+    """Replace a clinic's current invoices of system one with its newest sound export, and return its new totals."""
     store = TargetStore.existing(spark, store_root)
-    updates.republish_from_newest_export(store, Exports.in_folder(spark, export_dir), clinic)
+    updates.republish_from_newest_exports(store, Exports.in_folder(spark, export_dir), require_clinic(clinic))
     return reconciliation(for_clinics(store.read(INVOICES), clinic))
 
 
+def refresh_store(spark: SparkSession, export_dir: str, store_root: str) -> DataFrame:
+    """Bring system one up to date in every clinic that has a sound later export, and return the new totals."""
+    store = TargetStore.existing(spark, store_root)
+    updates.republish_from_newest_exports(store, Exports.in_folder(spark, export_dir))
+    return reconciliation(store.read(INVOICES))
+
+
+def rename_vets_in_store(spark: SparkSession, export_dir: str, store_root: str) -> DataFrame:
+    """Give published invoices the vet names of today's directory, and return the log of all such changes."""
+    store = TargetStore.existing(spark, store_root)
+    vet_names.refresh_vet_names(store, Exports.in_folder(spark, export_dir).table("vet_versions"))
+    return vet_names.read_name_changes(store)
+
+
 def merge_into_store(spark: SparkSession, export_dir: str, store_root: str) -> DataFrame:
     """Merge corrected and new invoices into the published table, and return its new totals."""
     store = TargetStore.existing(spark, store_root)
@@ -107,8 +140,7 @@ def quarantine_unmappable_rows(
 
 def quarantine_orphans(spark: SparkSession, export_dir: str, output_root: str | None = None) -> DataFrame:
     """Publish tables whose references all resolve, and return the rows that had to be set aside for it."""
-    exports = Exports.in_folder(spark, export_dir).check(*FEED_TABLES, *STAGED_TABLES, *LOOKUP_TABLES)
-    return cleanup.publish_without_orphans(TargetStore(spark, output_root), load_records(exports), exports)
+    return cleanup.publish_without_orphans(TargetStore(spark, output_root), *_whole_delivery(spark, export_dir))
 
 
 def deduplicate_invoices(spark: SparkSession, export_dir: str, output_root: str | None = None) -> DataFrame:

@@ -11,27 +11,37 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from vetferry.model import INVOICES, Batch, Entity
-from vetferry.plans.mapping import map_invoices, name_vets, to_target
+from vetferry.plans.mapping import LOOKUP_TABLES, map_invoices, name_vets_for_store, require_mappable, to_target
 from vetferry.plans.migration import Migration
-from vetferry.runtime.session import concurrently
 from vetferry.sinks.store import TargetStore
 from vetferry.sources.exports import Exports
+from vetferry.sources.records import STAGED_TABLES
+from vetferry.sources.standalone import as_combined_delivery
 
 
-def publish_exported(store: TargetStore, entity: Entity, rows: DataFrame, exports: Exports, *keep: str) -> None:
+def publish_exported(store: TargetStore, entity: Entity, rows: DataFrame, exports: Exports) -> None:
     """Replace the clinics of some exported rows in one table, using the standard mapping."""
-    named = name_vets(rows, exports) if entity is INVOICES else rows
-    store.table(entity).replace(named, finish=lambda clustered: to_target(entity, clustered, *keep))
+    named = name_vets_for_store(rows, exports) if entity is INVOICES else rows
+    store.table(entity).replace(named, finish=partial(to_target, entity))
 
 
 def publish_records(store: TargetStore, records: Batch, exports: Exports) -> None:
-    """The same for all four tables, side by side."""
-    concurrently(store.spark, *(partial(publish_exported, store, *table, exports) for table in records.items()))
+    """The same for all four tables, parents first."""
+    for entity, rows in records.items():
+        publish_exported(store, entity, rows, exports)
 
 
 def publish_migration(store: TargetStore, migration: Migration) -> None:
     """Publish all sources and clinics of a migration together, so that no source replaces another."""
     if all(source.mapping is map_invoices for source in migration.sources):
-        publish_records(store, migration.exported(), migration.exports)
+        publish_records(store, migration.for_store().exported(), migration.exports)
     else:
-        store.publish(migration.batch())
+        store.publish(migration.for_store().batch())
+
+
+def publish_standalone(store: TargetStore, delivery: Exports, source: str) -> None:
+    """Publish all clinics of a single system's own exports. A missing table, column or value stops it beforehand."""
+    migration = Migration(as_combined_delivery(delivery, source)).only(source)
+    migration.exports.check(*migration.source(source).tables, *STAGED_TABLES, *LOOKUP_TABLES)
+    require_mappable(migration.exported())
+    publish_migration(store, migration)

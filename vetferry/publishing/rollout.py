@@ -23,6 +23,7 @@ from vetferry.sources.records import for_clinics
 FINDINGS_TABLE = "findings"
 LOG_TABLE = "rollout_log"
 DEFAULT_FAULT_SHARE = 0.02
+DEFAULT_WAVE = 64
 
 _LOG_SCHEMA = columns(
     clinic_id=TEXT, input_rows=BIGINT, faulty_rows=BIGINT, status=TEXT, logged_at=TimestampType()
@@ -40,7 +41,7 @@ def roll_out(
     store: TargetStore,
     migration: Migration,
     max_fault_share: float = DEFAULT_FAULT_SHARE,
-    clinics_per_wave: int = 200,
+    clinics_per_wave: int = DEFAULT_WAVE,
 ) -> None:
     """Publish, whole, each listed clinic in which at most `max_fault_share` of the rows have a finding.
 

@@ -4,47 +4,54 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
-from vetferry.model import BOOKS, INVOICE_KEY, INVOICES
+from vetferry.model import BOOKS, INVOICE_KEY, INVOICES, union_all
 from vetferry.operators.multisets import subtract_rows
 from vetferry.operators.versions import greatest_per_key
-from vetferry.plans.mapping import map_invoices, name_vets, to_target
-from vetferry.runtime.workspace import materialize, temporary_table
+from vetferry.plans.mapping import map_invoices_for_store
+from vetferry.runtime.workspace import materialize, settle, temporary_table
 from vetferry.sinks.store import TargetStore
+from vetferry.sinks.table import distinct_values
 from vetferry.sources.exports import Exports
-from vetferry.sources.feeds import ARCHIVE
+from vetferry.sources.feeds import ARCHIVE, SYSTEM_ONE, load_marked_invoices
 from vetferry.sources.layouts import LAYOUTS
 from vetferry.sources.records import for_clinics
-from vetferry.sources.reexports import load_reexports, newest_sound_exports, separate_unmappable, tally_exports
+from vetferry.sources.reexports import (
+    load_reexports,
+    newest_sound_exports,
+    rows_of_exports,
+    separate_unmappable,
+    tally_exports,
+)
 
 UNMAPPABLE_TABLE = "unmappable_invoices"
 
 # The newest export wins. The other columns settle ties, so that a merge is repeatable.
-_CORRECTION_ORDER = ("exported_at", "amount_cents", "invoice_date", "client_id", "vet_name")
+_CORRECTION_ORDER = ("exported_at", "amount_cents", "invoice_date", "client_id", "vet_id")
 
 
-def republish_from_newest_export(store: TargetStore, exports: Exports, clinic: str) -> datetime | None:
-    """Replace a clinic's invoices with its newest sound export, and return when that was made.
+def republish_from_newest_exports(store: TargetStore, exports: Exports, clinic: str | None = None) -> dict[str, datetime]:
+    """Let each clinic's newest sound export, or one clinic's, replace the current invoices of system one.
 
-    Broken exports are passed over whole. If there is no sound one, nothing changes.
+    Archived invoices and those of other systems stay. Broken exports are passed over whole, and a clinic without a
+    sound one is not touched. Returns the clinics that were republished, each with the time of its export.
     """
-    later = for_clinics(load_reexports(exports), clinic)
-    newest = newest_sound_exports(tally_exports(later)).first()
-    if newest is None:
-        return None
-    export = later.where(f"exported_at = TIMESTAMP_NTZ '{newest.exported_at}'")
-    store.publish_table(INVOICES, map_invoices(export, exports, "exported_at"), clinic)
-    return newest.exported_at
+    later = load_reexports(exports) if clinic is None else for_clinics(load_reexports(exports), clinic)
+    newest = settle(newest_sound_exports(tally_exports(later)))
+    fresh = map_invoices_for_store(rows_of_exports(later, newest), exports)
+    stays = f"source <> '{SYSTEM_ONE}' OR archived_as IS NOT NULL"
+    clinics = distinct_values(newest, "clinic_id")
+    store.table(INVOICES).rewrite(clinics, lambda stored: union_all([stored.where(stays), fresh]))
+    return dict(newest.take(len(clinics)))
 
 
 def merge_reexports(store: TargetStore, exports: Exports) -> None:
     """Insert or replace each re-exported invoice by stable ID. Rows that cannot be mapped are quarantined."""
     usable, unmappable = separate_unmappable(load_reexports(exports))
     store.write_side_table(UNMAPPABLE_TABLE, unmappable)
-    corrections = greatest_per_key(name_vets(usable, exports), INVOICE_KEY, _CORRECTION_ORDER)
-    with temporary_table(store.spark, to_target(INVOICES, corrections, "exported_at")) as changes:
-        store.table(INVOICES).merge(changes, ["clinic_id", "id"])
+    with temporary_table(store.spark, greatest_per_key(usable, INVOICE_KEY, _CORRECTION_ORDER)) as corrections:
+        # The stable ID follows from these three columns, which are cheaper to compare.
+        replaced = corrections.selectExpr(*BOOKS, "invoice_id AS source_id")
+        store.table(INVOICES).merge(map_invoices_for_store(corrections, exports), replaced)
 
 
 def add_archive(store: TargetStore, exports: Exports) -> None:
@@ -55,12 +62,13 @@ def add_archive(store: TargetStore, exports: Exports) -> None:
     That also completes a backfill that stopped halfway.
     """
     table = store.table(INVOICES)
-    missing = ARCHIVE.normalize(exports.exactly(ARCHIVE.table, LAYOUTS[ARCHIVE.table]))
+    exports.exactly(ARCHIVE.table, LAYOUTS[ARCHIVE.table])
+    table.recover()
+    missing = load_marked_invoices(exports, [ARCHIVE])
     present = table.read().where("archived_as IS NOT NULL")
     if not present.isEmpty():
         as_exported = (*BOOKS, "source_id AS invoice_id", "archived_as.*", "amount_cents", "invoice_date")
-        missing = materialize(subtract_rows(missing, present.selectExpr(*as_exported)))
+        missing = materialize(subtract_rows(missing, present.selectExpr(*as_exported, "archived_as")))
         if missing.isEmpty():
             return
-    marked = missing.withColumn("archived_as", F.struct("client_id", "vet_id"))
-    table.append(map_invoices(marked, exports, "archived_as"))
+    table.append(map_invoices_for_store(missing, exports))

@@ -18,14 +18,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vetferry.functions.ids import with_stable_id_by_kind
 from vetferry.functions.money import total
 from vetferry.functions.text import is_missing
-from vetferry.model import BOOKS, CHILD_ENTITIES, Batch, Entity, union_all
+from vetferry.model import BOOKS, CHILD_ENTITIES, ENTITIES, Batch, Entity, union_all
 from vetferry.operators.joins import lookup
 from vetferry.operators.multisets import repeat_rows
 from vetferry.runtime.workspace import materialize
 from vetferry.sources.records import with_common_keys
 
+_CLINIC = ("clinic_id",)
 _IDENTITY_CODES = ("duplicate_id", "missing_id")
 _PARENT_TABLE = "CASE entity {} END".format(
     " ".join(f"WHEN '{child.name}' THEN '{child.parent.name}'" for child in CHILD_ENTITIES)
@@ -53,14 +55,14 @@ class Census:
     keys: DataFrame
 
     @classmethod
-    def of_targets(cls, batch: Batch, ids_include_clinic: bool = False) -> Census:
+    def of_targets(cls, batch: Batch, ids_include_clinic: bool = False, scope: Sequence[str] = _CLINIC) -> Census:
         """Check tables in the target model, where an ID must not recur even in another clinic.
 
         Stable IDs rule that out by construction. Passing `ids_include_clinic` for them saves a shuffle.
         """
         # The window sees one row per clinic, however often an ID repeats.
         copies = "own_rows" if ids_include_clinic else "sum(own_rows) OVER (PARTITION BY owner, key)"
-        return cls._take(batch, ["clinic_id"], "id", copies, is_missing("key"))
+        return cls._take(batch, scope, "id", copies, is_missing("key"))
 
     @classmethod
     def of_exports(cls, records: Batch) -> Census:
@@ -126,6 +128,13 @@ class Census:
         return wanted.where("child_rows > 0")
 
 
+def under_target_ids(findings: DataFrame) -> DataFrame:
+    """Name the rows in the findings on exported records by their stable IDs. Only these few rows are hashed."""
+    kinds = " ".join(f"WHEN '{entity.name}' THEN '{entity.kind}'" for entity in ENTITIES)
+    keyed = with_stable_id_by_kind(findings.selectExpr("*", f"CASE entity {kinds} END AS kind"), "record_id")
+    return keyed.drop("source", "kind")
+
+
 def _tallied_by(tally: DataFrame) -> list[str]:
     return tally.columns[1 : tally.columns.index("row_count")]
 

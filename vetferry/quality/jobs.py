@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vetferry.model import BOOKS, INVOICES, union_all
-from vetferry.plans.mapping import assign_all_keys
 from vetferry.plans.migration import Migration
-from vetferry.quality import feed_rules, identity, repairs
+from vetferry.quality import acceptance, feed_rules, identity, repairs
 from vetferry.quality.checksums import checksums, compare_checksums
-from vetferry.quality.findings import Census, count_findings
+from vetferry.quality.findings import Census, count_findings, under_target_ids
+from vetferry.runtime.workspace import settle
 from vetferry.sinks.store import TargetStore
 from vetferry.sources.exports import Exports
-from vetferry.sources.feeds import ARCHIVE, CHARGES, CURRENT, FEED_TABLES, FEEDS, load_invoices
+from vetferry.sources.feeds import ARCHIVE, CHARGES, CURRENT, FEED_TABLES, FEEDS, SYSTEMS, load_invoices
 from vetferry.sources.records import STAGED, STAGED_TABLES, load_records, load_staged, staged_table
 from vetferry.sources.reexports import REEXPORTS
 
 
 def batch_findings(spark: SparkSession, export_dir: str) -> DataFrame:
     """Run all identity and reference checks on the migrated tables and list every offending row."""
-    batch = assign_all_keys(load_records(Exports.in_folder(spark, export_dir)))
-    return Census.of_targets(batch, ids_include_clinic=True).findings()
+    return under_target_ids(Census.of_exports(load_records(Exports.in_folder(spark, export_dir))).findings())
 
 
 def findings_summary(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -29,6 +30,19 @@ def findings_summary(spark: SparkSession, export_dir: str) -> DataFrame:
     return count_findings(census.tally("source"))
 
 
+def source_acceptance_checks(
+    spark: SparkSession, export_dir: str, sources: Sequence[str] = SYSTEMS, strict: bool = False
+) -> DataFrame:
+    """Test that each source's migration keeps its invoices, dates and money, with distinct IDs that all resolve.
+
+    All checks are always made. With `strict`, the job then ends with one error that names those that failed.
+    """
+    results = settle(acceptance.check_sources(Migration(Exports.in_folder(spark, export_dir)).only(*sources)))
+    if strict:
+        acceptance.require_passed(results)
+    return results
+
+
 def validate_store(spark: SparkSession, store_root: str) -> DataFrame:
     """Count findings per clinic in the files of a target store, which exposes a half-finished publish."""
     census = Census.of_targets(TargetStore.existing(spark, store_root).read_batch())

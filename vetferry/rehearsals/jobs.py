@@ -16,6 +16,7 @@ from vetferry.model import INVOICES, PAYMENTS
 from vetferry.plans.mapping import LOOKUP_TABLES
 from vetferry.plans.migration import Migration
 from vetferry.publishing import updates
+from vetferry.publishing.jobs import publish_all_sources
 from vetferry.publishing.loading import publish_exported, publish_migration
 from vetferry.reports.figures import compare_totals, table_figures
 from vetferry.sinks.store import TargetStore
@@ -86,7 +87,15 @@ def republish_clinic(spark: SparkSession, export_dir: str, clinic: str = "centra
     require_clinic(clinic)
     exports = Exports.in_folder(spark, export_dir).open(CURRENT.table, REEXPORTS.table, *LOOKUP_TABLES)
     store = _store_with_current_invoices(exports)
-    updates.republish_from_newest_export(store, exports, clinic)
+    updates.republish_from_newest_exports(store, exports, clinic)
+    return store.read(INVOICES)
+
+
+def refresh_consolidated_store(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Consolidate all sources, then bring system one up to date without losing its archive or any other system."""
+    store = TargetStore(spark)
+    publish_all_sources(spark, export_dir, store.root)
+    updates.republish_from_newest_exports(store, Exports.in_folder(spark, export_dir))
     return store.read(INVOICES)
 
 

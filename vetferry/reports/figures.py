@@ -17,25 +17,27 @@ _DATE_RANGE = ("min(invoice_date) AS earliest_date", "max(invoice_date) AS lates
 _COMBINED_DATE_RANGE = ("min(earliest_date) AS earliest_date", "max(latest_date) AS latest_date")
 
 
-def input_figures(invoices: DataFrame) -> DataFrame:
+def input_figures(invoices: DataFrame, **counted: str) -> DataFrame:
     """Control totals of canonical invoices per source and clinic. Works on a stream too.
 
-    `missing_vet` counts null IDs only, not the IDs that will fail to find a vet.
+    `missing_vet` counts null IDs only, not the IDs that will fail to find a vet. Each of `counted` adds a count of
+    the rows that meet a SQL condition.
     """
-    oddities = ("count_if(vet_id IS NULL) AS missing_vet", "count_if(amount_cents < 0) AS credit_notes")
+    conditions = {"missing_vet": "vet_id IS NULL", "credit_notes": "amount_cents < 0", **counted}
+    oddities = (f"count_if({condition}) AS {name}" for name, condition in conditions.items())
     return invoices.groupBy(*BOOKS).agg(*map(F.expr, (*_VOLUME, *oddities, *_DATE_RANGE)))
 
 
-def source_profile(invoices: DataFrame, sources: Sequence[str]) -> DataFrame:
+def source_profile(invoices: DataFrame, sources: Sequence[str], **counted: str) -> DataFrame:
     """One row per source of canonical invoices. Those in `sources` appear even if they have none."""
     expected = local_frame(invoices.sparkSession, [(name,) for name in sources], "source STRING")
     return (
-        union_all([input_figures(invoices), expected])
+        union_all([input_figures(invoices, **counted), expected])
         .groupBy(F.expr("source AS feed"))
         .agg(
             total("invoice_count").alias("row_count"),
             F.expr("count(clinic_id) AS clinic_count"),
-            *(total(name).alias(name) for name in ("amount_cents", "missing_vet", "credit_notes")),
+            *(total(name).alias(name) for name in ("amount_cents", "missing_vet", "credit_notes", *counted)),
             *map(F.expr, _COMBINED_DATE_RANGE),
         )
     )

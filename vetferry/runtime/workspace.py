@@ -19,8 +19,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_LOCAL_ROWS = 10_000
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's part of the shared checkpoint folder. Only a local session may lack one."""
+def _shared_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder. Only a local session may lack one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
@@ -28,7 +28,17 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="vetferry-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/vetferry-{context.applicationId}"
+    return root.rstrip("/")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's part of the shared checkpoint folder."""
+    return f"{_shared_root(spark)}/vetferry-{spark.sparkContext.applicationId}"
+
+
+def staging_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder that does not expire with the application, for rows that a later one may need to recover from."""
+    return OwnFolder(spark, f"{_shared_root(spark)}/staged-by-vetferry", "rewrite")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> OwnFolder:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
-from vetferry.model import ENTITIES, INVOICES, TEXT, Batch, Entity, columns
+from vetferry.model import ENTITIES, INVOICE_ORIGIN, INVOICES, Batch, Entity
 from vetferry.runtime import files
 from vetferry.runtime.session import concurrently
 from vetferry.runtime.workspace import fresh_folder
@@ -17,9 +17,6 @@ from vetferry.sinks.table import PartitionedTable, read_table, safe_writer
 from vetferry.sources.records import for_clinics, require_clinic
 from vetferry.sources.schema_check import check_layout
 
-# Invoices from a later export or from the archive say so in these columns. Other files do not have them.
-INVOICE_ORIGIN = columns(exported_at=TimestampNTZType(), archived_as=columns(client_id=TEXT, vet_id=TEXT))
-
 RECORD_COLUMNS = (
     "entity",
     "id",
@@ -85,21 +82,19 @@ class TargetStore:
             self.table(entity).replace_partition(require_clinic(clinic), rows)
 
     def publish(self, batch: Batch, clinic: str | None = None, clear_empty: bool = False) -> None:
-        """Publish the four tables side by side. Publishing again gives the same rows.
+        """Publish the four tables, parents first, so that a failed write leaves no new child without its parent.
 
-        A table in which `clinic` now has no rows keeps its old ones, unless `clear_empty` is set.
+        Publishing again gives the same rows. A table in which `clinic` now has no rows keeps its old ones, unless
+        `clear_empty` is set.
         """
         if clear_empty:
             require_clinic(clinic)
-
-        def publish_or_clear(entity: Entity, rows: DataFrame) -> None:
+        for entity, rows in batch.items():
             if clear_empty and for_clinics(rows, clinic).isEmpty():
                 self.table(entity).clear_partition(clinic)
             else:
                 self.publish_table(entity, rows, clinic)
 
-        concurrently(self.spark, *(partial(publish_or_clear, *table) for table in batch.items()))
-
     def publish_in_order(self, batch: Batch, clinic: str | None, run_id: str) -> Iterator[str]:
         """Publish one table at each step of the iteration, parents first, and yield its name.
 
@@ -121,9 +116,19 @@ class TargetStore:
         for entity in reversed(ENTITIES):
             self.table(entity).clear_partition(clinic)
 
-    def file_report(self, title: str, text: str) -> None:
-        """Keep a report next to the data, in place of the last one with that title."""
-        files.write_text(self.spark, f"{self.root}/_reports/{quote(title, safe='')}.txt", text)
+    def file_reports(self, source: str, reports: Mapping[str, DataFrame]) -> None:
+        """Keep a run's reports in full, a few rows per clinic each, in place of the source's last ones."""
+
+        def file(name: str, rows: DataFrame) -> None:
+            rows.coalesce(1).write.mode("overwrite").parquet(self._report_path(source, name))
+
+        concurrently(self.spark, *(partial(file, *report) for report in reports.items()))
+        files.write_text(self.spark, self._report_path(source, "_filed"), "\n".join(reports))
+
+    def read_reports(self, source: str) -> dict[str, DataFrame]:
+        """The reports of a source's last whole run, by name."""
+        names = files.read_text(self.spark, self._report_path(source, "_filed")).split()
+        return {name: self.spark.read.parquet(self._report_path(source, name)) for name in names}
 
     def write_side_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a job's by-product, such as a quarantine, in place of its last one, and read it back."""
@@ -136,6 +141,9 @@ class TargetStore:
     def read_side_table(self, name: str, schema: StructType) -> DataFrame:
         return read_table(self.spark, self._side_path(name), schema)
 
+    def _report_path(self, source: str, name: str) -> str:
+        return f"{self.root}/_reports/source-{quote(source, safe='')}/{name}"
+
     def _side_path(self, name: str) -> str:
         if not name.isidentifier() or name.startswith("_") or name in Batch._fields:
             raise ValueError(f"{name!r} cannot be the name of a side table")

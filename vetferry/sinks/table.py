@@ -16,6 +16,7 @@ from vetferry.model import union_all
 from vetferry.operators.joins import lookup
 from vetferry.runtime import files
 from vetferry.runtime.session import estimated_bytes, is_small, local_frame, temporary_settings
+from vetferry.runtime.workspace import staging_folder
 
 MAX_PARTITIONS = 10_000
 BYTES_PER_WRITE_TASK = 32 * 2**20
@@ -115,8 +116,8 @@ class PartitionedTable:
     def rewrite(self, values: Sequence, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some partitions with `change` of those rows, surviving a stop at any point.
 
-        Spark drops a partition before it moves the new files in, so the new rows are first staged in full and
-        announced in a note. Whoever writes next completes an announced rewrite from the staged copy. A
+        Spark drops a partition before it moves the new files in, so the new rows are first staged in full, outside the
+        table, and announced in a note. Whoever writes next completes an announced rewrite from the staged copy. A
         restart thus gives the right rows as long as applying `change` twice equals applying it once.
         """
         self._prepare()
@@ -126,41 +127,41 @@ class PartitionedTable:
         if not files.exists(self.spark, self.path):
             self.replace(rows)
             return
-        staged = files.OwnFolder(self.spark, self.path, "_staged")
+        staged = staging_folder(self.spark)
         self._stored_columns(rows).write.parquet(staged.path)
-        note = {"folder": staged.path.rpartition("/")[2], "partitions": list(values)}
+        note = {"folder": staged.path, "partitions": list(values)}
         files.write_text(self.spark, self._note_path, json.dumps(note) + "\n")
-        self._complete_rewrite()
+        self.recover()
         staged.discard()
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], keep: str = "true") -> None:
-        """Let `changes`, one row per key, replace the stored rows with their keys.
+    def merge(self, rows: DataFrame, replaced: DataFrame) -> None:
+        """Take out the stored rows that have one of the distinct keys in `replaced`, and add `rows`.
 
-        A change that fails the SQL condition `keep` only removes rows.
+        The keys include the partition column, and every new row has one of them.
         """
 
         def merged(stored: DataFrame) -> DataFrame:
-            return union_all([lookup(stored, changes.select(*keys), keys, "left_anti"), changes.where(keep)])
+            return union_all([lookup(stored, replaced, replaced.columns, "left_anti"), rows])
 
-        self.rewrite(distinct_values(changes, self.partition), merged)
+        self.rewrite(distinct_values(replaced, self.partition), merged)
 
-    def _prepare(self) -> None:
-        if self.is_streamed():
-            raise ValueError(f"{self.path} belongs to a stream, whose readers would not see this change")
-        self._complete_rewrite()
-
-    def _complete_rewrite(self) -> None:
-        """Put the announced rows in place. A note that was cut short announces nothing."""
+    def recover(self) -> None:
+        """Complete the rewrite that is announced, if any. A note that was cut short announces nothing."""
         text = files.read_text(self.spark, self._note_path)
         if not text.endswith("\n"):
             return
         note = json.loads(text)
-        staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/{note['folder']}")
+        staged = self.spark.read.schema(self.schema).parquet(note["folder"])
         self._write(cluster_for_writing(staged, self.partition), "overwrite")
         for emptied in set(note["partitions"]) - set(distinct_values(staged, self.partition)):
             self._write_nothing(emptied)
         files.write_text(self.spark, self._note_path, "")
 
+    def _prepare(self) -> None:
+        if self.is_streamed():
+            raise ValueError(f"{self.path} belongs to a stream, whose readers would not see this change")
+        self.recover()
+
     @property
     def _note_path(self) -> str:
         return f"{self.path}/_pending_rewrite"

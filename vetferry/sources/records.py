@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -35,10 +35,10 @@ def load_staged(exports: Exports, entity: Entity, sources: Sequence[str] | None
     return normalize_staged(entity, exports.table(staged_table(entity)), sources)
 
 
-def load_records(exports: Exports) -> Batch:
+def load_records(exports: Exports, invoices: Callable[[Exports], DataFrame] = load_invoices) -> Batch:
     """All records of the five billing systems."""
     exports.open(*FEED_TABLES, *STAGED_TABLES)
-    return Batch(*(load_invoices(exports) if e is INVOICES else load_staged(exports, e) for e in ENTITIES))
+    return Batch(*(invoices(exports) if e is INVOICES else load_staged(exports, e) for e in ENTITIES))
 
 
 def with_common_keys(entity: Entity, rows: DataFrame) -> DataFrame:

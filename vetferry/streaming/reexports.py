@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from vetferry.model import BIGINT, INVOICES, TEXT, columns
-from vetferry.plans.mapping import map_invoices
+from vetferry.plans.mapping import map_invoices_for_store
 from vetferry.runtime import files
 from vetferry.runtime.workspace import settle
 from vetferry.sinks.store import TargetStore
@@ -117,7 +117,7 @@ class _Republisher:
         reader = self.store.spark.read.schema(LAYOUTS[REEXPORTS.table])
         recent = for_clinics(reader.parquet(f"{self.received.path}/batch_id={{{batches}}}"), *clinics)
         rows = rows_of_exports(REEXPORTS.normalize(recent, "exported_at"), chosen)
-        write(map_invoices(rows, self.exports, "exported_at"))
+        write(map_invoices_for_store(rows, self.exports))
 
 
 def start_republishing(arrivals: Arrivals, exports: Exports, store: TargetStore) -> StreamingQuery:
