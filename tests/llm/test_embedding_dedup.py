@@ -28,7 +28,9 @@ def turned(draw: np.random.Generator, vectors: np.ndarray, cosine: float) -> np.
 
 def brute_force(ids, vectors):
     linked = unit(np.array(vectors, float)) @ unit(np.array(vectors, float)).T >= 0.9
-    heads = {i: group[0] for group in groups_of((ids[a], ids[b]) for a, b in np.argwhere(np.triu(linked))) for i in group}
+    heads = {
+        i: group[0] for group in groups_of((ids[a], ids[b]) for a, b in np.argwhere(np.triu(linked))) for i in group
+    }
     return bag((i, int(links) - 1, heads[i], heads[i] == i) for i, links in zip(ids, linked.sum(axis=1)))
 
 
@@ -62,7 +64,10 @@ def test_copies_cliques_loose_groups_and_chains_equal_brute_force(spark, frame,
     lone, chain = unit(draw.normal(size=(150, 32))), [unit(draw.normal(size=32))]
     for _ in range(12):
         chain.append(turned(draw, chain[-1], 0.92))
-    around = [turned(draw, np.tile(lone[centre], (count, 1)), cosine) for centre, count, cosine in [(0, 120, 0.995), (0, 15, 0.91), (1, 60, 0.945)]]
+    around = [
+        turned(draw, np.tile(lone[centre], (count, 1)), cosine)
+        for centre, count, cosine in [(0, 120, 0.995), (0, 15, 0.91), (1, 60, 0.945)]
+    ]
     pairs = [turned(draw, lone[10:50], 0.9001), turned(draw, lone[50:90], 0.8999)]
     vectors = np.concatenate([lone, chain, *around, *pairs, lone[[1] * 40], lone[2:5] * 7.5])
     ids = draw.permutation(len(vectors)).tolist()

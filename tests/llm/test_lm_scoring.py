@@ -45,7 +45,9 @@ def assert_baseline(found, rows: list[tuple], is_held_out) -> None:
     total = counts.total()
     for row, (doc_id, own) in zip(sorted(found), sorted(tokens), strict=True):
         assert row[:5] == (doc_id, is_held_out(doc_id), len(own), sum(token in counts for token in own), total)
-        assert row.base_score == pytest.approx(sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in own)
+        )
         assert -math.inf < row.score < 0 and row.n_subwords >= row.n_tokens
 
 

@@ -21,7 +21,9 @@ def planted() -> list[tuple]:
     """Thirty clean documents, then two without a language, a copy, a near copy and one with an address."""
     draw = random.Random(0)
     texts = [(prose(draw, 600, language), language) for language in ["aa", "bb"] * 15]
-    texts += [(None, "aa"), ("12345", None), (texts[0][0].upper(), "aa"), (texts[2][0].replace(" ", "\n ") + " ka", "aa")]
+    texts += [
+        (None, "aa"), ("12345", None), (texts[0][0].upper(), "aa"), (texts[2][0].replace(" ", "\n ") + " ka", "aa")
+    ]
     texts.append((prose(draw, 50) + " ada@mail.test", "aa"))
     return [(number, text, language, "web", text and len(text)) for number, (text, language) in enumerate(texts)]
 
@@ -33,7 +35,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, frame):
         result = materialize(stage(spark, docs, ""))
         assert result.dtypes == docs.dtypes
         docs, after = result, bag(result)
-        changes[name] = sorted(row[0] for row in before - after), [(row[1][-8:], row[4] - len(row[1])) for row in after - before]
+        rewritten = [(text[-8:], n_chars - len(text)) for _, text, _, _, n_chars, *_ in after - before]
+        changes[name] = sorted(row[0] for row in before - after), rewritten
         before = after
     assert changes == {
         "language_id": ([30, 31], []),

@@ -37,7 +37,9 @@ def test_accuracies_are_recovered_from_votes_alone():
     votes = np.where(is_right, truth, -truth) * (draw.random((50_000, 5)) < 0.7)
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
     np.testing.assert_allclose([model.prior, *model.accuracies.flat], [0.7, *accuracies.flat], atol=0.015)
-    by_model, by_majority = (np.mean(guess == (truth[:, 0] > 0)) for guess in (model.posterior(votes) > 0.5, votes.sum(1) >= 0))
+    by_model, by_majority = (
+        np.mean(guess == (truth[:, 0] > 0)) for guess in (model.posterior(votes) > 0.5, votes.sum(1) >= 0)
+    )
     assert by_model > by_majority + 0.03
 
 
@@ -81,7 +83,10 @@ def test_awkward_rows_all_stay_and_blank_ones_score_nothing(frame):
     documents = with_clashing_columns(frame(rows, DOCUMENTS), "score", "pattern", "shard")
     scored = score_quality(documents, learn_quality(documents))
     assert bag(scored.drop("score", "kept")) == bag(documents.drop("score"))
-    assert all(0 < row.score < 1 if (row.text or "").strip() else (row.score, row.kept) == (0, False) for row in scored.collect())
+    assert all(
+        0 < row.score < 1 if (row.text or "").strip() else (row.score, row.kept) == (0, False)
+        for row in scored.collect()
+    )
 
 
 def test_an_empty_table_teaches_nothing(frame):

@@ -61,7 +61,9 @@ def test_the_sample_corpus_has_the_plain_mentions_and_clean_documents_have_no_sp
 
 def test_the_fast_patterns_find_what_the_plain_ones_do(frame):
     draw = random.Random(0)
-    parts = [*"ab@@...--+ ()%_\n🐕é", "0", "1", "25", "256", "0007", "1.2.3", "a@b.c", "4111 1111 1111 1111", "+1 (555) 010"]
+    parts = [
+        *"ab@@...--+ ()%_\n🐕é", "0", "1", "25", "256", "0007", "1.2.3", "a@b.c", "4111 1111 1111 1111", "+1 (555) 010"
+    ]
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(4000)] + ["1" * 30 + ".1.1.1"]
     rows = frame(list(enumerate(texts)), DOCUMENTS).select("doc_id", mentions(F.col("text"))).collect()
     expected = list(map(plain_mentions, texts))
@@ -90,7 +92,9 @@ def test_disclosure_equals_brute_force(frame, either_size):
         near = defaultdict(set)
         for _, start, end in plain_mentions(text):
             terms = re.finditer("[a-z0-9]+", text)
-            near[text[start:end]] |= {t[0] for t in terms if start - 20 <= t.start() < start or end < t.end() <= end + 20}
+            near[text[start:end]] |= {
+                t[0] for t in terms if start - 20 <= t.start() < start or end < t.end() <= end + 20
+            }
         with_entity.update(near.keys())
         together.update((entity, term) for entity in near for term in near[entity])
     expected = defaultdict(float)
@@ -122,7 +126,9 @@ def test_revealing_terms_are_removed_or_generalised_but_copies_incriminate_nobod
 
 
 def test_any_phrase_can_be_protected(frame):
-    notes = [f"{verb} zorvatil for Grey Fever" for verb in ("Takes", "Needs", "Got")] + ["Takes, needs or got, for rest"] * 50
+    notes = [f"{verb} zorvatil for Grey Fever" for verb in ("Takes", "Needs", "Got")] + [
+        "Takes, needs or got, for rest"
+    ] * 50
     policy = Policy(detectors=[Detector.of_phrases("diagnosis", ["grey fever", "a.b"])])
     assert min(sanitise(frame(list(enumerate(notes)), DOCUMENTS), policy).collect()).text == "Takes  for [DIAGNOSIS]"
 
@@ -130,7 +136,9 @@ def test_any_phrase_can_be_protected(frame):
 def test_overlapping_mentions_are_both_listed_and_masked_once(frame):
     terms = frame([("mail", 1.0, True), ("4222222222222", 1.0, True)], TERMS)
     row = sanitise(frame([(1, "\ufeff𠮷 +4222222222222 mail a@mail.test")], DOCUMENTS), terms=terms).first()
-    assert [span[:3] for span in row.spans] == [("phone", 3, 17), ("card", 4, 17), ("removed", 18, 22), ("email", 23, 34)]
+    assert [span[:3] for span in row.spans] == [
+        ("phone", 3, 17), ("card", 4, 17), ("removed", 18, 22), ("email", 23, 34)
+    ]
     assert row.text == "\ufeff𠮷 [PHONE]  [EMAIL]"
 
 

@@ -26,7 +26,11 @@ def signed(value: int) -> int:
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
     prints = {doc_id: fingerprint(text) for doc_id, text in rows}
-    close = (pair for pair in combinations_with_replacement(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 2)
+    close = (
+        pair
+        for pair in combinations_with_replacement(prints, 2)
+        if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 2
+    )
     return [(doc_id, prints[doc_id], group[0]) for group in groups_of(close) for doc_id in group]
 
 
@@ -39,7 +43,9 @@ def test_the_sample_corpus_equals_brute_force(spark):
 @pytest.mark.parametrize("length", [1, 3, 5])
 def test_fingerprints_of_awkward_and_long_texts(frame, length):
     rows = list(enumerate([*AWKWARD_TEXTS, "a b c d", prose(random.Random(0), 140_000)]))
-    assert bag(fingerprints(frame(rows, DOCUMENTS), length)) == bag((i, signed(fingerprint(t, length))) for i, t in rows)
+    assert bag(fingerprints(frame(rows, DOCUMENTS), length)) == bag(
+        (i, signed(fingerprint(t, length))) for i, t in rows
+    )
 
 
 @pytest.mark.parametrize("distance", range(5))
@@ -48,7 +54,11 @@ def test_links_are_true_and_connect_all_close_fingerprints(frame, distance):
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(20))]
     bits = [0, 1, 7, 31, 32, 40, 50, 62, 63]
     values = {c ^ sum(1 << bit for bit in draw.sample(bits, draw.randrange(6))) for c in centres for _ in range(5)}
-    close = {tuple(sorted(map(signed, pair))) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance}
+    close = {
+        tuple(sorted(map(signed, pair)))
+        for pair in combinations(values, 2)
+        if (pair[0] ^ pair[1]).bit_count() <= distance
+    }
 
     found = links(frame([(signed(value),) for value in values], "fingerprint BIGINT"), distance).collect()
     assert {tuple(sorted(edge)) for edge in found} <= close and groups_of(found) == groups_of(close)

@@ -44,7 +44,9 @@ def unigram_file(pieces: dict[int, tuple[str, float]]) -> bytes:
 
 
 @settings(deadline=None)
-@given(st.sets(st.lists(st.sampled_from(b"\x00ab\xff"), min_size=1).map(bytes)), st.lists(st.sampled_from(b"\x00abc\xff")))
+@given(
+    st.sets(st.lists(st.sampled_from(b"\x00ab\xff"), min_size=1).map(bytes)), st.lists(st.sampled_from(b"\x00abc\xff"))
+)
 def test_the_trie_finds_every_key_at_every_position(keys, data):
     keys, data = list(keys), bytes(data)
     trie = DoubleArrayTrie({key: number for number, key in enumerate(keys)})
@@ -54,7 +56,10 @@ def test_the_trie_finds_every_key_at_every_position(keys, data):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.text(f"abé{MARKER}", min_size=1, max_size=4), st.floats(-9, -0.1), min_size=1), st.text("abé 🐕", min_size=1))
+@given(
+    st.dictionaries(st.text(f"abé{MARKER}", min_size=1, max_size=4), st.floats(-9, -0.1), min_size=1),
+    st.text("abé 🐕", min_size=1),
+)
 def test_the_path_is_the_best_of_all_for_any_vocabulary(scores, text):
     fallback = min(scores.values()) - FALLBACK_PENALTY
 
@@ -99,7 +104,9 @@ def test_any_text_survives_a_round_trip(model, texts):
 
 
 def test_awkward_rows_survive_a_round_trip_through_both_operators(frame, model):
-    rows = [*enumerate([*AWKWARD_TEXTS, prose(random.Random(0), 100_000, "cc"), "in" * 70_000]), (4, "one"), (None, "x")]
+    rows = [
+        *enumerate([*AWKWARD_TEXTS, prose(random.Random(0), 100_000, "cc"), "in" * 70_000]), (4, "one"), (None, "x")
+    ]
     encoded = encode_documents(with_clashing_columns(frame(rows, DOCUMENTS), "ids", "round_trip"), model)
     assert bag(decode_documents(encoded, model)) == bag((doc_id, text or "") for doc_id, text in rows)
     assert decode_documents(encode_documents(frame([], DOCUMENTS), model), model).isEmpty()
@@ -107,5 +114,7 @@ def test_awkward_rows_survive_a_round_trip_through_both_operators(frame, model):
 
 def test_decoding_skips_what_is_no_piece_and_replaces_stray_bytes(frame, model):
     letter, lead = (int(model.byte_ids[byte]) for byte in b"a\xe2")
-    encoded = frame([(1, None), (2, [1, letter, None, -4, 10**6, 2]), (3, [lead, letter])], "doc_id BIGINT, ids ARRAY<INT>")
+    encoded = frame(
+        [(1, None), (2, [1, letter, None, -4, 10**6, 2]), (3, [lead, letter])], "doc_id BIGINT, ids ARRAY<INT>"
+    )
     assert bag(decode_documents(encoded, model)) == bag([(1, ""), (2, "a"), (3, "\ufffda")])

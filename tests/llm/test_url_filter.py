@@ -42,7 +42,9 @@ def test_the_sample_pages_follow_the_rules_and_otherwise_what_was_learned(spark)
 def test_rules_on_awkward_urls(frame):
     urls = [None, "", "net/", "://", "://net/", "http://net", "http://a.net?x=/", "http://a.NET/en/", "x://internet/"]
     urls += ["HTTP://Example.NET/en/a", "http://badexample.net/en/", "http://example.net/EN/", "http://example.net/en"]
-    urls += ["http://a.example.com/de/#/", "http://example.com:80/de/", "a://É.org/fr/\n?b://c.net/", "x://" + "é.a" * 30_000]
+    urls += [
+        "http://a.example.com/de/#/", "http://example.com:80/de/", "a://É.org/fr/\n?b://c.net/", "x://" + "é.a" * 30_000
+    ]
     rows = [*enumerate(urls), (0, None), (None, "ftp://org/fr/")]
     pages = with_clashing_columns(frame(rows, PAGES), "host", "verdict", "site", "features", "probability", "page")
     model = learn_urls(pages, frame([("http://a.org/", False), (None, True), ("http://b.org/", None)], LABELLED))

@@ -84,7 +84,9 @@ def _per_window(matrices: np.ndarray, activations: np.ndarray) -> np.ndarray:
 class AttentionModel:
     """The vocabulary tables and one flat vector of `weights`, which at first give the corpus frequencies."""
 
-    def __init__(self, counts: np.ndarray, alphabetical_ids: np.ndarray, start_id: int, shape: Architecture, seed: int = 0):
+    def __init__(
+        self, counts: np.ndarray, alphabetical_ids: np.ndarray, start_id: int, shape: Architecture, seed: int = 0
+    ):
         self.shape, self.start_id = shape, start_id
         shares = (counts + 0.1) / (counts + 0.1).sum()
         ordered = shares[alphabetical_ids]
@@ -143,7 +145,8 @@ class AttentionModel:
     def gradient(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log probability of some windows' targets."""
         gradient, windows, width = np.zeros_like(weights), len(inputs), self.shape.width
-        layers, slopes, rows, wanted = self._named(weights), self._named(gradient), self._row_of[inputs], targets.ravel()
+        layers, slopes = self._named(weights), self._named(gradient)
+        rows, wanted = self._row_of[inputs], targets.ravel()
         keys, queries, attention, features, hidden, d_logits = self._forward(layers, rows)
 
         d_logits[self._class_of[wanted], np.arange(len(wanted))] -= 1

@@ -48,6 +48,11 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = S
     return (batch[rows] for batch in batches for rows in slices(batch[column], limit))
 
 
+def short_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most so many."""
+    return (batch[at : at + rows] for batch in batches for at in range(0, len(batch), rows))
+
+
 def unpack_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of an array of texts or bytes, and the offsets of its values in them."""
     values = values.cast(pa.large_binary())

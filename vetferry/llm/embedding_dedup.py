@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetferry.llm.batches import broadcast, offsets_of
+from vetferry.llm.batches import broadcast, offsets_of, short_batches
 from vetferry.llm.cap_filters import CapFilters
 from vetferry.llm.corpus import distinct_sample
 from vetferry.operators.components import connected_components, with_component_heads
@@ -68,7 +68,7 @@ def _postings(nodes: DataFrame, filters: CapFilters, threshold: float) -> DataFr
 
     def decode(batches: Batches) -> Batches:
         filters, centres = shared.value
-        for batch in (whole[at : at + _ROWS_AT_ONCE] for whole in batches for at in range(0, len(whole), _ROWS_AT_ONCE)):
+        for batch in short_batches(batches, _ROWS_AT_ONCE):
             units = _units(batch["vector"], filters.dimension)
             lengths = pc.list_value_length(batch["vector"]).to_numpy()
             nearest = np.column_stack([np.full(len(units), reach), units @ centres.T]).argmax(axis=1)
@@ -207,8 +207,9 @@ def near_duplicate_vectors(
         nodes = copies.agg(F.min("vec_id").alias("least"), F.count("*").alias("weight"))
         nodes = scratch(nodes.withColumn("node", F.monotonically_increasing_id()))
         count, dimension = nodes.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
-        filters, vectors = CapFilters(dimension, count, threshold, recall, seed), nodes.select("node", "weight", "vector")
+        filters = CapFilters(dimension, count, threshold, recall, seed)
 
+        vectors = nodes.select("node", "weight", "vector")
         postings = scratch(_postings(vectors, filters, threshold))
         entries = postings.select("node", "clique", F.explode("filters").alias("filter"))
         tiles = _tiles(entries, scratch(_shared_filters(entries, chunk)), vectors)

@@ -99,7 +99,8 @@ def language_model_scores(spark: SparkSession, corpus_dir: str, tokenizer_dir: s
 
 def exact_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Stream the documents, and tell for each which copy of its text stays: the one with the largest ID."""
-    return duplicate_groups_in_files(spark, table_path(corpus_dir, "documents")).withColumnRenamed("digest", "text_sha256")
+    groups = duplicate_groups_in_files(spark, table_path(corpus_dir, "documents"))
+    return groups.withColumnRenamed("digest", "text_sha256")
 
 
 def simhash_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -114,7 +115,10 @@ def packed_pieces(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | Non
 
 
 def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Allow or block every page, by rule or else by trees that learn from unwanted words in four fifths of the hosts."""
+    """Allow or block every page, by a rule where one fits and by boosted trees elsewhere.
+
+    The trees learn from four fifths of the URLs, which are labelled by whether their host has an unwanted word.
+    """
     pages = spark.read.parquet(table_path(corpus_dir, "pages")).select("page_id", "url")
     held_out = in_fold("page_id", 2, 5)
     model = learn_urls(pages, label_by_host_words(pages.where(~held_out)))

@@ -5,9 +5,11 @@ A span is counted in code points, and its end is exclusive.
 
 from __future__ import annotations
 
+import codecs
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from operator import add
 
 from pyspark.sql import Column
@@ -103,11 +105,12 @@ def with_slicer(text: Column, body: Callable[[Callable[[Column, Column], Column]
     `substring` walks a text from its beginning, which is quadratic for many spans. UTF-32 has a fixed width.
     """
 
-    def slicer(wide: Column) -> Callable[[Column, Column], Column]:
-        mark = F.lit(b"\x00\x00\xfe\xff")
-        return lambda start, end: F.decode(F.concat(mark, F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+    def part(wide: Column, start: Column, end: Column) -> Column:
+        # The decoder swallows one leading byte-order mark, so it is given one that is not the text's.
+        marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+        return F.decode(marked, "UTF-32")
 
-    return let(F.encode(text, "UTF-32"), lambda wide: body(slicer(wide)))
+    return let(F.encode(text, "UTF-32"), lambda wide: body(partial(part, wide)))
 
 
 def covered_before(spans: Column) -> Column:

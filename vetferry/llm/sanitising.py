@@ -75,7 +75,8 @@ def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
 
     def contexts(found: Column) -> Column:
         padded = F.concat(F.lit(" " * margin), "text", F.lit(" " * margin))
-        return F.when(F.size(found) > 0, with_slicer(padded, lambda part: F.transform(found, lambda m: context(part, m))))
+        each = with_slicer(padded, lambda part: F.transform(found, lambda mention: context(part, mention)))
+        return F.when(F.size(found) > 0, each)
 
     # Copies have the same contexts, so they are only counted.
     digested = texts.withColumn("content", F.xxhash64("text"))
@@ -160,7 +161,10 @@ def _all_spans(text: Column, terms: Column, policy: Policy) -> Column:
         return F.sort_array(F.concat(F.transform(found, masked), revealing))
 
     def uncovered(spans: Column) -> Column:
-        return let(covered_before(spans), lambda ends: F.filter(spans, lambda s, i: ~s["is_term"] | (s["end"] > ends[i])))
+        def beyond(covered: Column) -> Column:
+            return F.filter(spans, lambda span, index: ~span["is_term"] | (span["end"] > covered[index]))
+
+        return let(covered_before(spans), beyond)
 
     spans = let(let(mentions(text, policy.detectors), gather), uncovered)
     fields = ("kind", "start", "end", "replacement")

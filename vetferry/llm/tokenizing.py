@@ -86,7 +86,9 @@ class RankTokenizer:
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.end_id = len(ranks)
         self.alphabetical_ids = np.array([self.end_id, *(ranks[token] for token in sorted(ranks))])
-        self._encoding = tiktoken.Encoding("words", pat_str=_BYTE_PAIR_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding(
+            "words", pat_str=_BYTE_PAIR_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         self._cache = WordCache()
 
     def encode(self, words: Words) -> pa.ListArray:

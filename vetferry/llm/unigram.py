@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from vetferry.llm.batches import Words, broadcast, offsets_of, pack_bytes, small_batches, unpack_bytes
+from vetferry.llm.batches import Words, broadcast, offsets_of, pack_bytes, short_batches, small_batches, unpack_bytes
 from vetferry.llm.expressions import text_of
 from vetferry.llm.tokenizing import WordCache
 from vetferry.llm.trie import DoubleArrayTrie
@@ -72,7 +72,8 @@ class UnigramModel:
         """The text of each list of IDs. Null, control and unknown IDs add nothing, and stray bytes become U+FFFD."""
         numbers = ids.flatten().fill_null(-1).to_numpy()
         nothing = len(self._spellings) - 1
-        data, offsets = unpack_bytes(self._spellings.take(np.where((numbers < 0) | (numbers > nothing), nothing, numbers)))
+        numbers = np.where((numbers < 0) | (numbers > nothing), nothing, numbers)
+        data, offsets = unpack_bytes(self._spellings.take(numbers))
         texts = pack_bytes(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
         return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
@@ -131,7 +132,7 @@ def read_pieces(path: str) -> tuple[dict[int, tuple[str, float]], list[int]]:
 
 
 def encode_documents(documents: DataFrame, model: UnigramModel, verify: bool = False) -> DataFrame:
-    """`doc_id, ids, n_byte_pieces` for each row, and with `verify` also `round_trip`: whether the IDs decode to the text.
+    """`doc_id, ids, n_byte_pieces` for each row, and with `verify` also `round_trip`: whether they decode to its text.
 
     A null or empty text has no IDs, and a long one is searched whole. Repeated rows and null IDs pass through. Other
     columns are ignored, and an empty table gives an empty result.
@@ -157,9 +158,7 @@ def decode_documents(encoded: DataFrame, model: UnigramModel) -> DataFrame:
     shared = broadcast(encoded.sparkSession, model)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), _DECODED_ROWS):
-                rows = batch[at : at + _DECODED_ROWS]
-                yield pa.record_batch({"doc_id": rows["doc_id"], "text": shared.value.decode(rows["ids"])})
+        for batch in short_batches(batches, _DECODED_ROWS):
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": shared.value.decode(batch["ids"])})
 
     return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(decode, "doc_id BIGINT, text STRING")

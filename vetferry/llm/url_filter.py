@@ -31,6 +31,7 @@ UNWANTED_WORDS = (
 
 SUFFIX_LABELS = 3
 _AFTER_SCHEME = "://([^/?#]*)([^?#]*)"
+_SUFFIX = "substring_index(site, '.', -labels) AS suffix"
 _ROWS_PER_TRAINING_TASK = 25_000
 
 
@@ -107,14 +108,14 @@ def _suffix_statistics(pages: DataFrame, examples: DataFrame) -> DataFrame:
         f"ln((count_if(fold <> {fold} AND blocked) + 1) / (count_if(fold <> {fold} AND NOT blocked) + 1))"
         for fold in range(3)
     )
-    grouped = suffixes.groupBy("labels", F.expr("substring_index(site, '.', -labels) AS suffix"))
+    grouped = suffixes.groupBy("labels", F.expr(_SUFFIX))
     return grouped.agg(F.expr("count_if(fold IS NULL) AS urls"), F.expr(f"array({odds}) AS odds"))
 
 
 def _with_features(rows: DataFrame, suffixes: DataFrame, fold: Column) -> DataFrame:
     """Add the vector `features`. The hot suffixes, such as `com`, are looked up once per site and not per URL."""
     sites = rows.select("site").distinct().selectExpr("site", f"explode(sequence(1, {SUFFIX_LABELS})) AS labels")
-    sites = lookup(sites.withColumn("suffix", F.expr("substring_index(site, '.', -labels)")), suffixes, ["labels", "suffix"])
+    sites = lookup(sites.selectExpr("*", _SUFFIX), suffixes, ["labels", "suffix"])
     sites = sites.groupBy("site").agg(F.sort_array(F.collect_list(F.struct("labels", "urls", "odds"))).alias("known"))
     features = list(lexical_features(F.col("url"), F.col("host"), F.col("path")).values())
     for known in (F.col("known")[index] for index in range(SUFFIX_LABELS)):
@@ -147,7 +148,8 @@ def learn_urls(
     with temporary_table(pages.sparkSession, examples(distinct_sample(labelled, sample_urls))) as sample:
         if not (count := sample.count()):
             return UrlModel(None, suffixes)
-        training = _with_features(sample, suffixes, F.col("fold")).selectExpr("url", "double(blocked) AS label", "features")
+        training = _with_features(sample, suffixes, F.col("fold"))
+        training = training.selectExpr("url", "double(blocked) AS label", "features")
         tasks = -(-count // _ROWS_PER_TRAINING_TASK)
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=64, seed=0)
         return UrlModel(booster.fit(training.repartition(tasks).sortWithinPartitions("url", "label")), suffixes)
