@@ -18,7 +18,7 @@ from vetferry.runtime.workspace import materialize, scratch_tables
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
-    """The text and the `needed` columns, next to the rest of the `row`, where no operator's output can clash with it."""
+    """The text and the `needed` columns, next to the rest of the `row`, where no output can clash with it."""
     return docs.select("text", *needed, F.struct("*").withField("text", F.lit("")).alias("row"))
 
 
