@@ -110,7 +110,11 @@ def on_file(people: dict[tuple[str, str], dict[str, set]]) -> dict[str, list]:
 def test_the_only_namesakes_with_evidence_rank_first(spark):
     jo = {"names": {"Jo Doe"}}
     billed = jo | {"vets": {"v1"}, "bills": {1, 2, 3, 4, 5}}
-    people = {(source, client): person for source in (SYSTEM_ONE, SYSTEM_THREE) for client, person in [("c1", jo), ("c2", billed)]}
+    people = {
+        (source, client): person
+        for source in (SYSTEM_ONE, SYSTEM_THREE)
+        for client, person in [("c1", jo), ("c2", billed)]
+    }
     best, *others = sorted(score_client_pairs(records_of(spark, on_file(people))).collect(), key=lambda pair: -pair[-1])
     assert (best.client_id_a, best.client_id_b, best.vets, best.bills) == ("c2", "c2", "shared", "shared")
     assert best.match_probability > others[0].match_probability
@@ -137,7 +141,9 @@ def test_clients_match_through_a_second_name_or_without_any(spark):
 
 def test_no_candidate_has_better_evidence_than_some_listed_partner(spark):
     draw = random.Random(7)
-    pools = {"names": ["jo doe", "jo dee", "al doe", "kim oak"], "pets": "abcdef", "vets": "uvwxyz", "bills": range(1, 12)}
+    pools = {
+        "names": ["jo doe", "jo dee", "al doe", "kim oak"], "pets": "abcdef", "vets": "uvwxyz", "bills": range(1, 12)
+    }
     people = {
         (source, f"c{number}"): {kind: set(draw.sample(pool, draw.randrange(3))) for kind, pool in pools.items()}
         for source in (SYSTEM_ONE, SYSTEM_THREE)
@@ -159,7 +165,9 @@ def test_no_candidate_has_better_evidence_than_some_listed_partner(spark):
     candidates = 0
     for x, y in permutations(people, 2):
         level, shared = evidence(x, y)
-        if x[0] != y[0] and (level < 2 or level == 2 and "pets" in shared or not people[x]["names"] and shared - {"vets"}):
+        if x[0] != y[0] and (
+            level < 2 or level == 2 and "pets" in shared or not people[x]["names"] and shared - {"vets"}
+        ):
             candidates += 1
             assert any(other_level <= level and other_shared >= shared for other_level, other_shared in listed[x])
     assert len(pairs) < candidates / 4

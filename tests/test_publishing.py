@@ -103,7 +103,9 @@ def test_the_archive_of_a_whole_run_is_kept_by_a_republish_and_not_doubled_by_a_
 
 @pytest.mark.parametrize("stop_after_rewrite", [False, True])
 def test_vet_names_follow_the_directory_and_each_change_is_logged_once(tidy, store, stop_after_rewrite):
-    ledger = [("north", "i1", "c1", vet, 1, None) for vet in ("v1", "v1", "v2", None)] + [("south", "i1", "c1", None, 1, None)]
+    ledger = [("north", "i1", "c1", vet, 1, None) for vet in ("v1", "v1", "v2", None)] + [
+        ("south", "i1", "c1", None, 1, None)
+    ]
     migration = tidy(sys3_ledger=ledger, sys1_invoices=ledger[:1], sys1_archive=[]).only(SYSTEM_ONE, SYSTEM_THREE)
     publish_migration(store, migration.with_mapping(SYSTEM_ONE, map_invoices_as_of_date))
     untouched = south_files(store)
@@ -135,7 +137,9 @@ def test_merged_clients_hand_their_pets_and_invoices_to_the_least_stable_id(spar
     owner = ids | dict.fromkeys("abc", min(ids[client] for client in "abc"))
     assert {row.id for row in store.read(CLIENTS).collect()} == set(owner.values())
     assert dict(store.read(INVOICES).select("source_id", "client_id").collect()) == owner
-    assert bag(store.read(PETS).select("client_id")) == bag((owner[client],) for client in names for _ in animals[client])
+    assert bag(store.read(PETS).select("client_id")) == bag(
+        (owner[client],) for client in names for _ in animals[client]
+    )
     merges = spark.read.parquet(f"{store.root}/{merging.MERGES_TABLE}").select("id", "surviving_id")
     assert bag(merges) == bag((ids[client], owner[client]) for client in names if ids[client] != owner[client])
 
@@ -158,7 +162,9 @@ def test_a_system_can_be_migrated_from_its_own_exports_alone(spark, tidy, store,
 def test_faults_in_a_standalone_delivery_go_by_its_own_names(spark, tidy, store, tmp_path):
     delivery = standalone_delivery(tidy().exports, SYSTEM_TWO)
     with pytest.raises(LayoutError, match="^pets does not fit its layout: name is missing"):
-        publish_standalone(store, Exports.of_frames(spark, delivery | {"pets": delivery["pets"].drop("name")}), SYSTEM_TWO)
+        publish_standalone(
+            store, Exports.of_frames(spark, delivery | {"pets": delivery["pets"].drop("name")}), SYSTEM_TWO
+        )
     with pytest.raises(MissingExportError, match="called sales$"):
         jobs.migrate_standalone(spark, str(tmp_path), SYSTEM_TWO, store.root)
     assert not data_files(store.root)

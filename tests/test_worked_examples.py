@@ -50,7 +50,9 @@ def of_north(*rows: tuple):
 
 
 def test_monthly_totals_put_undated_invoices_last(run):
-    days = [(100, "2021-01-31"), (-30, "2021-01-01"), (0, "2021-03-01"), (7, "2021-02-29"), (-2, None), (5, "2021-3-01")]
+    days = [
+        (100, "2021-01-31"), (-30, "2021-01-01"), (0, "2021-03-01"), (7, "2021-02-29"), (-2, None), (5, "2021-3-01")
+    ]
     invoices, archive = [bill("i", *day) for day in days], [bill("h", 1000, "2018-12-31")]
     assert run("monthly_control_totals", sys1_invoices=invoices, sys1_archive=archive) == of_north(
         ("2018-12", 1, 1000, 0, 1000, 1000),
@@ -72,7 +74,9 @@ def test_statements_start_with_undated_lines_and_order_ids_as_text(run):
 
 def test_repeated_ids_do_not_multiply_balances(run):
     invoices = [bill("a", 50), bill("a", 50), bill("b", 10), bill("", 10)]
-    payments = [payment("a", 30), payment("a", 30), payment("a", -5), payment("b", 10), payment("", 11), payment("B", 4)]
+    payments = [
+        payment("a", 30), payment("a", 30), payment("a", -5), payment("b", 10), payment("", 11), payment("B", 4)
+    ]
     assert run("invoice_balances", sys1_invoices=invoices, staged_payments=payments) == of_north(
         ("a", 2, 3, 100, 55, 45, "open"),
         ("b", 1, 1, 10, 10, 0, "settled"),
@@ -85,7 +89,9 @@ def test_ages_fall_on_the_right_side_of_each_limit(run):
     ages = {-9: "2025-01-10", 30: "2024-12-02", 31: "2024-12-01", 60: "2024-11-02"}
     ages |= {61: "2024-11-01", 90: "2024-10-03", 91: "2024-10-02", None: "2024-13-01"}
     invoices = [bill(f"age {age}", 2**place, day) for place, (age, day) in enumerate(ages.items())]
-    invoices += [bill("twice", 700, "2024-12-31"), bill("twice", 700, "2020-01-01"), bill("paid", 9), bill("credit", -9)]
+    invoices += [
+        bill("twice", 700, "2024-12-31"), bill("twice", 700, "2020-01-01"), bill("paid", 9), bill("credit", -9)
+    ]
     payments = [payment("twice", 400), payment("paid", 9), payment("age 30", 2, source=THREE)]
     assert run("receivables_aging", sys1_invoices=invoices, staged_payments=payments) == of_north(
         ("0-30", 2, 3), ("31-60", 2, 12), ("61-90", 2, 48), ("over_90", 2, 1064), ("undated", 1, 128)
@@ -97,7 +103,9 @@ def test_a_shared_invoice_pays_only_its_least_client_even_an_absent_one(run):
         "client_opening_balances",
         staged_clients=[client("b"), client("b", "Other"), client("c"), client("idle")],
         staged_pets=[pet("p1", "b"), pet("p1", "b"), pet("p2", "b")],
-        sys1_invoices=[bill("i", 10, None, "b"), bill("i", 20, None, "c"), bill("j", 40, None, "c"), bill("j", 1, None, "Z")],
+        sys1_invoices=[
+            bill("i", 10, None, "b"), bill("i", 20, None, "c"), bill("j", 40, None, "c"), bill("j", 1, None, "Z")
+        ],
         staged_payments=[payment("i", 25), payment("j", 40), payment("lost", 3)],
     )
     accounts = [("b", 2, 1, 10, 25, -15), ("c", 0, 2, 60, 0, 60), ("idle", 0, 0, 0, 0, 0)]
@@ -122,7 +130,12 @@ def test_the_trend_runs_through_empty_months(run):
     invoices.append(bill("i", day="2021-01-01", clinic="south"))
     found = run("clinic_volume_trend", sys1_invoices=invoices, sys1_archive=[bill("h", day="2018-01-01")])
     assert bag((*row[1:4], round(row[4], 6), round(row[5], 6)) for row in found) == bag(
-        [("north", "2020-12", 1, 0, 2), ("north", "2021-01", 0, 2, 2), ("north", "2021-02", 5, 4, 2), ("south", "2021-01", 1, 1, 0)]
+        [
+            ("north", "2020-12", 1, 0, 2),
+            ("north", "2021-01", 0, 2, 2),
+            ("north", "2021-02", 5, 4, 2),
+            ("south", "2021-01", 1, 1, 0),
+        ]
     )
 
 
@@ -141,7 +154,9 @@ def test_a_rerun_orphans_no_payment_whose_invoice_is_archived(run):
         sys1_invoices=[bill("gone"), bill("archived too"), bill("kept", clinic="south")],
         sys1_archive=[bill("archived too")],
         sys1_reexports=[(*bill("new"), FEBRUARY), (*bill("gone"), MARCH), (*bill("broken", None), MARCH)],
-        staged_payments=[*map(payment, ["gone", "gone", "archived too", "new", "never"]), payment("kept", clinic="south")],
+        staged_payments=[
+            *map(payment, ["gone", "gone", "archived too", "new", "never"]), payment("kept", clinic="south")
+        ],
     )
     assert found == bag([("north", "r1", "gone", 1, "orphaned")] * 2 + [("north", "r1", "new", 1, "resolved")])
 
@@ -191,7 +206,9 @@ def test_each_broken_rule_is_listed_on_its_own(run):
 def test_resends_are_told_from_conflicts(run):
     found = run(
         "duplicate_ids",
-        staged_clients=[client("c1", None), client("c1", None), client("c1", source=THREE), client("c1", clinic="south")],
+        staged_clients=[
+            client("c1", None), client("c1", None), client("c1", source=THREE), client("c1", clinic="south")
+        ],
         sys1_invoices=[bill("i", 5), bill("i", 5), bill("I", 5)],
         sys1_archive=[bill("i", 5, vet="v1")],
     )
@@ -214,7 +231,9 @@ def test_only_nulls_and_plain_spaces_are_missing_ids(run):
 
 
 def test_columns_are_measured_in_code_points(run):
-    found = run("column_profile", staged_clients=[client("c1", name) for name in (None, "", "  ", "🐶🐶🐶", "a", "a", "A")])
+    found = run(
+        "column_profile", staged_clients=[client("c1", name) for name in (None, "", "  ", "🐶🐶🐶", "a", "a", "A")]
+    )
     assert found.total() == 40 and ("sys2_sales", "vet_id", 0, 0, 0, 0, None) in found
     assert ("staged_clients", "name", 7, 1, 2, 5, 3) in found
 

@@ -157,9 +157,12 @@ def _first_blocks(name_keys: DataFrame, traits: DataFrame) -> DataFrame:
     """People by the `block`s in which candidates meet. One who `seeks` has all others there as candidates."""
     by_name = name_keys.selectExpr(*_PERSON, "trait", "xxhash64(trait, value) AS block", "true AS seeks")
     is_family = F.col("trait") == "family_only"
-    holders = traits.where("trait <> 'vets'").selectExpr(*_PERSON, "xxhash64(trait, value) AS block", "NOT named AS seeks")
+    holders = traits.where("trait <> 'vets'").selectExpr(
+        *_PERSON, "xxhash64(trait, value) AS block", "NOT named AS seeks"
+    )
     sought = lookup(holders, holders.where("seeks").select(*_BLOCK).distinct(), _BLOCK, "left_semi")
-    return union_all([by_name.where(~is_family).drop("trait"), _split(by_name.where(is_family), traits, "pets"), sought])
+    homes = _split(by_name.where(is_family), traits, "pets")
+    return union_all([by_name.where(~is_family).drop("trait"), homes, sought])
 
 
 def _candidate_pairs(name_keys: DataFrame, traits: DataFrame) -> DataFrame:
@@ -179,7 +182,8 @@ def _candidate_pairs(name_keys: DataFrame, traits: DataFrame) -> DataFrame:
         levels.append(materialize(_split(unsettled, traits, trait)))
 
     members = union_all(levels)
-    anchors = members.groupBy(*_BLOCK, F.expr("source AS anchor_source")).agg(F.expr("min_by(node, client_id) AS anchor"))
+    anchors = members.groupBy(*_BLOCK, F.expr("source AS anchor_source"))
+    anchors = anchors.agg(F.expr("min_by(node, client_id) AS anchor"))
     pairs = lookup(members.where("seeks"), anchors, _BLOCK, "inner").where("source <> anchor_source")
     ordered = ("if(source < anchor_source, node, anchor) AS a", "if(source < anchor_source, anchor, node) AS b")
     return materialize(pairs.selectExpr(*ordered).distinct())

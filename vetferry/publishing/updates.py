@@ -29,7 +29,9 @@ UNMAPPABLE_TABLE = "unmappable_invoices"
 _CORRECTION_ORDER = ("exported_at", "amount_cents", "invoice_date", "client_id", "vet_id")
 
 
-def republish_from_newest_exports(store: TargetStore, exports: Exports, clinic: str | None = None) -> dict[str, datetime]:
+def republish_from_newest_exports(
+    store: TargetStore, exports: Exports, clinic: str | None = None
+) -> dict[str, datetime]:
     """Let each clinic's newest sound export, or one clinic's, replace the current invoices of system one.
 
     Archived invoices and those of other systems stay. Broken exports are passed over whole, and a clinic without a

@@ -15,7 +15,7 @@ from vetferry.vets.directory import active_directory
 
 LOG_TABLE = "vet_name_changes"
 
-_INVOICE = {"id": TEXT, "source": TEXT, "clinic_id": TEXT, "source_id": TEXT, "amount_cents": BIGINT, "invoice_date": TEXT}
+_INVOICE = dict(id=TEXT, source=TEXT, clinic_id=TEXT, source_id=TEXT, amount_cents=BIGINT, invoice_date=TEXT)
 _LOG_SCHEMA = columns(**_INVOICE, old_vet_name=TEXT, new_vet_name=TEXT, refresh=BIGINT)
 
 

@@ -45,7 +45,9 @@ def check_sources(migration: Migration) -> DataFrame:
     sums = (F.expr(f"nvl(sum({name}), 0) AS {name}") for name in dict.fromkeys([*CHECKS, *CHECKS.values()]))
     rows = ", ".join(f"'{check}', {size}, {check}, {check} = 0" for check, size in CHECKS.items())
     per_source = union_all(figures).groupBy("source").agg(*sums)
-    return per_source.selectExpr("source", f"stack({len(CHECKS)}, {rows}) AS (check_name, input_value, deviation, passed)")
+    return per_source.selectExpr(
+        "source", f"stack({len(CHECKS)}, {rows}) AS (check_name, input_value, deviation, passed)"
+    )
 
 
 def require_passed(results: DataFrame) -> None:

@@ -103,7 +103,7 @@ def load_invoices(exports: Exports, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
 
 def load_marked_invoices(exports: Exports, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The same for a store, in which archived rows carry `archived_as`, so that a later export does not replace them."""
+    """The same for a store, in which archived rows carry `archived_as`, so that later exports leave them alone."""
     exports.open(*(feed.table for feed in feeds))
     mark = "struct(client_id, vet_id) AS archived_as"
     return union_all(feed.load(exports, mark) if feed is ARCHIVE else feed.load(exports) for feed in feeds)

@@ -49,7 +49,8 @@ def start_invoice_migration(
     landed = feed.normalize(arrivals.landed(feed.table))
     # Nothing may have landed yet, so the IDs that stand for no vet are split whether or not they have been seen.
     nobody = local_frame(store.spark, [(PLACEHOLDER_VET,), ("",), (None,)], "vet_id STRING")
-    named = lookup(feed.normalize(arrivals.table(feed.table)), directory, ["vet_id"], skew_like=landed, known_hot=nobody)
+    landing = feed.normalize(arrivals.table(feed.table))
+    named = lookup(landing, directory, ["vet_id"], skew_like=landed, known_hot=nobody)
     clustered = cluster_for_writing(named, "clinic_id", no_larger_than=None if arrivals.interval else landed)
     writer = to_target(INVOICES, clustered).writeStream.format("parquet").partitionBy("clinic_id")
     return arrivals.start(writer.option("path", table.path), store, INVOICES.name)

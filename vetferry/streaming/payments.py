@@ -47,8 +47,9 @@ def start_duplicate_payments(arrivals: Arrivals, store: TargetStore) -> Streamin
         )
         .where("row_count > 1")
     )
-    writer = repeated.writeStream.outputMode("update").foreachBatch(computed_once(store.spark, _duplicates(store).apply))
-    return arrivals.start(writer, store, DUPLICATES_TABLE)
+    writer = repeated.writeStream.outputMode("update")
+    apply = computed_once(store.spark, _duplicates(store).apply)
+    return arrivals.start(writer.foreachBatch(apply), store, DUPLICATES_TABLE)
 
 
 def read_duplicate_payments(store: TargetStore) -> DataFrame:
