@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vetferry.runtime.session import estimated_bytes, local_frame
+from vetferry.runtime.session import estimated_bytes
 
 MAX_STRATA = 1000
 _LEAST_TASK_BYTES, _LEAST_SPLIT_BYTES = 2**18, 2**22
