@@ -37,7 +37,7 @@ def start_session() -> SparkSession:
 
 def data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01")
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 

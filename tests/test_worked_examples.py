@@ -275,7 +275,12 @@ def test_each_invoice_gets_the_first_reason_for_its_gap(run):
     vets = [None, "UNKNOWN", "unknown", "", "v2", "v3", "v1"]
     invoices = [bill("i", 2**place, vet=vet) for place, vet in enumerate(vets)]
     assert run("vet_gap_reasons", sys1_invoices=invoices, vet_versions=VETS) == of_north(
-        ("missing", 1, 1), ("unknown", 1, 2), ("unlisted", 2, 12), ("inactive", 1, 16), ("unnamed", 1, 32), ("named", 1, 64)
+        ("missing", 1, 1),
+        ("unknown", 1, 2),
+        ("unlisted", 2, 12),
+        ("inactive", 1, 16),
+        ("unnamed", 1, 32),
+        ("named", 1, 64),
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -23,9 +23,9 @@ PACKAGES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each package's `jobs` module."""
-    modules = [import_module(f"vetferry.{package}.jobs") for package in PACKAGES]
+    modules = [import_module(f"vetferry.{package}.jobs") for package in packages]
     return {
         name: member
         for module in modules
