@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.texts import AWKWARD_TEXTS, DOCUMENTS, prose, with_clashing_columns
 from tests.support import bag
-from vetferry.llm.corpus import MAX_STRATA, distinct_sample, keep_documents
+from vetferry.llm.corpus import MAX_STRATA, distinct_sample, keep_documents, sieved
 from vetferry.llm.expressions import running
 from vetferry.llm.tokenizing import ID_LISTS, JsonTokenizer, WordCache, tokenizer_file
 
@@ -37,6 +37,13 @@ def test_too_many_strata_are_an_error(spark):
         distinct_sample(spark.range(MAX_STRATA + 1), 1, per="id")
 
 
+@pytest.mark.parametrize("words, most", [(2**21, 300), (1, 5000)])
+def test_a_sieve_keeps_all_wanted_rows_however_full_it_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr("vetferry.llm.corpus.MAX_SIEVE_WORDS", words)
+    passed = bag(sieved(spark.range(5000), spark.range(0, 5000, 25), "id"))
+    assert bag(zip(range(0, 5000, 25))) <= passed and passed.total() <= most
+
+
 def test_kept_documents_keep_their_columns_and_lose_only_exact_repeats(frame):
     rows = frame([(1, "a"), (1, "a"), (1, "b"), (2, "c"), (None, None)], DOCUMENTS)
     rows = with_clashing_columns(rows, "key", "document", "repeat", "odd.name")

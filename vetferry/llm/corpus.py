@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vetferry.runtime.session import estimated_bytes
 
 MAX_STRATA = 1000
+MAX_SIEVE_WORDS = 2**21
 _LEAST_TASK_BYTES, _LEAST_SPLIT_BYTES = 2**18, 2**22
 
 
@@ -43,6 +44,21 @@ def distinct_sample(rows: DataFrame, size: int, per: str | None = None) -> DataF
     return drawn.withColumn("_rank", rank).where(F.col("_rank") <= size).select(*rows.columns)
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Shed most rows whose `keys` are not in the stored table `wanted`, and none that are, ahead of a shuffle.
+
+    The sieve is a Bloom filter with one hash, broadcast as at most `MAX_SIEVE_WORDS` 64-bit words. Beyond some ten
+    million keys it lets more and more rows through.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    words = min(MAX_SIEVE_WORDS, 2 ** wanted.count().bit_length())
+    word = F.expr(f"shiftright({hashed}, 6) & {words - 1}")
+    bit = F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    passes = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def keep_documents(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is in `kept`, with all their columns.
 

@@ -15,6 +15,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vetferry.llm.corpus import sieved
 from vetferry.llm.expressions import let, running, text_of
 from vetferry.llm.personal_data import (
     CONTACT_DETAILS,
@@ -31,7 +32,6 @@ from vetferry.runtime.workspace import materialize, scratch_tables
 GENERALISED, REMOVED = "generalised", "removed"
 
 _BETWEEN_TERMS = f"[^{TERM_CHARACTERS}]"
-_SIEVE_SLOTS = 2**20
 
 
 @dataclass(frozen=True)
@@ -55,13 +55,6 @@ def _terms(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.lower(text), _BETWEEN_TERMS)), "")
 
 
-def _sieved(occurrences: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Shed most rows whose `term` is not wanted before a shuffle, by a broadcast of at most `_SIEVE_SLOTS` numbers."""
-    slot = F.xxhash64("term").bitwiseAND(_SIEVE_SLOTS - 1)
-    taken = wanted.select(slot.alias("slot")).distinct()
-    return occurrences.join(F.broadcast(taken), slot == F.col("slot"), "left_semi")
-
-
 def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
     """`entity, terms, documents`: each set of terms around an entity in a document, and how many documents have it."""
     margin = policy.reach + 1
@@ -102,7 +95,7 @@ def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFra
             .agg(F.sum("documents").alias("together"), F.count("*").alias("contexts"))
             .where(F.col("together") >= policy.min_documents)
         )
-        occurrences = _sieved(texts.select(F.explode(_terms(F.col("text"))).alias("term")), pairs)
+        occurrences = sieved(texts.select(F.explode(_terms(F.col("text"))).alias("term")), pairs, "term")
         terms = scratch(occurrences.groupBy("term").agg(F.count("*").alias("with_term")))
         counts = lookup(lookup(pairs, entities, ["entity"], "inner"), terms, ["term"], "inner", skew_like=pairs)
 
@@ -183,9 +176,9 @@ def sanitise(documents: DataFrame, policy: Policy = Policy(), terms: DataFrame |
     terms = disclosing_terms(documents, policy) if terms is None else terms
     # Should two rows share a key, each is merely searched for the other's terms as well.
     key = F.xxhash64("doc_id", "text").alias("key")
-    keyed = documents.select(key, text_of().alias("text"))
+    keyed = documents.select(key, text_of().alias("text")).select("key", F.explode(_terms(F.col("text"))).alias("term"))
     with scratch_tables(documents.sparkSession) as scratch:
-        occurrences = scratch(_sieved(keyed.select("key", F.explode(_terms(F.col("text"))).alias("term")), terms))
+        occurrences = scratch(sieved(keyed, terms, "term"))
         own_terms = F.collect_set(F.struct("term", "disclosure", "anywhere")).alias("terms")
         affected = materialize(lookup(occurrences, terms, ["term"], "inner").groupBy("key").agg(own_terms))
 
