@@ -112,16 +112,19 @@ def test_revealing_terms_are_removed_or_generalised_but_copies_incriminate_nobod
     draw = random.Random(2)
     texts = [prose(draw, 30) + " Ask or write to us." for _ in range(200)]
     texts += [f"{opening} Quillfeather: ada@mail.test" for opening in ("Ask", "Write to", "Or")]
-    texts += [f"Day{day}, write to Marrowby on +1 (555) 010-0199" for day in range(6)] + ["🐕 Marrowby, or marrowby."]
+    texts += [f"Day{day} note{day}: Marrowby, +1 (555) 010-0199" for day in range(6)] + ["🐕 Marrowby, or marrowby."]
     texts += ["Lighthouse 10.0.0.7"] * 30 + ["A lighthouse."]
+    texts += [f"Edit{edit}: ask or write to us, Windmill 10.0.0.8" for edit in range(30)] + ["A windmill."]
     result = {row.doc_id: row.text for row in sanitise(frame(list(enumerate(texts)), DOCUMENTS)).collect()}
     assert [result[doc_id] for doc_id in range(200)] == texts[:200]
-    assert [result[doc_id] for doc_id in (200, 203, 209, 210, 240)] == [
+    assert [result[doc_id] for doc_id in (200, 203, 209, 210, 240, 241, 271)] == [
         "Ask : [EMAIL]",
-        "Day0, write to [NAME]  [PHONE]",
+        "Day0 note0: [NAME], [PHONE]",
         "🐕 [NAME], or [WORD].",
         "[NAME] [IP]",
         "A lighthouse.",
+        "Edit0: ask or write to us, [NAME] [IP]",
+        "A windmill.",
     ]
 
 

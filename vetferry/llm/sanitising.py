@@ -26,6 +26,7 @@ from vetferry.llm.personal_data import (
     replace_spans,
     with_slicer,
 )
+from vetferry.model import union_all
 from vetferry.operators.joins import lookup
 from vetferry.runtime.workspace import materialize, scratch_tables
 
@@ -40,7 +41,8 @@ class Policy:
 
     A term co-occurs with an entity if it lies within `reach` characters of a mention, which keeps the pairs linear
     in the mentions. It must do so in `min_documents` documents. As copies are no independent evidence, the term is
-    touched in documents without any mention only if the two met in `min_contexts` differently worded surroundings.
+    touched in documents without any mention only if the two met in `min_contexts` different contexts, and if any two
+    of the entity's contexts share on average at most `max_overlap` of their terms, which rules out near copies.
     """
 
     detectors: Sequence[Detector] = CONTACT_DETAILS
@@ -49,6 +51,7 @@ class Policy:
     reach: int = 60
     min_documents: int = 2
     min_contexts: int = 3
+    max_overlap: float = 0.5
 
 
 def _terms(text: Column) -> Column:
@@ -80,6 +83,16 @@ def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
     return per_text.groupBy("entity", "terms").agg(F.sum("documents").alias("documents"))
 
 
+def _entities(contexts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per entity, the documents that mention it, and the mean share of terms common to two of its contexts."""
+    parts = [
+        contexts.selectExpr("entity", "documents", "size(terms) AS terms"),
+        pairs.selectExpr("entity", "contexts * (contexts - 1D) AS shared"),
+    ]
+    overlap = "nvl(try_divide(sum(shared), (count(terms) - 1D) * sum(terms)), 0) AS overlap"
+    return union_all(parts).groupBy("entity").agg(F.sum("documents").alias("with_entity"), F.expr(overlap))
+
+
 def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """`term, disclosure, anywhere`: the lower-cased terms that disclose at least `generalise_from` of some entity.
 
@@ -88,7 +101,6 @@ def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFra
     texts = documents.select(text_of().alias("text"))
     with scratch_tables(documents.sparkSession) as scratch:
         contexts = scratch(_contexts(texts, policy))
-        entities = contexts.groupBy("entity").agg(F.sum("documents").alias("with_entity"))
         pairs = scratch(
             contexts.select("entity", "documents", F.explode("terms").alias("term"))
             .groupBy("entity", "term")
@@ -97,7 +109,8 @@ def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFra
         )
         occurrences = sieved(texts.select(F.explode(_terms(F.col("text"))).alias("term")), pairs, "term")
         terms = scratch(occurrences.groupBy("term").agg(F.count("*").alias("with_term")))
-        counts = lookup(lookup(pairs, entities, ["entity"], "inner"), terms, ["term"], "inner", skew_like=pairs)
+        counts = lookup(pairs, _entities(contexts, pairs), ["entity"], "inner")
+        counts = lookup(counts, terms, ["term"], "inner", skew_like=pairs)
 
         # One imagined document without the entity keeps its information above zero.
         prior = F.col("with_entity") / (texts.count() + 1)
@@ -106,8 +119,8 @@ def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFra
         def disclosure(together: Column) -> Column:
             return F.log(together / (together + apart) / prior) / -F.log(prior)
 
-        independent = F.col("contexts")
-        anywhere = (independent >= policy.min_contexts) & (disclosure(independent) >= policy.generalise_from)
+        is_independent = (F.col("contexts") >= policy.min_contexts) & (F.col("overlap") <= policy.max_overlap)
+        anywhere = is_independent & (disclosure(F.col("contexts")) >= policy.generalise_from)
         worst = counts.groupBy("term").agg(
             F.max(disclosure(F.col("together"))).alias("disclosure"), F.bool_or(anywhere).alias("anywhere")
         )
