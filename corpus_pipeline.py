@@ -2,6 +2,10 @@
 
 A stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last return
 the columns that they were given. Whatever a stage learns, it learns from its own input.
+
+In every stage an empty table gives an empty result, a long text is processed whole, and further columns, whatever
+their names and nulls, play no part. Repeated rows are each treated alike, except that either deduplication keeps only
+one of them.
 """
 
 from __future__ import annotations
