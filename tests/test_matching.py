@@ -139,6 +139,15 @@ def test_clients_match_through_a_second_name_or_without_any(spark):
     assert bag(likely.select("client_id_b", "name_match")) == bag([("married", "exact"), ("nameless", "unnamed")])
 
 
+def test_a_catch_all_is_matched_by_each_name_and_by_its_bills(spark):
+    names = {f"{letter * 3} {letter * 4}" for letter in ascii_lowercase}
+    people = {(SYSTEM_THREE, name): {"names": {name}} for name in names}
+    people[SYSTEM_ONE, "misc"] = {"names": names, "bills": {1, 2, 3}}
+    people[SYSTEM_THREE, "billed"] = {"names": {"Bo Elm"}, "bills": {3}}
+    pairs = score_client_pairs(records_of(spark, on_file(people))).select("client_id_b", "name_match")
+    assert bag(pairs) == bag([("billed", "unnamed"), *((name, "exact") for name in names)])
+
+
 def test_no_candidate_has_better_evidence_than_some_listed_partner(spark):
     draw = random.Random(7)
     pools = {

@@ -9,6 +9,9 @@ A common name has too many of them to list, and most tell the same story. The ou
 each record and each of its candidates, the record is paired with someone of the candidate's system who shares at least
 the same kinds of trait and agrees at least as well by name. No better evidence is ever passed over; among candidates
 that the evidence cannot tell apart, the least client ID stands for all.
+
+An ID with very many names is a catch-all and not one person. Combining each of its names with each of its bills would
+be quadratic and mean nothing, so it gets a partner for every name, and is otherwise treated as having none.
 """
 
 from __future__ import annotations
@@ -17,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetferry.functions.ids import with_stable_ids
-from vetferry.functions.text import family_name, given_name, is_missing
+from vetferry.functions.text import family_name, given_name, is_missing, normalized_name
+from vetferry.matching.households import CATCH_ALL_NAMES
 from vetferry.matching.mixture import NAME_MATCHES, TRAITS, match_probabilities
 from vetferry.matching.names import COUNTER_CLIENT, normalized_names
 from vetferry.model import CLIENT_KEY, CLIENTS, Batch, union_all
@@ -83,14 +87,14 @@ def _link(records: Batch) -> tuple[DataFrame, DataFrame]:
 
 
 def _people(clients: DataFrame) -> DataFrame:
-    """The clients of the clinics that use several systems, each with a `node` number and whether they are `named`.
+    """The clients of the clinics that use several systems, each with a `node` number and a `name_count`.
 
     The counter account and blank IDs stand for many people, and so for no one.
     """
     systems = clients.groupBy("clinic_id").agg(F.expr("count(DISTINCT source) AS systems"))
     eligible = lookup(clients, settle(systems.where("systems > 1")), ["clinic_id"], "left_semi")
     persons = eligible.where(~is_missing("client_id") & (F.col("client_id") != COUNTER_CLIENT)).groupBy(*CLIENT_KEY)
-    persons = persons.agg(F.bool_or(~is_missing("name")).alias("named"))
+    persons = persons.agg(F.count_distinct(normalized_name("name")).alias("name_count"))
     return materialize(persons.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -131,7 +135,7 @@ def _name_keys(names: DataFrame) -> DataFrame:
         "greatest(a.by_given, b.by_given) * greatest(a.by_family, b.by_family) AS common",
     )
     keys = union_all([spellings.selectExpr("clinic_id", "name", f"stack({alike}) AS (trait, value, common)"), slips])
-    return materialize(lookup(names.select(*_PERSON, "name"), materialize(keys), ["clinic_id", "name"], "inner"))
+    return materialize(lookup(names.drop("given", "family"), materialize(keys), ["clinic_id", "name"], "inner"))
 
 
 def _profiles(people: DataFrame, traits: DataFrame) -> DataFrame:
@@ -147,22 +151,34 @@ def _profiles(people: DataFrame, traits: DataFrame) -> DataFrame:
     return materialize(lookup(lookup(people, settle(clinics), ["clinic_id"]), known, ["node"], skew_like=people))
 
 
+def _held_across_sources(traits: DataFrame) -> DataFrame:
+    """Only the values that more than one of a clinic's systems has. Few bills are among them."""
+    value = ["clinic_id", "trait", "value"]
+    spread = traits.groupBy(*value).agg(F.expr("min(source) < max(source) AS across")).where("across")
+    return materialize(lookup(traits, spread, value, "left_semi"))
+
+
 def _split(members: DataFrame, traits: DataFrame, trait: str) -> DataFrame:
     """Divide blocks by their members' values of one trait."""
-    values = traits.where(F.col("trait") == trait).select("node", "value")
-    return balanced_join(members, values, ["node"]).selectExpr(*_PERSON, "xxhash64(block, value) AS block", "seeks")
+    valued = balanced_join(members, traits.where(F.col("trait") == trait).select("node", "value"), ["node"])
+    return valued.withColumn("block", F.xxhash64("block", "value")).drop("value")
 
 
 def _first_blocks(name_keys: DataFrame, traits: DataFrame) -> DataFrame:
-    """People by the `block`s in which candidates meet. One who `seeks` has all others there as candidates."""
-    by_name = name_keys.selectExpr(*_PERSON, "trait", "xxhash64(trait, value) AS block", "true AS seeks")
-    is_family = F.col("trait") == "family_only"
-    holders = traits.where("trait <> 'vets'").selectExpr(
-        *_PERSON, "xxhash64(trait, value) AS block", "NOT named AS seeks"
-    )
+    """People by the `block`s in which candidates meet, with the traits that may split those further.
+
+    One who `seeks` has all others in the block as candidates.
+    """
+
+    def blocks(rows: DataFrame, seeks: str, splits: str) -> DataFrame:
+        return rows.selectExpr(*_PERSON, "xxhash64(trait, value) AS block", f"{seeks} AS seeks", f"{splits} AS splits")
+
+    is_named = f"name_count BETWEEN 1 AND {CATCH_ALL_NAMES}"
+    namesakes = blocks(name_keys.where("trait <> 'family_only'"), "true", f"if({is_named}, array{TRAITS}, array())")
+    families = blocks(name_keys.where(f"trait = 'family_only' AND {is_named}"), "true", "array('bills', 'vets')")
+    holders = blocks(traits.where("trait <> 'vets'"), f"NOT {is_named}", "array_remove(array('pets', 'vets'), trait)")
     sought = lookup(holders, holders.where("seeks").select(*_BLOCK).distinct(), _BLOCK, "left_semi")
-    homes = _split(by_name.where(is_family), traits, "pets")
-    return union_all([by_name.where(~is_family).drop("trait"), homes, sought])
+    return union_all([namesakes, _split(families, traits, "pets"), sought])
 
 
 def _candidate_pairs(name_keys: DataFrame, traits: DataFrame) -> DataFrame:
@@ -172,6 +188,7 @@ def _candidate_pairs(name_keys: DataFrame, traits: DataFrame) -> DataFrame:
     unless a source has several members in it. Such a crowded block is split by each trait in turn, and so are those
     of its parts that are still crowded, until every combination of evidence has a block of its own.
     """
+    traits = _held_across_sources(traits)
     levels = [materialize(_first_blocks(name_keys, traits))]
     # The most telling trait comes first, which leaves the fewest crowded parts to split again.
     for trait in ("bills", "pets", "vets"):
@@ -179,7 +196,7 @@ def _candidate_pairs(name_keys: DataFrame, traits: DataFrame) -> DataFrame:
         sides = members.groupBy(*_BLOCK, "source").agg(F.expr("count(*) AS size"), F.expr("bool_or(seeks) AS seeks"))
         blocks = sides.groupBy(*_BLOCK).agg(F.expr("count(*) > 1 AND max(size) > 1 AND bool_or(seeks) AS crowded"))
         unsettled = lookup(members, blocks.where("crowded").select(*_BLOCK), _BLOCK, "left_semi")
-        levels.append(materialize(_split(unsettled, traits, trait)))
+        levels.append(materialize(_split(unsettled.where(F.array_contains("splits", trait)), traits, trait)))
 
     members = union_all(levels)
     anchors = members.groupBy(*_BLOCK, F.expr("source AS anchor_source"))
