@@ -26,6 +26,15 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
+def sized_for(frame: DataFrame, rows: int) -> DataFrame:
+    """Compute a frame of about so many narrow rows in no more tasks, and files, than they or the cores call for.
+
+    The session's shuffle width suits its largest table. A small table would otherwise pay for that width too.
+    """
+    spark = frame.sparkSession
+    return frame.coalesce(max(spark.sparkContext.defaultParallelism, rows // rows_per_slice(spark)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Hashes of the most frequent keys, each with the number of slices that it should be cut into."""
