@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vetferry.llm.corpus import sieved
 from vetferry.llm.expressions import lower_ascii, text_of
 from vetferry.operators.joins import lookup
 from vetferry.runtime.files import exists
@@ -98,7 +99,7 @@ class DuplicateLedger:
 
             called = hits.selectExpr("digest", "witness.*", "true AS is_witness").distinct()
             wanted = hits.selectExpr("digest", "file", "row", "false AS is_witness", "doc_id")
-            fetched = scratch(self._fetch(wanted.unionByName(called, allowMissingColumns=True)))
+            fetched = scratch(self._fetch(scratch(wanted.unionByName(called, allowMissingColumns=True))))
             originals = fetched.where("is_witness").selectExpr("digest", "content AS original")
             checked = lookup(fetched.where("NOT is_witness"), originals, ["digest"], "inner").selectExpr(
                 "doc_id", "digest", "if(content = original, '', concat('=', content)) AS rival"
@@ -119,7 +120,7 @@ class DuplicateLedger:
             .select(*map(F.expr, _LOCATOR), text_of().alias("text"))
         )
         gone = F.raise_error(F.concat(F.lit("A document that was seen earlier is no longer in "), "file"))
-        found = located.hint("shuffle_hash").join(stored, ["file", "row"], "left")
+        found = located.hint("shuffle_hash").join(sieved(stored, located, "file", "row"), ["file", "row"], "left")
         return found.withColumn("content", F.coalesce(self.normalise(F.col("text")), gone)).drop("text", "file", "row")
 
 
