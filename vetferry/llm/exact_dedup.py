@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vetferry.llm.corpus import sieved
 from vetferry.llm.expressions import lower_ascii, text_of
 from vetferry.operators.joins import lookup
+from vetferry.operators.skew import sized_for
 from vetferry.runtime.files import exists
 from vetferry.runtime.session import session_with
 from vetferry.runtime.workspace import fresh_folder, materialize, scratch_tables
@@ -82,24 +83,28 @@ class DuplicateLedger:
         """`doc_id, keep_id, group_size, kept, digest` for every row so far. Of equal texts the largest ID stays."""
         path = f"{self.folder}/ledger"
         ledger = self.spark.read.schema(_LEDGER).parquet(*[path] if exists(self.spark, path) else [])
-        classes = ledger.groupBy("digest", "rival").agg(
-            F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        classes = ledger.groupBy("digest", "rival").agg(F.max("doc_id").alias("last"), F.count("*").alias("copies"))
+        size = ledger.count()
+        members = lookup(ledger, materialize(sized_for(classes.where("copies > 1"), size)), ["digest", "rival"])
+        members = sized_for(members, size).withColumn("keep_id", F.coalesce("last", "doc_id"))
+        return members.selectExpr(
+            "doc_id", "keep_id", "nvl(copies, 1) AS group_size", "doc_id <=> keep_id AS kept", "digest"
         )
-        members = lookup(ledger, classes, ["digest", "rival"], "inner")
-        return members.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest")
 
     def _record(self, batch: DataFrame, batch_id: int) -> None:
         """Enter a batch in the ledger. `rival` is empty unless a text differs from its witness; then it holds it."""
         with scratch_tables(self.spark) as scratch:
             rows = scratch(batch)
+            size = rows.count()
             witnesses = rows.where("arrived IS NOT NULL").selectExpr("digest", "struct(file, row) AS witness")
-            arrivals = scratch(lookup(rows.where("arrived IS NULL"), witnesses, ["digest"], "inner"))
+            arrivals = scratch(sized_for(lookup(rows.where("arrived IS NULL"), witnesses, ["digest"], "inner"), size))
             is_hit = F.expr("struct(file, row) <> witness")
             hits = arrivals.where(is_hit)
 
             called = hits.selectExpr("digest", "witness.*", "true AS is_witness").distinct()
             wanted = hits.selectExpr("digest", "file", "row", "false AS is_witness", "doc_id")
-            fetched = scratch(self._fetch(scratch(wanted.unionByName(called, allowMissingColumns=True))))
+            wanted = scratch(sized_for(wanted.unionByName(called, allowMissingColumns=True), size))
+            fetched = scratch(self._fetch(wanted))
             originals = fetched.where("is_witness").selectExpr("digest", "content AS original")
             checked = lookup(fetched.where("NOT is_witness"), originals, ["digest"], "inner").selectExpr(
                 "doc_id", "digest", "if(content = original, '', concat('=', content)) AS rival"
