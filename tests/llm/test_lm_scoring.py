@@ -57,8 +57,9 @@ def test_overlapping_windows_make_each_id_a_target_once():
     assert targets.tolist() == [[1, 2, 3], [4, 5, -1], [6, 7, 8]] and owners.tolist() == [0, 0, 2]
 
 
-def test_the_continuations_of_any_text_add_up_to_its_own_probability(tiny):
-    text = [3, 1, 4, 1, 5, 9, 2, 6]
+@pytest.mark.parametrize("magnitude", [1, 50])
+def test_the_continuations_of_any_text_add_up_to_its_own_probability(tiny, magnitude):
+    text, tiny.weights = [3, 1, 4, 1, 5, 9, 2, 6], tiny.weights * magnitude
     for length in range(len(text)):
         alone = log_probabilities(tiny, [text[:length]])[0]
         continued = log_probabilities(tiny, [[*text[:length], a, b] for a in range(SYMBOLS) for b in range(SYMBOLS)])
