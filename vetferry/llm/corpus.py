@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vetferry.operators.skew import sized_for
 from vetferry.runtime.session import estimated_bytes
+from vetferry.runtime.workspace import materialize
 
 MAX_STRATA = 1000
 MAX_SIEVE_WORDS = 2**21
@@ -36,12 +38,14 @@ def distinct_sample(rows: DataFrame, size: int, per: str | None = None) -> DataF
     sizes = keyed.groupBy("_stratum").agg(F.approx_count_distinct("_draw")).take(MAX_STRATA + 1)
     if len(sizes) > MAX_STRATA:
         raise ValueError(f"{per} has more than {MAX_STRATA} different values")
-    limits = ", ".join(f"{key}L, {2**63 * (2 * size + 20) / max(count, 1)}D" for key, count in sizes or [(0, 1)])
-    drawn = keyed.where(f"_draw <= map({limits})[_stratum]").distinct()
-    if not per:
-        return drawn.orderBy("_draw").limit(size).select(*rows.columns)
-    rank = F.row_number().over(Window.partitionBy("_stratum").orderBy("_draw"))
-    return drawn.withColumn("_rank", rank).where(F.col("_rank") <= size).select(*rows.columns)
+
+    def at_most(limits: list[tuple[int, int]]) -> str:
+        return f"_draw <= map({', '.join(f'{key}L, {limit}L' for key, limit in limits or [(0, 0)])})[_stratum]"
+
+    generous = [(key, min(2**63 - 1, 2**63 * (2 * size + 20) // max(count, 1))) for key, count in sizes]
+    drawn = materialize(sized_for(keyed.where(at_most(generous)).distinct(), 2 * size * len(sizes)))
+    last = F.array_max(F.slice(F.sort_array(F.collect_list("_draw")), 1, size))
+    return drawn.where(at_most(drawn.groupBy("_stratum").agg(last).take(MAX_STRATA))).select(*rows.columns)
 
 
 def sieved(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
