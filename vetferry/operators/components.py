@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetferry.operators.joins import lookup
+from vetferry.operators.skew import sized_for
 from vetferry.runtime.workspace import materialize, scratch_tables
 
 
@@ -31,9 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     with scratch_tables(edges.sparkSession) as scratch:
         graph = scratch(edges.where("a <> b").select("a", "b"))
-        while not graph.isEmpty():
-            passes.append(materialize(_moves(graph, len(passes))))
-            graph = scratch(_shrink(graph, passes[-1]))
+        while size := graph.count():
+            passes.append(materialize(sized_for(_moves(graph, len(passes)), size)))
+            graph = scratch(sized_for(_shrink(graph, passes[-1]), size))
     if not passes:
         return edges.selectExpr("a AS node", "b AS component").limit(0)
 
