@@ -6,7 +6,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.texts import AWKWARD_TEXTS, DOCUMENTS, prose, sample_rows, with_clashing_columns, words
@@ -51,6 +54,24 @@ def assert_baseline(found, rows: list[tuple], is_held_out) -> None:
         assert -math.inf < row.score < 0 and row.n_subwords >= row.n_tokens
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("abst'1.é漢😀\xa0\x85\u2028\x1c", max_size=6), max_size=6))
+@example(["the", "cat's", "'s", "12", "3.", ".", "naïve", "漢字", "x\xa0", "y"])
+@example(["a\xa0", "\xa0b"])
+@example(["a", "ab" * 2000, "b"])
+def test_a_word_has_the_same_ids_whatever_its_neighbours(tokenizer, some):
+    assert tokenizer.encode_words(pa.array(some, pa.string())).to_pylist() == [tokenizer._encode(f" {w}") for w in some]
+
+
+@pytest.mark.parametrize("shift", [-500, 500])
+def test_logits_beyond_single_precision_give_the_same_probabilities(tiny, shift):
+    text, tiny.weights = [3, 1, 4, 1, 5, 9, 2, 6], tiny.weights.astype(np.float32)
+    expected, layers = log_probabilities(tiny, [text]), tiny._named(tiny.weights)
+    layers["position"] += shift
+    layers["output"][:, -1] += shift
+    np.testing.assert_allclose(log_probabilities(tiny, [text]), expected, rtol=1e-3)
+
+
 def test_overlapping_windows_make_each_id_a_target_once():
     inputs, targets, owners = cut_windows(np.arange(1, 9), np.array([0, 5, 5, 8]), 0, TINY)
     assert inputs.tolist() == [[0, 0, 0, 1, 2], [1, 2, 3, 4, 5], [0, 0, 0, 6, 7]]

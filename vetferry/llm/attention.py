@@ -11,7 +11,7 @@ how the subword begins. The result is a proper distribution over all subwords, a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,6 +21,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from vetferry.llm.batches import offsets_of
 
 WINDOWS_PER_STEP = 250
+_BLOCKS_PER_STEP = 5
+_SAFE_LOGIT = 40
 
 
 @dataclass(frozen=True)
@@ -60,12 +62,34 @@ def cut_windows(ids: np.ndarray, offsets: np.ndarray, start_id: int, shape: Arch
     return Windows(windows[:, :-1], windows[:, lead:], owners)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """In place, along the first axis, where numpy reduces fastest."""
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+class _Activations(NamedTuple):
+    """Keys are (windows, span, width); all others have one column per predicted token.
+
+    `attention` and `odds` are left unnormalised, since it is cheaper to divide narrower arrays by their totals.
+    """
+
+    keys: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    attention_total: np.ndarray
+    features: np.ndarray
+    hidden: np.ndarray
+    odds: np.ndarray
+    odds_total: np.ndarray
+
+
+def _exponentials(make_logits: Callable[[], np.ndarray], exp: np.ufunc = np.exp) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators and denominators of a softmax along the first axis, where numpy reduces fastest.
+
+    The usual shift by the maximum takes two more passes, so it is made only if a denominator is out of range.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        logits = make_logits()
+        totals = np.ones(len(logits), logits.dtype) @ exp(logits, out=logits)
+    if not math.exp(-_SAFE_LOGIT) < totals.min() <= totals.max() < math.exp(_SAFE_LOGIT):
+        logits = make_logits()
+        totals = exp(logits - logits.max(axis=0), out=logits).sum(axis=0)
+    return logits, totals
 
 
 def _by_window(activations: np.ndarray, windows: int) -> np.ndarray:
@@ -81,6 +105,18 @@ def _per_window(matrices: np.ndarray, activations: np.ndarray) -> np.ndarray:
     return product
 
 
+def _product(matrix: np.ndarray, activations: np.ndarray) -> np.ndarray:
+    """`matrix @ activations`, in blocks of tokens that are small enough for BLAS to multiply without copying them."""
+    blocks = math.gcd(activations.shape[1], _BLOCKS_PER_STEP)
+    return _per_window(matrix[None].repeat(blocks, axis=0), activations)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`left @ right.T`, in the same blocks."""
+    blocks = math.gcd(left.shape[1], _BLOCKS_PER_STEP)
+    return (_by_window(left, blocks) @ _by_window(right, blocks).swapaxes(1, 2)).sum(axis=0)
+
+
 class AttentionModel:
     """The vocabulary tables and one flat vector of `weights`, which at first give the corpus frequencies."""
 
@@ -110,10 +146,14 @@ class AttentionModel:
             "query": normal(0, 1 / shape.width, (shape.width, shape.width)),
             "position": -0.5 * np.abs(np.arange(span) - 1.0),
             "hidden": normal(0, shape.width**-0.5, (shape.hidden, 2 * shape.width + 1)),
-            "output": np.zeros((len(class_shares), shape.hidden)),
-            "prior": np.log(class_shares)[:, None],
+            "output": np.column_stack([np.zeros((len(class_shares), shape.hidden)), np.log(class_shares)]),
+        }
+        starts = offsets_of([values.size for values in initial.values()]).tolist()
+        self._layout = {
+            name: (slice(start, start + values.size), values.shape)
+            for (name, values), start in zip(initial.items(), starts)
         }
-        self._layout = {name: values.shape for name, values in initial.items()}
+        self._embedding_cells = np.arange(initial["embedding"].size).reshape(-1, shape.width)
         self.weights = np.concatenate([values.ravel() for values in initial.values()]).astype(np.float32)
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -122,10 +162,7 @@ class AttentionModel:
         layers, sums = self._named(self.weights), np.zeros(len(owners))
         for at in range(0, len(owners), WINDOWS_PER_STEP):
             step = slice(at, at + WINDOWS_PER_STEP)
-            wanted, predicted = targets[step].ravel(), self._forward(layers, self._row_of[inputs[step]])[-1]
-            chance = np.maximum(predicted[self._class_of[wanted], np.arange(len(wanted))], 1e-30)
-            each = np.where(wanted >= 0, np.log(chance) + self._log_share[wanted], 0)
-            sums[step] = each.reshape(-1, self.shape.stride).sum(axis=1)
+            sums[step] = self._window_scores(layers, inputs[step], targets[step])
         return np.bincount(owners, sums, len(offsets) - 1)
 
     def trained_on(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float, passes: int = 1) -> np.ndarray:
@@ -146,17 +183,19 @@ class AttentionModel:
         """The gradient of the summed negative log probability of some windows' targets."""
         gradient, windows, width = np.zeros_like(weights), len(inputs), self.shape.width
         layers, slopes = self._named(weights), self._named(gradient)
-        rows, wanted = self._row_of[inputs], targets.ravel()
-        keys, queries, attention, features, hidden, d_logits = self._forward(layers, rows)
-
-        d_logits[self._class_of[wanted], np.arange(len(wanted))] -= 1
-        d_logits[:, np.flatnonzero(wanted < 0)] = 0
-        slopes["output"][:], slopes["prior"][:, 0] = d_logits @ hidden.T, d_logits.sum(axis=1)
-        d_hidden = layers["output"].T @ d_logits
-        d_hidden *= hidden > 0
-        slopes["hidden"][:] = d_hidden @ features.T
-        d_own, d_attended = np.split(layers["hidden"][:, :-1].T @ d_hidden, 2)
-
+        rows, wanted = self._row_of.take(inputs), targets.ravel()
+        keys, queries, attention, attention_total, features, hidden, d_logits, odds_total = self._forward(layers, rows)
+
+        d_logits.reshape(-1)[self._class_cells(wanted)] -= odds_total
+        scale = (wanted >= 0) / odds_total
+        hidden *= scale
+        slopes["output"][:] = _outer_sum(d_logits, hidden)
+        d_hidden = _product(layers["output"][:, :-1].T, d_logits)
+        d_hidden *= (hidden[:-1] > 0) * scale
+        slopes["hidden"][:] = _outer_sum(d_hidden, features)
+        d_own, d_attended = _product(layers["hidden"][:, :-1].T, d_hidden).reshape(2, width, -1)
+
+        d_attended /= attention_total
         d_scores = _per_window(keys, d_attended)
         d_scores -= np.einsum("ft,ft->t", d_attended, features[width:-1])
         d_scores *= attention
@@ -166,30 +205,49 @@ class AttentionModel:
         slopes["query"][:] = d_queries @ features[:width].T
         d_own += layers["query"].T @ d_queries
 
-        d_keys = _by_window(attention, windows) @ _by_window(d_attended, windows).swapaxes(1, 2)
-        d_keys += _by_window(d_scores, windows) @ _by_window(queries, windows).swapaxes(1, 2)
-        d_keys[:, self.shape.overlap :] += _by_window(d_own, windows).swapaxes(1, 2)
-        cells = rows[:, :, None] * width + np.arange(width)
-        np.add.at(slopes["embedding"].reshape(-1), cells.ravel(), d_keys.ravel())
+        def by_token(activations: np.ndarray) -> np.ndarray:
+            return np.ascontiguousarray(activations.T).reshape(windows, -1, width)
+
+        d_keys = _by_window(attention, windows) @ by_token(d_attended)
+        d_keys += _by_window(d_scores, windows) @ by_token(queries)
+        d_keys[:, self.shape.overlap :] += by_token(d_own)
+        np.add.at(slopes["embedding"].reshape(-1), self._embedding_cells.take(rows, axis=0).ravel(), d_keys.ravel())
         return gradient
 
+    def _window_scores(self, layers: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        wanted, seen = targets.astype(np.intp).ravel(), self._forward(layers, self._row_of.take(inputs))
+        chance = np.maximum(seen.odds.take(self._class_cells(wanted)) / seen.odds_total, 1e-30)
+        each = np.where(wanted >= 0, np.log(chance) + self._log_share.take(wanted), 0)
+        return each.reshape(targets.shape) @ np.ones(self.shape.stride)
+
     def _named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
-        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self._layout.values()])[:-1])
-        return {name: part.reshape(shape) for (name, shape), part in zip(self._layout.items(), parts)}
+        return {name: flat[part].reshape(shape) for name, (part, shape) in self._layout.items()}
 
-    def _forward(self, layers: dict[str, np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The activations. Keys are (windows, span, width); all others have one column per predicted token."""
+    def _class_cells(self, wanted: np.ndarray) -> np.ndarray:
+        """Where each token's own class lies in a flattened array of (classes, tokens)."""
+        return self._class_of.take(wanted) * len(wanted) + np.arange(len(wanted))
+
+    def _forward(self, layers: dict[str, np.ndarray], rows: np.ndarray) -> _Activations:
+        """`features` and `hidden` end in a row of ones, which carries the bias of the layer after them."""
         windows, width = len(rows), self.shape.width
         keys = layers["embedding"].take(rows, axis=0)
         features = np.empty((2 * width + 1, windows * self.shape.stride), keys.dtype)
         _by_window(features[:width], windows)[:] = keys[:, self.shape.overlap :].swapaxes(1, 2)
         queries = layers["query"] @ features[:width]
-        scores = _per_window(keys, queries)
-        scores += np.tile(np.where(self._is_future, -np.inf, layers["position"][self._distance]), windows)
-        attention = _softmax(scores)
-        features[width:-1], features[-1] = _per_window(keys.swapaxes(1, 2), attention), 1
-        hidden = layers["hidden"] @ features
-        hidden *= hidden > 0
-        logits = layers["output"] @ hidden
-        logits += layers["prior"]
-        return keys, queries, attention, features, hidden, _softmax(logits)
+
+        def masked_scores() -> np.ndarray:
+            # Several windows take the bias at once, as numpy is slow on short rows.
+            bias = np.where(self._is_future, -np.inf, layers["position"][self._distance])
+            bias = np.tile(bias, math.gcd(windows, 50))
+            scores = _per_window(keys, queries).reshape(len(bias), -1, bias.shape[1])
+            scores += bias[:, None]
+            return scores.reshape(len(bias), -1)
+
+        attention, attention_total = _exponentials(masked_scores)
+        np.divide(_per_window(keys.swapaxes(1, 2), attention), attention_total, out=features[width:-1])
+        hidden = np.empty((self.shape.hidden + 1, features.shape[1]), keys.dtype)
+        features[-1] = hidden[-1] = 1
+        np.matmul(layers["hidden"], features, out=hidden[:-1])
+        np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
+        odds = _exponentials(lambda: _product(layers["output"] / math.log(2), hidden), np.exp2)
+        return _Activations(keys, queries, attention, attention_total, features, hidden, *odds)

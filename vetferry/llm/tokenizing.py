@@ -13,13 +13,15 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from vetferry.llm.batches import Words, slices
+from vetferry.llm.batches import Words, offsets_of, slices
 
 ID_LISTS = pa.list_(pa.int32())
 _CALL_BYTES = 2**16
+_LONGEST_WORD = 1024
 
 # How byte-level BPE cuts a text before merging: contractions, letters, digits, other signs, white space.
 _BYTE_PAIR_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_WHITE_START = r"^(?:$|[\pZ\x09-\x0D\x85])"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -86,6 +88,7 @@ class RankTokenizer:
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.end_id = len(ranks)
         self.alphabetical_ids = np.array([self.end_id, *(ranks[token] for token in sorted(ranks))])
+        self._token_bytes = np.array([len(token) for token in sorted(ranks, key=ranks.get)])
         self._encoding = tiktoken.Encoding(
             "words", pat_str=_BYTE_PAIR_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
@@ -96,11 +99,16 @@ class RankTokenizer:
         return words.join(self._cache.ids_of(words.distinct, self.encode_words))
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
-        """The IDs of each word."""
-        return pa.array([self._encode(f" {word}") for word in words.to_pylist()], ID_LISTS)
-
-    def _encode(self, word: str, longest: int = 1024) -> list[int]:
+        """The IDs of each word. Ordinary words are encoded in one call, and told apart by their lengths in bytes."""
+        texts, lengths = words.to_pylist(), pc.binary_length(words).to_numpy()
+        # Only a run of white space could make a token reach from one word into the next.
+        if lengths.max(initial=0) >= _LONGEST_WORD or pc.any(pc.match_substring_regex(words, _WHITE_START)).as_py():
+            return pa.array([self._encode(f" {word}") for word in texts], ID_LISTS)
+        ids = np.array(self._encoding.encode_ordinary(" ".join(["", *texts])), np.int32)
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(lengths + 1))
+        return pa.ListArray.from_arrays(offsets, ids)
+
+    def _encode(self, word: str) -> list[int]:
         """Merging takes quadratic time, so a very long word is encoded in parts."""
-        if len(word) <= longest:
-            return self._encoding.encode_ordinary(word)
-        return [token for at in range(0, len(word), longest) for token in self._encode(word[at : at + longest])]
+        parts = (word[at : at + _LONGEST_WORD] for at in range(0, len(word), _LONGEST_WORD))
+        return [token for part in parts for token in self._encoding.encode_ordinary(part)]
