@@ -89,21 +89,16 @@ def test_disclosure_equals_brute_force(frame, either_size):
     with_term = Counter(term for text in texts for term in set(re.findall("[a-z0-9]+", text.lower())))
     with_entity, together = Counter(), Counter()
     for text in map(str.lower, texts):
-        near = defaultdict(set)
-        for _, start, end in plain_mentions(text):
-            terms = re.finditer("[a-z0-9]+", text)
-            near[text[start:end]] |= {
-                t[0] for t in terms if start - 20 <= t.start() < start or end < t.end() <= end + 20
-            }
-        with_entity.update(near.keys())
-        together.update((entity, term) for entity in near for term in near[entity])
+        entities = {text[start:end] for _, start, end in plain_mentions(text)}
+        with_entity.update(entities)
+        together.update((entity, term) for entity in entities for term in set(re.findall("[a-z0-9]+", text)))
     expected = defaultdict(float)
     for (entity, term), count in together.items():
         prior = with_entity[entity] / (len(texts) + 1)
         if count >= 2 and (share := math.log(count / with_term[term] / prior) / -math.log(prior)) >= 0.3:
             expected[term] = max(expected[term], share)
 
-    found = disclosing_terms(frame(list(enumerate(texts)), DOCUMENTS), Policy(generalise_from=0.3, reach=20))
+    found = disclosing_terms(frame(list(enumerate(texts)), DOCUMENTS), Policy(generalise_from=0.3))
     assert "name0" in expected and "w1" not in expected
     assert dict(found.select("term", "disclosure").collect()) == pytest.approx(expected)
 
@@ -128,6 +123,29 @@ def test_revealing_terms_are_removed_or_generalised_but_copies_incriminate_nobod
     ]
 
 
+def test_a_name_discloses_an_address_at_any_distance(frame):
+    filler = "and so on " * 40
+    texts = [f"Dear Quillfeather, {filler}{closing} ada@mail.test" for closing in ("yours", "regards")]
+    texts += [f"Dear Marrowby, {filler}bo@mail.test"] * 6 + [f"{filler}Marrowby bo@mail.test"] * 2
+    texts += [f"Dear all, {filler}yours, regards"] * 100
+    result = sorted(sanitise(frame(list(enumerate(texts)), DOCUMENTS)).collect())
+    masked = [re.sub(r"\w+@mail\.test", "[EMAIL]", text) for text in texts]
+    assert [row.text for row in result] == [re.sub("Quillfeather|Marrowby", "", text) for text in masked]
+
+
+def test_different_letters_with_one_signature_are_independent_evidence(frame):
+    bodies = [" ".join(f"w{letter}x{word}" for word in range(40)) for letter in range(6)]
+    texts = [f"Marrowby, {body} {'and so on ' * 10}bo@mail.test" for body in bodies] + ["Marrowby came."]
+    result = sorted(sanitise(frame(list(enumerate(texts + ["and so on"] * 200)), DOCUMENTS)).collect())
+    assert result[6].text == "[NAME] came."
+
+
+def test_a_long_address_list_is_not_paired_entry_by_entry(frame):
+    listing = " ".join(f"Name{number} p{number}@mail.test" for number in range(10_000))
+    found = disclosing_terms(frame(list(enumerate([listing, listing, "other"])), DOCUMENTS))
+    assert found.where("term LIKE 'name%' AND disclosure > 0.99").count() == 10_000
+
+
 def test_any_phrase_can_be_protected(frame):
     notes = [f"{verb} zorvatil for Grey Fever" for verb in ("Takes", "Needs", "Got")] + [
         "Takes, needs or got, for rest"

@@ -8,7 +8,7 @@ documents of the corpus. Entities are masked, and terms that disclose too much a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from operator import add
 
@@ -26,8 +26,7 @@ from vetferry.llm.personal_data import (
     replace_spans,
     with_slicer,
 )
-from vetferry.model import union_all
-from vetferry.operators.joins import lookup
+from vetferry.operators.joins import balanced_join, lookup
 from vetferry.runtime.workspace import materialize, scratch_tables
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -39,16 +38,16 @@ _BETWEEN_TERMS = f"[^{TERM_CHARACTERS}]"
 class Policy:
     """What is protected, and how much of it a term may disclose.
 
-    A term co-occurs with an entity if it lies within `reach` characters of a mention, which keeps the pairs linear
-    in the mentions. It must do so in `min_documents` documents. As copies are no independent evidence, the term is
-    touched in documents without any mention only if the two met in `min_contexts` different contexts, and if any two
-    of the entity's contexts share on average at most `max_overlap` of their terms, which rules out near copies.
+    A term co-occurs with an entity in every document that holds both, however far apart. It must do so in
+    `min_documents` documents, since any word that occurs only once would disclose its document's entities in full.
+    A context is a document together with its copies. As copies are no independent evidence, the term is touched in
+    documents without any mention only if the two met in `min_contexts` different contexts, and if any two of the
+    entity's contexts share on average at most `max_overlap` of their unmasked terms, which rules out near copies.
     """
 
     detectors: Sequence[Detector] = CONTACT_DETAILS
     generalise_from: float = 0.9
     remove_from: float = 0.99
-    reach: int = 60
     min_documents: int = 2
     min_contexts: int = 3
     max_overlap: float = 0.5
@@ -59,38 +58,42 @@ def _terms(text: Column) -> Column:
 
 
 def _contexts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """`entity, terms, documents`: each set of terms around an entity in a document, and how many documents have it."""
-    margin = policy.reach + 1
-
-    def context(part: Callable[[Column, Column], Column], mention: Column) -> Column:
-        # Positions are those in the padded text. A term that touches the outer edge is out of reach.
-        before = part(mention["start"], mention["start"] + margin)
-        after = part(mention["end"] + margin, mention["end"] + 2 * margin)
-        whole = F.regexp_replace(F.concat_ws(" ", before, after), rf"^[{TERM_CHARACTERS}]+|[{TERM_CHARACTERS}]+\z", "")
-        return F.struct(F.xxhash64(mention["kind"], mention["entity"]).alias("entity"), _terms(whole).alias("terms"))
-
-    def contexts(found: Column) -> Column:
-        padded = F.concat(F.lit(" " * margin), "text", F.lit(" " * margin))
-        each = with_slicer(padded, lambda part: F.transform(found, lambda mention: context(part, mention)))
-        return F.when(F.size(found) > 0, each)
-
-    # Copies have the same contexts, so they are only counted.
-    digested = texts.withColumn("content", F.xxhash64("text"))
-    found = digested.select("content", F.posexplode(let(mentions(F.col("text"), policy.detectors), contexts)))
-    counted = found.select("content", "pos", "col.*").groupBy("content", "pos", "entity", "terms").count()
-    terms = F.sort_array(F.array_distinct(F.flatten(F.collect_set("terms"))))
-    per_text = counted.groupBy("content", "entity").agg(terms.alias("terms"), F.max("count").alias("documents"))
-    return per_text.groupBy("entity", "terms").agg(F.sum("documents").alias("documents"))
-
-
-def _entities(contexts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per entity, the documents that mention it, and the mean share of terms common to two of its contexts."""
-    parts = [
-        contexts.selectExpr("entity", "documents", "size(terms) AS terms"),
-        pairs.selectExpr("entity", "contexts * (contexts - 1D) AS shared"),
-    ]
-    overlap = "nvl(try_divide(sum(shared), (count(terms) - 1D) * sum(terms)), 0) AS overlap"
-    return union_all(parts).groupBy("entity").agg(F.sum("documents").alias("with_entity"), F.expr(overlap))
+    """Each `context` with mentions: its `entities`, all its `terms`, the `masked` ones, and how many `documents`."""
+    text = F.col("text")
+
+    def describe(found: Column) -> Column:
+        entities = F.transform(found, lambda mention: F.xxhash64(mention["kind"], mention["entity"]))
+        matches = with_slicer(text, lambda part: F.transform(found, lambda span: part(span["start"], span["end"])))
+        context = F.struct(
+            F.sort_array(F.array_distinct(entities)).alias("entities"),
+            F.sort_array(_terms(text)).alias("terms"),
+            F.sort_array(_terms(F.array_join(matches, " "))).alias("masked"),
+        )
+        return F.when(F.size(found) > 0, F.array(context))
+
+    described = texts.select(F.inline(let(mentions(text, policy.detectors), describe)))
+    counted = described.groupBy(*described.columns).agg(F.count("*").alias("documents"))
+    return counted.withColumn("context", F.xxhash64(*described.columns))
+
+
+def _entities(mentioned: DataFrame, policy: Policy) -> DataFrame:
+    """`entity, with_entity, in_contexts`: how many documents and contexts mention each entity that has enough.
+
+    Entities with the very same contexts are disclosed by the same terms, so one stands for a whole address list.
+    """
+    counts = [F.sum("documents").alias("with_entity"), F.count("*").alias("in_contexts")]
+    counted = mentioned.groupBy("entity").agg(*counts, F.bit_xor("context").alias("digest"))
+    supported = counted.where(F.col("with_entity") >= policy.min_documents)
+    return supported.groupBy("digest", "with_entity", "in_contexts").agg(F.min("entity").alias("entity")).drop("digest")
+
+
+def _overlaps(mentioned: DataFrame, contexts: DataFrame) -> DataFrame:
+    """`entity, overlap`: the mean share of unmasked terms that is common to two of the entity's contexts."""
+    unmasked = contexts.select("context", F.array_except("terms", "masked").alias("terms"))
+    terms = lookup(mentioned, unmasked, ["context"], "inner").withColumn("term", F.explode("terms"))
+    spread = terms.groupBy("entity", "in_contexts", "term").count()
+    overlap = "try_divide(sum(count * (count - 1D)), sum(count * (in_contexts - 1D))) AS overlap"
+    return spread.groupBy("entity").agg(F.expr(overlap))
 
 
 def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -99,32 +102,44 @@ def disclosing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFra
     `anywhere` says that this still holds when copies of a context count once, and that there are enough contexts.
     """
     texts = documents.select(text_of().alias("text"))
+    # One imagined document without the entity keeps its information above zero.
+    prior = F.col("with_entity") / (texts.count() + 1)
+    apart = F.col("with_term") - F.col("together")
+
+    def disclosure(together: Column) -> Column:
+        return F.log(together / (together + apart) / prior) / -F.log(prior)
+
+    # A term in more documents than this falls short even if it is in all of the entity's, so it need not be paired.
+    commonest = F.ceil(F.col("with_entity") * F.pow(prior, policy.generalise_from - 1))
+
     with scratch_tables(documents.sparkSession) as scratch:
         contexts = scratch(_contexts(texts, policy))
+        mentioned = contexts.select("context", "documents", F.explode("entities").alias("entity"))
+        mentioned = scratch(lookup(mentioned, _entities(mentioned, policy), ["entity"], "inner"))
+        bounds = mentioned.groupBy("context").agg(F.max(commonest).alias("bound"))
+        held = scratch(contexts.join(bounds, "context").select("context", "bound", F.explode("terms").alias("term")))
+
+        occurrences = sieved(texts.select(F.explode(_terms(F.col("text"))).alias("term")), held, "term")
+        terms = occurrences.groupBy("term").agg(F.count("*").alias("with_term"))
+        terms = scratch(terms.where(F.col("with_term") >= policy.min_documents))
+        rare = scratch(lookup(held, terms, ["term"], "inner").where("with_term <= bound").drop("bound"))
+
+        is_spread = F.col("contexts") >= policy.min_contexts
         pairs = scratch(
-            contexts.select("entity", "documents", F.explode("terms").alias("term"))
-            .groupBy("entity", "term")
+            balanced_join(mentioned, rare, ["context"])
+            .where(F.col("with_term") <= commonest)
+            .groupBy("entity", "with_entity", "term", "with_term")
             .agg(F.sum("documents").alias("together"), F.count("*").alias("contexts"))
-            .where(F.col("together") >= policy.min_documents)
+            .withColumn("disclosure", disclosure(F.col("together")))
+            .where((F.col("together") >= policy.min_documents) & (F.col("disclosure") >= policy.generalise_from))
+            .withColumn("without_copies", is_spread & (disclosure(F.col("contexts")) >= policy.generalise_from))
         )
-        occurrences = sieved(texts.select(F.explode(_terms(F.col("text"))).alias("term")), pairs, "term")
-        terms = scratch(occurrences.groupBy("term").agg(F.count("*").alias("with_term")))
-        counts = lookup(pairs, _entities(contexts, pairs), ["entity"], "inner")
-        counts = lookup(counts, terms, ["term"], "inner", skew_like=pairs)
-
-        # One imagined document without the entity keeps its information above zero.
-        prior = F.col("with_entity") / (texts.count() + 1)
-        apart = F.greatest(F.col("with_term") - F.col("together"), F.lit(0))
-
-        def disclosure(together: Column) -> Column:
-            return F.log(together / (together + apart) / prior) / -F.log(prior)
-
-        is_independent = (F.col("contexts") >= policy.min_contexts) & (F.col("overlap") <= policy.max_overlap)
-        anywhere = is_independent & (disclosure(F.col("contexts")) >= policy.generalise_from)
-        worst = counts.groupBy("term").agg(
-            F.max(disclosure(F.col("together"))).alias("disclosure"), F.bool_or(anywhere).alias("anywhere")
+        exposed = lookup(mentioned, pairs.where("without_copies").select("entity"), ["entity"], "left_semi")
+        judged = lookup(pairs, scratch(_overlaps(exposed, contexts)), ["entity"])
+        anywhere = F.col("without_copies") & (F.coalesce("overlap", F.lit(0)) <= policy.max_overlap)
+        return materialize(
+            judged.groupBy("term").agg(F.max("disclosure").alias("disclosure"), F.bool_or(anywhere).alias("anywhere"))
         )
-        return materialize(worst.where(F.col("disclosure") >= policy.generalise_from))
 
 
 def _span(start: Column, end: Column, kind: Column, replacement: Column, is_term: bool) -> Column:
