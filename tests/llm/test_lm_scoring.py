@@ -107,6 +107,14 @@ def test_the_gradient_equals_finite_differences(tiny):
     np.testing.assert_allclose(tiny.gradient(weights, inputs, targets), slopes, atol=1e-6)
 
 
+def test_context_chooses_among_the_subwords_of_one_class():
+    model = AttentionModel(np.ones(SYMBOLS), np.arange(SYMBOLS), 0, Architecture(classes=1))
+    ids = np.tile(np.arange(1, SYMBOLS), 40_000)
+    model.weights = model.trained_on([(ids, np.arange(0, len(ids) + 1, 36))], Schedule().rate)
+    before, right, wrong = log_probabilities(model, [[1, 2, 3], [1, 2, 3, 4], [1, 2, 3, 7]])
+    assert math.exp(right - before) > 0.9 and math.exp(wrong - before) < 0.01
+
+
 def test_the_baseline_of_the_sample_corpus_equals_brute_force(spark):
     found = language_model_scores(spark, data_folder("sf0.001")).collect()
     assert_baseline(found, sample_rows("documents", "doc_id", "text"), lambda i: zlib.crc32(str(i).encode()) % 7 == 2)

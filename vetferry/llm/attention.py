@@ -3,9 +3,9 @@
 One attention layer with learned relative positions feeds a rectified hidden layer. With a single head, the key and
 value projections can be absorbed by the query projection and the hidden layer, so they are not stored.
 
-The output is factored (Goodman, ICASSP 2001): the network predicts a subword's class, and the corpus counts give its
-share of that class. Classes are equally probable runs of the alphabetically sorted vocabulary, so a class stands for
-how the subword begins. The result is a proper distribution over all subwords, at a small part of the cost.
+The output is factored (Goodman, ICASSP 2001): the network predicts a subword's class, and from the same hidden state
+the subword within that class (see `subword_trees`). Classes are equally probable runs of the alphabetically sorted
+vocabulary, so a class stands for how the subword begins. The result is a proper distribution over all subwords.
 """
 
 from __future__ import annotations
@@ -19,17 +19,19 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from vetferry.llm.batches import offsets_of
+from vetferry.llm.subword_trees import SubwordTrees
 
 WINDOWS_PER_STEP = 250
 _BLOCKS_PER_STEP = 5
 _SAFE_LOGIT = 40
+_SETTLING_STEPS = 100
 
 
 @dataclass(frozen=True)
 class Architecture:
     """A window scores `stride` tokens, and repeats the last `overlap` of the window before as context only.
 
-    The defaults let one core train on about a million tokens a second, so that a whole corpus can be learned from.
+    The defaults keep a step cheap, so that a whole corpus can be learned from.
     """
 
     width: int = 8
@@ -130,7 +132,7 @@ class AttentionModel:
         self._class_of = np.empty(len(counts), np.intp)
         self._class_of[alphabetical_ids] = np.unique(runs, return_inverse=True)[1]
         class_shares = np.bincount(self._class_of, shares)
-        self._log_share = np.log(shares / class_shares[self._class_of])
+        self._trees = SubwordTrees(shares, self._class_of)
 
         # The most frequent subwords have an embedding each, and all others share the last quarter of the table.
         rank, common = np.argsort(np.argsort(-counts, kind="stable")), shape.embeddings * 3 // 4
@@ -147,6 +149,7 @@ class AttentionModel:
             "position": -0.5 * np.abs(np.arange(span) - 1.0),
             "hidden": normal(0, shape.width**-0.5, (shape.hidden, 2 * shape.width + 1)),
             "output": np.column_stack([np.zeros((len(class_shares), shape.hidden)), np.log(class_shares)]),
+            "forks": np.zeros((self._trees.forks, shape.hidden + 1)),
         }
         starts = offsets_of([values.size for values in initial.values()]).tolist()
         self._layout = {
@@ -166,32 +169,50 @@ class AttentionModel:
         return np.bincount(owners, sums, len(offsets) - 1)
 
     def trained_on(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float, passes: int = 1) -> np.ndarray:
-        """The weights after RMSProp has seen every window of some batches of `ids, offsets`, in shuffled steps."""
-        weights, squares = self.weights.copy(), np.zeros_like(self.weights)
+        """The weights after RMSProp has seen every window of some batches of `ids, offsets`, in shuffled steps.
+
+        A step passes few of the forks, so those follow AdaGrad, which leaves all others alone.
+        """
+        weights = self.weights.copy()
+        network, forks = weights[: self._layout["forks"][0].start], self._named(weights)["forks"]
+        squares, fork_squares = np.zeros_like(network), np.full(len(forks), _SETTLING_STEPS, weights.dtype)
         draw, steps = np.random.default_rng(0), 0
         for ids, offsets in texts:
             inputs, targets, _ = cut_windows(ids, offsets, self.start_id, self.shape)
             order = np.concatenate([draw.permutation(len(inputs)) for _ in range(passes)])
             for at in range(0, len(order), WINDOWS_PER_STEP):
                 step, steps = order[at : at + WINDOWS_PER_STEP], steps + 1
-                gradient = self.gradient(weights, inputs[step], targets[step])
+                gradient, passed, d_forks = self._sparse_gradient(weights, inputs[step], targets[step])
                 squares += max(0.01, 1 / steps) * (gradient * gradient + 1e-2 - squares)
-                weights -= rate / math.sqrt(1 + steps / 100) * gradient / np.sqrt(squares)
+                network -= rate / math.sqrt(1 + steps / _SETTLING_STEPS) * gradient / np.sqrt(squares)
+                fork_squares[passed] += np.einsum("pf,pf->p", d_forks, d_forks)
+                forks[passed] -= d_forks * (rate / np.sqrt(fork_squares[passed] / _SETTLING_STEPS))[:, None]
         return weights
 
     def gradient(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log probability of some windows' targets."""
-        gradient, windows, width = np.zeros_like(weights), len(inputs), self.shape.width
+        network, passed, d_forks = self._sparse_gradient(weights, inputs, targets)
+        gradient = np.pad(network, (0, len(weights) - len(network)))
+        self._named(gradient)["forks"][passed] = d_forks
+        return gradient
+
+    def _sparse_gradient(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The gradient of all layers before the forks, the forks that the targets pass, and the gradient of those."""
+        windows, width = len(inputs), self.shape.width
+        gradient = np.zeros(self._layout["forks"][0].start, weights.dtype)
         layers, slopes = self._named(weights), self._named(gradient)
         rows, wanted = self._row_of.take(inputs), targets.ravel()
         keys, queries, attention, attention_total, features, hidden, d_logits, odds_total = self._forward(layers, rows)
 
+        passed, d_forks, d_within = self._trees.gradient(layers["forks"], hidden, wanted)
         d_logits.reshape(-1)[self._class_cells(wanted)] -= odds_total
         scale = (wanted >= 0) / odds_total
         hidden *= scale
         slopes["output"][:] = _outer_sum(d_logits, hidden)
         d_hidden = _product(layers["output"][:, :-1].T, d_logits)
-        d_hidden *= (hidden[:-1] > 0) * scale
+        d_hidden *= scale
+        d_hidden += d_within[:-1]
+        d_hidden *= hidden[:-1] > 0
         slopes["hidden"][:] = _outer_sum(d_hidden, features)
         d_own, d_attended = _product(layers["hidden"][:, :-1].T, d_hidden).reshape(2, width, -1)
 
@@ -212,16 +233,19 @@ class AttentionModel:
         d_keys += _by_window(d_scores, windows) @ by_token(queries)
         d_keys[:, self.shape.overlap :] += by_token(d_own)
         np.add.at(slopes["embedding"].reshape(-1), self._embedding_cells.take(rows, axis=0).ravel(), d_keys.ravel())
-        return gradient
+        return gradient, passed, d_forks
 
     def _window_scores(self, layers: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         wanted, seen = targets.astype(np.intp).ravel(), self._forward(layers, self._row_of.take(inputs))
         chance = np.maximum(seen.odds.take(self._class_cells(wanted)) / seen.odds_total, 1e-30)
-        each = np.where(wanted >= 0, np.log(chance) + self._log_share.take(wanted), 0)
+        within = self._trees.log_probabilities(layers["forks"], seen.hidden, wanted)
+        each = np.where(wanted >= 0, np.log(chance) + within, 0)
         return each.reshape(targets.shape) @ np.ones(self.shape.stride)
 
     def _named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
-        return {name: flat[part].reshape(shape) for name, (part, shape) in self._layout.items()}
+        """Views of the layers in a flat vector, which may end before the forks."""
+        layout = self._layout.items()
+        return {name: flat[part].reshape(shape) for name, (part, shape) in layout if part.stop <= len(flat)}
 
     def _class_cells(self, wanted: np.ndarray) -> np.ndarray:
         """Where each token's own class lies in a flattened array of (classes, tokens)."""

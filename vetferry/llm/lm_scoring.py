@@ -30,6 +30,7 @@ Batches = Iterator[pa.RecordBatch]
 ID_TYPE = np.dtype("<u2")
 _LONGEST_COMMON_WORD = 32
 _WEIGHT_UNIT = 2**16
+_CELLS_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -116,14 +117,19 @@ def _encode(texts: DataFrame, tokenizer: RankTokenizer, common: pa.Table) -> Dat
 
 def _sum_over_tasks(encoded: DataFrame, vector_of: Callable[[Batches], np.ndarray], size: int) -> np.ndarray:
     """Add up one vector of integers per task. The sum is exact, so it does not depend on which task ends first."""
+    names, rows = [f"cell{number}" for number in range(_CELLS_PER_ROW)], -(-size // _CELLS_PER_ROW)
 
     def cells(batches: Batches) -> Batches:
         vector = vector_of(small_batches(batches, "ids"))
-        yield pa.record_batch({"cell": np.flatnonzero(vector), "value": vector[vector != 0]})
+        table = np.pad(vector, (0, -size % _CELLS_PER_ROW)).reshape(rows, -1)
+        filled = np.flatnonzero(table.any(axis=1))
+        yield pa.record_batch([filled, *table[filled].T], ["row", *names])
 
-    vectors = encoded.select("ids").mapInArrow(cells, "cell BIGINT, value BIGINT")
-    sums = vectors.groupBy("cell").agg(F.sum(F.col("value").cast("decimal(20,0)")).cast("double")).toArrow()
-    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
+    vectors = encoded.select("ids").mapInArrow(cells, ", ".join(f"{name} BIGINT" for name in ["row", *names]))
+    sums = vectors.groupBy("row").agg(*(F.expr(f"double(sum({name}::DECIMAL(20, 0)))") for name in names)).toArrow()
+    total = np.zeros((rows, _CELLS_PER_ROW))
+    total[sums["row"].to_numpy()] = np.column_stack([column.to_numpy() for column in sums.columns[1:]])
+    return total.ravel()[:size]
 
 
 def _count_subwords(size: int, batches: Batches) -> np.ndarray:
@@ -131,7 +137,7 @@ def _count_subwords(size: int, batches: Batches) -> np.ndarray:
 
 
 def _train_locally(model: Broadcast, rate: float, passes: int, batches: Batches) -> np.ndarray:
-    """A task's new weights in fixed point, multiplied by the number of subwords that it saw; then that number."""
+    """A task's change of the weights in fixed point, times the number of subwords that it saw; then that number."""
     seen = []
 
     def texts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -139,8 +145,8 @@ def _train_locally(model: Broadcast, rate: float, passes: int, batches: Batches)
             seen.append(len(ids))
             yield ids, offsets
 
-    weights = model.value.trained_on(texts(), rate, passes)
-    return np.append(np.rint(weights * _WEIGHT_UNIT).astype(np.int64), 1) * sum(seen)
+    change = model.value.trained_on(texts(), rate, passes) - model.value.weights
+    return np.append(np.rint(change * _WEIGHT_UNIT).astype(np.int64), 1) * sum(seen)
 
 
 def _train(training: DataFrame, tokenizer: RankTokenizer, shape: Architecture, schedule: Schedule) -> AttentionModel:
@@ -154,7 +160,7 @@ def _train(training: DataFrame, tokenizer: RankTokenizer, shape: Architecture, s
         step = partial(_train_locally, broadcast(training.sparkSession, model), schedule.rate, max(passes, 1))
         sums = _sum_over_tasks(training.where(f"draw >= {begin} AND draw < {end}"), step, len(model.weights) + 1)
         if sums[-1]:
-            model.weights = (sums[:-1] / sums[-1] / _WEIGHT_UNIT).astype(np.float32)
+            model.weights = (model.weights + sums[:-1] / sums[-1] / _WEIGHT_UNIT).astype(np.float32)
         begin = end
     return model
 
