@@ -141,6 +141,17 @@ def test_held_out_text_that_keeps_a_distant_agreement_scores_higher(frame, token
     assert all(row.score > row.base_score / 3 for row in scored[10:20])
 
 
+def test_a_single_pass_beats_subword_frequencies_on_held_out_text(frame, tokenizer):
+    draw, animals = random.Random(2), ["cat", "dog", "fish", "horse"]
+    stories = [" ".join(f"the {one} is a {one}" for one in draw.choices(animals, k=30)) for _ in range(4000)]
+    documents = frame(list(enumerate(stories)), DOCUMENTS).repartition(2)
+    trained, frequencies = (
+        sorted(score_documents(documents, F.col("doc_id") < 20, tokenizer, schedule=schedule).collect())[:20]
+        for schedule in (ONE_PASS, Schedule(phases=0))
+    )
+    assert all(ours.held_out and ours.score > theirs.score / 2 for ours, theirs in zip(trained, frequencies))
+
+
 def test_without_training_texts_the_model_is_uniform(frame, tokenizer):
     row = score_documents(frame([(None, "the")], DOCUMENTS), F.lit(True), tokenizer).first()
     assert row[:6] == (None, True, 2, 0, 0, 0.0) and row.score == pytest.approx(-2 * math.log10(tokenizer.end_id + 1))
