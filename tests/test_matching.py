@@ -148,6 +148,27 @@ def test_a_catch_all_is_matched_by_each_name_and_by_its_bills(spark):
     assert bag(pairs) == bag([("billed", "unnamed"), *((name, "exact") for name in names)])
 
 
+def test_a_catch_all_meets_the_namesakes_and_relatives_with_the_best_evidence(spark):
+    def catch_all(mark: str, *names: str) -> set[str]:
+        return {*names, *(f"{mark * 3} {mark * 3}{number}" for number in range(CATCH_ALL_NAMES))}
+
+    decoy = {"names": {"Jo Doe", "Al Fir"}, "pets": {"rex", "tom"}}
+    misc = {"names": catch_all("m", "Jo Doe", "Al Fir", "Bo Elm"), "vets": {"v1", "v2"}, "pets": {"rex", "tom"}}
+    people = {
+        (SYSTEM_ONE, "a"): decoy,
+        (SYSTEM_THREE, "a"): decoy,
+        (SYSTEM_ONE, "misc"): misc,
+        (SYSTEM_THREE, "jo"): {"names": {"Jo Doe"}, "vets": {"v1"}},
+        (SYSTEM_THREE, "kim"): {"names": {"Kim Elm"}, "pets": {"rex"}},
+        (SYSTEM_THREE, "other"): {"names": catch_all("o", "Al Fir"), "vets": {"v2"}},
+        (SYSTEM_THREE, "rest"): {"names": catch_all("r", "Sue Elm"), "pets": {"tom"}},
+        (SYSTEM_THREE, "stranger"): {"names": catch_all("s", "Viv Elm")},
+    }
+    pairs = score_client_pairs(records_of(spark, on_file(people))).where("client_id_a = 'misc' AND client_id_b <> 'a'")
+    expected = {"jo": "exact", "kim": "family_only", "other": "exact", "rest": "family_only"}
+    assert bag(pairs.select("client_id_b", "name_match")) == bag(expected.items())
+
+
 def test_no_candidate_has_better_evidence_than_some_listed_partner(spark):
     draw = random.Random(7)
     pools = {

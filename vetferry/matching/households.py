@@ -60,7 +60,7 @@ def _link_through_pets(clients: DataFrame, pets: DataFrame, family: Column) -> t
         clients.sparkSession,
         lambda: _names_of_nodes(clients, nodes),
         lambda: _names_of_nodes(pets, nodes),
-        lambda: _catch_all_limit(nodes),
+        lambda: catch_all_limit(nodes),
     )
     owned = pet_names.selectExpr("node", "name AS pet")
     families = names.select("clinic_id", "node", "name_count", family.alias("family")).distinct()
@@ -77,7 +77,7 @@ def _names_of_nodes(records: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(named.select("clinic_id", "node", "name_count", "name").distinct())
 
 
-def _catch_all_limit(nodes: DataFrame) -> tuple[int, int]:
+def catch_all_limit(nodes: DataFrame) -> tuple[int, int]:
     """The most names that an ordinary client may have, and the number of clients that have more.
 
     Combining each family name of a catch-all with each of its pets would be quadratic, so catch-alls get the

@@ -10,8 +10,9 @@ each record and each of its candidates, the record is paired with someone of the
 the same kinds of trait and agrees at least as well by name. No better evidence is ever passed over; among candidates
 that the evidence cannot tell apart, the least client ID stands for all.
 
-An ID with very many names is a catch-all and not one person. Combining each of its names with each of its bills would
-be quadratic and mean nothing, so it gets a partner for every name, and is otherwise treated as having none.
+An ID with very many names is a catch-all. It has the candidates of all its names and those of a record without any,
+under the same guarantee. Combining each of its names with each of its bills would be quadratic, so it is only searched
+for the traits that its ordinary namesakes have, and catch-alls that are candidates by name are paired directly.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vetferry.functions.ids import with_stable_ids
 from vetferry.functions.text import family_name, given_name, is_missing, normalized_name
-from vetferry.matching.households import CATCH_ALL_NAMES
+from vetferry.matching.households import CATCH_ALL_NAMES, catch_all_limit
 from vetferry.matching.mixture import NAME_MATCHES, TRAITS, match_probabilities
 from vetferry.matching.names import COUNTER_CLIENT, normalized_names
 from vetferry.model import CLIENT_KEY, CLIENTS, Batch, union_all
@@ -75,7 +76,7 @@ def _link(records: Batch) -> tuple[DataFrame, DataFrame]:
     profiles, name_keys = concurrently(spark, lambda: _profiles(people, traits), lambda: _name_keys(names))
     compared, (chance, headcount) = concurrently(
         spark,
-        lambda: _compare(_candidate_pairs(name_keys, traits), profiles, name_keys, traits),
+        lambda: _compare(_candidate_pairs(people, name_keys, traits), profiles, name_keys, traits),
         lambda: _chance_agreement(profiles, names, traits),
     )
     patterns = compared.groupBy(*_PATTERN).agg(F.expr("count(*) AS pairs")).toArrow().to_pandas()
@@ -158,30 +159,47 @@ def _held_across_sources(traits: DataFrame) -> DataFrame:
     return materialize(lookup(traits, spread, value, "left_semi"))
 
 
-def _split(members: DataFrame, traits: DataFrame, trait: str) -> DataFrame:
-    """Divide blocks by their members' values of one trait."""
-    valued = balanced_join(members, traits.where(F.col("trait") == trait).select("node", "value"), ["node"])
+def _split(members: DataFrame, traits: DataFrame, trait: str, has_followers: bool) -> DataFrame:
+    """Divide blocks by their members' values of one trait. One who `follows` only joins the parts that others open."""
+    values = traits.where(F.col("trait") == trait).select("node", "value")
+    valued = balanced_join(members.where("NOT follows"), values, ["node"])
+    if has_followers:
+        valued = materialize(valued)
+        offers = balanced_join(members.where("follows"), valued.select(*_BLOCK, "value").distinct(), _BLOCK)
+        valued = union_all([valued, lookup(offers, values, ["node", "value"], "left_semi")])
     return valued.withColumn("block", F.xxhash64("block", "value")).drop("value")
 
 
-def _first_blocks(name_keys: DataFrame, traits: DataFrame) -> DataFrame:
+def _first_blocks(name_keys: DataFrame, traits: DataFrame, limit: int, has_followers: bool) -> DataFrame:
     """People by the `block`s in which candidates meet, with the traits that may split those further.
 
-    One who `seeks` has all others in the block as candidates.
+    One who `seeks` has all others in the block as candidates. One with over `limit` names `follows` in their blocks.
     """
 
     def blocks(rows: DataFrame, seeks: str, splits: str) -> DataFrame:
-        return rows.selectExpr(*_PERSON, "xxhash64(trait, value) AS block", f"{seeks} AS seeks", f"{splits} AS splits")
+        follows = f"name_count > {limit} AND trait IN {NAME_MATCHES} AS follows"
+        roles = (f"{seeks} AS seeks", follows, f"{splits} AS splits")
+        return rows.selectExpr(*_PERSON, "xxhash64(trait, value) AS block", *roles)
 
     is_named = f"name_count BETWEEN 1 AND {CATCH_ALL_NAMES}"
-    namesakes = blocks(name_keys.where("trait <> 'family_only'"), "true", f"if({is_named}, array{TRAITS}, array())")
-    families = blocks(name_keys.where(f"trait = 'family_only' AND {is_named}"), "true", "array('bills', 'vets')")
+    namesakes = blocks(name_keys.where("trait <> 'family_only'"), "true", f"array{TRAITS}")
+    families = blocks(name_keys.where("trait = 'family_only'"), "true", "array('bills', 'vets')")
     holders = blocks(traits.where("trait <> 'vets'"), f"NOT {is_named}", "array_remove(array('pets', 'vets'), trait)")
     sought = lookup(holders, holders.where("seeks").select(*_BLOCK).distinct(), _BLOCK, "left_semi")
-    return union_all([namesakes, _split(families, traits, "pets"), sought])
+    return union_all([namesakes, _split(families, traits, "pets", has_followers), sought])
 
 
-def _candidate_pairs(name_keys: DataFrame, traits: DataFrame) -> DataFrame:
+def _catch_all_pairs(name_keys: DataFrame, traits: DataFrame) -> DataFrame:
+    """The pairs `a, b` of catch-alls that have a matching name, or both a family name and a pet in common."""
+    key = ["clinic_id", "trait", "value"]
+    left, right = (name_keys.selectExpr(*key, f"node AS {end}", f"source AS source_{end}").distinct() for end in "ab")
+    met = balanced_join(left, right, key).where("source_a < source_b").groupBy("a", "b")
+    met = materialize(met.agg(F.expr("bool_or(trait <> 'family_only') AS by_name")))
+    relatives = shared_items(met.where("NOT by_name"), traits.where("trait = 'pets'").select("node", "value"))
+    return union_all([met.where("by_name").select("a", "b"), relatives.select("a", "b")])
+
+
+def _candidate_pairs(people: DataFrame, name_keys: DataFrame, traits: DataFrame) -> DataFrame:
     """Distinct node pairs `a, b`, where `a` has the lesser source.
 
     Within a block, everyone who seeks is paired with the least member from each other source. That settles a block
@@ -189,21 +207,26 @@ def _candidate_pairs(name_keys: DataFrame, traits: DataFrame) -> DataFrame:
     of its parts that are still crowded, until every combination of evidence has a block of its own.
     """
     traits = _held_across_sources(traits)
-    levels = [materialize(_first_blocks(name_keys, traits))]
+    limit, catch_alls = catch_all_limit(people)
+    levels = [materialize(_first_blocks(name_keys, traits, limit, catch_alls > 0))]
     # The most telling trait comes first, which leaves the fewest crowded parts to split again.
     for trait in ("bills", "pets", "vets"):
         members = union_all(levels)
         sides = members.groupBy(*_BLOCK, "source").agg(F.expr("count(*) AS size"), F.expr("bool_or(seeks) AS seeks"))
         blocks = sides.groupBy(*_BLOCK).agg(F.expr("count(*) > 1 AND max(size) > 1 AND bool_or(seeks) AS crowded"))
         unsettled = lookup(members, blocks.where("crowded").select(*_BLOCK), _BLOCK, "left_semi")
-        levels.append(materialize(_split(unsettled.where(F.array_contains("splits", trait)), traits, trait)))
+        divisible = unsettled.where(F.array_contains("splits", trait))
+        levels.append(materialize(_split(divisible, traits, trait, catch_alls > 0)))
 
     members = union_all(levels)
     anchors = members.groupBy(*_BLOCK, F.expr("source AS anchor_source"))
     anchors = anchors.agg(F.expr("min_by(node, client_id) AS anchor"))
     pairs = lookup(members.where("seeks"), anchors, _BLOCK, "inner").where("source <> anchor_source")
     ordered = ("if(source < anchor_source, node, anchor) AS a", "if(source < anchor_source, anchor, node) AS b")
-    return materialize(pairs.selectExpr(*ordered).distinct())
+    pairs = pairs.selectExpr(*ordered)
+    if catch_alls:
+        pairs = union_all([pairs, _catch_all_pairs(name_keys.where(f"name_count > {limit}"), traits)])
+    return materialize(pairs.distinct())
 
 
 def _compare(pairs: DataFrame, profiles: DataFrame, name_keys: DataFrame, traits: DataFrame) -> DataFrame:
