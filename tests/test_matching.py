@@ -15,6 +15,7 @@ from vetferry import Migration
 from vetferry.matching.households import CATCH_ALL_NAMES, households
 from vetferry.matching.linkage import merge_map, score_client_pairs
 from vetferry.matching.mixture import NAME_MATCHES, TRAITS
+from vetferry.operators.overlap import shared_items
 from vetferry.sources.feeds import SYSTEM_ONE, SYSTEM_THREE
 
 NAMED = "source STRING, clinic_id STRING, client_id STRING, name STRING"
@@ -223,3 +224,19 @@ def test_the_merge_map_points_each_person_to_one_surviving_id(spark):
 
 def test_no_clients_give_no_merges(spark):
     assert merge_map(records_of(spark, dict.fromkeys(SCHEMAS, [])), 0.9).isEmpty()
+
+
+def test_only_evidence_that_two_systems_have_is_compared(spark, monkeypatch):
+    compared = []
+
+    def noting(pairs, items):
+        compared.extend(items.where("trait = 'bills'").collect())
+        return shared_items(pairs, items)
+
+    monkeypatch.setattr("vetferry.matching.linkage.shared_items", noting)
+    people = {
+        (SYSTEM_ONE, "c1"): {"names": {"Jo Doe"}, "bills": set(range(1, 51))},
+        (SYSTEM_THREE, "c2"): {"names": {"Jo Doe"}, "bills": set(range(50, 99))},
+    }
+    (pair,) = score_client_pairs(records_of(spark, on_file(people))).collect()
+    assert (pair.name_match, pair.bills) == ("exact", "shared") and len(compared) == 2
