@@ -12,6 +12,7 @@ import pytest
 from tests.examples import SCHEMAS, awkward_tables, in_memory
 from tests.support import as_if_large, bag, groups_of, stable_id
 from vetferry import Migration
+from vetferry.functions.ids import with_stable_ids
 from vetferry.matching.households import CATCH_ALL_NAMES, households
 from vetferry.matching.linkage import merge_map, score_client_pairs
 from vetferry.matching.mixture import NAME_MATCHES, TRAITS
@@ -240,3 +241,18 @@ def test_only_evidence_that_two_systems_have_is_compared(spark, monkeypatch):
     }
     (pair,) = score_client_pairs(records_of(spark, on_file(people))).collect()
     assert (pair.name_match, pair.bills) == ("exact", "shared") and len(compared) == 2
+
+
+def test_only_linked_people_are_given_ids_for_the_merge_map(frame, monkeypatch):
+    people = frame([("s", "town", f"c{n}", n) for n in range(50)], NAMED.replace("name STRING", "node BIGINT"))
+    scored, keyed = frame([(3, 4, 0.95), (5, 6, 0.1)], "a BIGINT, b BIGINT, match_probability DOUBLE"), []
+
+    def noting(rows, **ids):
+        keyed.append(rows.count())
+        return with_stable_ids(rows, **ids)
+
+    monkeypatch.setattr("vetferry.matching.linkage._link", lambda _: (people, scored))
+    monkeypatch.setattr("vetferry.matching.linkage.with_stable_ids", noting)
+    merges = merge_map(None, 0.9).select("client_id", "surviving_id", "record_count")
+    survivor = stable_id("s", "town", "client", "c3")
+    assert bag(merges) == bag([("c3", survivor, 2), ("c4", survivor, 2)]) and keyed == [2]

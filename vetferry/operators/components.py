@@ -50,12 +50,15 @@ def with_component_heads(nodes: DataFrame, components: DataFrame, order: Sequenc
 
     A node that is in no component is one of its own.
     """
-    identity = F.struct(*order)
     members = materialize(lookup(nodes, components, ["node"]))
-    linked = members.where("component IS NOT NULL")
-    summaries = linked.groupBy("component").agg(F.min(identity).alias("head"), F.expr("count(*) AS size"))
-    alone = members.where("component IS NULL").withColumns({"head": identity, "size": F.expr("1L")})
-    return lookup(linked, summaries, ["component"], "inner").unionByName(alone).drop("component")
+    alone = members.where("component IS NULL").withColumns({"head": F.struct(*order), "size": F.expr("1L")})
+    return with_heads(members.where("component IS NOT NULL"), order).unionByName(alone.drop("component"))
+
+
+def with_heads(members: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The same for nodes that already have their `component`, so that nodes without a link cost nothing."""
+    summaries = members.groupBy("component").agg(F.min(F.struct(*order)).alias("head"), F.expr("count(*) AS size"))
+    return lookup(members, summaries, ["component"], "inner").drop("component")
 
 
 def _moves(graph: DataFrame, pass_number: int) -> DataFrame:
