@@ -38,3 +38,7 @@ def test_groups_are_spread_by_their_number_and_hot_ones_are_not_gathered(spark):
         assert max(bag(counts.select(F.spark_partition_id())).values()) <= 200
         placed = per_key(rows, ["key"], lambda part: part.withColumn("task", F.spark_partition_id()))
         assert len({task for key, task in placed.collect() if key == -1}) == 2
+
+
+def test_acceptance_checks_take_more_tasks_for_more_rows(spark):
+    assert widest_stage(spark, "source_acceptance_checks", rows_per_task=100) >= 100

@@ -7,9 +7,11 @@ parent's ID without a join. The lengths keep ('ab', 'c') apart from ('a', 'bc').
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_UUID = "^" + "-".join(f"[0-9a-f]{{{digits}}}" for digits in (8, 4, 4, 4, 12)) + r"\z"
+
 
 def _with_length(column: str) -> str:
     """Lengths count UTF-16 code units. Only text outside ASCII has to be transcoded to measure it."""
@@ -57,3 +59,9 @@ def with_stable_id_by_kind(rows: DataFrame, column: str) -> DataFrame:
     """Replace the exported IDs in a column with stable ones, where each row names its own `kind`."""
     digests = rows.withColumn(column, F.expr(_digest(_with_length("kind"), column)))
     return digests.withColumn(column, F.expr(_as_uuid(column)))
+
+
+def packed_id(column: str) -> Column:
+    """Bytes that are equal exactly where the IDs are: 16 for a lower-case UUID, and more than 16 for anything else."""
+    as_it_is = F.concat(F.col(column).cast("binary"), F.lit(bytes(17)))
+    return F.when(F.col(column).rlike(_UUID), F.expr(f"unhex(replace({column}, '-'))")).otherwise(as_it_is)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetferry.model import BOOKS, INVOICE_KEY, INVOICES, Batch, union_all
+from vetferry.functions.ids import packed_id
+from vetferry.model import BOOKS, INVOICE_KEY, INVOICES, Batch, Entity, union_all
+from vetferry.operators.grouping import per_key
 from vetferry.plans.mapping import to_target
 from vetferry.plans.migration import Migration
 from vetferry.quality.findings import Census
 from vetferry.runtime.session import local_frame
+from vetferry.runtime.workspace import scratch_tables, settle
 
 # Each check, with the input figure that its deviation is to be held against.
 CHECKS = {
@@ -29,12 +32,28 @@ class AcceptanceError(RuntimeError):
 def check_sources(migration: Migration) -> DataFrame:
     """`source, check_name, input_value, deviation, passed`, measured on what the mappings really return."""
     exported, invoices = migration.exported(), migration.invoices()
-    migrated = Batch(*(invoices if e is INVOICES else to_target(e, rows, "source") for e, rows in exported.items()))
+    mapped = Batch(*(invoices if e is INVOICES else to_target(e, rows, "source") for e, rows in exported.items()))
+    with scratch_tables(migration.exports.spark) as scratch:
+        migrated = Batch(*(scratch(_checked_columns(*table)) for table in mapped.items()))
+        return settle(_check(migration.source_names, exported.invoices, migrated))
+
+
+def _checked_columns(entity: Entity, rows: DataFrame) -> DataFrame:
+    """What the checks read of a migrated table. They only compare its target IDs, so those are packed."""
+    ids = ["id", entity.parent.key] if entity.parent else ["id"]
+    details = [name for name in ("source_id", "invoice_date", "amount_cents") if name in entity.schema.names]
+    return rows.select(*BOOKS, *(packed_id(name).alias(name) for name in ids), *details)
+
+
+def _check(sources: list[str], exported: DataFrame, migrated: Batch) -> DataFrame:
+    def repeats(invoices: DataFrame) -> DataFrame:
+        return invoices.groupBy("source", "id").agg(F.expr("count(*) - nvl2(id, 1, 0) AS distinct_ids"))
+
     references = Census.of_targets(migrated, ids_include_clinic=True, scope=BOOKS).tally("source")
     figures = [
-        local_frame(migration.exports.spark, zip(migration.source_names), "source STRING"),
-        _differences(exported.invoices, invoices),
-        invoices.groupBy("source").agg(F.expr("count(*) - count(DISTINCT id) AS distinct_ids")),
+        local_frame(exported.sparkSession, zip(sources), "source STRING"),
+        _differences(exported, migrated.invoices),
+        per_key(migrated.invoices, ["id"], repeats),
         references.selectExpr(
             "source",
             "orphaned_invoices AS client_references",
@@ -74,5 +93,9 @@ def _differences(exported: DataFrame, migrated: DataFrame) -> DataFrame:
         "sum(abs(surplus)) AS dates_kept",
         *(f"sum({name}) AS {name}" for name in ("invoice_rows", "invoice_cents", "signed_total")),
     )
-    dated = union_all(sides).groupBy(*INVOICE_KEY, "invoice_date").agg(*map(F.expr, per_date))
-    return dated.groupBy(*INVOICE_KEY).agg(*map(F.expr, per_id))
+
+    def cancel(rows: DataFrame) -> DataFrame:
+        dated = rows.groupBy(*INVOICE_KEY, "invoice_date").agg(*map(F.expr, per_date))
+        return dated.groupBy(*INVOICE_KEY).agg(*map(F.expr, per_id))
+
+    return per_key(union_all(sides), INVOICE_KEY, cancel)

@@ -11,7 +11,6 @@ from vetferry.plans.migration import Migration
 from vetferry.quality import acceptance, feed_rules, identity, repairs
 from vetferry.quality.checksums import checksums, compare_checksums
 from vetferry.quality.findings import Census, count_findings, under_target_ids
-from vetferry.runtime.workspace import settle
 from vetferry.sinks.store import TargetStore
 from vetferry.sources.exports import Exports
 from vetferry.sources.feeds import ARCHIVE, CHARGES, CURRENT, FEED_TABLES, FEEDS, SYSTEMS, load_invoices
@@ -37,7 +36,7 @@ def source_acceptance_checks(
 
     All checks are always made. With `strict`, the job then ends with one error that names those that failed.
     """
-    results = settle(acceptance.check_sources(Migration(Exports.in_folder(spark, export_dir)).only(*sources)))
+    results = acceptance.check_sources(Migration(Exports.in_folder(spark, export_dir)).only(*sources))
     if strict:
         acceptance.require_passed(results)
     return results
