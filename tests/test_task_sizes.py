@@ -42,3 +42,7 @@ def test_groups_are_spread_by_their_number_and_hot_ones_are_not_gathered(spark):
 
 def test_acceptance_checks_take_more_tasks_for_more_rows(spark):
     assert widest_stage(spark, "source_acceptance_checks", rows_per_task=100) >= 100
+
+
+def test_id_reuse_takes_more_tasks_for_more_rows(spark):
+    assert widest_stage(spark, "source_id_reuse", rows_per_task=100) >= 55

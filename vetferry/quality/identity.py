@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vetferry.functions.ids import with_stable_ids
+from vetferry.functions.ids import packed_id, with_stable_ids
 from vetferry.functions.text import is_missing
 from vetferry.model import BOOKS, Batch, Entity
+from vetferry.operators.grouping import Step, per_key, tasks_for
+from vetferry.runtime.session import is_small
 from vetferry.sources.records import with_common_keys
 
 RECORD_KEY = ("entity", *BOOKS, "source_id")
@@ -36,12 +38,16 @@ def describe_repeats(records: Batch) -> DataFrame:
     )
 
 
+def _distinct_keys(entity: Entity, rows: DataFrame, then: Step = lambda keys: keys) -> DataFrame:
+    """Each record's key once. `then` may combine the clinics of an exported ID, and shares the shuffle."""
+    return per_key(rows.select(*BOOKS, entity.key), ["source", entity.key], lambda keys: then(keys.distinct()))
+
+
 def crosswalk(records: Batch) -> DataFrame:
     """`entity, source, clinic_id, kind, source_id, id` for each distinct exported record."""
 
     def keyed(entity: Entity, rows: DataFrame) -> DataFrame:
-        distinct = rows.selectExpr(*BOOKS, entity.key).distinct()
-        return with_stable_ids(distinct, id=(entity.kind, entity.key)).selectExpr(
+        return with_stable_ids(_distinct_keys(entity, rows), id=(entity.kind, entity.key)).selectExpr(
             *BOOKS, f"'{entity.kind}' AS kind", f"{entity.key} AS source_id", "id"
         )
 
@@ -53,11 +59,17 @@ def measure_id_reuse(records: Batch) -> DataFrame:
 
     The stable IDs are really computed and counted, so that a collision would show as a shortfall.
     """
+
+    def clinics_per_id(entity: Entity, rows: DataFrame) -> DataFrame:
+        clinics = F.expr("count(*) AS clinics")
+        return _distinct_keys(entity, rows, lambda keys: keys.groupBy("source", entity.key).agg(clinics))
+
     group = ["source", "entity"]
-    ids = crosswalk(records)
+    ids = crosswalk(records).select(*group, packed_id("id").alias("id"))
+    if not is_small(ids):
+        ids = ids.repartition(tasks_for(ids.sparkSession, records.stack().count()), "id")
     reuse = (
-        ids.groupBy(*group, "source_id")
-        .agg(F.expr("count(*) AS clinics"))
+        records.stack(clinics_per_id)
         .groupBy(*group)
         .agg(
             F.expr("count(*) AS source_ids"),
