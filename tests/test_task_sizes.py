@@ -46,3 +46,7 @@ def test_acceptance_checks_take_more_tasks_for_more_rows(spark):
 
 def test_id_reuse_takes_more_tasks_for_more_rows(spark):
     assert widest_stage(spark, "source_id_reuse", rows_per_task=100) >= 55
+
+
+def test_statements_take_more_tasks_for_more_rows(spark):
+    assert widest_stage(spark, "client_statements", rows_per_task=50) >= 50

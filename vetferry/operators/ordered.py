@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vetferry.operators.skew import find_hot_keys
+from vetferry.operators.grouping import tasks_for
+from vetferry.operators.skew import survey_keys
 from vetferry.runtime.workspace import materialize
 
 # Range partitioning samples at most a million rows, which is too few to place more boundaries than this.
@@ -54,12 +55,13 @@ def accumulate(
     `condense` may first aggregate rows within their groups; it then shares the window's shuffle. Hot groups
     are looked for in `rows`, or in `skew_like` if `rows` is costly to compute.
     """
-    hot = find_hot_keys(rows if skew_like is None else skew_like, group)
+    hot, row_count = survey_keys(rows if skew_like is None else skew_like, group)
+    width = [tasks_for(rows.sparkSession, row_count)] if row_count else []
     if hot is None:
-        return _scan(condense(rows.repartition(*group)), group, order, measures)
+        return _scan(condense(rows.repartition(*width, *group)), group, order, measures)
     hot_rows, ordinary_rows = hot.separate(rows)
     in_slices = _scan_in_slices(condense(hot_rows), group, order, measures, min(hot.total_slices, MAX_SLICES))
-    return _scan(condense(ordinary_rows.repartition(*group)), group, order, measures).unionByName(in_slices)
+    return _scan(condense(ordinary_rows.repartition(*width, *group)), group, order, measures).unionByName(in_slices)
 
 
 def _scan(
