@@ -13,7 +13,7 @@ from tests.support import as_if_large, bag, groups_of, plan_of, settings
 from vetferry.operators import components
 from vetferry.operators.edits import BLOCK, one_edit_pairs
 from vetferry.operators.frequent import frequent_keys
-from vetferry.operators.joins import LOOKUP_TYPES, balanced_join, lookup
+from vetferry.operators.joins import LOOKUP_TYPES, balanced_join, lookup, sparse_lookup
 from vetferry.operators.multisets import repeat_rows, subtract_rows
 from vetferry.operators.ordered import accumulate, max_before, min_before, running_sum
 from vetferry.operators.overlap import shared_items
@@ -172,3 +172,12 @@ def test_one_edit_pairs_equal_brute_force(frame):
     found = one_edit_pairs(frame(rows, "scope INT, text STRING"), ["scope"], "text")
     expected = [pair for pair in combinations(sorted(texts), 2) if one_edit_apart(*pair)]
     assert bag(found.select("a.text", "b.text")) == bag(expected)
+
+
+def test_a_sparse_lookup_lets_rows_without_a_match_bypass_the_shuffle(spark):
+    rows = spark.range(5000).selectExpr("nullif(id % 2500, 7) AS key", "id")
+    table = spark.range(40_000).where("id % 100 = 0").selectExpr("id AS key", "md5(string(id)) AS label")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        found = sparse_lookup(rows, table, ["key"])
+        assert "LeftAnti, BuildRight" in plan_of(found)
+        assert bag(found) == bag(rows.join(table, "key", "left"))

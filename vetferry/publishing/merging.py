@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vetferry.matching.households import duplicate_clients
 from vetferry.model import CLIENT_KEY, CLIENTS, INVOICES, PAYMENTS, PETS, Batch, Entity
-from vetferry.operators.joins import lookup
+from vetferry.operators.joins import sparse_lookup
 from vetferry.plans.mapping import name_vets_for_store, to_target
 from vetferry.publishing.loading import publish_exported
 from vetferry.sinks.store import TargetStore
@@ -24,10 +24,10 @@ def publish_merged(store: TargetStore, records: Batch, exports: Exports) -> None
     The side table `client_merges` leads from each dropped client to its survivor. No other row is lost or re-keyed.
     """
     merges = store.write_side_table(MERGES_TABLE, duplicate_clients(records.clients, records.pets)).drop("id")
-    publish_exported(store, CLIENTS, lookup(records.clients, merges, CLIENT_KEY, "left_anti"), exports)
-    for entity, rows in [(PETS, records.pets), (INVOICES, name_vets_for_store(records.invoices, exports))]:
-        marked = lookup(rows, merges, CLIENT_KEY, skew_like=records.of(entity))
-        store.table(entity).replace(marked, finish=partial(_with_surviving_owner, entity))
+    clients, pets, invoices = (sparse_lookup(records.of(e), merges, CLIENT_KEY) for e in (CLIENTS, PETS, INVOICES))
+    publish_exported(store, CLIENTS, clients.where("surviving_id IS NULL"), exports)
+    for entity, rows in [(PETS, pets), (INVOICES, name_vets_for_store(invoices, exports))]:
+        store.table(entity).replace(rows, finish=partial(_with_surviving_owner, entity))
     publish_exported(store, PAYMENTS, records.payments, exports)
 
 
