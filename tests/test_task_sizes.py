@@ -50,3 +50,7 @@ def test_id_reuse_takes_more_tasks_for_more_rows(spark):
 
 def test_statements_take_more_tasks_for_more_rows(spark):
     assert widest_stage(spark, "client_statements", rows_per_task=50) >= 50
+
+
+def test_a_snapshot_is_dealt_out_by_more_tasks_for_more_rows(spark):
+    assert widest_stage(spark, "audit_snapshot", rows_per_task=100, file_count=3) >= 25

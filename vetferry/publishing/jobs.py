@@ -78,8 +78,9 @@ def audit_snapshot(
     """Write all migrated invoices to a new folder of evenly sized files that is never overwritten."""
     exports = Exports.in_folder(spark, export_dir).open(*FEED_TABLES, *LOOKUP_TABLES)
     folder = fresh_folder(spark, "audit").path if path is None else path
-    invoices = name_vets(load_invoices(exports), exports)
-    return write_snapshot(invoices, folder, file_count, finish=partial(to_target, INVOICES))
+    invoices = load_invoices(exports)
+    named = name_vets(invoices, exports)
+    return write_snapshot(named, folder, file_count, finish=partial(to_target, INVOICES), no_larger_than=invoices)
 
 
 def republish_in_store(spark: SparkSession, export_dir: str, store_root: str, clinic: str) -> DataFrame:

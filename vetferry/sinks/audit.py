@@ -5,6 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vetferry.operators.grouping import tasks_for
+from vetferry.runtime.session import is_small
+from vetferry.sinks.table import compact_writer
 
 # Gives files of about 128 MB for an export of 30 GB. Raise it in proportion for larger ones.
 DEFAULT_FILES = 240
@@ -15,14 +20,21 @@ def write_snapshot(
     path: str,
     file_count: int = DEFAULT_FILES,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    no_larger_than: DataFrame | None = None,
 ) -> DataFrame:
     """Deal rows evenly into files in a new folder, whatever their clinic, and read them back.
 
     An existing path is refused and left as it is. `finish` runs after the shuffle, which is the cheap place to
-    add wide columns.
+    add wide columns. If `rows` is costly to count, name a table that it is `no_larger_than`.
     """
     if file_count < 1:
         raise ValueError(f"A snapshot needs at least one file, not {file_count}")
+    bound = rows if no_larger_than is None else no_larger_than
+    if not is_small(bound):
+        # Spark sorts all rows of a task before it deals them out in turn, so the input is first cut into short tasks.
+        tasks = tasks_for(rows.sparkSession, bound.count())
+        task = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(tasks))
+        rows = rows.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
     snapshot = finish(rows.repartition(file_count))
-    snapshot.write.mode("errorifexists").parquet(path)
+    compact_writer(snapshot).mode("errorifexists").parquet(path)
     return rows.sparkSession.read.schema(snapshot.schema).parquet(path)
