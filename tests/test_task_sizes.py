@@ -54,3 +54,7 @@ def test_statements_take_more_tasks_for_more_rows(spark):
 
 def test_a_snapshot_is_dealt_out_by_more_tasks_for_more_rows(spark):
     assert widest_stage(spark, "audit_snapshot", rows_per_task=100, file_count=3) >= 25
+
+
+def test_tables_are_written_by_more_tasks_for_more_rows(spark):
+    assert widest_stage(spark, "publish_all_sources", rows_per_task=50) >= 50

@@ -22,7 +22,7 @@ from vetferry.sources.standalone import as_combined_delivery
 def publish_exported(store: TargetStore, entity: Entity, rows: DataFrame, exports: Exports) -> None:
     """Replace the clinics of some exported rows in one table, using the standard mapping."""
     named = name_vets_for_store(rows, exports) if entity is INVOICES else rows
-    store.table(entity).replace(named, finish=partial(to_target, entity))
+    store.table(entity).replace(named, finish=partial(to_target, entity), no_larger_than=rows)
 
 
 def publish_records(store: TargetStore, records: Batch, exports: Exports) -> None:

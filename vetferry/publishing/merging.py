@@ -27,7 +27,7 @@ def publish_merged(store: TargetStore, records: Batch, exports: Exports) -> None
     clients, pets, invoices = (sparse_lookup(records.of(e), merges, CLIENT_KEY) for e in (CLIENTS, PETS, INVOICES))
     publish_exported(store, CLIENTS, clients.where("surviving_id IS NULL"), exports)
     for entity, rows in [(PETS, pets), (INVOICES, name_vets_for_store(invoices, exports))]:
-        store.table(entity).replace(rows, finish=partial(_with_surviving_owner, entity))
+        store.table(entity).replace(rows, partial(_with_surviving_owner, entity), no_larger_than=records.of(entity))
     publish_exported(store, PAYMENTS, records.payments, exports)
 
 
