@@ -7,10 +7,10 @@ from datetime import datetime
 from vetferry.model import BOOKS, INVOICE_KEY, INVOICES, union_all
 from vetferry.operators.multisets import subtract_rows
 from vetferry.operators.versions import greatest_per_key
-from vetferry.plans.mapping import map_invoices_for_store
+from vetferry.plans.mapping import map_invoices_for_store, name_vets_for_store, to_target
 from vetferry.runtime.workspace import materialize, settle, temporary_table
 from vetferry.sinks.store import TargetStore
-from vetferry.sinks.table import distinct_values
+from vetferry.sinks.table import cluster_for_writing, distinct_values
 from vetferry.sources.exports import Exports
 from vetferry.sources.feeds import ARCHIVE, SYSTEM_ONE, load_marked_invoices
 from vetferry.sources.layouts import LAYOUTS
@@ -39,10 +39,12 @@ def republish_from_newest_exports(
     """
     later = load_reexports(exports) if clinic is None else for_clinics(load_reexports(exports), clinic)
     newest = settle(newest_sound_exports(tally_exports(later)))
-    fresh = map_invoices_for_store(rows_of_exports(later, newest), exports)
+    chosen = rows_of_exports(later, newest)
+    # Stored rows already lie together by clinic. The new ones are brought together before they get their wide IDs.
+    fresh = to_target(INVOICES, cluster_for_writing(name_vets_for_store(chosen, exports), "clinic_id", later))
     stays = f"source <> '{SYSTEM_ONE}' OR archived_as IS NOT NULL"
     clinics = distinct_values(newest, "clinic_id")
-    store.table(INVOICES).rewrite(clinics, lambda stored: union_all([stored.where(stays), fresh]))
+    store.table(INVOICES).rewrite(clinics, lambda stored: union_all([stored.where(stays), fresh]), clustered=True)
     return dict(newest.take(len(clinics)))
 
 
