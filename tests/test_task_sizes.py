@@ -58,3 +58,7 @@ def test_a_snapshot_is_dealt_out_by_more_tasks_for_more_rows(spark):
 
 def test_tables_are_written_by_more_tasks_for_more_rows(spark):
     assert widest_stage(spark, "publish_all_sources", rows_per_task=50) >= 50
+
+
+def test_opening_balances_take_more_tasks_for_more_rows(spark):
+    assert widest_stage(spark, "client_opening_balances", rows_per_task=100) >= 50

@@ -8,21 +8,22 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vetferry.functions.dates import valid_day
 from vetferry.functions.ids import with_stable_ids
 from vetferry.functions.money import total
 from vetferry.model import BOOKS, CLIENT_KEY, CLIENTS, INVOICE_KEY, Batch, union_all
+from vetferry.operators.grouping import per_key
 
 
-def _per_invoice(invoices: DataFrame, payments: DataFrame) -> GroupedData:
+def _per_invoice(invoices: DataFrame, payments: DataFrame, *figures: Column) -> DataFrame:
     entries = [
         invoices.selectExpr("*", "true AS is_invoice", "amount_cents AS billed_cents"),
         payments.selectExpr(*INVOICE_KEY, "false AS is_invoice", "amount_cents AS paid_cents"),
     ]
-    return union_all(entries).groupBy(*INVOICE_KEY)
+    return per_key(union_all(entries), INVOICE_KEY, lambda rows: rows.groupBy(*INVOICE_KEY).agg(*figures))
 
 
 def balance_invoices(invoices: DataFrame, payments: DataFrame) -> DataFrame:
@@ -31,21 +32,21 @@ def balance_invoices(invoices: DataFrame, payments: DataFrame) -> DataFrame:
                      WHEN billed_cents > paid_cents THEN 'open'
                      WHEN billed_cents = paid_cents THEN 'settled'
                      ELSE 'credit' END AS status"""
-    return (
-        _per_invoice(invoices, payments)
-        .agg(
-            F.expr("count_if(is_invoice) AS invoice_rows"),
-            F.expr("count_if(NOT is_invoice) AS payment_rows"),
-            total("billed_cents").alias("billed_cents"),
-            total("paid_cents").alias("paid_cents"),
-        )
-        .selectExpr("*", "billed_cents - paid_cents AS balance_cents", status)
-    )
+    return _per_invoice(
+        invoices,
+        payments,
+        F.expr("count_if(is_invoice) AS invoice_rows"),
+        F.expr("count_if(NOT is_invoice) AS payment_rows"),
+        total("billed_cents").alias("billed_cents"),
+        total("paid_cents").alias("paid_cents"),
+    ).selectExpr("*", "billed_cents - paid_cents AS balance_cents", status)
 
 
 def age_receivables(invoices: DataFrame, payments: DataFrame, cutover: date) -> DataFrame:
     """Positive balances per source, clinic and age at the cutover, counted from an invoice's first date."""
-    balances = _per_invoice(invoices.withColumn("day", valid_day("invoice_date")), payments).agg(
+    balances = _per_invoice(
+        invoices.withColumn("day", valid_day("invoice_date")),
+        payments,
         (total("billed_cents") - total("paid_cents")).alias("balance_cents"),
         F.expr("bool_or(is_invoice) AS invoiced"),
         F.expr(f"date_diff(DATE '{cutover.isoformat()}', min(day)) AS age"),
@@ -67,27 +68,25 @@ def open_client_accounts(records: Batch) -> DataFrame:
 
     If the rows of an invoice ID name several clients, its payments go to the least of them, and so count once.
     """
-    paid = _per_invoice(records.invoices, records.payments).agg(
-        F.expr("min(client_id) AS client_id"), F.expr("sum(paid_cents) AS paid_cents")
-    )
+    payer = (F.expr("min(client_id) AS client_id"), F.expr("sum(paid_cents) AS paid_cents"))
+    paid = _per_invoice(records.invoices, records.payments, *payer)
     contributions = [
         records.clients.selectExpr(*CLIENT_KEY, "true AS exported"),
-        records.pets.select(*CLIENT_KEY, "pet_id").distinct(),
+        records.pets.select(*CLIENT_KEY, "pet_id"),
         records.invoices.selectExpr(*CLIENT_KEY, "true AS is_invoice", "amount_cents AS billed_cents"),
-        paid.where("client_id IS NOT NULL AND paid_cents IS NOT NULL"),
     ]
-    accounts = (
-        union_all(contributions)
-        .groupBy(*CLIENT_KEY)
-        .agg(
-            F.expr("bool_or(exported) AS exported"),
-            F.expr("count(pet_id) AS pet_count"),
-            F.expr("count(is_invoice) AS invoice_count"),
-            total("billed_cents").alias("billed_cents"),
-            total("paid_cents").alias("paid_cents"),
-        )
-        .where("exported")
-        .drop("exported")
+    figures = (
+        F.expr("bool_or(exported) AS exported"),
+        F.expr("count(DISTINCT pet_id) AS pet_count"),
+        F.expr("count(is_invoice) AS invoice_count"),
+        total("billed_cents").alias("billed_cents"),
+        total("paid_cents").alias("paid_cents"),
+    )
+    accounts = per_key(
+        union_all([*contributions, paid.where("client_id IS NOT NULL AND paid_cents IS NOT NULL")]),
+        CLIENT_KEY,
+        lambda rows: rows.groupBy(*CLIENT_KEY).agg(*figures).where("exported").drop("exported"),
+        skew_like=union_all(contributions),
     )
     return with_stable_ids(accounts, id=(CLIENTS.kind, CLIENTS.key)).selectExpr(
         "id", *accounts.columns, "billed_cents - paid_cents AS balance_cents"
