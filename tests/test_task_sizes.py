@@ -62,3 +62,7 @@ def test_tables_are_written_by_more_tasks_for_more_rows(spark):
 
 def test_opening_balances_take_more_tasks_for_more_rows(spark):
     assert widest_stage(spark, "client_opening_balances", rows_per_task=100) >= 50
+
+
+def test_the_crosswalk_takes_more_tasks_for_more_rows(spark):
+    assert widest_stage(spark, "stable_id_crosswalk", rows_per_task=100) >= 55
