@@ -66,3 +66,7 @@ def test_opening_balances_take_more_tasks_for_more_rows(spark):
 
 def test_the_crosswalk_takes_more_tasks_for_more_rows(spark):
     assert widest_stage(spark, "stable_id_crosswalk", rows_per_task=100) >= 55
+
+
+def test_the_findings_summary_takes_more_tasks_for_more_rows(spark):
+    assert widest_stage(spark, "findings_summary", rows_per_task=200) >= 50
