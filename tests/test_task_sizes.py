@@ -70,3 +70,7 @@ def test_the_crosswalk_takes_more_tasks_for_more_rows(spark):
 
 def test_the_findings_summary_takes_more_tasks_for_more_rows(spark):
     assert widest_stage(spark, "findings_summary", rows_per_task=200) >= 50
+
+
+def test_batch_findings_take_more_tasks_for_more_rows(spark):
+    assert widest_stage(spark, "batch_findings", rows_per_task=200) >= 50
