@@ -78,3 +78,7 @@ def test_batch_findings_take_more_tasks_for_more_rows(spark):
 
 def test_a_gated_rollout_takes_more_tasks_for_more_rows(spark):
     assert widest_stage(spark, "gated_rollout", rows_per_task=200) >= 50
+
+
+def test_orphan_references_take_more_tasks_for_more_rows(spark):
+    assert widest_stage(spark, "orphan_references", rows_per_task=200) >= 50
