@@ -82,3 +82,7 @@ def test_a_gated_rollout_takes_more_tasks_for_more_rows(spark):
 
 def test_orphan_references_take_more_tasks_for_more_rows(spark):
     assert widest_stage(spark, "orphan_references", rows_per_task=200) >= 50
+
+
+def test_repair_candidates_take_more_tasks_for_more_rows(spark):
+    assert widest_stage(spark, "orphan_repair_candidates", rows_per_task=200) >= 50
