@@ -8,8 +8,8 @@ import pytest
 
 from tests.support import bag
 from vetferry import Batch
-from vetferry.model import ENTITIES
-from vetferry.quality.findings import Census, count_findings, inventory_of
+from vetferry.model import ENTITIES, Batch
+from vetferry.quality.findings import Census, count_findings, inventory_of, references_resolve
 from vetferry.reports.figures import inventory
 
 
@@ -62,3 +62,12 @@ def test_findings_are_listed_and_counted(batch_with, either_size, added, expecte
 def test_the_inventory_from_a_census_equals_the_plain_one(batch_with):
     batch = batch_with(clients=[(None, "north", "x"), ("c1", "north", "y")], pets=[("p2", "west", "c9", "Rex")])
     assert bag(inventory_of(Census.of_targets(batch).tally("clinic_id"))) == bag(inventory(batch.stack(), ["id"]))
+
+
+@pytest.mark.parametrize(
+    "clinic, client, resolves", [("x", "c", True), ("y", "c", False), ("x", "C", False), ("x", None, False)]
+)
+def test_the_quick_reference_check_wants_an_exact_parent_in_the_clinic(frame, either_size, clinic, client, resolves):
+    rows = {"clients": [("c", "x", "Jo"), (None, "x", "Al")], "pets": [("p", clinic, client, "Rex")]}
+    batch = Batch(*(frame(rows.get(entity.name, []), entity.schema) for entity in ENTITIES))
+    assert references_resolve(batch) is resolves

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetferry.functions.text import is_missing
 from vetferry.model import BOOKS, CANONICAL_INVOICE, CLIENT_KEY, INVOICE_KEY, INVOICES, Batch, union_all
+from vetferry.operators.grouping import per_key
 from vetferry.operators.joins import lookup
 from vetferry.operators.multisets import subtract_rows
 from vetferry.operators.versions import greatest_per_key
 from vetferry.publishing.loading import publish_exported, publish_records
 from vetferry.publishing.updates import UNMAPPABLE_TABLE
-from vetferry.quality.findings import Census
+from vetferry.quality.findings import Census, references_resolve
 from vetferry.runtime.session import concurrently
 from vetferry.runtime.workspace import materialize
 from vetferry.sinks.store import TargetStore
@@ -49,6 +52,15 @@ def map_or_quarantine_reexports(store: TargetStore, exports: Exports) -> DataFra
     return quarantine
 
 
+def _keys_with_reason(
+    mentions: list[DataFrame], key: Sequence[str], reason: str, skew_like: DataFrame | None = None
+) -> DataFrame:
+    def judge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.expr(f"{reason} AS reason")).where("reason IS NOT NULL")
+
+    return materialize(per_key(union_all(mentions), key, judge, skew_like=skew_like))
+
+
 def _with_orphan_reasons(records: Batch) -> Batch:
     """Add `reason` to every record. It is null for one that can be published.
 
@@ -59,22 +71,13 @@ def _with_orphan_reasons(records: Batch) -> Batch:
         records.clients.selectExpr(*CLIENT_KEY, "true AS present"),
         *(rows.selectExpr(*CLIENT_KEY, "false AS present") for rows in (records.pets, records.invoices)),
     ]
-    absent_clients = materialize(
-        union_all(client_mentions)
-        .groupBy(*CLIENT_KEY)
-        .agg(F.expr("if(bool_or(present), NULL, 'no_client') AS reason"))
-        .where("reason IS NOT NULL")
-    )
+    absent_clients = _keys_with_reason(client_mentions, CLIENT_KEY, "if(bool_or(present), NULL, 'no_client')")
     invoices = lookup(records.invoices, absent_clients, CLIENT_KEY)
 
     invoice_mentions = [invoices.selectExpr(*INVOICE_KEY, "reason IS NULL AS kept"), records.payments]
     reason = "CASE WHEN count(kept) = 0 THEN 'no_invoice' WHEN NOT bool_or(kept) THEN 'invoice_quarantined' END"
-    absent_invoices = materialize(
-        union_all(invoice_mentions)
-        .groupBy(*INVOICE_KEY)
-        .agg(F.expr(f"{reason} AS reason"))
-        .where("reason IS NOT NULL")
-    )
+    unlabelled = union_all([records.invoices, records.payments])
+    absent_invoices = _keys_with_reason(invoice_mentions, INVOICE_KEY, reason, skew_like=unlabelled)
     return Batch(
         clients=records.clients.selectExpr("*", "CAST(NULL AS STRING) AS reason"),
         pets=lookup(records.pets, absent_clients, CLIENT_KEY),
@@ -97,8 +100,9 @@ def publish_without_orphans(store: TargetStore, records: Batch, exports: Exports
         lambda: store.write_side_table(ORPHANS_TABLE, orphans),
         lambda: publish_records(store, sound, exports),
     )
-    unresolved = Census.of_targets(store.read_batch()).absent_parents().take(5)
-    if unresolved:
+    published = store.read_batch()
+    if not references_resolve(published):
+        unresolved = Census.of_targets(published).absent_parents().take(5)
         raise PublishCheckError(f"Published references do not resolve: {unresolved}")
     return quarantine
 

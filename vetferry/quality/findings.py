@@ -18,10 +18,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vetferry.functions.ids import with_stable_id_by_kind
+from vetferry.functions.ids import packed_id, with_stable_id_by_kind
 from vetferry.functions.money import total
 from vetferry.functions.text import is_missing
-from vetferry.model import BOOKS, CHILD_ENTITIES, ENTITIES, Batch, Entity, union_all
+from vetferry.model import BOOKS, CHILD_ENTITIES, ENTITIES, PARENT_ENTITIES, Batch, Entity, union_all
 from vetferry.operators.grouping import per_key
 from vetferry.operators.joins import lookup
 from vetferry.operators.multisets import repeat_rows
@@ -132,6 +132,21 @@ class Census:
         return wanted.where("child_rows > 0")
 
 
+def references_resolve(batch: Batch) -> bool:
+    """Whether every child in the target tables has a parent in its clinic. This shuffles far less than a census."""
+
+    def mentions(rows: DataFrame, column: str, owner: Entity, present: bool) -> DataFrame:
+        labels = (F.lit(owner.name).alias("owner"), F.lit(present).alias("present"))
+        return rows.select(*_CLINIC, *labels, packed_id(column).alias("key"))
+
+    def absent(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_CLINIC, "owner", "key").agg(F.expr("bool_or(present) AS found")).where("NOT found")
+
+    held = [mentions(batch.of(parent).where("id IS NOT NULL"), "id", parent, True) for parent in PARENT_ENTITIES]
+    wanted = [mentions(batch.of(child), child.parent.key, child.parent, False) for child in CHILD_ENTITIES]
+    return per_key(union_all([*held, *wanted]), ["key"], absent).count() == 0
+
+
 def under_target_ids(findings: DataFrame) -> DataFrame:
     """Name the rows in the findings on exported records by their stable IDs. Only these few rows are hashed."""
     kinds = " ".join(f"WHEN '{entity.name}' THEN '{entity.kind}'" for entity in ENTITIES)
