@@ -18,6 +18,7 @@ from vetferry.llm.attention import Architecture, AttentionModel, cut_windows
 from vetferry.llm.batches import offsets_of
 from vetferry.llm.jobs import language_model_scores
 from vetferry.llm.lm_scoring import Schedule, score_documents
+from vetferry.llm.subword_trees import SubwordTrees
 from vetferry.llm.tokenizing import RankTokenizer, tokenizer_file
 
 TINY = Architecture(width=4, hidden=5, classes=4, embeddings=8, stride=3, overlap=2)
@@ -156,3 +157,18 @@ def test_without_training_texts_the_model_is_uniform(frame, tokenizer):
     row = score_documents(frame([(None, "the")], DOCUMENTS), F.lit(True), tokenizer).first()
     assert row[:6] == (None, True, 2, 0, 0, 0.0) and row.score == pytest.approx(-2 * math.log10(tokenizer.end_id + 1))
     assert score_documents(frame([], DOCUMENTS), F.lit(False), tokenizer).isEmpty()
+
+
+@pytest.mark.parametrize("features", [4, 5])
+def test_fork_slopes_of_a_step_are_those_of_its_tokens_and_states_are_not_copied_per_fork(features):
+    draw, trees = np.random.default_rng(0), SubwordTrees(1 / np.arange(1, 41), np.minimum(np.arange(40), 2))
+    wanted = draw.integers(-1, 40, 60)
+    weights, hidden = (draw.normal(size=size).astype(np.float32) for size in [(trees.forks, features), (features, 60)])
+    passed, d_weights, d_hidden = trees.gradient(weights, hidden, wanted)
+    summed = np.zeros_like(weights)
+    for token in range(len(wanted)):
+        forks, slopes, d_own = trees.gradient(weights, hidden[:, [token]], wanted[[token]])
+        summed[forks] += slopes
+        np.testing.assert_allclose(d_own[:, 0], d_hidden[:, token], atol=1e-4)
+    np.testing.assert_allclose(summed[passed], d_weights, atol=1e-4)
+    assert len(trees._walk(weights, hidden, wanted).states) == len(wanted)

@@ -80,17 +80,17 @@ class _Activations(NamedTuple):
     odds_total: np.ndarray
 
 
-def _exponentials(make_logits: Callable[[], np.ndarray], exp: np.ufunc = np.exp) -> tuple[np.ndarray, np.ndarray]:
+def _exponentials(make_logits: Callable[[], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The numerators and denominators of a softmax along the first axis, where numpy reduces fastest.
 
     The usual shift by the maximum takes two more passes, so it is made only if a denominator is out of range.
     """
     with np.errstate(over="ignore", invalid="ignore"):
         logits = make_logits()
-        totals = np.ones(len(logits), logits.dtype) @ exp(logits, out=logits)
+        totals = np.ones(len(logits), logits.dtype) @ np.exp(logits, out=logits)
     if not math.exp(-_SAFE_LOGIT) < totals.min() <= totals.max() < math.exp(_SAFE_LOGIT):
         logits = make_logits()
-        totals = exp(logits - logits.max(axis=0), out=logits).sum(axis=0)
+        totals = np.exp(logits - logits.max(axis=0), out=logits).sum(axis=0)
     return logits, totals
 
 
@@ -185,8 +185,9 @@ class AttentionModel:
                 gradient, passed, d_forks = self._sparse_gradient(weights, inputs[step], targets[step])
                 squares += max(0.01, 1 / steps) * (gradient * gradient + 1e-2 - squares)
                 network -= rate / math.sqrt(1 + steps / _SETTLING_STEPS) * gradient / np.sqrt(squares)
-                fork_squares[passed] += np.einsum("pf,pf->p", d_forks, d_forks)
-                forks[passed] -= d_forks * (rate / np.sqrt(fork_squares[passed] / _SETTLING_STEPS))[:, None]
+                fork_squares[passed] = sums = fork_squares.take(passed) + np.einsum("pf,pf->p", d_forks, d_forks)
+                moves = np.einsum("pf,p->pf", d_forks, rate / np.sqrt(sums / _SETTLING_STEPS))
+                forks[passed] = forks.take(passed, axis=0) - moves
         return weights
 
     def gradient(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -273,5 +274,5 @@ class AttentionModel:
         features[-1] = hidden[-1] = 1
         np.matmul(layers["hidden"], features, out=hidden[:-1])
         np.maximum(hidden, np.zeros_like(hidden[0]), out=hidden)
-        odds = _exponentials(lambda: _product(layers["output"] / math.log(2), hidden), np.exp2)
+        odds = _exponentials(lambda: _product(layers["output"], hidden))
         return _Activations(keys, queries, attention, attention_total, features, hidden, *odds)

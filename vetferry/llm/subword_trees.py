@@ -7,6 +7,7 @@ weights with the hidden state. Context can so prefer any subword to any other, a
 from __future__ import annotations
 
 import heapq
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,22 +16,37 @@ from vetferry.llm.batches import offsets_of
 
 
 class _Turns(NamedTuple):
-    """One row for each fork on each token's path. `sides` are 1 or -1, and `logits` are those of the side taken."""
+    """One row for each fork on each token's path. `sides` are 1 or -1, and `logits` are those of the side taken.
 
-    tokens: np.ndarray
+    Tokens are put in `order` of falling depth, and turns are listed by `levels`: every token's first, then every
+    second, and so on. The turns of a level thus belong to the first so many `states`, which need not be gathered.
+    """
+
+    order: np.ndarray
+    states: np.ndarray
+    levels: list[tuple[slice, int]]
     forks: np.ndarray
     sides: np.ndarray
     weights: np.ndarray
-    states: np.ndarray
     logits: np.ndarray
 
 
-def _sums_by(groups: np.ndarray, size: int, rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """(features, groups): the sum of each group's rows, each multiplied by its factor."""
-    sums = np.zeros((rows.shape[1], size), rows.dtype)
-    for total, feature in zip(sums, rows.T):
-        np.add.at(total, groups, feature * factors)
-    return sums
+def _fork_slopes(turns: _Turns, errors: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """(places, features): the sum of state times error over the turns of each place.
+
+    Scattered additions are the dear part, so two features go at once, as one complex number.
+    """
+    tokens, features = turns.states.shape
+    real, pair = errors.dtype, np.result_type(errors.dtype, np.complex64)
+    even = np.zeros((tokens, features + features % 2), real)
+    even[:, :features] = turns.states
+    states, factors = np.ascontiguousarray(even.view(pair).T).view(real), errors * pair.type(1 + 1j)
+    terms, sums = np.empty((len(states), len(errors)), pair), np.zeros((len(states), size), pair)
+    for level, count in turns.levels:
+        np.multiply(states[:, : 2 * count], factors[level].view(real), out=terms[:, level].view(real))
+    for total, term in zip(sums, terms):
+        np.add.at(total, places, term)
+    return np.ascontiguousarray(sums.T).view(real)[:, :features]
 
 
 class SubwordTrees:
@@ -54,14 +70,18 @@ class SubwordTrees:
         while levels[-1].max() >= 0:
             levels.append(np.where(levels[-1] >= 0, turn_into[size + levels[-1] // 2], -1))
         paths = np.column_stack(levels)
-        self._turns, self._depths = paths[paths >= 0], (paths >= 0).sum(axis=1)
+        self._turns, self._depths = paths[paths >= 0], (paths >= 0).sum(axis=1).astype(np.int16)
         self._starts = offsets_of(self._depths)[:-1]
 
     def log_probabilities(self, weights: np.ndarray, hidden: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The natural logarithm of each wanted subword's probability within its class, or 0 where the ID is -1."""
         turns = self._walk(weights, hidden, wanted)
         each = np.minimum(turns.logits, 0) - np.log(1 + np.exp(-np.abs(turns.logits)))
-        return np.bincount(turns.tokens, each, len(wanted))
+        sums, in_place = np.zeros((2, len(wanted)))
+        for level, count in turns.levels:
+            sums[:count] += each[level]
+        in_place[turns.order] = sums
+        return in_place
 
     def gradient(self, weights: np.ndarray, hidden: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
         """The forks passed, and the slopes of the negative log probability by their weights and by `hidden`."""
@@ -71,15 +91,24 @@ class SubwordTrees:
         is_passed[turns.forks] = True
         passed = np.flatnonzero(is_passed)
         places[passed] = np.arange(len(passed))
-        d_weights = _sums_by(places.take(turns.forks), len(passed), turns.states, errors).T
-        return passed, d_weights, _sums_by(turns.tokens, len(wanted), turns.weights, errors)
+        d_weights = _fork_slopes(turns, errors, places.take(turns.forks), len(passed))
+
+        d_states, ranks = np.zeros_like(turns.states), np.empty_like(turns.order)
+        for level, count in turns.levels:
+            d_states[:count] += np.einsum("tf,t->tf", turns.weights[level], errors[level])
+        ranks[turns.order] = np.arange(len(ranks))
+        return passed, d_weights, d_states.take(ranks, axis=0).T
 
     def _walk(self, weights: np.ndarray, hidden: np.ndarray, wanted: np.ndarray) -> _Turns:
         depths = self._depths.take(wanted) * (wanted >= 0)
-        tokens = np.repeat(np.arange(len(wanted)), depths)
-        shifts = self._starts.take(wanted) - offsets_of(depths)[:-1]
-        turns = self._turns.take(shifts.take(tokens) + np.arange(len(tokens)))
+        order = np.argsort(-depths, kind="stable")
+        counts = len(wanted) - np.bincount(depths, minlength=2).cumsum()[:-1]
+        levels = [(slice(first, last), last - first) for first, last in pairwise(offsets_of(counts).tolist())]
+        starts = self._starts.take(wanted.take(order))
+        turns = self._turns.take(np.concatenate([starts[:count] + depth for depth, (_, count) in enumerate(levels)]))
         forks, sides = (turns >> 1).astype(np.intp), (1 - 2 * (turns & 1)).astype(hidden.dtype)
-        own, states = weights.take(forks, axis=0), np.ascontiguousarray(hidden.T).take(tokens, axis=0)
-        logits = sides * (np.einsum("tf,tf->t", own, states) + self._log_odds.take(forks))
-        return _Turns(tokens, forks, sides, own, states, logits)
+        own, states = weights.take(forks, axis=0), np.ascontiguousarray(hidden.T).take(order, axis=0)
+        logits = np.concatenate([np.einsum("tf,tf->t", own[level], states[:count]) for level, count in levels])
+        logits += self._log_odds.take(forks)
+        logits *= sides
+        return _Turns(order, states, levels, forks, sides, own, logits)
