@@ -5,14 +5,17 @@ All people, pets and bills here are made up for the tests.
 
 from __future__ import annotations
 
+import re
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_if_large, assert_same_table, bag, data_folder, run_sql, settings
+from tests.support import as_if_large, assert_same_table, bag, data_folder, plan_of, run_sql, settings
 from vetferry.catalog import jobs
 from vetferry.expected import expected_sql
 from vetferry.operators.grouping import ROWS_PER_TASK_SETTING, per_key
+from vetferry.operators.joins import LOOKUP_TYPES, lookup
 
 
 def widest_stage(spark, name: str, rows_per_task: int, **options) -> int:
@@ -30,6 +33,11 @@ def widest_stage(spark, name: str, rows_per_task: int, **options) -> int:
     return max(stage.numTasks for stage in stages if stage)
 
 
+def shuffle_width(rows, column: str) -> int:
+    """The most tasks to which the plan of a frame deals out rows by a key that includes `column`."""
+    return max(map(int, re.findall(rf"Exchange hashpartitioning\([^)]*\b{column}#[^)]*, (\d+)\)", plan_of(rows))))
+
+
 def test_groups_are_spread_by_their_number_and_hot_ones_are_not_gathered(spark):
     rows = spark.range(0, 8000, numPartitions=4).selectExpr("if(id < 4000, id, if(id % 2 = 0, -1, NULL)) AS key")
     with as_if_large(spark, 100), settings(spark, {ROWS_PER_TASK_SETTING: 200}):
@@ -86,3 +94,20 @@ def test_orphan_references_take_more_tasks_for_more_rows(spark):
 
 def test_repair_candidates_take_more_tasks_for_more_rows(spark):
     assert widest_stage(spark, "orphan_repair_candidates", rows_per_task=200) >= 50
+
+
+@pytest.mark.parametrize("how", LOOKUP_TYPES)
+@pytest.mark.parametrize("hot_rows", [0, 800])
+def test_a_large_lookup_gives_each_task_few_rows_and_keeps_null_and_repeated_keys(spark, how, hot_rows):
+    key = f"CASE WHEN id % 400 = 1 THEN NULL WHEN id % 2000 < {hot_rows // 4} THEN 0 ELSE id END AS key"
+    rows = spark.range(0, 8000, numPartitions=4).selectExpr(key, "id")
+    table = spark.range(4200).selectExpr("nullif(id % 4000 * 2, 2) AS key", "id AS value")
+    with as_if_large(spark, 100), settings(spark, {ROWS_PER_TASK_SETTING: 100}):
+        found = lookup(rows, table, ["key"], how).withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in found) == bag(rows.join(table, "key", how))
+    assert max(bag([row.task] for row in found if row.key).values()) <= 2 * len(found) / 80
+
+
+def test_children_meet_their_absent_parents_in_more_tasks_for_more_rows(spark):
+    with as_if_large(spark, 100), settings(spark, {ROWS_PER_TASK_SETTING: 200}):
+        assert shuffle_width(jobs()["batch_findings"](spark, data_folder("sf0.001")), "reference") >= 25
