@@ -10,6 +10,7 @@ from pyspark.sql.types import TimestampType
 
 from vetferry.functions.money import total
 from vetferry.model import BIGINT, TEXT, Batch, columns, union_all
+from vetferry.operators.grouping import per_key
 from vetferry.operators.versions import greatest_per_key
 from vetferry.plans.mapping import require_mappable
 from vetferry.plans.migration import Migration
@@ -70,14 +71,17 @@ def roll_out(
         _log(store, for_clinics(decisions, *wave))
 
 
-def _decide(clinics: DataFrame, records: Batch, findings: DataFrame, max_fault_share: float) -> DataFrame:
+def _faulty_rows_per_id(findings: DataFrame) -> DataFrame:
     # Rows that share an ID are all duplicates, so an ID's most frequent code counts each of its rows once.
     per_code = findings.groupBy(*findings.columns).count()
-    per_id = per_code.groupBy(*findings.drop("code").columns).agg(F.expr("max(count) AS faulty_rows"))
+    return per_code.groupBy(*findings.drop("code").columns).agg(F.expr("max(count) AS faulty_rows"))
+
+
+def _decide(clinics: DataFrame, records: Batch, findings: DataFrame, max_fault_share: float) -> DataFrame:
     facts = [
         clinics.selectExpr("clinic_id", "true AS listed"),
         records.stack().selectExpr("clinic_id", "1L AS input_rows"),
-        per_id,
+        per_key(findings, ["entity", "record_id"], _faulty_rows_per_id),
     ]
     # A decimal limit, so that a clinic exactly on it is not lost to floating-point error.
     status = f"""CASE WHEN input_rows = 0 THEN 'empty'
