@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -172,3 +173,57 @@ def test_fork_slopes_of_a_step_are_those_of_its_tokens_and_states_are_not_copied
         np.testing.assert_allclose(d_own[:, 0], d_hidden[:, token], atol=1e-4)
     np.testing.assert_allclose(summed[passed], d_weights, atol=1e-4)
     assert len(trees._walk(weights, hidden, wanted).states) == len(wanted)
+
+
+def test_scoring_does_not_copy_the_weights_of_a_fork_for_each_token_that_passes_it():
+    depth, features, tokens = 6, 17, 20_000
+    trees, wanted = SubwordTrees(np.ones(2**depth), np.zeros(2**depth, int)), np.arange(tokens) % 2**depth
+    weights, states = np.zeros((trees.forks, features)), np.ones((tokens, features))
+    tracemalloc.start()
+    try:
+        scores = trees.log_probabilities(weights, states.T, wanted)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(scores, -depth * math.log(2))
+    assert peak < depth * states.nbytes / 2
+
+
+@pytest.mark.parametrize("tokens", [1, 128, 700])
+@pytest.mark.parametrize("classes", [1, 7, 300])
+def test_tokens_get_the_same_scores_and_slopes_together_as_alone(tokens, classes):
+    draw, class_of = np.random.default_rng(tokens), np.append(np.arange(299) % classes, classes)
+    trees = SubwordTrees(draw.random(300) ** 4, class_of)
+    wanted = np.clip(draw.integers(-100, 400, tokens), -1, 299)
+    wanted[::3] = 5
+    weights, hidden = draw.normal(size=(trees.forks, 5)), draw.normal(size=(5, tokens))
+    scores = trees.log_probabilities(weights, hidden, wanted)
+    passed, d_weights, d_hidden = trees.gradient(weights, hidden, wanted)
+    together, summed = np.zeros((2, *weights.shape))
+    together[passed] = d_weights
+    for token in range(tokens):
+        alone = weights, hidden[:, [token]], wanted[[token]]
+        forks, slopes, d_own = trees.gradient(*alone)
+        summed[forks] += slopes
+        np.testing.assert_allclose(d_own[:, 0], d_hidden[:, token], atol=1e-10)
+        np.testing.assert_allclose(trees.log_probabilities(*alone), scores[token], atol=1e-10)
+    np.testing.assert_allclose(together, summed, atol=1e-10)
+    assert len(set(passed)) == len(passed)
+
+
+def test_a_text_has_the_same_score_in_a_large_batch_as_alone(tiny):
+    texts = np.random.default_rng(0).integers(0, SYMBOLS, (100, 701)).tolist()
+    alone = [log_probabilities(tiny, [text])[0] for text in texts]
+    np.testing.assert_allclose(log_probabilities(tiny, texts), alone, rtol=1e-12)
+
+
+@pytest.mark.parametrize("width", [1, 3, 8])
+def test_the_gradient_of_many_windows_gives_the_slope_in_any_direction(width):
+    draw = np.random.default_rng(width)
+    model = AttentionModel(np.arange(SYMBOLS) * 3.0, np.arange(SYMBOLS), 0, Architecture(width=width, classes=3))
+    ids, offsets = draw.integers(0, SYMBOLS, 985), np.array([0, 390, 985])
+    weights, direction = draw.normal(0, 0.5, (2, len(model.weights)))
+    gradient, losses = model.gradient(weights, *cut_windows(ids, offsets, 0, model.shape)[:2]), []
+    for model.weights in (weights + direction * 1e-7, weights - direction * 1e-7):
+        losses.append(-model.log_probabilities(ids, offsets).sum())
+    assert gradient @ direction == pytest.approx((losses[0] - losses[1]) / 2e-7, rel=1e-5)

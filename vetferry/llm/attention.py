@@ -22,6 +22,7 @@ from vetferry.llm.batches import offsets_of
 from vetferry.llm.subword_trees import SubwordTrees
 
 WINDOWS_PER_STEP = 250
+WINDOWS_PER_WALK = 40 * WINDOWS_PER_STEP
 _BLOCKS_PER_STEP = 5
 _SAFE_LOGIT = 40
 _SETTLING_STEPS = 100
@@ -119,6 +120,11 @@ def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (_by_window(left, blocks) @ _by_window(right, blocks).swapaxes(1, 2)).sum(axis=0)
 
 
+def _paired(values: np.ndarray) -> np.ndarray:
+    """View rows of even length as complex numbers, so that scattered additions take two columns at once."""
+    return values if values.shape[-1] % 2 else values.view(np.result_type(values.dtype, np.complex64))
+
+
 class AttentionModel:
     """The vocabulary tables and one flat vector of `weights`, which at first give the corpus frequencies."""
 
@@ -156,16 +162,16 @@ class AttentionModel:
             name: (slice(start, start + values.size), values.shape)
             for (name, values), start in zip(initial.items(), starts)
         }
-        self._embedding_cells = np.arange(initial["embedding"].size).reshape(-1, shape.width)
+        self._embedding_cells = np.arange(_paired(initial["embedding"]).size).reshape(shape.embeddings, -1)
         self.weights = np.concatenate([values.ravel() for values in initial.values()]).astype(np.float32)
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability."""
         inputs, targets, owners = cut_windows(ids, offsets, self.start_id, self.shape)
         layers, sums = self._named(self.weights), np.zeros(len(owners))
-        for at in range(0, len(owners), WINDOWS_PER_STEP):
-            step = slice(at, at + WINDOWS_PER_STEP)
-            sums[step] = self._window_scores(layers, inputs[step], targets[step])
+        for at in range(0, len(owners), WINDOWS_PER_WALK):
+            walk = slice(at, at + WINDOWS_PER_WALK)
+            sums[walk] = self._window_scores(layers, inputs[walk], targets[walk])
         return np.bincount(owners, sums, len(offsets) - 1)
 
     def trained_on(self, texts: Iterable[tuple[np.ndarray, np.ndarray]], rate: float, passes: int = 1) -> np.ndarray:
@@ -233,15 +239,26 @@ class AttentionModel:
         d_keys = _by_window(attention, windows) @ by_token(d_attended)
         d_keys += _by_window(d_scores, windows) @ by_token(queries)
         d_keys[:, self.shape.overlap :] += by_token(d_own)
-        np.add.at(slopes["embedding"].reshape(-1), self._embedding_cells.take(rows, axis=0).ravel(), d_keys.ravel())
+        cells = self._embedding_cells.take(rows, axis=0)
+        np.add.at(_paired(slopes["embedding"]).reshape(-1), cells.ravel(), _paired(d_keys).ravel())
         return gradient, passed, d_forks
 
     def _window_scores(self, layers: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        wanted, seen = targets.astype(np.intp).ravel(), self._forward(layers, self._row_of.take(inputs))
-        chance = np.maximum(seen.odds.take(self._class_cells(wanted)) / seen.odds_total, 1e-30)
-        within = self._trees.log_probabilities(layers["forks"], seen.hidden, wanted)
-        each = np.where(wanted >= 0, np.log(chance) + within, 0)
-        return each.reshape(targets.shape) @ np.ones(self.shape.stride)
+        """The network takes steps that fit in the cache, and the trees are then walked once for all of them."""
+        wanted, stride = targets.astype(np.intp).ravel(), self.shape.stride
+        states = np.empty((len(wanted), self.shape.hidden + 1), layers["output"].dtype)
+        chance = np.empty(len(wanted), states.dtype)
+        for at in range(0, len(inputs), WINDOWS_PER_STEP):
+            tokens = slice(at * stride, (at + WINDOWS_PER_STEP) * stride)
+            states[tokens], chance[tokens] = self._classify(layers, inputs[at : at + WINDOWS_PER_STEP], wanted[tokens])
+        within = self._trees.log_probabilities(layers["forks"], states.T, wanted)
+        each = np.where(wanted >= 0, np.log(np.maximum(chance, 1e-30)) + within, 0)
+        return each.reshape(targets.shape) @ np.ones(stride)
+
+    def _classify(self, layers: dict, inputs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's hidden state, and the probability of its class."""
+        seen = self._forward(layers, self._row_of.take(inputs))
+        return seen.hidden.T, seen.odds.take(self._class_cells(wanted)) / seen.odds_total
 
     def _named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         """Views of the layers in a flat vector, which may end before the forks."""

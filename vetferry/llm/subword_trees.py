@@ -7,7 +7,7 @@ weights with the hidden state. Context can so prefer any subword to any other, a
 from __future__ import annotations
 
 import heapq
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,13 @@ class _Turns(NamedTuple):
     logits: np.ndarray
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, one range after the other."""
+    numbers = (starts + lengths - lengths.cumsum()).repeat(lengths)
+    numbers += np.arange(len(numbers))
+    return numbers
+
+
 def _fork_slopes(turns: _Turns, errors: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
     """(places, features): the sum of state times error over the turns of each place.
 
@@ -74,14 +81,26 @@ class SubwordTrees:
         self._starts = offsets_of(self._depths)[:-1]
 
     def log_probabilities(self, weights: np.ndarray, hidden: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each wanted subword's probability within its class, or 0 where the ID is -1."""
-        turns = self._walk(weights, hidden, wanted)
-        each = np.minimum(turns.logits, 0) - np.log(1 + np.exp(-np.abs(turns.logits)))
-        sums, in_place = np.zeros((2, len(wanted)))
-        for level, count in turns.levels:
-            sums[:count] += each[level]
-        in_place[turns.order] = sums
-        return in_place
+        """The natural logarithm of each wanted subword's probability within its class, or 0 where the ID is -1.
+
+        All tokens of a subword take its path in one product, so it pays to ask for many tokens at once.
+        """
+        keys = (wanted + 1).astype(np.min_scalar_type(len(self._depths)))
+        order, counts = keys.argsort(kind="stable"), np.bincount(keys)
+        subwords = np.flatnonzero(counts) - 1
+        counts, depths = counts.take(subwords + 1), self._depths.take(subwords) * (subwords >= 0)
+        turns, lengths = self._turns.take(_ranges(self._starts.take(subwords), depths)), counts.repeat(depths)
+        forks, sides = turns >> 1, (1 - 2 * (turns & 1)).astype(hidden.dtype)
+        own, states = weights.take(forks, axis=0) * sides[:, None], np.ascontiguousarray(hidden.T)
+        logits = np.empty(lengths.sum(), own.dtype)
+        runs = (starmap(slice, pairwise(offsets_of(sizes).tolist())) for sizes in (depths, counts, depths * counts))
+        for path, tokens, cells, count in zip(*runs, counts.tolist()):
+            own[path].dot(states.take(order[tokens], 0).T, logits[cells].reshape(-1, count))
+        logits += (self._log_odds.take(forks) * sides).repeat(lengths)
+        each = np.minimum(logits, 0) - np.log(1 + np.exp(-np.abs(logits)))
+        sums = np.empty(len(wanted))
+        sums[order] = np.bincount(_ranges(offsets_of(counts)[:-1].repeat(depths), lengths), each, len(wanted))
+        return sums
 
     def gradient(self, weights: np.ndarray, hidden: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
         """The forks passed, and the slopes of the negative log probability by their weights and by `hidden`."""
@@ -95,7 +114,9 @@ class SubwordTrees:
 
         d_states, ranks = np.zeros_like(turns.states), np.empty_like(turns.order)
         for level, count in turns.levels:
-            d_states[:count] += np.einsum("tf,t->tf", turns.weights[level], errors[level])
+            terms = errors[level].repeat(len(hidden)).reshape(count, len(hidden))
+            terms *= turns.weights[level]
+            d_states[:count] += terms
         ranks[turns.order] = np.arange(len(ranks))
         return passed, d_weights, d_states.take(ranks, axis=0).T
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from vetferry.llm.batches import Words, offsets_of, slices
+from vetferry.llm.batches import Words, offsets_of, slices, unpack_bytes
 
 ID_LISTS = pa.list_(pa.int32())
 _CALL_BYTES = 2**16
@@ -100,11 +100,13 @@ class RankTokenizer:
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """The IDs of each word. Ordinary words are encoded in one call, and told apart by their lengths in bytes."""
-        texts, lengths = words.to_pylist(), pc.binary_length(words).to_numpy()
+        lengths = pc.binary_length(words).to_numpy()
         # Only a run of white space could make a token reach from one word into the next.
         if lengths.max(initial=0) >= _LONGEST_WORD or pc.any(pc.match_substring_regex(words, _WHITE_START)).as_py():
-            return pa.array([self._encode(f" {word}") for word in texts], ID_LISTS)
-        ids = np.array(self._encoding.encode_ordinary(" ".join(["", *texts])), np.int32)
+            return pa.array([self._encode(f" {word}") for word in words.to_pylist()], ID_LISTS)
+        data, starts = unpack_bytes(words)
+        spaced = np.insert(data, starts[:-1], ord(" ")).tobytes().decode()
+        ids = np.array(self._encoding.encode_ordinary(spaced), np.int32)
         offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(lengths + 1))
         return pa.ListArray.from_arrays(offsets, ids)
 
