@@ -15,9 +15,12 @@ from tests.support import as_if_large, assert_same_table, bag, data_folder, plan
 from vetferry import Exports, Migration
 from vetferry.catalog import jobs
 from vetferry.expected import expected_sql
+from vetferry.model import Batch
 from vetferry.operators.grouping import ROWS_PER_TASK_SETTING, per_key
 from vetferry.operators.joins import LOOKUP_TYPES, lookup
 from vetferry.publishing.rollout import _decide
+from vetferry.quality.findings import Census
+from vetferry.quality.repairs import suggest_parents
 
 
 def widest_stage(spark, name: str, rows_per_task: int, **options) -> int:
@@ -133,3 +136,39 @@ def test_a_rollout_counts_faults_in_more_tasks_for_more_findings(spark):
 def test_parents_are_searched_for_repairs_in_more_tasks_for_more_rows(spark):
     with as_if_large(spark, 100), settings(spark, {ROWS_PER_TASK_SETTING: 100}):
         assert shuffle_width(jobs()["orphan_repair_candidates"](spark, data_folder("sf0.001")), "folded") >= 25
+
+
+def clients_and_pets(clients, owners) -> Batch:
+    """Records with these clients and a pet for each of the `owners`. Both have `source, clinic_id, client_id`."""
+    bills = clients.selectExpr("*", "'i' AS invoice_id", "0L AS amount_cents").limit(0)
+    payments = bills.withColumnRenamed("client_id", "payment_id")
+    return Batch(clients, owners.selectExpr("*", "'p' AS pet_id"), bills, payments)
+
+
+@pytest.mark.parametrize("orphans", [1000, 4000])
+def test_repair_candidates_are_counted_in_small_tasks_beside_a_catch_all_parent(spark, orphans):
+    ids = spark.range(-500, orphans, numPartitions=4).selectExpr("'one' AS source", "greatest(id, 0) AS n")
+    clients = ids.selectExpr("source", "stack(2, 'north', 'C' || n, 'south', 'c' || n) AS (clinic_id, client_id)")
+    owners = ids.selectExpr("source", "'north' AS clinic_id", "'c' || n AS client_id")
+    with as_if_large(spark, 100), settings(spark, {ROWS_PER_TASK_SETTING: 200}):
+        found = suggest_parents(clients_and_pets(clients, owners)).withColumn("task", F.spark_partition_id()).collect()
+    repairs = [("pets", "one", "north", f"c{n}", 1, f"C{n}", 1) for n in range(orphans)]
+    assert bag(row[:-1] for row in found) == bag(repairs)
+    assert max(bag([row.task] for row in found).values()) <= 200
+
+
+def test_a_null_source_or_clinic_is_not_shared_with_a_repair_candidate(frame, either_size):
+    layout = "source STRING, clinic_id STRING, client_id STRING"
+    clients = [(None, "north", "A"), (None, "south", "a"), ("one", None, "A"), ("one", "south", "a")]
+    owners = [(None, "north", "a"), ("one", None, "a"), ("one", "south", "A"), ("one", "south", None)]
+    records = clients_and_pets(frame([*clients, *clients, ("one", "south", None)], layout), frame(owners, layout))
+    assert bag(suggest_parents(records).drop("entity")) == bag(
+        [(None, "north", "a", 0, None, 0), ("one", None, "a", 0, None, 1), ("one", "south", "A", 1, "a", 1)]
+    )
+
+
+def test_only_the_ids_of_parent_tables_are_shuffled_to_find_absent_parents(spark):
+    clients = spark.range(10).selectExpr("'one' AS source", "'north' AS clinic_id", "string(id) AS client_id")
+    with as_if_large(spark, 100):
+        plan = plan_of(Census.of_exports(clients_and_pets(clients, clients)).absent_parents())
+    assert "IN (clients,invoices)" in plan.rpartition("Exchange hashpartitioning")[2]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vetferry.functions.ids import packed_id, with_stable_id_by_kind
 from vetferry.functions.money import total
-from vetferry.functions.text import is_missing
+from vetferry.functions.text import is_missing, is_one_of
 from vetferry.model import BOOKS, CHILD_ENTITIES, ENTITIES, PARENT_ENTITIES, Batch, Entity, union_all
 from vetferry.operators.grouping import per_key
 from vetferry.operators.joins import lookup
@@ -106,7 +106,8 @@ class Census:
 
     def absent_parents(self) -> DataFrame:
         """Each `parent_id` that an `entity` refers to in vain, with its `child_rows` and `amount_cents`."""
-        return self._absent_parents(self.keys)
+        # Spark applies this filter before the shuffle, so tables that nothing refers to are not counted.
+        return self._absent_parents(self.keys.where(is_one_of("owner", (parent.name for parent in PARENT_ENTITIES))))
 
     def findings(self) -> DataFrame:
         """One row per offending row and code."""

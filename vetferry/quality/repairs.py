@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vetferry.functions.dates import valid_day
 from vetferry.functions.text import folded_id, is_missing
 from vetferry.model import BOOKS, INVOICE_KEY, PARENT_ENTITIES, Batch, union_all
+from vetferry.operators.grouping import per_key
 from vetferry.operators.joins import lookup
 from vetferry.quality.findings import Census
 from vetferry.runtime.workspace import materialize, settle
@@ -19,7 +20,8 @@ _THREE_NUMBERS = r"^ *([0-9]{1,4})[-/.]([0-9]{1,2})[-/.]([0-9]{1,4})([ T][0-9:.]
 def suggest_parents(records: Batch) -> DataFrame:
     """For each absent parent, the parents that differ only in case or padding, or only in their clinic.
 
-    Absent parents are few, so they are found first and used to sift the parents before those are counted.
+    Both kinds share its source and folded ID, so the parents are sifted once, by a hash that is cheap to broadcast.
+    Clinics reuse IDs, so many may pass. They are compared exactly, in tasks sized by rows.
     """
     absent = Census.of_exports(records).absent_parents().where(~is_missing("parent_id"))
     orphans = materialize(absent.select("entity", "owner", *BOOKS, "parent_id"))
@@ -29,23 +31,28 @@ def suggest_parents(records: Batch) -> DataFrame:
         for parent in PARENT_ENTITIES
     ).withColumn("folded", folded_id("parent_id"))
 
-    def parents_alike(key: list[str], *figures: str) -> DataFrame:
-        alike = lookup(parents, orphans.select(*key).distinct(), key, "inner")
-        return alike.distinct().groupBy(*key).agg(*map(F.expr, figures))
+    key = ["owner", "source", "folded"]
+    likeness = F.xxhash64(*key).alias("likeness")
+    wanted = materialize(per_key(orphans.select(likeness), ["likeness"], lambda hashes: hashes.distinct()))
+    alike = lookup(parents.where("source IS NOT NULL").select("*", likeness), wanted, ["likeness"], "inner")
+    ids = union_all([orphans, alike.drop("likeness")])
+    return per_key(ids, key, _count_candidates, skew_like=union_all([orphans, parents]))
 
-    spelling, filing = ["owner", *BOOKS, "folded"], ["owner", "source", "parent_id"]
-    return (
-        orphans.join(parents_alike(spelling, "count(*) AS near", "min(parent_id) AS meant"), spelling, "left")
-        .join(parents_alike(filing, "count(*) AS elsewhere"), filing, "left")
-        .selectExpr(
-            "entity",
-            *BOOKS,
-            "parent_id",
-            "nvl(near, 0) AS near_matches",
-            "if(near = 1, meant, NULL) AS suggested_id",
-            "nvl(elsewhere, 0) AS other_clinics",
-        )
+
+def _count_candidates(ids: DataFrame) -> DataFrame:
+    """Compare the IDs that an `entity` refers to in vain with those of parents, whose `entity` is null."""
+    in_clinic = "OVER (PARTITION BY owner, source, folded, clinic_id)"
+    as_spelt = "OVER (PARTITION BY owner, source, folded, parent_id)"
+    filed_id = "if(entity IS NULL AND clinic_id IS NOT NULL, parent_id, NULL)"
+    counted = ids.distinct().selectExpr(
+        "*",
+        f"count({filed_id}) {in_clinic} AS near_matches",
+        f"min({filed_id}) {in_clinic} AS meant",
+        f"count_if(entity IS NULL) {as_spelt} AS other_clinics",
     )
+    suggested = "if(near_matches = 1, meant, NULL) AS suggested_id"
+    orphans = counted.where("entity IS NOT NULL")
+    return orphans.selectExpr("entity", *BOOKS, "parent_id", "near_matches", suggested, "other_clinics")
 
 
 def suggest_dates(invoices: DataFrame) -> DataFrame:
