@@ -11,14 +11,18 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vetferry.operators.skew import survey_keys
+from vetferry.operators.skew import Sample, survey_keys
 from vetferry.runtime.session import is_small
 
 ROWS_PER_TASK_SETTING = "spark.vetferry.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 _MAX_STRETCH = 8
 
+# The column that numbers the slices of a hot key from 1. It is 0 for a key that is whole.
+SLICE = "_slice"
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -35,19 +39,62 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
 
 
 def per_key(
-    rows: DataFrame, keys: Sequence[str], step: Step, for_hot: Step | None = None, skew_like: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    step: Step,
+    for_hot: Step | None = None,
+    skew_like: DataFrame | Sample | None = None,
+    merge: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataFrame:
     """`step(rows)`, for a step that never combines rows with different `keys`.
 
     The rows of hot keys are not brought together. They go through `step` where they are, which suits an aggregate,
     or through `for_hot`, which must give the same result. Keys are surveyed in `rows`, or in `skew_like` if `rows`
     is costly to compute.
+
+    Setting hot keys apart takes a second scan, which `merge` avoids: they are then shuffled with the others, in slices.
+    `step` must also group by `SLICE`. If any key was sliced, `merge` gets the step's result and its number of tasks.
     """
+
+    def on_whole_keys(part: DataFrame) -> DataFrame:
+        return step(part) if merge is None else step(_unsliced(part)).drop(SLICE)
+
     if rows.isStreaming or is_small(rows):
-        return step(rows)
+        return on_whole_keys(rows)
     hot, row_count = survey_keys(rows if skew_like is None else skew_like, keys)
     tasks = tasks_for(rows.sparkSession, row_count)
     if hot is None:
-        return step(rows.repartition(tasks, *keys))
-    hot_rows, ordinary_rows = hot.separate(rows)
-    return step(ordinary_rows.repartition(tasks, *keys)).unionByName((for_hot or step)(hot_rows))
+        return on_whole_keys(rows.repartition(tasks, *keys))
+    if merge is None:
+        hot_rows, ordinary_rows = hot.separate(rows)
+        return step(ordinary_rows.repartition(tasks, *keys)).unionByName((for_hot or step)(hot_rows))
+    # The slice number makes a group up to an eighth larger in memory, so a task takes that many fewer.
+    tasks = tasks_for(rows.sparkSession, row_count + row_count // 8)
+    sliced = hot.with_slices(rows).withColumn(SLICE, F.expr("if(_slices > 1, 1 + spark_partition_id() % _slices, 0)"))
+    return merge(step(sliced.drop("_slices").repartition(tasks, *keys, SLICE)), tasks).drop(SLICE)
+
+
+def rare_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregate: Step,
+    wanted: str,
+    combine: Step | None = None,
+    skew_like: DataFrame | Sample | None = None,
+) -> DataFrame:
+    """The few groups of an `aggregate` by `keys` and `SLICE` that meet the SQL condition `wanted`, from one scan.
+
+    These groups and the slices of hot keys are aggregated once more, by `combine` if that takes another step.
+    """
+
+    def candidates(part: DataFrame) -> DataFrame:
+        return aggregate(part).where(f"{SLICE} > 0 OR ({wanted})")
+
+    def merge(slices: DataFrame, tasks: int) -> DataFrame:
+        return (combine or aggregate)(_unsliced(slices.repartition(tasks, *keys))).where(wanted)
+
+    return per_key(rows, keys, candidates, skew_like=skew_like, merge=merge)
+
+
+def _unsliced(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SLICE, F.lit(0))

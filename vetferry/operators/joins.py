@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetferry.operators.grouping import tasks_for
-from vetferry.operators.skew import HotKeys, find_hot_keys, survey_keys
+from vetferry.operators.skew import HotKeys, Sample, find_hot_keys, survey_keys
 from vetferry.runtime.session import is_small
 from vetferry.runtime.workspace import materialize
 
@@ -67,7 +67,7 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    skew_like: DataFrame | None = None,
+    skew_like: DataFrame | Sample | None = None,
     known_hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` that has one row or very few per key.
@@ -87,20 +87,23 @@ def lookup(
     return _shuffled_join(rows, table, [*keys, "_salt"], how, row_count).drop("_salt")
 
 
-def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], skew_like: DataFrame | Sample | None = None
+) -> DataFrame:
     """A left `lookup` that few rows find anything in. `rows` is read twice, so it should be cheap to compute.
 
     If the table is too large to broadcast but the hashes of its keys are not, only rows with such a hash are shuffled.
+    Those are stored, so asking for just the rows that found something does not read `rows` again.
     """
     if is_small(table):
         return lookup(rows, table, keys)
     _require_same_key_types(rows, table, keys)
-    hashes = materialize(table.select(F.hash(*keys).alias("_key_hash")).distinct())
+    hashes = materialize(table.select(F.hash(*keys).alias("_key_hash")))
     if not is_small(hashes):
-        return lookup(rows, table, keys)
+        return lookup(rows, table, keys, skew_like=skew_like)
     listed = F.hash(*keys) == F.col("_key_hash")
     likely, others = (rows.join(F.broadcast(hashes), listed, how) for how in ("left_semi", "left_anti"))
-    return lookup(likely, table, keys).unionByName(others, allowMissingColumns=True)
+    return lookup(materialize(likely), table, keys).unionByName(others, allowMissingColumns=True)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,6 +17,9 @@ ROWS_PER_SLICE_SETTING = "spark.vetferry.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
 SAMPLED_ROWS_PER_SLICE = 100
 
+# Cutting a table into equal tasks takes a denser sample than spotting its hot keys.
+DRAWN_ROWS_PER_SLICE = 1_000
+
 # Bounds the broadcast. A key that misses the list holds at most a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 
@@ -35,6 +38,26 @@ def sized_for(frame: DataFrame, rows: int) -> DataFrame:
     return frame.coalesce(max(spark.sparkContext.defaultParallelism, rows // rows_per_slice(spark)))
 
 
+def _drawn_share(spark: SparkSession) -> float:
+    return min(1.0, DRAWN_ROWS_PER_SLICE / rows_per_slice(spark))
+
+
+def draw_sample(rows: DataFrame) -> DataFrame:
+    """A random share of the rows, from which to make a `Sample` of them or of anything derived from them row by row."""
+    return rows.sample(_drawn_share(rows.sparkSession), seed=1)
+
+
+@dataclass(frozen=True)
+class Sample:
+    """Rows from `draw_sample`. They stand in for their table when tasks are planned, which spares it a scan."""
+
+    rows: DataFrame
+
+    @property
+    def share(self) -> float:
+        return _drawn_share(self.rows.sparkSession)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Hashes of the most frequent keys, each with the number of slices that it should be cut into."""
@@ -63,10 +86,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], known: DataFrame | None
     return survey_keys(rows, keys, known)[0]
 
 
-def survey_keys(rows: DataFrame, keys: Sequence[str], known: DataFrame | None = None) -> tuple[HotKeys | None, int]:
+def survey_keys(
+    rows: DataFrame | Sample, keys: Sequence[str], known: DataFrame | None = None
+) -> tuple[HotKeys | None, int]:
     """What `find_hot_keys` gives, and from the same scan about how many rows there are, or 0 if there are few."""
-    spark = rows.sparkSession
-    slices = {} if rows.isStreaming or is_small(rows) else _sampled_slices(rows, keys)
+    if isinstance(rows, Sample):
+        spark, slices = rows.rows.sparkSession, _sampled_slices(rows.rows, keys, rows.share)
+    else:
+        spark, slices = rows.sparkSession, {} if rows.isStreaming or is_small(rows) else _sampled_slices(rows, keys)
     row_count = slices.pop(None, 0) * rows_per_slice(spark)
     if known is not None:
         width = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -77,12 +104,15 @@ def survey_keys(rows: DataFrame, keys: Sequence[str], known: DataFrame | None =
     return HotKeys(keys, table, sum(slices.values())), row_count
 
 
-def _sampled_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int | None, int]:
-    """The slices that each frequent key fills, by its hash, and under None those that all rows fill."""
+def _sampled_slices(rows: DataFrame, keys: Sequence[str], share: float = 1.0) -> dict[int | None, int]:
+    """The slices that each frequent key fills, by its hash, and under None those that all rows fill.
+
+    The figures are for the whole table of which `rows` are a `share`.
+    """
     slice_rows = rows_per_slice(rows.sparkSession)
     sampled_per_slice = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
     return dict(
-        rows.sample(sampled_per_slice / slice_rows, seed=0)
+        rows.sample(sampled_per_slice / slice_rows / share, seed=0)
         .select(F.xxhash64(*keys).alias("_key_hash"))
         .rollup("_key_hash")
         .agg(F.expr(f"ceil(count(*) / {sampled_per_slice}) AS _slices"))

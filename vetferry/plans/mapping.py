@@ -6,12 +6,17 @@ blank IDs and orphans pass through; finding them is the task of `vetferry.qualit
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetferry.functions.ids import with_stable_ids
 from vetferry.functions.money import required_amount
 from vetferry.model import BOOKS, INVOICE_ORIGIN, INVOICES, Batch, Entity
+from vetferry.operators.skew import Sample, draw_sample
+from vetferry.runtime.session import concurrently, is_small
+from vetferry.runtime.workspace import materialize
 from vetferry.sources.exports import Exports
 from vetferry.vets.enrichment import with_vet_names
 from vetferry.vets.history import with_vet_names_as_of_invoice
@@ -51,14 +56,14 @@ def load_vet_versions(exports: Exports) -> DataFrame:
     return exports.check(*LOOKUP_TABLES).table("vet_versions")
 
 
-def name_vets(invoices: DataFrame, exports: Exports) -> DataFrame:
+def name_vets(invoices: DataFrame, exports: Exports, sample: Sample | None = None) -> DataFrame:
     """The part of the standard invoice mapping that needs other tables. `to_target` does the rest row by row."""
-    return with_vet_names(invoices, load_vet_versions(exports))
+    return with_vet_names(invoices, load_vet_versions(exports), sample)
 
 
-def name_vets_for_store(invoices: DataFrame, exports: Exports) -> DataFrame:
+def name_vets_for_store(invoices: DataFrame, exports: Exports, sample: Sample | None = None) -> DataFrame:
     """The same, noting whom each invoice is named after, so that a store can follow later changes of the directory."""
-    return name_vets(invoices, exports).withColumn("named_after", F.struct("vet_id"))
+    return name_vets(invoices, exports, sample).withColumn("named_after", F.struct("vet_id"))
 
 
 def map_invoices(invoices: DataFrame, exports: Exports) -> DataFrame:
@@ -81,6 +86,21 @@ def required_columns(entity: Entity) -> list[str]:
     return [*BOOKS, entity.key, *reference, *{"amount_cents"} & set(entity.schema.names)]
 
 
+def sample_records(records: Batch) -> Batch:
+    """The keys of a random share of the records, stored, so that one scan serves to plan all shuffles of a job."""
+
+    def sampled(entity: Entity, rows: DataFrame) -> DataFrame:
+        drawn = draw_sample(rows.select(*required_columns(entity), *(["vet_id"] if entity is INVOICES else [])))
+        return drawn if is_small(rows) else materialize(drawn)
+
+    return Batch(*concurrently(records.clients.sparkSession, *(partial(sampled, *table) for table in records.items())))
+
+
+def map_sample(sample: Batch) -> Batch:
+    """The records of `sample_records` under their stable IDs, as far as they can have any."""
+    return Batch(*(assign_keys(e, rows.dropna(subset=required_columns(e))) for e, rows in sample.items()))
+
+
 def require_mappable(records: Batch) -> None:
     """Raise `UnmappableError` now rather than halfway through a publish.
 

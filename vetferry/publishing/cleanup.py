@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from vetferry.functions.text import is_missing
 from vetferry.model import BOOKS, CANONICAL_INVOICE, CLIENT_KEY, INVOICE_KEY, INVOICES, Batch, union_all
-from vetferry.operators.grouping import per_key
-from vetferry.operators.joins import lookup
+from vetferry.operators.grouping import SLICE, rare_groups
+from vetferry.operators.joins import lookup, sparse_lookup
 from vetferry.operators.multisets import subtract_rows
+from vetferry.operators.skew import Sample
 from vetferry.operators.versions import greatest_per_key
+from vetferry.plans.mapping import map_sample, sample_records
 from vetferry.publishing.loading import publish_exported, publish_records
 from vetferry.publishing.updates import UNMAPPABLE_TABLE
 from vetferry.quality.findings import Census, references_resolve
-from vetferry.runtime.session import concurrently
+from vetferry.runtime.session import concurrently, is_small
 from vetferry.runtime.workspace import materialize
 from vetferry.sinks.store import TargetStore
 from vetferry.sinks.table import distinct_values
@@ -52,37 +54,39 @@ def map_or_quarantine_reexports(store: TargetStore, exports: Exports) -> DataFra
     return quarantine
 
 
-def _keys_with_reason(
-    mentions: list[DataFrame], key: Sequence[str], reason: str, skew_like: DataFrame | None = None
-) -> DataFrame:
+def _keys_with_reason(mentions: list[DataFrame], key: Sequence[str], reason: str, skew_like: Sample) -> DataFrame:
+    """The keys without a parent that is `kept`. Children mention a key with a null there."""
+
     def judge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key).agg(F.expr(f"{reason} AS reason")).where("reason IS NOT NULL")
+        return rows.groupBy(*key, SLICE).agg(F.expr("bool_or(kept) AS kept"))
 
-    return materialize(per_key(union_all(mentions), key, judge, skew_like=skew_like))
+    lost = rare_groups(union_all(mentions), key, judge, "kept IS NOT TRUE", skew_like=skew_like)
+    return materialize(lost.selectExpr(*key, f"{reason} AS reason"))
 
 
-def _with_orphan_reasons(records: Batch) -> Batch:
+def _with_orphan_reasons(records: Batch, sample: Batch) -> Batch:
     """Add `reason` to every record. It is null for one that can be published.
 
     The keys that cause trouble are found by aggregation and stored. They are few, so labelling the records
     with them is usually a broadcast.
     """
     client_mentions = [
-        records.clients.selectExpr(*CLIENT_KEY, "true AS present"),
-        *(rows.selectExpr(*CLIENT_KEY, "false AS present") for rows in (records.pets, records.invoices)),
+        records.clients.selectExpr(*CLIENT_KEY, "true AS kept"),
+        *(rows.select(*CLIENT_KEY) for rows in (records.pets, records.invoices)),
     ]
-    absent_clients = _keys_with_reason(client_mentions, CLIENT_KEY, "if(bool_or(present), NULL, 'no_client')")
-    invoices = lookup(records.invoices, absent_clients, CLIENT_KEY)
+    sampled = Sample(union_all([sample.clients, sample.pets, sample.invoices]))
+    absent_clients = _keys_with_reason(client_mentions, CLIENT_KEY, "'no_client'", sampled)
+    invoices = sparse_lookup(records.invoices, absent_clients, CLIENT_KEY, Sample(sample.invoices))
 
     invoice_mentions = [invoices.selectExpr(*INVOICE_KEY, "reason IS NULL AS kept"), records.payments]
-    reason = "CASE WHEN count(kept) = 0 THEN 'no_invoice' WHEN NOT bool_or(kept) THEN 'invoice_quarantined' END"
-    unlabelled = union_all([records.invoices, records.payments])
-    absent_invoices = _keys_with_reason(invoice_mentions, INVOICE_KEY, reason, skew_like=unlabelled)
+    reason = "if(kept IS NULL, 'no_invoice', 'invoice_quarantined')"
+    sampled = Sample(union_all([sample.invoices, sample.payments]))
+    absent_invoices = _keys_with_reason(invoice_mentions, INVOICE_KEY, reason, sampled)
     return Batch(
         clients=records.clients.selectExpr("*", "CAST(NULL AS STRING) AS reason"),
-        pets=lookup(records.pets, absent_clients, CLIENT_KEY),
+        pets=sparse_lookup(records.pets, absent_clients, CLIENT_KEY, Sample(sample.pets)),
         invoices=invoices,
-        payments=lookup(records.payments, absent_invoices, INVOICE_KEY),
+        payments=sparse_lookup(records.payments, absent_invoices, INVOICE_KEY, Sample(sample.payments)),
     )
 
 
@@ -91,17 +95,20 @@ def publish_without_orphans(store: TargetStore, records: Batch, exports: Exports
 
     A payment follows its invoice into quarantine, unless another row with that invoice's ID stays.
     """
-    labelled = _with_orphan_reasons(records)
+    sample = sample_records(records)
+    # The final check covers the whole store, and the sample says nothing of clinics that are there already.
+    sample_of_store = map_sample(sample) if is_small(store.read_batch().stack()) else None
+    labelled = _with_orphan_reasons(records, sample)
     orphans = labelled.stack(with_common_keys).where("reason IS NOT NULL")
     orphans = orphans.select("entity", *BOOKS, "source_id", "parent_id", "amount_cents", "reason")
     sound = Batch(*(rows.where("reason IS NULL") for rows in labelled))
     quarantine, _ = concurrently(
         store.spark,
         lambda: store.write_side_table(ORPHANS_TABLE, orphans),
-        lambda: publish_records(store, sound, exports),
+        lambda: publish_records(store, sound, exports, sample),
     )
     published = store.read_batch()
-    if not references_resolve(published):
+    if not references_resolve(published, sample_of_store):
         unresolved = Census.of_targets(published).absent_parents().take(5)
         raise PublishCheckError(f"Published references do not resolve: {unresolved}")
     return quarantine

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from vetferry.model import INVOICES, Batch, Entity
+from vetferry.operators.skew import Sample
 from vetferry.plans.mapping import LOOKUP_TABLES, map_invoices, name_vets_for_store, require_mappable, to_target
 from vetferry.plans.migration import Migration
 from vetferry.sinks.store import TargetStore
@@ -19,16 +20,18 @@ from vetferry.sources.records import STAGED_TABLES
 from vetferry.sources.standalone import as_combined_delivery
 
 
-def publish_exported(store: TargetStore, entity: Entity, rows: DataFrame, exports: Exports) -> None:
+def publish_exported(
+    store: TargetStore, entity: Entity, rows: DataFrame, exports: Exports, sample: Sample | None = None
+) -> None:
     """Replace the clinics of some exported rows in one table, using the standard mapping."""
-    named = name_vets_for_store(rows, exports) if entity is INVOICES else rows
-    store.table(entity).replace(named, finish=partial(to_target, entity), no_larger_than=rows)
+    named = name_vets_for_store(rows, exports, sample) if entity is INVOICES else rows
+    store.table(entity).replace(named, finish=partial(to_target, entity), no_larger_than=rows, sample=sample)
 
 
-def publish_records(store: TargetStore, records: Batch, exports: Exports) -> None:
-    """The same for all four tables, parents first."""
+def publish_records(store: TargetStore, records: Batch, exports: Exports, sample: Batch | None = None) -> None:
+    """The same for all four tables, parents first. With a `sample` from `sample_records`, each is read only once."""
     for entity, rows in records.items():
-        publish_exported(store, entity, rows, exports)
+        publish_exported(store, entity, rows, exports, Sample(sample.of(entity)) if sample else None)
 
 
 def publish_migration(store: TargetStore, migration: Migration) -> None:

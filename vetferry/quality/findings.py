@@ -22,9 +22,10 @@ from vetferry.functions.ids import packed_id, with_stable_id_by_kind
 from vetferry.functions.money import total
 from vetferry.functions.text import is_missing, is_one_of
 from vetferry.model import BOOKS, CHILD_ENTITIES, ENTITIES, PARENT_ENTITIES, Batch, Entity, union_all
-from vetferry.operators.grouping import per_key
+from vetferry.operators.grouping import SLICE, per_key, rare_groups
 from vetferry.operators.joins import lookup
 from vetferry.operators.multisets import repeat_rows
+from vetferry.operators.skew import Sample
 from vetferry.runtime.workspace import materialize
 from vetferry.sources.records import with_common_keys
 
@@ -133,19 +134,23 @@ class Census:
         return wanted.where("child_rows > 0")
 
 
-def references_resolve(batch: Batch) -> bool:
-    """Whether every child in the target tables has a parent in its clinic. This shuffles far less than a census."""
+def references_resolve(batch: Batch, sample: Batch | None = None) -> bool:
+    """Whether every child in the target tables has a parent in its clinic. This shuffles far less than a census.
 
-    def mentions(rows: DataFrame, column: str, owner: Entity, present: bool) -> DataFrame:
-        labels = (F.lit(owner.name).alias("owner"), F.lit(present).alias("present"))
-        return rows.select(*_CLINIC, *labels, packed_id(column).alias("key"))
+    With a `sample` of the tables to plan its tasks from, it reads each of them once.
+    """
+
+    def mentions(entity: Entity, rows: DataFrame) -> DataFrame:
+        held = [f"'{entity.name}', true, id"] if entity in PARENT_ENTITIES else []
+        wanted = [f"'{entity.parent.name}', false, {entity.parent.key}"] if entity.parent else []
+        ids = rows.selectExpr(*_CLINIC, _stack([*held, *wanted], "owner, present, key"))
+        return ids.where("key IS NOT NULL OR NOT present").withColumn("key", packed_id("key"))
 
-    def absent(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_CLINIC, "owner", "key").agg(F.expr("bool_or(present) AS found")).where("NOT found")
+    def presence(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_CLINIC, "owner", "key", SLICE).agg(F.expr("bool_or(present) AS present"))
 
-    held = [mentions(batch.of(parent).where("id IS NOT NULL"), "id", parent, True) for parent in PARENT_ENTITIES]
-    wanted = [mentions(batch.of(child), child.parent.key, child.parent, False) for child in CHILD_ENTITIES]
-    return per_key(union_all([*held, *wanted]), ["key"], absent).count() == 0
+    skew_like = Sample(sample.stack(mentions)) if sample else None
+    return rare_groups(batch.stack(mentions), ["key"], presence, "NOT present", skew_like=skew_like).count() == 0
 
 
 def under_target_ids(findings: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import math
 import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from vetferry.model import union_all
 from vetferry.operators.grouping import tasks_for
 from vetferry.operators.joins import lookup
+from vetferry.operators.skew import Sample
 from vetferry.runtime import files
 from vetferry.runtime.session import estimated_bytes, is_small, local_frame, temporary_settings
 from vetferry.runtime.workspace import staging_folder
@@ -67,14 +69,35 @@ def distinct_values(rows: DataFrame, partition: str) -> list:
     return sorted(value for (value,) in values)
 
 
-def cluster_for_writing(rows: DataFrame, partition: str, no_larger_than: DataFrame | None = None) -> DataFrame:
+def _cut_like(rows: DataFrame, partition: str, sample: Sample) -> DataFrame:
+    """Lay the partitions end to end, each as long as it is in the sample, and cut that line into equal tasks.
+
+    A row's hash gives its place within its partition. A partition that is too small to be sampled goes to one task.
+    """
+    spark, value_hash = rows.sparkSession, F.xxhash64(partition)
+    counts = sample.rows.groupBy(value_hash.alias("_value_hash")).count()
+    sizes = dict(counts.orderBy(F.desc("count"), "_value_hash").take(MAX_PARTITIONS))
+    *starts, length = accumulate(sizes.values(), initial=0)
+    spans = local_frame(spark, zip(sizes, starts, sizes.values()), "_value_hash BIGINT, _start BIGINT, _size BIGINT")
+    tasks = tasks_for(spark, round(length / sample.share))
+
+    fraction = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), 2**30) / 2**30
+    place = (F.col("_start") + fraction * F.col("_size")) / max(length, 1)
+    task = F.coalesce(F.floor(place * tasks), F.pmod(value_hash, tasks)).cast("int")
+    placed = rows.join(F.broadcast(spans), value_hash == F.col("_value_hash"), "left")
+    return placed.select(*rows.columns, task.alias("_task")).repartitionById(tasks, "_task").drop("_task")
+
+
+def cluster_for_writing(
+    rows: DataFrame, partition: str, no_larger_than: DataFrame | None = None, sample: Sample | None = None
+) -> DataFrame:
     """Bring each partition's rows together, so that tasks do not each write a file for every partition.
 
     Rebalancing does that and splits a large partition, but it sizes tasks by bytes alone. An input too short to
     keep all cores busy that way is cut into equal ranges instead, at the price of a sampling pass. The writer sorts
     each range, so their number follows that of the rows. For a small input the only work worth sharing out is
     creating the files. A stream counts as large, unless it is known to be `no_larger_than` some table, which is then
-    also counted in place of `rows`.
+    also counted in place of `rows`. A `sample` that is already at hand saves both the count and the sampling pass.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     bound = rows if no_larger_than is None else no_larger_than
@@ -83,6 +106,8 @@ def cluster_for_writing(rows: DataFrame, partition: str, no_larger_than: DataFra
     tasks = math.inf if bound.isStreaming else estimated_bytes(bound) // BYTES_PER_WRITE_TASK
     if tasks > _BUSY_TASKS_PER_CORE * cores:
         return rows.hint("rebalance", partition)
+    if sample is not None:
+        return _cut_like(rows, partition, sample)
     # Neighbours in the input stay together, since they compress well. The hash only places a row and is not shuffled.
     order = (partition, "_split", F.xxhash64(*rows.columns))
     ranges = max(tasks, tasks_for(rows.sparkSession, bound.count()))
@@ -110,14 +135,15 @@ class PartitionedTable:
         rows: DataFrame,
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         no_larger_than: DataFrame | None = None,
+        sample: Sample | None = None,
     ) -> None:
         """Replace the partitions that have rows in `rows`, and leave the files of all others alone.
 
         `finish` runs after the shuffle, which is the cheap place to add wide columns. If `rows` is costly to count,
-        name a table that it is `no_larger_than`.
+        name a table that it is `no_larger_than`, or give a `sample` of it.
         """
         self._prepare()
-        self._write(finish(cluster_for_writing(rows, self.partition, no_larger_than)), "overwrite")
+        self._write(finish(cluster_for_writing(rows, self.partition, no_larger_than, sample)), "overwrite")
 
     def replace_partition(self, value: str | int, rows: DataFrame) -> None:
         """Replace one partition with its share of `rows`, if it has any. Nothing is shuffled."""

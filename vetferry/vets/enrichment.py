@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vetferry.functions.dates import valid_day
 from vetferry.model import BOOKS
 from vetferry.operators.joins import lookup
+from vetferry.operators.skew import Sample
 from vetferry.runtime.session import is_small
 from vetferry.runtime.workspace import materialize
 from vetferry.vets.directory import active_directory, latest_versions
@@ -17,11 +18,11 @@ PLACEHOLDER_VET = "UNKNOWN"
 NAMES_A_VET = f"upper(trim(vet_id)) NOT IN ('', '{PLACEHOLDER_VET}')"
 
 
-def with_vet_names(invoices: DataFrame, versions: DataFrame) -> DataFrame:
+def with_vet_names(invoices: DataFrame, versions: DataFrame, sample: Sample | None = None) -> DataFrame:
     """Add today's `vet_name`. It is null for a missing, unlisted or inactive vet."""
     directory = active_directory(versions)
     # Spark takes the directory to be about as large as all versions. Its true size may still allow a broadcast.
-    return lookup(invoices, directory if is_small(directory) else materialize(directory), ["vet_id"])
+    return lookup(invoices, directory if is_small(directory) else materialize(directory), ["vet_id"], skew_like=sample)
 
 
 def with_clinic_names(invoices: DataFrame, clinics: DataFrame) -> DataFrame:
