@@ -5,6 +5,7 @@ All people, pets and bills here are made up for the tests.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -14,14 +15,17 @@ from tests.examples import tidy_tables, write_exports
 from tests.support import as_if_large, bag, plan_of, settings
 from vetferry import Exports, Migration
 from vetferry.model import ENTITIES, Batch
-from vetferry.operators.grouping import ROWS_PER_TASK_SETTING, SLICE, rare_groups
+from vetferry.operators.grouping import ROWS_PER_TASK_SETTING, SLICE, rare_groups, slice_columns
 from vetferry.operators.joins import sparse_lookup
 from vetferry.operators.skew import ROWS_PER_SLICE_SETTING, Sample, draw_sample, survey_keys
-from vetferry.publishing import cleanup
-from vetferry.quality.findings import references_resolve
+from vetferry.publishing import cleanup, rollout
+from vetferry.quality.findings import Census, references_resolve
 from vetferry.sinks.table import cluster_for_writing
 from vetferry.sources.feeds import SYSTEM_ONE
 
+# Clinics and clients that pets refer to. Only the first two exist.
+ODD_OWNERS = [("x", "c"), ("x", ""), ("x", None), ("x", "gone"), (None, "c")]
+
 
 def metered(rows):
     """The same rows, and a counter that goes up each time one of them is read."""
@@ -75,7 +79,7 @@ def test_rare_groups_take_one_scan_and_put_hot_keys_together_again(spark):
     read, counter = metered(rows)
 
     def count(part):
-        return part.groupBy("key", SLICE).agg(F.expr("sum(n) AS n"))
+        return part.groupBy("key", *slice_columns(part)).agg(F.expr("sum(n) AS n"))
 
     with as_if_large(spark, 100):
         found = bag(rare_groups(read, ["key"], count, "n IN (2, 500, 2000)", skew_like=Sample(draw_sample(rows))))
@@ -83,6 +87,12 @@ def test_rare_groups_take_one_scan_and_put_hot_keys_together_again(spark):
     assert counter.value == 8000
 
 
+def test_groups_carry_no_slice_number_unless_a_key_is_hot(spark):
+    with as_if_large(spark, 100):
+        found = rare_groups(spark.range(500), ["id"], lambda r: r.groupBy("id", *slice_columns(r)).count(), "count > 1")
+        assert SLICE not in plan_of(found) and found.isEmpty()
+
+
 @pytest.mark.parametrize("client, resolves", [("c", True), ("gone", False), (None, False)])
 def test_a_catch_all_reference_is_judged_over_all_its_slices(frame, large, client, resolves):
     rows = {"clients": [("c", "x", "Jo"), (None, "x", "Al")], "pets": [("p", "x", client, "Rex")] * 24}
@@ -118,3 +128,39 @@ def test_the_matches_of_a_sparse_lookup_cost_one_scan_however_often_they_are_use
         matches = sparse_lookup(read, table, ["key"]).where("value IS NOT NULL")
         assert bag(matches) == bag(rows.join(table, "key")) and matches.count() == 1012
     assert counter.value == 6000
+
+
+def test_a_rollout_reads_its_records_once_for_each_step(busy, store):
+    migration, passes = busy
+    rollout.roll_out(store, migration)
+    assert bag(rollout.rollout_status(store)) == bag([("north", 603, 3, "published"), ("south", 1, 0, "published")])
+    assert store.read_records().count() == 604
+    assert passes("sys1_invoices") <= 6 and passes("staged_payments") <= 6
+
+
+@pytest.fixture
+def odd_records(frame):
+    """Deliberately corrupted records, in which null, blank and repeated IDs are frequent enough to be sliced."""
+    books = "source STRING, clinic_id STRING"
+    clients = [("s", "x", key) for key in ["c", *[""] * 8, *[None] * 8]]
+    pets = [("s", clinic, f"{clinic} {owner} {n}", owner) for clinic, owner in ODD_OWNERS for n in range(8)]
+    return Batch(
+        frame(clients, f"{books}, client_id STRING"),
+        frame(pets, f"{books}, pet_id STRING, client_id STRING"),
+        frame([], f"{books}, invoice_id STRING, client_id STRING, amount_cents BIGINT"),
+        frame([], f"{books}, payment_id STRING, invoice_id STRING, amount_cents BIGINT"),
+    )
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, 4000])
+def test_findings_on_hot_null_and_blank_ids_are_whole(spark, odd_records, broadcast_limit):
+    expected = [("clients", "s", "x", "", "duplicate_id"), ("clients", "s", "x", None, "missing_id")] * 8
+    expected += [("pets", "s", c, f"{c} {o} {n}", "unresolved_client_id") for c, o in ODD_OWNERS[2:] for n in range(8)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, ROWS_PER_SLICE_SETTING: 3}):
+        assert bag(Census.of_exports(odd_records, Batch(*map(draw_sample, odd_records))).findings()) == bag(expected)
+
+
+def test_children_are_shuffled_at_most_once_to_meet_their_absent_parents(spark, odd_records):
+    with as_if_large(spark, 20), settings(spark, {ROWS_PER_TASK_SETTING: 2}):
+        plan = plan_of(Census.of_exports(odd_records).findings())
+    assert len(re.findall(r"Exchange hashpartitioning\(.*reference", plan)) == 2

@@ -53,25 +53,22 @@ def per_key(
     is costly to compute.
 
     Setting hot keys apart takes a second scan, which `merge` avoids: they are then shuffled with the others, in slices.
-    `step` must also group by `SLICE`. If any key was sliced, `merge` gets the step's result and its number of tasks.
+    `step` must also group by its input's `slice_columns`. If any key was sliced, `merge` gets the step's result and its
+    number of tasks.
     """
-
-    def on_whole_keys(part: DataFrame) -> DataFrame:
-        return step(part) if merge is None else step(_unsliced(part)).drop(SLICE)
-
     if rows.isStreaming or is_small(rows):
-        return on_whole_keys(rows)
+        return step(rows)
     hot, row_count = survey_keys(rows if skew_like is None else skew_like, keys)
     tasks = tasks_for(rows.sparkSession, row_count)
     if hot is None:
-        return on_whole_keys(rows.repartition(tasks, *keys))
+        return step(rows.repartition(tasks, *keys))
     if merge is None:
         hot_rows, ordinary_rows = hot.separate(rows)
         return step(ordinary_rows.repartition(tasks, *keys)).unionByName((for_hot or step)(hot_rows))
     # The slice number makes a group up to an eighth larger in memory, so a task takes that many fewer.
     tasks = tasks_for(rows.sparkSession, row_count + row_count // 8)
     sliced = hot.with_slices(rows).withColumn(SLICE, F.expr("if(_slices > 1, 1 + spark_partition_id() % _slices, 0)"))
-    return merge(step(sliced.drop("_slices").repartition(tasks, *keys, SLICE)), tasks).drop(SLICE)
+    return merge(step(sliced.drop("_slices").repartition(tasks, *keys, SLICE)), tasks)
 
 
 def rare_groups(
@@ -82,19 +79,20 @@ def rare_groups(
     combine: Step | None = None,
     skew_like: DataFrame | Sample | None = None,
 ) -> DataFrame:
-    """The few groups of an `aggregate` by `keys` and `SLICE` that meet the SQL condition `wanted`, from one scan.
+    """The few groups of an `aggregate` by `keys` and `slice_columns` for which the SQL `wanted` holds, from one scan.
 
     These groups and the slices of hot keys are aggregated once more, by `combine` if that takes another step.
     """
 
     def candidates(part: DataFrame) -> DataFrame:
-        return aggregate(part).where(f"{SLICE} > 0 OR ({wanted})")
+        return aggregate(part).where(f"{SLICE} > 0 OR ({wanted})" if slice_columns(part) else wanted)
 
     def merge(slices: DataFrame, tasks: int) -> DataFrame:
-        return (combine or aggregate)(_unsliced(slices.repartition(tasks, *keys))).where(wanted)
+        return (combine or aggregate)(slices.drop(SLICE).repartition(tasks, *keys)).where(wanted)
 
     return per_key(rows, keys, candidates, skew_like=skew_like, merge=merge)
 
 
-def _unsliced(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SLICE, F.lit(0))
+def slice_columns(rows: DataFrame) -> list[str]:
+    """What a step groups by besides its keys. That is nothing unless some key is hot."""
+    return [SLICE] if SLICE in rows.columns else []

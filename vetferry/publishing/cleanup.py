@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vetferry.functions.text import is_missing
 from vetferry.model import BOOKS, CANONICAL_INVOICE, CLIENT_KEY, INVOICE_KEY, INVOICES, Batch, union_all
-from vetferry.operators.grouping import SLICE, rare_groups
+from vetferry.operators.grouping import rare_groups, slice_columns
 from vetferry.operators.joins import lookup, sparse_lookup
 from vetferry.operators.multisets import subtract_rows
 from vetferry.operators.skew import Sample
@@ -58,7 +58,7 @@ def _keys_with_reason(mentions: list[DataFrame], key: Sequence[str], reason: str
     """The keys without a parent that is `kept`. Children mention a key with a null there."""
 
     def judge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*key, SLICE).agg(F.expr("bool_or(kept) AS kept"))
+        return rows.groupBy(*key, *slice_columns(rows)).agg(F.expr("bool_or(kept) AS kept"))
 
     lost = rare_groups(union_all(mentions), key, judge, "kept IS NOT TRUE", skew_like=skew_like)
     return materialize(lost.selectExpr(*key, f"{reason} AS reason"))

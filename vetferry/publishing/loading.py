@@ -34,10 +34,10 @@ def publish_records(store: TargetStore, records: Batch, exports: Exports, sample
         publish_exported(store, entity, rows, exports, Sample(sample.of(entity)) if sample else None)
 
 
-def publish_migration(store: TargetStore, migration: Migration) -> None:
+def publish_migration(store: TargetStore, migration: Migration, sample: Batch | None = None) -> None:
     """Publish all sources and clinics of a migration together, so that no source replaces another."""
     if all(source.mapping is map_invoices for source in migration.sources):
-        publish_records(store, migration.for_store().exported(), migration.exports)
+        publish_records(store, migration.for_store().exported(), migration.exports, sample)
     else:
         store.publish(migration.for_store().batch())
 
