@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tests.examples import tidy_tables, write_exports
 from tests.support import as_if_large, bag, plan_of, settings
-from vetferry import Exports, Migration
+from vetferry import Exports, Migration, run_migration
 from vetferry.model import ENTITIES, Batch
 from vetferry.operators.grouping import ROWS_PER_TASK_SETTING, SLICE, rare_groups, slice_columns
 from vetferry.operators.joins import sparse_lookup
 from vetferry.operators.skew import ROWS_PER_SLICE_SETTING, Sample, draw_sample, survey_keys
 from vetferry.publishing import cleanup, rollout
-from vetferry.quality.findings import Census, references_resolve
+from vetferry.quality.findings import Census, count_findings, inventory_of, references_resolve
 from vetferry.sinks.table import cluster_for_writing
 from vetferry.sources.feeds import SYSTEM_ONE
 
@@ -164,3 +164,27 @@ def test_children_are_shuffled_at_most_once_to_meet_their_absent_parents(spark,
     with as_if_large(spark, 20), settings(spark, {ROWS_PER_TASK_SETTING: 2}):
         plan = plan_of(Census.of_exports(odd_records).findings())
     assert len(re.findall(r"Exchange hashpartitioning\(.*reference", plan)) == 2
+
+
+def test_a_run_validates_its_records_in_one_pass(busy, store):
+    migration, passes = busy
+    report = run_migration(migration, SYSTEM_ONE, store, "north", validate=True)
+    found = [("invoices", "unresolved_client_id", 2), ("payments", "unresolved_invoice_id", 1)]
+    assert bag(report.findings) == bag(found)
+    assert ("invoices", "north", 301, 301) in bag(report.inventory)
+    assert passes("staged_payments") <= 4
+
+
+def test_a_tally_counts_hot_null_and_blank_ids_once(odd_records, either_size):
+    tally = Census.of_exports(odd_records).tally("clinic_id")
+    assert bag(inventory_of(tally)) == bag([("clients", "x", 17, 2), ("pets", "x", 32, 32), ("pets", None, 8, 8)])
+    assert bag(count_findings(tally)) == bag(
+        [("x", "clients", code, 8) for code in ("duplicate_id", "missing_id")]
+        + [("x", "pets", "unresolved_client_id", 16), (None, "pets", "unresolved_client_id", 8)]
+    )
+
+
+def test_a_hot_id_that_each_clinic_has_once_is_a_duplicate_in_all_of_them(frame, large):
+    rows = {"clients": [("c", f"clinic {number}", "Jo") for number in range(8)] + [("", "clinic 0", "Al")]}
+    census = Census.of_targets(Batch(*(frame(rows.get(e.name, []), e.schema) for e in ENTITIES)))
+    assert bag(count_findings(census.tally())) == bag([("clients", "duplicate_id", 8), ("clients", "missing_id", 1)])

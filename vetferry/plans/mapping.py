@@ -97,7 +97,7 @@ def sample_records(records: Batch) -> Batch:
 
 
 def map_sample(sample: Batch) -> Batch:
-    """The records of `sample_records` under their stable IDs, as far as they can have any."""
+    """A sample of exported records under their stable IDs, as far as they can have any."""
     return Batch(*(assign_keys(e, rows.dropna(subset=required_columns(e))) for e, rows in sample.items()))
 
 

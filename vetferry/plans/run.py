@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vetferry.model import INVOICES, Batch, union_all
-from vetferry.plans.mapping import map_invoices, require_mappable, required_columns
+from vetferry.operators.skew import draw_sample
+from vetferry.plans.mapping import map_invoices, map_sample, require_mappable, required_columns
 from vetferry.plans.migration import Migration, Source
 from vetferry.quality.findings import Census, count_findings, inventory_of
 from vetferry.reports.figures import clinic_figures, clinic_totals, coverage, grand_total, inventory, source_profile
@@ -124,7 +125,9 @@ def _report(source: Source, exported: Batch, batch: Batch, preview_rows: int, va
     def inventory_and_findings() -> tuple[DataFrame, DataFrame | None]:
         if not validate:
             return settle(inventory(batch.stack(), ["id"])), None
-        census = Census.of_targets(batch, ids_include_clinic=source.mapping is map_invoices)
+        # Sampling ahead of the mapping spares hashing every ID just to plan tasks. Cached invoices have theirs already.
+        sample = map_sample(Batch(*map(draw_sample, exported)))._replace(invoices=draw_sample(batch.invoices))
+        census = Census.of_targets(batch, ids_include_clinic=source.mapping is map_invoices, sample=sample)
         tally = settle(census.tally("clinic_id"))
         per_code = count_findings(tally).groupBy("entity", "code")
         return inventory_of(tally), per_code.agg(F.expr("sum(affected_rows) AS affected_rows"))

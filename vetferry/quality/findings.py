@@ -23,7 +23,7 @@ from vetferry.functions.ids import packed_id, with_stable_id_by_kind
 from vetferry.functions.money import total
 from vetferry.functions.text import is_missing, is_one_of
 from vetferry.model import BOOKS, CHILD_ENTITIES, ENTITIES, PARENT_ENTITIES, Batch, Entity, union_all
-from vetferry.operators.grouping import Step, per_key, rare_groups, slice_columns
+from vetferry.operators.grouping import SLICE, Step, per_key, rare_groups, slice_columns
 from vetferry.operators.joins import sparse_lookup
 from vetferry.operators.multisets import repeat_rows
 from vetferry.operators.skew import Sample
@@ -38,6 +38,14 @@ _PARENT_TABLE = "CASE entity {} END".format(
     " ".join(f"WHEN '{child.name}' THEN '{child.parent.name}'" for child in CHILD_ENTITIES)
 )
 
+# What one judged key adds to each figure of a tally.
+_TALLIED = {
+    "row_count": "own_rows",
+    "unique_ids": "if(absent, 0, 1)",
+    **{code: f"if({code}, own_rows, 0)" for code in _IDENTITY_CODES},
+    **{f"orphaned_{child.name}": f"if(absent, {child.name}_rows, 0)" for child in CHILD_ENTITIES},
+}
+
 
 def _unresolved_code(child: Entity) -> str:
     return f"unresolved_{child.parent.key}"
@@ -63,12 +71,14 @@ class Census:
     sample: DataFrame | None = None
 
     @classmethod
-    def of_targets(cls, batch: Batch, ids_include_clinic: bool = False, scope: Sequence[str] = _CLINIC) -> Census:
+    def of_targets(
+        cls, batch: Batch, ids_include_clinic: bool = False, scope: Sequence[str] = _CLINIC, sample: Batch | None = None
+    ) -> Census:
         """Check tables in the target model, where an ID must not recur even in another clinic.
 
         Stable IDs rule that out by construction. Passing `ids_include_clinic` for them saves a shuffle.
         """
-        return cls._take(batch, scope, "id", ids_include_clinic, is_missing("key"))
+        return cls._take(batch, scope, "id", ids_include_clinic, is_missing("key"), sample)
 
     @classmethod
     def of_exports(cls, records: Batch, sample: Batch | None = None) -> Census:
@@ -102,12 +112,13 @@ class Census:
 
     def tally(self, *by: str) -> DataFrame:
         """Counts per table and any of the scope columns, from which `count_findings` and `inventory_of` read."""
-        return self.keys.groupBy("owner", *by).agg(
-            F.expr("sum(own_rows) AS row_count"),
-            F.expr("count_if(NOT absent) AS unique_ids"),
-            *(total("own_rows", where=code).alias(code) for code in _IDENTITY_CODES),
-            *(total(f"{c.name}_rows", where="absent").alias(f"orphaned_{c.name}") for c in CHILD_ENTITIES),
-        )
+
+        def count(rows: DataFrame) -> DataFrame:
+            return self._count(rows).withColumns({f"_{name}": F.expr(sql) for name, sql in _TALLIED.items()})
+
+        mentions, sampled = self._derive(self._mentions)
+        counts = per_key(mentions, _KEY, count, skew_like=sampled, merge=lambda slices, _: self._pool(slices))
+        return counts.groupBy("owner", *by).agg(*(total(f"_{name}").alias(name) for name in _TALLIED))
 
     def absent_parents(self) -> DataFrame:
         """Each `parent_id` that an `entity` refers to in vain, with its `child_rows` and `amount_cents`."""
@@ -154,6 +165,15 @@ class Census:
         counted = (name for name in slices.columns if name.endswith(("_rows", "_cents")))
         return self._judge(slices, [f"sum({name}) AS {name}" for name in counted])
 
+    def _pool(self, counts: DataFrame) -> DataFrame:
+        """Add up the slices of each hot key and judge it anew. Whole keys shrink to one row per table and scope."""
+        hot = F.col(SLICE) > 0
+        pool = {SLICE: hot.cast("int"), "key": F.when(hot, F.col("key")).otherwise("")}
+        anew = {f"_{name}": F.when(hot, F.expr(sql)).otherwise(F.col(f"_{name}")) for name, sql in _TALLIED.items()}
+        sums = (F.sum(name).alias(name) for name in counts.columns if name in anew or name.endswith("_rows"))
+        pools = counts.withColumns(pool).groupBy(*pool, "owner", *self.scope).agg(*sums)
+        return pools.withColumns(self._flags(pools)).withColumns(anew)
+
     def _judge(self, rows: DataFrame, figures: Sequence[str]) -> DataFrame:
         counts = rows.groupBy("owner", *self.scope, "key", *slice_columns(rows)).agg(*map(F.expr, figures))
         return counts.withColumns(self._flags(counts))
